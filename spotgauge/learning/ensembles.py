@@ -1,0 +1,144 @@
+"""Tree ensembles. Each fits an ordinary pool inside its task, and hands an oversized pool to MLlib."""
+
+import math
+from dataclasses import dataclass
+
+import numpy as np
+from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
+from pyspark.ml.regression import GBTRegressor
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from spotgauge.learning import trees
+from spotgauge.learning.mllib import export_trees, with_balanced_weights
+from spotgauge.learning.model import IDENTITY, ISOLATION, LOGISTIC, Model, sigmoid
+
+SEED = 42
+
+# Rows times trees that a forest grows side by side.
+_FOREST_BLOCK = 60_000
+
+
+def _join_trees(blocks: list[np.ndarray], roots_per_block: list[int]) -> dict[str, np.ndarray]:
+    sizes = [len(nodes) for nodes in blocks]
+    starts = np.cumsum([0, *sizes[:-1]])
+    nodes = np.concatenate(blocks)
+    nodes["left"] += np.repeat(starts, sizes)
+    roots = np.concatenate([start + np.arange(count) for start, count in zip(starts, roots_per_block)])
+    return {"roots": roots, "nodes": nodes}
+
+
+def _leaf_ratio(leaf: np.ndarray, numerator: np.ndarray, denominator: np.ndarray, nodes: int) -> np.ndarray:
+    return np.bincount(leaf, numerator, nodes) / np.maximum(np.bincount(leaf, denominator, nodes), 1e-12)
+
+
+def balanced_weights(label: np.ndarray) -> np.ndarray:
+    """Row weights that make both values of a 0/1 label count equally."""
+    return 0.5 / np.where(label == 1, label.mean(), 1 - label.mean())
+
+
+@dataclass(frozen=True)
+class BoostedTrees:
+    """Stochastic gradient boosting (Friedman, 2002) under squared error or, if `classify`, log loss."""
+
+    trees: int
+    depth: int
+    learning_rate: float
+    row_share: float = 1.0
+    min_split_rows: int = 2
+    classify: bool = False
+
+    def fit(self, x: np.ndarray, y: np.ndarray) -> Model:
+        rng, bins = np.random.default_rng(SEED), trees.Bins(x)
+        start = math.log(y.mean() / (1 - y.mean())) if self.classify else y.mean()
+        margin, spread, grown = np.full(len(y), start), y.std() or 1.0, []
+        in_bag, one_tree = max(1, int(self.row_share * len(y))), np.zeros(len(y), np.intp)
+        for _ in range(self.trees):
+            rows = rng.permutation(len(y))
+            bag = rows[:in_bag]
+            fitted = sigmoid(margin[bag]) if self.classify else margin[bag]
+            residual = y[bag] - fitted
+            curvature = fitted * (1 - fitted) if self.classify else np.ones(in_bag)
+            splitter = trees.least_squares_splitter(bins, bag, residual / spread, self.min_split_rows)
+            nodes, leaf = trees.grow(x, rows, one_tree, self.depth, splitter)
+            nodes["value"] = self.learning_rate * _leaf_ratio(leaf[:in_bag], residual, curvature, len(nodes))
+            margin[rows] += nodes["value"][leaf]
+            grown.append(nodes)
+        return Model(LOGISTIC if self.classify else IDENTITY, start, **_join_trees(grown, [1] * self.trees))
+
+    def fit_on_cluster(self, rows: DataFrame) -> Model:
+        estimator = (GBTClassifier if self.classify else GBTRegressor)(
+            maxIter=self.trees,
+            maxDepth=self.depth,
+            maxBins=trees.BINS,
+            stepSize=self.learning_rate,
+            subsamplingRate=self.row_share,
+            minInstancesPerNode=self.min_split_rows // 2,
+            seed=SEED,
+        )
+        # MLlib's classifier sums to half the log-odds.
+        leaf_value = F.col("prediction") * (2 if self.classify else 1)
+        exported = export_trees(rows.sparkSession, estimator.fit(rows), leaf_value)
+        return Model(LOGISTIC if self.classify else IDENTITY, **exported)
+
+
+@dataclass(frozen=True)
+class BalancedForest:
+    """A random forest (Breiman, 2001) for a 0/1 label, with both classes weighted equally."""
+
+    trees: int
+    depth: int
+    min_split_rows: int
+
+    def fit(self, x: np.ndarray, y: np.ndarray) -> Model:
+        rng, bins, class_weight = np.random.default_rng(SEED), trees.Bins(x), balanced_weights(y)
+        per_block = max(1, _FOREST_BLOCK // len(y))
+        counts = [min(per_block, self.trees - done) for done in range(0, self.trees, per_block)]
+        grown = []
+        for count in counts:
+            draws = rng.integers(len(y), size=(count, len(y))) + len(y) * np.arange(count)[:, None]
+            copies = np.bincount(draws.ravel())
+            drawn = np.flatnonzero(copies)
+            tree, rows = np.divmod(drawn, len(y))
+            weight = copies[drawn] * class_weight[rows]
+            splitter = trees.random_feature_splitter(bins, rows, y[rows], weight, self.min_split_rows, rng)
+            nodes, leaf = trees.grow(x, rows, tree, self.depth, splitter)
+            nodes["value"] = _leaf_ratio(leaf, weight * y[rows], weight, len(nodes)) / self.trees
+            grown.append(nodes)
+        return Model(**_join_trees(grown, counts))
+
+    def fit_on_cluster(self, rows: DataFrame) -> Model:
+        estimator = RandomForestClassifier(
+            numTrees=self.trees,
+            maxDepth=self.depth,
+            maxBins=trees.BINS,
+            minInstancesPerNode=self.min_split_rows // 2,
+            weightCol="weight",
+            seed=SEED,
+        )
+        negative, positive = (F.col("impurityStats")[label] for label in (0, 1))
+        forest = estimator.fit(with_balanced_weights(rows))
+        return Model(**export_trees(rows.sparkSession, forest, positive / (negative + positive)))
+
+
+def _expected_depth(points: np.ndarray) -> np.ndarray:
+    """How many more cuts it takes, on average, to isolate one of this many points."""
+    many = np.maximum(points, 2)
+    return np.where(points > 2, 2 * (np.log(many - 1) + np.euler_gamma) - 2 * (many - 1) / many, points == 2)
+
+
+@dataclass(frozen=True)
+class IsolationForest:
+    """An isolation forest (Liu, Ting and Zhou, 2008). It predicts normality: -1 for the strangest rows, up to 0."""
+
+    trees: int = 100
+    rows_per_tree: int = 256
+
+    def fit(self, x: np.ndarray, y: np.ndarray | None = None) -> Model:
+        rng, size = np.random.default_rng(SEED), min(self.rows_per_tree, len(x))
+        rows = np.concatenate([rng.choice(len(x), size, replace=False) for _ in range(self.trees)])
+        tree, depth = np.arange(self.trees).repeat(size), math.ceil(math.log2(size))
+        nodes, leaf = trees.grow(x, rows, tree, depth, trees.isolating_splitter(x[rows], rng))
+        nodes["value"] += _expected_depth(np.bincount(leaf, minlength=len(nodes)))
+        nodes["value"] /= self.trees * _expected_depth(np.array(size))
+        return Model(ISOLATION, roots=np.arange(self.trees), nodes=nodes)

@@ -1,0 +1,52 @@
+"""Bridges between MLlib, which fits the pools that are too large for a task, and the stored model form."""
+
+import numpy as np
+from pyspark.ml import Model as FittedEstimator
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from spotgauge.learning.model import NODE
+from spotgauge.sources.scratch import scratch_folder
+
+
+def with_balanced_weights(rows: DataFrame) -> DataFrame:
+    """Add a `weight` that makes both values of the 0/1 `label` count equally."""
+    positive_share = rows.agg(F.avg("label")).first()[0]
+    own_share = F.when(F.col("label") == 1, positive_share).otherwise(1 - positive_share)
+    return rows.withColumn("weight", 0.5 / own_share)
+
+
+def export_trees(spark: SparkSession, ensemble: FittedEstimator, leaf_value: Column) -> dict[str, np.ndarray]:
+    """The `roots` and `nodes` of an MLlib tree ensemble. `leaf_value` is an expression over MLlib's saved node.
+
+    The number of nodes is bounded by the number and depth of the trees, whatever the size of the training data.
+    """
+    path = f"{scratch_folder(spark, 'ensemble')}/model"
+    ensemble.write().session(spark).save(path)
+    saved = (
+        spark.read.parquet(f"{path}/data")
+        .select("treeID", "nodeData.*")
+        .select(
+            "treeID",
+            "id",
+            F.greatest("leftChild", F.lit(0)).alias("left"),
+            F.greatest("rightChild", F.lit(0)).alias("right"),
+            F.greatest("split.featureIndex", F.lit(0)).alias("feature"),
+            F.coalesce(F.get("split.leftCategoriesOrThreshold", 0), F.lit(np.inf)).alias("threshold"),
+            leaf_value.alias("value"),
+        )
+        .toArrow()
+        .sort_by([("treeID", "ascending"), ("id", "ascending")])
+    )
+    tree, number, left, right, feature, threshold, value = (column.to_numpy() for column in saved.columns)
+
+    # Renumber the nodes so that the roots come first and siblings are neighbours.
+    roots, inner = np.flatnonzero(number == 0), np.flatnonzero(left > 0)
+    children = np.column_stack([left[inner], right[inner]]) + roots[tree[inner], None]
+    order = np.concatenate([roots, children.ravel()])
+    new_number = np.argsort(order)
+    nodes = np.empty(len(order), NODE)
+    nodes["feature"], nodes["threshold"] = feature, threshold
+    nodes["value"] = value * np.asarray(ensemble.treeWeights)[tree]
+    nodes["left"] = np.where(left > 0, new_number[roots[tree] + left], new_number)
+    return {"roots": np.arange(len(roots)), "nodes": nodes[order]}

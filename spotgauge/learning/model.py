@@ -1,0 +1,80 @@
+"""The one form that every fitted model takes, and how it is stored in a table column.
+
+A prediction is `link(intercept + weights . z + sum of trees(z))`, where `z` holds the standardised features. Models
+are stored as plain numbers, so loading one never runs code.
+"""
+
+from dataclasses import dataclass, field
+
+import numpy as np
+import pyarrow as pa
+
+# One tree node, as packed in a stored model. Rows above `threshold` go to node `left + 1`, the others to `left`.
+# A leaf points to itself and has an infinite threshold.
+NODE = np.dtype([("feature", "<i4"), ("left", "<i4"), ("threshold", "<f8"), ("value", "<f8")])
+
+IDENTITY, LOGISTIC, ISOLATION = "identity", "logistic", "isolation"
+
+MODEL_TYPE = pa.struct(
+    [
+        ("link", pa.string()),
+        ("center", pa.list_(pa.float64())),
+        ("scale", pa.list_(pa.float64())),
+        ("intercept", pa.float64()),
+        ("weights", pa.list_(pa.float64())),
+        ("roots", pa.list_(pa.int64())),
+        ("nodes", pa.binary()),
+    ]
+)
+
+# Rows times trees that are walked at once: small enough to stay in the processor's cache.
+_WALK_BLOCK = 32_768
+
+
+def sigmoid(margin: np.ndarray) -> np.ndarray:
+    return np.exp(-np.logaddexp(0, -margin))
+
+
+_LINKS = {IDENTITY: np.asarray, LOGISTIC: sigmoid, ISOLATION: lambda path_length: -np.exp2(-path_length)}
+
+
+@dataclass(frozen=True)
+class Model:
+    """A fitted model together with the scaling of its features."""
+
+    link: str = IDENTITY
+    intercept: float = 0.0
+    weights: np.ndarray = field(default_factory=lambda: np.empty(0))
+    roots: np.ndarray = field(default_factory=lambda: np.empty(0, np.int64))
+    nodes: np.ndarray = field(default_factory=lambda: np.empty(0, NODE))
+    center: np.ndarray = field(default_factory=lambda: np.zeros(1))
+    scale: np.ndarray = field(default_factory=lambda: np.ones(1))
+
+    def predict(self, x: np.ndarray) -> np.ndarray:
+        z = (x - self.center) / self.scale
+        margin = np.full(len(z), self.intercept)
+        for column, weight in enumerate(self.weights):
+            margin += weight * z[:, column]
+        if len(self.roots):
+            margin += self._walk_trees(z)
+        return _LINKS[self.link](margin)
+
+    def _walk_trees(self, z: np.ndarray) -> np.ndarray:
+        feature, left = (self.nodes[name].astype(np.intp) for name in ("feature", "left"))
+        threshold, value = (self.nodes[name].copy() for name in ("threshold", "value"))
+        totals = []
+        for block in np.array_split(z, 1 + len(z) * len(self.roots) // _WALK_BLOCK):
+            cells, row_start = block.ravel(), z.shape[1] * np.arange(len(block))[:, None]
+            node = np.broadcast_to(self.roots, (len(block), len(self.roots)))
+            while (limit := threshold.take(node)).min(initial=np.inf) < np.inf:
+                node = left.take(node) + (cells.take(row_start + feature.take(node)) > limit)
+            totals.append(value.take(node).sum(axis=1))
+        return np.concatenate(totals)
+
+    def to_record(self) -> dict:
+        return {**vars(self), "nodes": self.nodes.tobytes()}
+
+    @classmethod
+    def from_record(cls, record: dict) -> "Model":
+        arrays = {name: np.asarray(record[name]) for name in ("center", "scale", "weights", "roots")}
+        return cls(record["link"], record["intercept"], nodes=np.frombuffer(record["nodes"], NODE), **arrays)

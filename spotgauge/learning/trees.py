@@ -1,0 +1,147 @@
+"""Growing decision trees on the rows of one ordinary-sized pool, a whole level of nodes at a time."""
+
+from collections.abc import Callable
+
+import numpy as np
+
+from spotgauge.learning.model import NODE
+
+# Candidate splits per feature, as in MLlib. A few go to the widest gaps, so that outliers can be split off.
+BINS = 32
+_GAP_CUTS = 6
+
+# Gains below this, for targets of unit spread, are rounding noise.
+_MIN_GAIN = 1e-18
+
+# Given the entries still on their way down, their nodes on this level and the level's width, a splitter returns
+# each node's feature and threshold. An infinite threshold makes the node a leaf.
+Splitter = Callable[[np.ndarray, np.ndarray, int], tuple[np.ndarray, np.ndarray]]
+
+
+def grow(x: np.ndarray, rows: np.ndarray, tree: np.ndarray, depth: int, split: Splitter) -> tuple[np.ndarray, np.ndarray]:
+    """Grow trees 0, 1, ... side by side; entry `i` puts row `rows[i]` into tree `tree[i]`.
+
+    Returns the nodes, roots first and with their depth as value, and the leaf that each entry ends in.
+    """
+    entries, slot, leaf = np.arange(len(rows)), tree, tree.copy()
+    first, width, levels = 0, int(tree[-1]) + 1, []
+    while width and len(levels) < depth:
+        feature, threshold = split(entries, slot, width)
+        levels.append((feature, threshold))
+        divides = threshold < np.inf
+        left_slot = 2 * divides.cumsum() - 2
+        moving = divides[slot]
+        entries, slot = entries[moving], slot[moving]
+        slot = left_slot[slot] + (x[rows[entries], feature[slot]] > threshold[slot])
+        first, width = first + width, int(left_slot[-1]) + 2
+        leaf[entries] = first + slot
+    levels.append((np.zeros(width, np.intp), np.full(width, np.inf)))
+
+    nodes = np.empty(first + width, NODE)
+    nodes["feature"], nodes["threshold"] = (np.concatenate(parts) for parts in zip(*levels))
+    nodes["value"] = np.repeat(np.arange(len(levels)), [len(feature) for feature, _ in levels])
+    divides = nodes["threshold"] < np.inf
+    nodes["left"] = np.where(divides, tree[-1] - 1 + 2 * divides.cumsum(), np.arange(len(nodes)))
+    return nodes, leaf
+
+
+class Bins:
+    """Features reduced to `BINS` levels: `cuts[f, k]` is the upper end of level `k` of feature `f`."""
+
+    def __init__(self, x: np.ndarray):
+        self.cuts = np.full((x.shape[1], BINS), np.inf)
+        for cuts, ordered in zip(self.cuts, np.sort(x.T, axis=1)):
+            steps = np.flatnonzero(np.diff(ordered) > 0)
+            if len(steps) >= BINS:
+                ranks = np.linspace(0, len(ordered), BINS - _GAP_CUTS, endpoint=False)[1:]
+                widest = np.argsort(ordered[steps] - ordered[steps + 1])[:_GAP_CUTS]
+                steps = np.union1d(steps.take(steps.searchsorted(ranks), mode="clip"), steps[widest])
+            middle = (ordered[steps] + ordered[steps + 1]) / 2
+            cuts[: len(steps)] = np.where(middle < ordered[steps + 1], middle, ordered[steps])
+        self.levels = np.column_stack([cuts.searchsorted(column) for cuts, column in zip(self.cuts, x.T)])
+        self.cells = self.levels + BINS * np.arange(x.shape[1])
+
+
+def _cumulative_histogram(cells: np.ndarray, weights: np.ndarray | None, nodes: int) -> np.ndarray:
+    features = cells.shape[1]
+    weights = None if weights is None else weights.repeat(features)
+    counts = np.bincount(cells.ravel(), weights, nodes * features * BINS)
+    return counts.reshape(-1, BINS).cumsum(axis=1, dtype=np.float64).reshape(nodes, -1)
+
+
+def _best_cells(left_weight: np.ndarray, left_sum: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Per node, the histogram cell that lowers the squared error most, and whether it lowers it at all."""
+    weight, total = left_weight[:, -1:], left_sum[:, -1:]
+    gain = np.square(left_sum - left_weight * (total / weight)) / (np.abs(left_weight * (weight - left_weight)) + 1e-3)
+    return gain.argmax(axis=1), gain.max(axis=1) > _MIN_GAIN
+
+
+def least_squares_splitter(bins: Bins, rows: np.ndarray, target: np.ndarray, min_rows: int) -> Splitter:
+    """Best splits of a single tree over all features. Entries beyond `rows` only pass through the tree.
+
+    Only the smaller of two siblings is counted; the other's histogram is their parent's minus that one.
+    """
+    row_cells, width_of_node = bins.cells[rows], bins.cuts.size
+    parents = None
+
+    def histograms(entries: np.ndarray, slot: np.ndarray, nodes: int) -> np.ndarray:
+        cells = row_cells[entries] + (slot * width_of_node)[:, None]
+        return np.stack([_cumulative_histogram(cells, weights, nodes) for weights in (None, target[entries])], axis=1)
+
+    def split(entries: np.ndarray, slot: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+        nonlocal parents
+        learning = entries.searchsorted(len(rows))
+        entries, slot = entries[:learning], slot[:learning]
+        size = np.bincount(slot, minlength=width)
+        if parents is None:
+            level = histograms(entries, slot, 1)
+        else:
+            smaller = np.arange(0, width, 2) + (size[1::2] < size[::2])
+            counted = smaller[slot >> 1] == slot
+            level = np.empty((width, *parents.shape[1:]))
+            level[smaller] = found = histograms(entries[counted], slot[counted] >> 1, len(smaller))
+            level[smaller ^ 1] = parents - found
+        open_nodes = np.flatnonzero(size >= min_rows)
+        level = level[open_nodes]
+        best, improves = _best_cells(level[:, 0], level[:, 1])
+        parents = level[improves]
+        cell = np.full(width, BINS - 1)
+        cell[open_nodes[improves]] = best[improves]
+        return cell // BINS, bins.cuts.take(cell)
+
+    return split
+
+
+def random_feature_splitter(
+    bins: Bins, rows: np.ndarray, target: np.ndarray, weight: np.ndarray, min_rows: int, rng: np.random.Generator
+) -> Splitter:
+    """Best splits over a random square root of the features. On 0/1 targets, squared error is Gini impurity."""
+    features = len(bins.cuts)
+    tried = max(1, int(features**0.5))
+
+    def split(entries: np.ndarray, slot: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+        candidates = rng.random((width, features)).argsort(axis=1)[:, :tried]
+        cells = bins.levels[rows[entries, None], candidates[slot]] + BINS * (tried * slot[:, None] + np.arange(tried))
+        left_weight = _cumulative_histogram(cells, weight[entries], width)
+        best, improves = _best_cells(left_weight, _cumulative_histogram(cells, (weight * target)[entries], width))
+        feature = candidates[np.arange(width), best // BINS]
+        divides = improves & (np.bincount(slot, minlength=width) >= min_rows)
+        return feature, np.where(divides, bins.cuts[feature, best % BINS], np.inf)
+
+    return split
+
+
+def isolating_splitter(points: np.ndarray, rng: np.random.Generator) -> Splitter:
+    """Uniformly random cuts through a random feature that still varies within the node."""
+
+    def split(entries: np.ndarray, slot: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+        low, high = np.full((2, points.shape[1], width), [[[np.inf]], [[-np.inf]]])
+        for feature, values in enumerate(points.T[:, entries]):
+            np.minimum.at(low[feature], slot, values)
+            np.maximum.at(high[feature], slot, values)
+        feature = (rng.random(low.shape) + (low < high)).argmax(axis=0)
+        low, high = low[feature, np.arange(width)], high[feature, np.arange(width)]
+        cut = np.minimum(low + rng.random(width) * (high - low), np.nextafter(high, -np.inf))
+        return feature, np.where(low < high, cut, np.inf)
+
+    return split
