@@ -9,7 +9,6 @@ from spotgauge.keys import POOL_SCHEMA
 from spotgauge.operators import exports
 from spotgauge.operators.skew import Lookup
 from spotgauge.sources.csv_folder import read_lines
-from spotgauge.sources.scratch import materialize
 from spotgauge.sources.store import Store, Table
 from spotgauge.sources.tables import Paths
 
@@ -44,9 +43,9 @@ def load_price_lines(lines: DataFrame, output: str) -> DataFrame:
     """Add the new files' good lines to `PRICES`, the others to `QUARANTINE`, and the files to `PRICE_FILES`."""
     store = Store(lines.sparkSession, output)
     layouts = _admit_new_files(store, PRICE_FILES, exports.price_layouts(lines))
-    judged = materialize(exports.judge_price_lines(lines, layouts))
-    store.append(PRICES, exports.accepted_prices(judged))
-    store.append(QUARANTINE, exports.rejected_lines(judged))
+    parsed = exports.parse_price_lines(lines, layouts)
+    store.append(PRICES, exports.accepted_prices(parsed))
+    store.append(QUARANTINE, exports.rejected_lines(parsed))
     store.commit()
     return store.read(PRICES)
 

@@ -118,7 +118,7 @@ class BalancedForest:
         )
         negative, positive = (F.col("impurityStats")[label] for label in (0, 1))
         forest = estimator.fit(with_balanced_weights(rows))
-        return Model(**export_trees(rows.sparkSession, forest, positive / (negative + positive)))
+        return Model(**export_trees(rows.sparkSession, forest, positive / (negative + positive) / self.trees))
 
 
 def _expected_depth(points: np.ndarray) -> np.ndarray:

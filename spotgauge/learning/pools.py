@@ -29,7 +29,7 @@ MIN_SAMPLES = 200
 
 # Fitting takes far longer per row than anything else, so its tasks are kept much smaller than a shuffle partition.
 _ROWS_PER_FITTING_TASK = 100_000
-_MIN_TASKS_PER_CORE = 3
+_MIN_TASKS_PER_CORE = 4
 
 
 class Learner(Protocol):
@@ -134,9 +134,11 @@ class PoolTrainer:
 
         cores = samples.sparkSession.sparkContext.defaultParallelism
         tasks = max(_MIN_TASKS_PER_CORE * cores, math.ceil(total_rows / _ROWS_PER_FITTING_TASK))
-        # Ranges give the tasks equal numbers of rows, and put the largest pools in those that start first.
-        balanced = samples.repartitionByRange(tasks, F.desc("samples"), *self.keys)
-        return balanced.groupBy("samples", *self.keys).applyInArrow(fit_pool, from_arrow_schema(self.schema))
+        # Ranges give the tasks equal numbers of rows. Pools that fill a task by themselves start first.
+        is_large = F.col("samples") > total_rows / tasks
+        queued = samples.withColumn("turn", F.when(is_large, -F.col("samples")).otherwise(unit_hash(*self.keys)))
+        pools = queued.repartitionByRange(tasks, "turn", *self.keys).groupBy("turn", *self.keys)
+        return pools.applyInArrow(fit_pool, from_arrow_schema(self.schema))
 
     def _fit_on_cluster(self, rows: DataFrame, pool: Row) -> pa.Table:
         spark = rows.sparkSession

@@ -12,6 +12,10 @@ _GAP_CUTS = 6
 
 # Gains below this, for targets of unit spread, are rounding noise.
 _MIN_GAIN = 1e-18
+# Stands in for the weight of an empty side, which no split may have; any real side weighs far more.
+_EMPTY_SIDE = 1e-3
+# Multiplying by this matrix takes running sums, faster than `cumsum` does on short rows.
+_RUNNING_SUM = np.triu(np.ones((BINS, BINS)))
 
 # Given the entries still on their way down, their nodes on this level and the level's width, a splitter returns
 # each node's feature and threshold. An infinite threshold makes the node a leaf.
@@ -24,15 +28,15 @@ def grow(x: np.ndarray, rows: np.ndarray, tree: np.ndarray, depth: int, split: S
     Returns the nodes, roots first and with their depth as value, and the leaf that each entry ends in.
     """
     entries, slot, leaf = np.arange(len(rows)), tree, tree.copy()
-    first, width, levels = 0, int(tree[-1]) + 1, []
+    row_start, first, width, levels = rows * x.shape[1], 0, int(tree[-1]) + 1, []
     while width and len(levels) < depth:
         feature, threshold = split(entries, slot, width)
         levels.append((feature, threshold))
         divides = threshold < np.inf
         left_slot = 2 * divides.cumsum() - 2
-        moving = divides[slot]
+        (moving,) = divides[slot].nonzero()
         entries, slot = entries[moving], slot[moving]
-        slot = left_slot[slot] + (x[rows[entries], feature[slot]] > threshold[slot])
+        slot = left_slot[slot] + (x.take(row_start[entries] + feature[slot]) > threshold[slot])
         first, width = first + width, int(left_slot[-1]) + 2
         leaf[entries] = first + slot
     levels.append((np.zeros(width, np.intp), np.full(width, np.inf)))
@@ -62,18 +66,28 @@ class Bins:
         self.cells = self.levels + BINS * np.arange(x.shape[1])
 
 
-def _cumulative_histogram(cells: np.ndarray, weights: np.ndarray | None, nodes: int) -> np.ndarray:
+def _cumulative_histograms(cells: np.ndarray, weight: np.ndarray | None, amount: np.ndarray, nodes: int) -> np.ndarray:
+    """The weight, and the amount, that each node holds up to each level of each feature."""
     features = cells.shape[1]
-    weights = None if weights is None else weights.repeat(features)
-    counts = np.bincount(cells.ravel(), weights, nodes * features * BINS)
-    return counts.reshape(-1, BINS).cumsum(axis=1, dtype=np.float64).reshape(nodes, -1)
+    totals = np.empty((2, nodes * features, BINS))
+    for total, values in zip(totals, (weight, amount)):
+        counts = np.bincount(cells.ravel(), None if values is None else values.repeat(features), total.size)
+        np.dot(counts.reshape(-1, BINS), _RUNNING_SUM, out=total)
+    return totals.reshape(2, nodes, features * BINS)
 
 
 def _best_cells(left_weight: np.ndarray, left_sum: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Per node, the histogram cell that lowers the squared error most, and whether it lowers it at all."""
     weight, total = left_weight[:, -1:], left_sum[:, -1:]
-    gain = np.square(left_sum - left_weight * (total / weight)) / (np.abs(left_weight * (weight - left_weight)) + 1e-3)
-    return gain.argmax(axis=1), gain.max(axis=1) > _MIN_GAIN
+    balance = weight - left_weight
+    balance *= left_weight
+    balance += _EMPTY_SIDE
+    gain = left_weight * (total / weight)
+    gain -= left_sum
+    gain *= gain
+    gain /= balance
+    best = np.arange(len(gain)), gain.argmax(axis=1)
+    return best[1], (gain[best] > _MIN_GAIN) & (balance[best] > 100 * _EMPTY_SIDE)
 
 
 def least_squares_splitter(bins: Bins, rows: np.ndarray, target: np.ndarray, min_rows: int) -> Splitter:
@@ -81,32 +95,30 @@ def least_squares_splitter(bins: Bins, rows: np.ndarray, target: np.ndarray, min
 
     Only the smaller of two siblings is counted; the other's histogram is their parent's minus that one.
     """
-    row_cells, width_of_node = bins.cells[rows], bins.cuts.size
-    parents = None
-
-    def histograms(entries: np.ndarray, slot: np.ndarray, nodes: int) -> np.ndarray:
-        cells = row_cells[entries] + (slot * width_of_node)[:, None]
-        return np.stack([_cumulative_histogram(cells, weights, nodes) for weights in (None, target[entries])], axis=1)
+    row_cells, level, divided = bins.cells.take(rows, axis=0), None, None
 
     def split(entries: np.ndarray, slot: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-        nonlocal parents
-        learning = entries.searchsorted(len(rows))
-        entries, slot = entries[:learning], slot[:learning]
+        nonlocal level, divided
+        slot = slot[: entries.searchsorted(len(rows))]
         size = np.bincount(slot, minlength=width)
-        if parents is None:
-            level = histograms(entries, slot, 1)
+        (nodes,) = (size >= min_rows).nonzero()
+        if level is None:
+            level = _cumulative_histograms(row_cells, None, target, 1)[:, nodes]
         else:
-            smaller = np.arange(0, width, 2) + (size[1::2] < size[::2])
-            counted = smaller[slot >> 1] == slot
-            level = np.empty((width, *parents.shape[1:]))
-            level[smaller] = found = histograms(entries[counted], slot[counted] >> 1, len(smaller))
-            level[smaller ^ 1] = parents - found
-        open_nodes = np.flatnonzero(size >= min_rows)
-        level = level[open_nodes]
-        best, improves = _best_cells(level[:, 0], level[:, 1])
-        parents = level[improves]
+            is_smaller = (size[1::2] < size[::2]).repeat(2) == (np.arange(width) & 1)
+            (counted,) = is_smaller[slot].nonzero()
+            entries, pair = entries[counted], slot[counted] >> 1
+            cells = row_cells.take(entries, axis=0)
+            cells += (pair * bins.cuts.size)[:, None]
+            smaller = _cumulative_histograms(cells, None, target[entries], width // 2)
+            (larger,) = (~is_smaller[nodes]).nonzero()
+            parents, level = level.take(divided[nodes[larger] >> 1], axis=1), smaller.take(nodes >> 1, axis=1)
+            parents -= level.take(larger, axis=1)
+            level[:, larger] = parents
+        best, improves = _best_cells(*level)
+        (divided,) = improves.nonzero()
         cell = np.full(width, BINS - 1)
-        cell[open_nodes[improves]] = best[improves]
+        cell[nodes[divided]] = best[divided]
         return cell // BINS, bins.cuts.take(cell)
 
     return split
@@ -116,14 +128,16 @@ def random_feature_splitter(
     bins: Bins, rows: np.ndarray, target: np.ndarray, weight: np.ndarray, min_rows: int, rng: np.random.Generator
 ) -> Splitter:
     """Best splits over a random square root of the features. On 0/1 targets, squared error is Gini impurity."""
-    features = len(bins.cuts)
+    features, amount = len(bins.cuts), weight * target
     tried = max(1, int(features**0.5))
 
     def split(entries: np.ndarray, slot: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
         candidates = rng.random((width, features)).argsort(axis=1)[:, :tried]
-        cells = bins.levels[rows[entries, None], candidates[slot]] + BINS * (tried * slot[:, None] + np.arange(tried))
-        left_weight = _cumulative_histogram(cells, weight[entries], width)
-        best, improves = _best_cells(left_weight, _cumulative_histogram(cells, (weight * target)[entries], width))
+        row_start, node_start = features * rows[entries], BINS * tried * slot
+        cells = np.column_stack(
+            [bins.levels.take(row_start + column[slot]) + node_start + BINS * k for k, column in enumerate(candidates.T)]
+        )
+        best, improves = _best_cells(*_cumulative_histograms(cells, weight[entries], amount[entries], width))
         feature = candidates[np.arange(width), best // BINS]
         divides = improves & (np.bincount(slot, minlength=width) >= min_rows)
         return feature, np.where(divides, bins.cuts[feature, best % BINS], np.inf)
@@ -133,10 +147,11 @@ def random_feature_splitter(
 
 def isolating_splitter(points: np.ndarray, rng: np.random.Generator) -> Splitter:
     """Uniformly random cuts through a random feature that still varies within the node."""
+    columns = np.array(points.T, np.float64, order="C")
 
     def split(entries: np.ndarray, slot: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
         low, high = np.full((2, points.shape[1], width), [[[np.inf]], [[-np.inf]]])
-        for feature, values in enumerate(points.T[:, entries]):
+        for feature, values in enumerate(columns.take(entries, axis=1)):
             np.minimum.at(low[feature], slot, values)
             np.maximum.at(high[feature], slot, values)
         feature = (rng.random(low.shape) + (low < high)).argmax(axis=0)

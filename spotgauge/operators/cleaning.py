@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spotgauge.functions.numeric import clip, finite_or_null, is_finite
-from spotgauge.keys import MARKET, POOL, POOL_DAY
+from spotgauge.keys import ARRIVAL, MARKET, POOL, POOL_DAY
 from spotgauge.operators.skew import Lookup
 
 MAX_SPOT_PRICE = 10.0
@@ -63,9 +63,14 @@ def keep_valid(polls: DataFrame) -> DataFrame:
     )
 
 
+def once_per_message(messages: DataFrame) -> DataFrame:
+    """Drop redeliveries. They repeat the `ARRIVAL` time, so where a stream has a watermark on it, ids can expire."""
+    return messages.dropDuplicates([name for name in ("msg_id", ARRIVAL) if name in messages.columns])
+
+
 def valid_messages(feed: DataFrame) -> DataFrame:
     """`keep_valid` for the live feed, as a table or a stream, with every redelivered message counted once."""
-    return keep_valid(feed.drop("note")).dropDuplicates(["msg_id"])
+    return once_per_message(keep_valid(feed.drop("note")))
 
 
 def verdict() -> Column:

@@ -1,23 +1,28 @@
 """Rolling statistics over spans of clock time.
 
-A sliding RANGE frame re-reads the whole span for every row, which is quadratic in the polling rate. Both operators
-here turn each poll into a fixed number of marks on a time line and answer from running aggregates, so their cost
-per poll is the same at any rate and any span.
+A sliding RANGE frame re-reads the whole span for every row, which is quadratic in the polling rate, and it needs the
+whole span in one task. These operators answer from running aggregates instead, so their cost per poll is bounded at
+any rate. For the busiest pools, each poll becomes a few marks on a time line that a `Series` can cut anywhere.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spotgauge.functions.clock import MICROS_PER_HOUR, epoch_micros, period_number
-from spotgauge.functions.numeric import clip, flag
+from spotgauge.functions.numeric import clip, flag, or_zero
 from spotgauge.keys import POOL
 from spotgauge.operators.series import Reach, Series, running_min, running_total
+from spotgauge.operators.skew import Lookup, heavy_groups
 
 # Prices are summed as whole multiples of 1e-12, so differences of running sums carry no rounding error.
 _UNITS_PER_PRICE = 1e12
-_UNITS = "decimal(14, 0)"
+_SUMS = ("count", "sum", "squares")
+_POLL = ("obs_id", *POOL, "ts")
+
+# With at most this many polls per span, a plain sliding frame is cheaper than marks.
+_MAX_SLIDING_ROWS = 512
 
 # At equal times a value enters before any window is read, and leaves after all have been read.
 _ENTERS, _READS, _LEAVES = 0, 1, 2
@@ -28,61 +33,89 @@ def rolling_price_stats(valid: DataFrame, spans: Sequence[int] = (24, 168)) -> D
 
     A window includes its end and excludes its start. It is the difference of the running sums at those two times.
     """
-    identity = ["obs_id", *POOL, "ts"]
-    polls = valid.select(
-        *identity, epoch_micros("ts").alias("now"), F.rint(F.col("spot_price") * _UNITS_PER_PRICE).cast("long").alias("units")
-    )
-    kinds = [(_ENTERS, 0), *((_READS, hours) for hours in (0, *spans))]
-    marks = polls.select(
-        "*", F.inline(F.array(*(F.struct(F.lit(kind).alias("kind"), F.lit(back).alias("back")) for kind, back in kinds)))
-    ).withColumn("at", F.col("now") - F.col("back") * MICROS_PER_HOUR)
-
-    enters = flag(F.col("kind") == _ENTERS)
-    entering = (enters * F.col("units")).cast(_UNITS)
-    sums = {"count": enters, "sum": entering, "squares": entering * entering}
-    series = Series.plan(marks, POOL, ("at", "kind", "obs_id"))
-    scanned = series.scan(series.own(series.spread(marks)), **{name: running_total(sums[name]) for name in sums})
+    units = _whole_units(F.col("spot_price") * _UNITS_PER_PRICE)
+    polls = valid.select(*_POLL, epoch_micros("ts").alias("now"), units.alias("units"))
+    hours_back, heavy = (0, *spans), heavy_groups(polls, POOL)
+    if heavy is None:
+        sums = _sums_by_frames(polls, hours_back)
+    else:
+        light_sums = _sums_by_frames(polls.join(heavy, list(POOL), "left_anti"), hours_back)
+        sums = light_sums.unionByName(_sums_by_marks(polls.join(heavy, list(POOL), "left_semi"), hours_back))
+    windows = {f"{name}_{hours}": F.col(f"{name}_0") - or_zero(f"{name}_{hours}") for hours in spans for name in _SUMS}
+    return sums.withColumns(windows).select(*_POLL, *(column for hours in spans for column in _statistics(hours)))
+
+
+def _whole_units(units: Column) -> Column:
+    return F.rint(units).cast("long").cast("decimal(14, 0)")
+
 
-    def read(name: str, hours: int) -> Column:
-        return F.max(F.when(F.col("back") == hours, F.col(name)))
+def _summands(units: Column) -> dict[str, Column]:
+    return dict(zip(_SUMS, (flag(units.isNotNull()), units, units * units)))
 
-    differences = [(read(name, 0) - read(name, hours)).alias(f"{name}_{hours}") for hours in spans for name in sums]
-    windows = scanned.where(F.col("kind") == _READS).groupBy(*identity, "units").agg(*differences)
-    return windows.select(*identity, *(column for hours in spans for column in _window_statistics(hours)))
 
+def _sums_by_frames(polls: DataFrame, hours_back: Sequence[int]) -> DataFrame:
+    pool = Window.partitionBy(*POOL).orderBy("now")
+    frames = {hours: pool.rangeBetween(Window.unboundedPreceding, -hours * MICROS_PER_HOUR) for hours in hours_back}
+    sums = [F.sum(name).over(frame).alias(f"{name}_{hours}") for hours, frame in frames.items() for name in _SUMS]
+    return polls.withColumns(_summands(F.col("units"))).select(*_POLL, "units", *sums)
 
-def _window_statistics(hours: int) -> list[Column]:
-    count, total, squares = (F.col(f"{name}_{hours}") for name in ("count", "sum", "squares"))
-    # Centring on the poll's own price while the sums are still exact keeps the variance from cancelling out.
-    own = F.col("units").cast(_UNITS)
-    offsets = total - own * count
-    squared_offsets = (squares - own * total - own * offsets).cast("double")
+
+def _sums_by_marks(polls: DataFrame, hours_back: Sequence[int]) -> DataFrame:
+    back = F.col("back")
+    marks = polls.withColumn("back", F.explode(F.lit([None, *hours_back]))).select(
+        *_POLL,
+        "units",
+        back,
+        F.when(back.isNull(), _ENTERS).otherwise(_READS).alias("kind"),
+        (F.col("now") - or_zero(back) * MICROS_PER_HOUR).alias("at"),
+    )
+    series = Series.plan(marks, POOL, ("at", "kind", "obs_id"))
+    summands = _summands(F.when(back.isNull(), F.col("units")))
+    scanned = series.scan(series.place(marks), **{name: running_total(value) for name, value in summands.items()})
+    sums = [F.max(F.when(back == hours, F.col(name))).alias(f"{name}_{hours}") for hours in hours_back for name in _SUMS]
+    return scanned.where(back.isNotNull()).groupBy(*_POLL, "units").agg(*sums)
+
+
+def _statistics(hours: int) -> list[Column]:
+    count, total, squares = (F.col(f"{name}_{hours}") for name in _SUMS)
+    mean = total.cast("double") / count
+    # Centring near the mean while the sums are still exact keeps the variance from cancelling out.
+    center = _whole_units(mean)
+    offsets = total - center * count
+    squared_offsets = (squares - center * (total + offsets)).cast("double")
     variance = F.try_divide(squared_offsets - F.pow(offsets.cast("double"), 2) / count, count - 1)
     return [
         count.alias(f"rows_{hours}h"),
-        (total.cast("double") / count / _UNITS_PER_PRICE).alias(f"spot_mean_{hours}h"),
+        (mean / _UNITS_PER_PRICE).alias(f"spot_mean_{hours}h"),
         (F.sqrt(clip(variance, 0)) / _UNITS_PER_PRICE).alias(f"spot_std_{hours}h"),
     ]
 
 
 def with_recent_low(polls: DataFrame, column: str, hours: int) -> DataFrame:
-    """Add `recent_low`: the pool's least value of `column` from `hours` before the poll up to it, both included.
-
-    Time is cut into periods as long as the window. A value is then in a poll's window if it entered earlier in the
-    poll's period, or if it leaves later in that period.
-    """
-    span = hours * MICROS_PER_HOUR
+    """Add `recent_low`: the pool's least value of `column` from `hours` before the poll up to it, both included."""
+    span, timed = hours * MICROS_PER_HOUR, polls.withColumn("at", epoch_micros("ts"))
+    periods = timed.groupBy(*POOL, period_number("at", span)).count()
+    dense = Lookup.of(periods.where(F.col("count") > _MAX_SLIDING_ROWS).select(*POOL).distinct(), POOL)
+    sliding_low = F.min(column).over(Window.partitionBy(*POOL).orderBy("at").rangeBetween(-span, 0))
+    if dense.is_empty:
+        return timed.withColumn("recent_low", sliding_low).drop("at")
+    sparse_lows = dense.attach(timed, "left_anti").withColumn("recent_low", sliding_low)
+    dense_lows = _low_by_marks(dense.attach(timed, "left_semi"), column, span)
+    return sparse_lows.unionByName(dense_lows).select(*polls.columns, "recent_low")
+
+
+def _low_by_marks(timed: DataFrame, column: str, span: int) -> DataFrame:
+    """With time cut into periods of one span, a window holds what entered earlier or leaves later in its period."""
     kind = F.col("kind")
     marks = (
-        polls.withColumn("at", epoch_micros("ts"))
-        .withColumn("kind", F.explode(F.lit([_ENTERS, _READS, _LEAVES])))
+        timed.withColumn("kind", F.explode(F.lit([_ENTERS, _READS, _LEAVES])))
         .withColumn("at", F.col("at") + span * flag(kind == _LEAVES))
         .withColumn("period", period_number("at", span))
     )
     series = Series.plan(marks, ("period", *POOL), ("at", "kind", "obs_id"))
     scanned = series.scan(
-        series.own(series.spread(marks)),
+        series.place(marks),
         entered=running_min(F.when(kind == _ENTERS, F.col(column))),
         leaving=running_min(F.when(kind == _LEAVES, F.col(column)), Reach.LATER),
     )
-    return scanned.where(kind == _READS).select(*polls.columns, F.least("entered", "leaving").alias("recent_low"))
+    return scanned.where(kind == _READS).select(*timed.columns, F.least("entered", "leaving").alias("recent_low"))

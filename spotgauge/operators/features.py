@@ -2,6 +2,9 @@
 
 Lags and windows count polls, not hours, also where a column's name ends in `h`; `clock_windows` has the variants
 that go by the clock. Every function returns its input rows with the features added.
+
+With `backfill`, a missing value takes its column's next known one, else 0. That gives the models complete rows, at
+the price that warm-up rows see a little of their future; without it, they stay null.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,7 +14,7 @@ from spotgauge.functions.clock import calendar_features
 from spotgauge.functions.numeric import clip, percent_change, share
 from spotgauge.keys import POLL_ORDER, POOL, POOL_SPLIT
 from spotgauge.operators.labels import HORIZON, add_labels
-from spotgauge.operators.rolling import LONG_WINDOW, SHORT_WINDOW, with_long_median, with_long_moments
+from spotgauge.operators.rolling import LONG_WINDOW, SHORT_WINDOW, with_means, with_median, with_moments
 from spotgauge.operators.series import Reach, Series, running_total
 
 LONG_WINDOW_MIN_VALUES = 24
@@ -29,7 +32,7 @@ PRODUCTION_FEATURES = ("hour", "day_of_week", *PRODUCTION_HISTORY_FEATURES)
 
 # The next-step price model.
 PRICE_LAGS = (1, 6, 12, 24, 48, 168)
-PRICE_WINDOWS = (6, 12, SHORT_WINDOW, LONG_WINDOW)
+PRICE_WINDOWS = (6, 12, 24, 168)
 PRICE_CHANGES = (1, 6, 24)
 _PRICE_HISTORY_FEATURES = (
     "price_ratio",
@@ -96,36 +99,36 @@ def next_ratio_targets(prices: DataFrame) -> DataFrame:
     return _fill_and_add_targets(series, series.spread(prices), ())
 
 
-def price_features(prices: DataFrame) -> DataFrame:
-    """`PRICE_FEATURES`, with the columns of `next_ratio_targets`. Gaps take the next known value, else 0."""
+def price_features(prices: DataFrame, backfill: bool = True) -> DataFrame:
+    """`PRICE_FEATURES`, with the columns of `next_ratio_targets`."""
     series = Series.plan(prices, POOL_SPLIT, POLL_ORDER, before=max(PRICE_LAGS), after=1)
     window = series.window()
-    features = {}
+    features, names = {}, {}
     for prefix, measure in (("spot", "spot_price"), ("ratio", "price_ratio")):
         features |= {f"{prefix}_lag_{lag}h": F.lag(measure, lag).over(window) for lag in PRICE_LAGS}
     for name, statistic in (("mean", F.avg("spot_price")), ("std", F.stddev_samp("spot_price"))):
-        features |= {f"spot_{name}_{n}h": statistic.over(series.trailing(n)) for n in PRICE_WINDOWS[:-1]}
-        features[f"spot_{name}_{LONG_WINDOW}h"] = F.col(f"spot_price_long_{name}")
+        features |= {f"spot_{name}_{n}h": statistic.over(series.trailing(n)) for n in PRICE_WINDOWS if n < SHORT_WINDOW}
+        names |= {f"short_{name}": f"spot_{name}_{SHORT_WINDOW}h", f"long_{name}": f"spot_{name}_{LONG_WINDOW}h"}
     changes = {f"price_change_{lag}h": percent_change("spot_price", f"spot_lag_{lag}h") for lag in PRICE_CHANGES}
-    spread = series.spread(prices)
-    rows = with_long_moments(series, spread, ["spot_price"]).withColumns(features)
-    rows = rows.select(*spread.columns, *features).withColumns(changes)
-    return _fill_and_add_targets(series, rows, _PRICE_HISTORY_FEATURES).withColumns(calendar_features(PRICE_FEATURES))
+    rows = with_moments(series, series.spread(prices).withColumns(features), "spot_price")
+    rows = rows.withColumnsRenamed(names).withColumns(changes)
+    filled = _fill_and_add_targets(series, rows, _PRICE_HISTORY_FEATURES if backfill else ())
+    return filled.withColumns(calendar_features(PRICE_FEATURES))
 
 
 def _fill_and_add_targets(series: Series, spread: DataFrame, features: tuple[str, ...]) -> DataFrame:
     rows = series.backfill(
         series.own(spread.withColumn("target", F.lead("price_ratio").over(series.window()))),
         (*features, "target"),
-        position=running_total(F.lit(1)),
+        place_from_end=running_total(F.lit(1), Reach.LATER),
         length=running_total(F.lit(1), Reach.ALL),
     )
-    polls_left, targets = F.col("length") - F.col("position"), F.col("length") - 1
+    polls_left, targets = F.col("place_from_end") - 1, F.col("length") - 1
     marks = {
         "target": F.when(polls_left > 0, F.col("target")),
         "is_validation": (polls_left > 0) & (polls_left * VALIDATION_PARTS <= targets),
     }
-    return rows.withColumns(marks).drop("position", "length")
+    return rows.withColumns(marks).drop("place_from_end", "length")
 
 
 def discount_tightening(prices: DataFrame) -> DataFrame:
@@ -137,43 +140,44 @@ def discount_tightening(prices: DataFrame) -> DataFrame:
 def rolling_zscore(prices: DataFrame) -> DataFrame:
     """`z_score` of the price ratio against its `rolling_mean` and `rolling_std`, and its size, `z_anomaly`."""
     series = Series.plan(prices, POOL_SPLIT, POLL_ORDER, before=LONG_WINDOW)
-    rows = with_long_moments(series, series.spread(prices), ["price_ratio"], LONG_WINDOW_MIN_VALUES)
-    return series.own(_add_zscore(rows))
+    return series.own(_add_zscore(series, series.spread(prices)))
 
 
-def classifier_features(prices: DataFrame) -> DataFrame:
-    """`CLASSIFIER_FEATURES` and the risk labels, from one shuffle. Gaps take the next known value, else 0."""
-    series = Series.plan(prices, POOL_SPLIT, POLL_ORDER, before=LONG_WINDOW, after=HORIZON)
+def classifier_features(prices: DataFrame, with_label: bool = False, backfill: bool = True) -> DataFrame:
+    """`CLASSIFIER_FEATURES` and, from the same shuffle, the `risk_label`."""
+    series = Series.plan(prices, POOL_SPLIT, POLL_ORDER, before=LONG_WINDOW, after=HORIZON if with_label else 0)
     window, short = series.window(), series.trailing(SHORT_WINDOW)
-    steps = {
+    from_prices = {
         "price_step": F.abs(percent_change("spot_price", F.lag("spot_price").over(window))),
         "discount_step": F.col("discount") - F.lag("discount").over(window),
-    }
-    features = {
-        "velocity_24h": F.avg("price_step").over(short),
-        "velocity_168h": F.col("price_step_long_mean"),
         "price_std_24h": F.stddev_samp("spot_price").over(short),
         "price_range_24h": F.max("spot_price").over(short) - F.min("spot_price").over(short),
-        "discount_velocity": F.avg("discount_step").over(short),
     }
-    rows = _add_tightening(series, series.spread(prices).withColumns(steps))
-    rows = _add_zscore(with_long_moments(series, rows, ["price_ratio", "price_step"], LONG_WINDOW_MIN_VALUES))
-    rows = add_labels(series, rows).withColumns(features).drop(*steps, "price_step_long_mean", "price_step_long_std")
-    filled = series.backfill(series.own(rows), _CLASSIFIER_HISTORY_FEATURES)
+    spread = series.spread(prices)
+    if with_label:
+        spread = add_labels(series, spread).select(*spread.columns, "risk_label")
+    rows = _add_tightening(series, _add_zscore(series, spread.withColumns(from_prices)))
+    rows = rows.withColumn("discount_velocity", F.avg("discount_step").over(short))
+    rows = with_means(series, rows, "price_step", LONG_WINDOW_MIN_VALUES)
+    rows = rows.withColumnsRenamed({"short_mean": "velocity_24h", "long_mean": "velocity_168h"})
+    own = series.own(rows.select(*spread.columns, *_CLASSIFIER_HISTORY_FEATURES))
+    filled = series.backfill(own, _CLASSIFIER_HISTORY_FEATURES) if backfill else own
     return filled.withColumns(calendar_features(CLASSIFIER_FEATURES))
 
 
 def _add_tightening(series: Series, spread: DataFrame) -> DataFrame:
     return (
-        with_long_median(series, spread, "discount", LONG_WINDOW_MIN_VALUES)
-        .withColumnRenamed("discount_long_median", "discount_baseline")
+        with_median(series, spread, "discount", LONG_WINDOW_MIN_VALUES)
+        .withColumnRenamed("long_median", "discount_baseline")
         .withColumn("tighten_now", clip(F.col("discount_baseline") - F.col("discount"), 0))
     )
 
 
-def _add_zscore(rows: DataFrame) -> DataFrame:
+def _add_zscore(series: Series, spread: DataFrame) -> DataFrame:
+    z_score = share(F.col("price_ratio") - F.col("rolling_mean"), "rolling_std")
     return (
-        rows.withColumnsRenamed({"price_ratio_long_mean": "rolling_mean", "price_ratio_long_std": "rolling_std"})
-        .withColumn("z_score", share(F.col("price_ratio") - F.col("rolling_mean"), "rolling_std"))
-        .withColumn("z_anomaly", F.abs("z_score"))
+        with_moments(series, spread, "price_ratio", LONG_WINDOW_MIN_VALUES)
+        .drop("short_mean", "short_std")
+        .withColumnsRenamed({"long_mean": "rolling_mean", "long_std": "rolling_std"})
+        .withColumns({"z_score": z_score, "z_anomaly": F.abs(z_score)})
     )

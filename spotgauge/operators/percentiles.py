@@ -59,7 +59,7 @@ def _ranked(rows: DataFrame, keys: list[str], percentiles: Percentiles) -> DataF
     counts = materialize(values.groupBy(*keys, "measure", "value").agg(F.count("*").alias("copies")))
     series = Series.plan(counts, [*keys, "measure"], ["value"])
     ranked = series.scan(
-        series.own(series.spread(counts)), up_to=running_total("copies"), total=running_total("copies", Reach.ALL)
+        series.place(counts), up_to=running_total("copies"), total=running_total("copies", Reach.ALL)
     )
 
     def interpolated(measure: str, fraction: float) -> Column:

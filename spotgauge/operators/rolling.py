@@ -1,12 +1,9 @@
-"""Statistics over the last 168 polls of a series.
+"""Statistics over the last 24 and the last 168 polls of a series, skipping nulls.
 
-Spark recomputes a sliding frame from scratch for every row. So a long window is put together from seven short ones:
-the short frame is summarised once per row, and the six earlier summaries are fetched as lags. The result is the same
-at a fraction of the work.
+Spark recomputes a sliding frame from scratch for every row. So the long window is put together from seven short
+ones: the short frame is summarised once per row, and the six earlier summaries are fetched as lags.
 """
 
-from collections.abc import Mapping, Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,66 +12,69 @@ from spotgauge.operators.series import Series
 SHORT_WINDOW = 24
 LONG_WINDOW = 168
 
-_OFFSETS = range(0, LONG_WINDOW, SHORT_WINDOW)
+_BLOCKS = {f"_block_{offset}": offset for offset in range(0, LONG_WINDOW, SHORT_WINDOW)}
 
 
-def _blocks(column: str) -> list[str]:
-    return [f"_{column}_block_{offset}" for offset in _OFFSETS]
+def _with_blocks(series: Series, spread: DataFrame, aggregates: dict[str, Column], summary: Column) -> DataFrame:
+    """Add `aggregates` over the short window, and their `summary` for each of the `_BLOCKS`."""
+    window, frame = series.window(), series.trailing(SHORT_WINDOW)
+    return (
+        spread.withColumns({name: aggregate.over(frame) for name, aggregate in aggregates.items()})
+        .withColumn("_block_0", summary)
+        .withColumns({block: F.lag("_block_0", offset).over(window) for block, offset in _BLOCKS.items() if offset})
+    )
 
 
-def _with_blocks(series: Series, spread: DataFrame, summaries: Mapping[str, Column]) -> DataFrame:
-    window = series.window()
-    newest = {_blocks(column)[0]: summary for column, summary in summaries.items()}
-    earlier = {
-        block: F.lag(_blocks(column)[0], offset).over(window)
-        for column in summaries
-        for block, offset in zip(_blocks(column)[1:], _OFFSETS[1:])
-    }
-    return spread.withColumns(newest).withColumns(earlier)
+def _sum_over_blocks(term: str) -> Column:
+    return F.expr(" + ".join(f"coalesce({term.format(block=block)}, 0)" for block in _BLOCKS))
+
+
+def with_means(series: Series, spread: DataFrame, column: str, min_values: int = 1) -> DataFrame:
+    """Add `short_mean` and `long_mean`. The long one is null with fewer than `min_values`."""
+    aggregates = {"size": F.count(column), "total": F.sum(column)}
+    size = _sum_over_blocks("{block}.size")
+    return _with_blocks(series, spread, aggregates, F.struct(*aggregates)).select(
+        *spread.columns,
+        F.try_divide("total", "size").alias("short_mean"),
+        F.when(size >= min_values, _sum_over_blocks("{block}.total") / size).alias("long_mean"),
+    )
 
 
-def with_long_moments(series: Series, spread: DataFrame, columns: Sequence[str], min_values: int = 1) -> DataFrame:
-    """Add `<column>_long_mean` and `<column>_long_std` over the non-null values; null with fewer than `min_values`.
+def with_moments(series: Series, spread: DataFrame, column: str, min_values: int = 1) -> DataFrame:
+    """Add the columns of `with_means`, and the sample deviations `short_std` and `long_std`.
 
     Equal values have exactly that mean and a deviation of exactly 0.
     """
-    frame = series.trailing(SHORT_WINDOW)
-
-    def summary(column: str) -> Column:
-        size, variance = F.count(column).over(frame), F.var_pop(column).over(frame)
-        mean = F.when(variance == 0, F.max(column).over(frame)).otherwise(F.try_divide(F.sum(column).over(frame), size))
-        return F.struct(size.alias("size"), mean.alias("mean"), variance.alias("variance"))
-
-    sums, moments = {}, {}
-    for column in columns:
-        blocks = _blocks(column)
-
-        def total(term: str) -> Column:
-            return F.expr(" + ".join(f"coalesce({term.format(block=block)}, 0)" for block in blocks))
-
-        # Measuring from one block's mean keeps the differences small, and zero for a constant series.
-        anchor = f"coalesce({', '.join(f'{block}.mean' for block in blocks)})"
-        offset = f"({{block}}.mean - {anchor})"
-        size, shift, scatter = (f"_{column}_{name}" for name in ("size", "shift", "scatter"))
-        sums[size] = total("{block}.size")
-        sums[shift] = total(f"{{block}}.size * {offset}")
-        sums[scatter] = total(f"{{block}}.size * ({{block}}.variance + {offset} * {offset})")
-        variance = f"try_divide(greatest({scatter} - {shift} * {shift} / {size}, 0), {size} - 1)"
-        moments[f"{column}_long_mean"] = F.expr(f"if({size} >= {min_values}, {anchor} + {shift} / {size}, null)")
-        moments[f"{column}_long_std"] = F.expr(f"if({size} >= {min_values}, sqrt({variance}), null)")
-    rows = _with_blocks(series, spread, {column: summary(column) for column in columns})
-    return rows.withColumns(sums).withColumns(moments).select(*spread.columns, *moments)
-
-
-def with_long_median(series: Series, spread: DataFrame, column: str, min_values: int = 1) -> DataFrame:
-    """Add `<column>_long_median`, the exact median of the non-null values; null with fewer than `min_values`."""
-    # Sorting a primitive array is far faster than `percentile`, which would build a hash map for every row.
-    block = F.sort_array(F.collect_list(column).over(series.trailing(SHORT_WINDOW)))
-    values = F.sort_array(F.concat(*(F.coalesce(name, F.array()) for name in _blocks(column))))
-    count = F.size("_values")
-    median = (F.get("_values", F.shiftright(count - 1, 1)) + F.get("_values", F.shiftright(count, 1))) / 2
+    aggregates = {"size": F.count(column), "total": F.sum(column), "peak": F.max(column), "variance": F.var_pop(column)}
+    summary = F.expr("struct(size, variance, if(variance = 0, peak, try_divide(total, size)) AS mean)")
+    # Measuring from one block's mean keeps the differences small, and zero for a constant series.
+    anchor = F.coalesce(*(f"{block}.mean" for block in _BLOCKS))
+    sums = {
+        "long_size": _sum_over_blocks("{block}.size"),
+        "shift": _sum_over_blocks("{block}.size * ({block}.mean - anchor)"),
+        "scatter": _sum_over_blocks("{block}.size * ({block}.variance + pow({block}.mean - anchor, 2))"),
+    }
+    long_variance = "try_divide(greatest(scatter - shift * shift / long_size, 0), long_size - 1)"
     return (
-        _with_blocks(series, spread, {column: block})
-        .withColumn("_values", values)
-        .select(*spread.columns, F.when(count >= min_values, median).alias(f"{column}_long_median"))
+        _with_blocks(series, spread, aggregates, summary)
+        .withColumn("anchor", anchor)
+        .withColumns(sums)
+        .selectExpr(
+            *spread.columns,
+            "_block_0.mean AS short_mean",
+            "sqrt(try_divide(variance * size, size - 1)) AS short_std",
+            f"if(long_size >= {min_values}, anchor + shift / long_size, null) AS long_mean",
+            f"if(long_size >= {min_values}, sqrt({long_variance}), null) AS long_std",
+        )
+    )
+
+
+def with_median(series: Series, spread: DataFrame, column: str, min_values: int = 1) -> DataFrame:
+    """Add `long_median`, which is exact, and null with fewer than `min_values`."""
+    # Sorting a primitive array is far faster than `percentile`, which would build a hash map for every row.
+    blocks = _with_blocks(series, spread, {"recent": F.collect_list(column)}, F.sort_array("recent"))
+    ordered = F.expr(f"sort_array(concat({', '.join(f'coalesce({block}, array())' for block in _BLOCKS)}))")
+    median = "(get(ordered, shiftright(size(ordered) - 1, 1)) + get(ordered, shiftright(size(ordered), 1))) / 2"
+    return blocks.withColumn("ordered", ordered).selectExpr(
+        *spread.columns, f"if(size(ordered) >= {min_values}, {median}, null) AS long_median"
     )

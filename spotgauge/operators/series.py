@@ -16,12 +16,14 @@ Ordinary groups are not cut, and if no group needs it, all of this reduces to a
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from enum import Enum
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from spotgauge.functions.numeric import ColumnOrName, as_column, flag, or_zero, unit_hash
+from spotgauge.functions.numeric import ColumnOrName, as_column, flag, unit_hash
 from spotgauge.operators.skew import GROUP_ROWS, PARTS, heavy_groups, pin
+from spotgauge.sources.scratch import materialize
 
 IS_OWN = "_is_own"
 _IS_CUT = "_is_cut"
@@ -44,36 +46,29 @@ class Reach(Enum):
 class Scan:
     """An aggregate of unbounded reach that can be computed slice by slice.
 
-    `summarize(value, position)` reduces a slice to one value, `aggregate` runs over rows or over such summaries,
-    and `combine(inside, carry)` joins the result inside a slice with that of the other slices in reach.
+    `aggregate` runs over the rows of a slice and again over the slices' results. `combine(inside, carry)` joins a
+    row's result inside its slice with that of the other slices in reach.
     """
 
     value: Column
     reach: Reach
     aggregate: Callable[[Column], Column]
-    summarize: Callable[[Column, Column], Column]
     combine: Callable[[Column, Column], Column]
 
 
 def running_total(value: ColumnOrName, reach: Reach = Reach.EARLIER) -> Scan:
-    """The sum of a non-null value."""
-    return Scan(as_column(value), reach, F.sum, lambda v, _: F.sum(v), lambda inside, carry: inside + or_zero(carry))
+    """The sum of the non-null values."""
+    return Scan(as_column(value), reach, F.sum, lambda inside, carry: F.coalesce(inside + carry, inside, carry))
 
 
 def running_min(value: ColumnOrName, reach: Reach = Reach.EARLIER) -> Scan:
     """The least non-null value."""
-    return Scan(as_column(value), reach, F.min, lambda v, _: F.min(v), F.least)
+    return Scan(as_column(value), reach, F.min, F.least)
 
 
 def next_known(value: ColumnOrName) -> Scan:
     """The row's own value or, for a null, the next non-null one, however far off."""
-    return Scan(
-        as_column(value),
-        Reach.LATER,
-        lambda v: F.last(v, ignorenulls=True),
-        lambda v, position: F.min_by(v, F.when(v.isNotNull(), position)),
-        F.coalesce,
-    )
+    return Scan(as_column(value), Reach.LATER, partial(F.last, ignorenulls=True), F.coalesce)
 
 
 @dataclass(frozen=True)
@@ -111,14 +106,18 @@ class Series:
             F.lag("start", before).over(along).alias("context_from"),
             F.lead("start", after).over(along).alias("context_until"),
         )
-        cuts = pin(
+        cuts = (
             sample.select(*keys, cut.alias("cut"), F.row_number().over(along).alias("number"))
             .where(F.col("number") % per_slice == 0)
             .groupBy(*keys)
             .agg(F.sort_array(F.collect_list("cut")).alias("_cuts"))
         )
-        most_cuts = cuts.agg(F.max(F.size("_cuts"))).first()[0]
-        return cls(keys, order, cuts, most_cuts) if most_cuts else cls(keys, order)
+        # There is about one cut per part, and `heavy_groups` bounds the parts.
+        found = cuts.toArrow()
+        if not found.num_rows:
+            return cls(keys, order)
+        local_cuts = F.broadcast(rows.sparkSession.createDataFrame(found, cuts.schema))
+        return cls(keys, order, local_cuts, max(map(len, found["_cuts"])))
 
     @property
     def is_cut(self) -> bool:
@@ -163,42 +162,42 @@ class Series:
         """Drop the context copies once the bounded windows have been computed."""
         return rows.where(IS_OWN).drop(IS_OWN)
 
+    def place(self, rows: DataFrame) -> DataFrame:
+        """Assign each row to its slice, without context copies."""
+        return self.own(self.spread(rows))
+
     def scan(self, rows: DataFrame, **scans: Scan) -> DataFrame:
-        """Add or replace one column per scan. The rows must be spread, rid of context copies, and without ties."""
-        results = {name: scan.aggregate(scan.value).over(self._frame(scan.reach)) for name, scan in scans.items()}
+        """Add or replace one column per scan. The rows must be in their own slices only, and have no ties.
+
+        The rows of cut groups are stored after the pass within slices, so that finding the carries does not repeat it.
+        """
+        windows = self._scan_windows({scan.reach for scan in scans.values()})
+        inside = {name: scan.aggregate(scan.value).over(_frame(windows, scan.reach)) for name, scan in scans.items()}
         if not self.is_cut:
-            return rows.withColumns(results)
-        carry = {name: f"_carry_{name}" for name in scans}
-        summaries = (
-            rows.where(_IS_CUT)
-            .groupBy(*self.partition)
-            .agg(*(scan.summarize(scan.value, F.struct(*self.order)).alias(name) for name, scan in scans.items()))
-        )
-        carried = (
-            scan.aggregate(F.col(name)).over(self._other_slices(scan.reach)).alias(carry[name])
-            for name, scan in scans.items()
-        )
-        combined = {
-            name: F.coalesce(carry[name], name)
-            if scan.reach is Reach.ALL
-            else scan.combine(F.col(name), F.col(carry[name]))
-            for name, scan in scans.items()
-        }
-        carries = pin(summaries.select(*self.partition, *carried))
-        scanned = rows.withColumns(results).join(carries, list(self.partition), "left")
-        return scanned.withColumns(combined).drop(*carry.values())
+            return rows.withColumns(inside)
+
+        ends = {f"_ends_{reach.value}": F.lead(F.lit(1)).over(window).isNull() for reach, window in windows.items()}
+        sliced = materialize(rows.where(_IS_CUT).withColumns(inside | ends))
+        totals = [F.max(F.when(F.col(f"_ends_{scan.reach.value}"), F.col(name))) for name, scan in scans.items()]
+        carries = [
+            scan.aggregate(total).over(self._other_slices(scan.reach)).alias(f"_carry_{name}")
+            for (name, scan), total in zip(scans.items(), totals)
+        ]
+        slices = pin(sliced.where(" OR ".join(ends)).groupBy(*self.partition).agg(*carries))
+        combined = {name: _with_carry(scan, F.col(name), F.col(f"_carry_{name}")) for name, scan in scans.items()}
+        whole = rows.where(~F.col(_IS_CUT)).withColumns(inside)
+        return whole.unionByName(sliced.join(slices, list(self.partition)).withColumns(combined).select(*whole.columns))
 
     def backfill(self, rows: DataFrame, columns: Sequence[str], **scans: Scan) -> DataFrame:
         """Give each null the next non-null value of its column, else 0. Further scans can share the pass."""
         filled = self.scan(rows, **{name: next_known(name) for name in columns}, **scans)
-        return filled.withColumns({name: or_zero(name) for name in columns})
+        return filled.withColumns({name: F.expr(f"coalesce({name}, 0)") for name in columns})
 
-    def _frame(self, reach: Reach) -> WindowSpec:
-        window = Window.partitionBy(*self.partition)
-        if reach is Reach.ALL:
-            return window
-        order = map(F.desc if reach is Reach.LATER else F.asc, self.order)
-        return window.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    def _scan_windows(self, reaches: set[Reach]) -> dict[Reach, WindowSpec]:
+        """The order in which each reach meets the rows. Whole-group scans share another's, to save a sort."""
+        rising, falling = self.window(), Window.partitionBy(*self.partition).orderBy(*map(F.desc, self.order))
+        orders = {Reach.EARLIER: rising, Reach.LATER: falling, Reach.ALL: falling if Reach.LATER in reaches else rising}
+        return {reach: window for reach, window in orders.items() if reach in reaches}
 
     def _other_slices(self, reach: Reach) -> WindowSpec:
         window = Window.partitionBy(*self.keys)
@@ -206,3 +205,13 @@ class Series:
             return window
         order = F.desc(_SLICE) if reach is Reach.LATER else F.asc(_SLICE)
         return window.orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _frame(windows: dict[Reach, WindowSpec], reach: Reach) -> WindowSpec:
+    # Looking ahead is done by reversing the order: a frame from the current row to the end is quadratic in Spark.
+    end = Window.unboundedFollowing if reach is Reach.ALL else Window.currentRow
+    return windows[reach].rowsBetween(Window.unboundedPreceding, end)
+
+
+def _with_carry(scan: Scan, inside: Column, carry: Column) -> Column:
+    return carry if scan.reach is Reach.ALL else scan.combine(inside, carry)

@@ -15,6 +15,9 @@ GROUP_ROWS = "_group_rows"
 PARTS = "_parts"
 SALT = "_salt"
 
+# Parts are hashed to tasks, and many small ones spread more evenly than a few large ones.
+_PARTS_PER_SLICE = 4
+
 
 def max_heavy_groups(spark: SparkSession) -> int:
     """How many groups are ever split: a few per shuffle partition, whatever the size of the data.
@@ -40,7 +43,7 @@ def heavy_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     largest = sizes.where(F.col(GROUP_ROWS) > slice_rows).orderBy(F.desc(GROUP_ROWS), *keys).limit(most).toArrow()
     if not largest.num_rows:
         return None
-    part_rows = max(slice_rows, math.ceil(sum(largest[GROUP_ROWS].to_pylist()) / most))
+    part_rows = max(slice_rows / _PARTS_PER_SLICE, math.ceil(sum(largest[GROUP_ROWS].to_pylist()) / most))
     heavy = spark.createDataFrame(largest, sizes.schema)
     return F.broadcast(heavy.withColumn(PARTS, F.ceil(F.col(GROUP_ROWS) / part_rows)))
 
@@ -58,7 +61,7 @@ def copied_per_salt(rows: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Lookup:
-    """One row of facts per key, such as a baseline per pool, ready to be joined to the polls.
+    """A row, or a few, of facts per key, such as a baseline per pool, ready to be joined to the polls.
 
     Such a table grows with the data, so it is measured before it is broadcast. Beyond the limit it is joined by
     shuffle, with the heavy keys salted.
@@ -66,7 +69,7 @@ class Lookup:
 
     facts: DataFrame
     keys: tuple[str, ...]
-    fits_broadcast: bool
+    size_in_bytes: int
 
     @classmethod
     def of(cls, facts: DataFrame, keys: Sequence[str]) -> "Lookup":
@@ -74,16 +77,20 @@ class Lookup:
         facts = materialize(facts)
         texts = [or_zero(F.octet_length(name)) for name, kind in facts.dtypes if kind == "string"]
         row_bytes = add_up([F.lit(8 * (len(facts.columns) + 1)), *texts])
-        size = facts.agg(or_zero(F.sum(row_bytes))).first()[0]
-        return cls(facts, tuple(keys), size <= BROADCAST_BYTES.of(facts.sparkSession))
+        return cls(facts, tuple(keys), facts.agg(or_zero(F.sum(row_bytes))).first()[0])
+
+    @property
+    def is_empty(self) -> bool:
+        return self.size_in_bytes == 0
 
     def attach(self, rows: DataFrame, how: str = "inner", spread_by: str = "obs_id") -> DataFrame:
         """Join the facts to `rows`. `spread_by` names a column that varies within a key."""
         keys = list(self.keys)
-        if self.fits_broadcast:
+        if self.size_in_bytes <= BROADCAST_BYTES.of(rows.sparkSession):
             return rows.join(F.broadcast(self.facts), keys, how)
         heavy = heavy_groups(rows, keys)
         if heavy is None:
             return rows.join(self.facts, keys, how)
-        copies = copied_per_salt(self.facts.join(heavy, keys, "left"))
-        return salted(rows.join(heavy, keys, "left"), spread_by).join(copies, [*keys, SALT], how).drop(SALT)
+        parts = heavy.drop(GROUP_ROWS)
+        copies = copied_per_salt(self.facts.join(parts, keys, "left"))
+        return salted(rows.join(parts, keys, "left"), spread_by).join(copies, [*keys, SALT], how).drop(SALT)

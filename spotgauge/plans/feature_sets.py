@@ -43,7 +43,7 @@ def classifier_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def scaled_classifier_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The classifiers' features, standardised by each pool's labelled training rows."""
     columns = ["obs_id", *POOL_SPLIT, *features.CLASSIFIER_FEATURES]
-    rows = features.classifier_features(standard_polls(spark, data_dir))
+    rows = features.classifier_features(standard_polls(spark, data_dir), with_label=True)
     stored = materialize(rows.select(*columns, (is_train() & F.col("risk_label").isNotNull()).alias("is_fitted")))
     return scaling.standard_scale(stored, features.CLASSIFIER_FEATURES, F.col("is_fitted")).select(*columns)
 

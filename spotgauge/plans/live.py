@@ -12,7 +12,10 @@ from spotgauge.streaming.regional import DailyRegionalRisk, RiskAlerts
 
 def _replay(job_type: type[FeedJob], spark: SparkSession, data_dir: str, *inputs: InputTable) -> DataFrame:
     job = job_type(spark, scratch_folder(spark, "stream"), *(table.path_in(data_dir) for table in inputs))
-    return job.catch_up(Feed.replay(spark, PRICE_FEED.path_in(data_dir)))
+    feed = Feed.replay(spark, PRICE_FEED.path_in(data_dir))
+    # Spark never coalesces state partitions, and each costs a commit per batch, so they are sized to the recording.
+    state_partitions = max(spark.sparkContext.defaultParallelism, feed.files_per_batch)
+    return job.catch_up(feed, state_partitions)
 
 
 def stream_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,4 +51,5 @@ class Output:
 def read_csv(spark: SparkSession, paths: Paths, schema: str) -> DataFrame:
     """Read what `Output.csv` wrote. A header or a value that does not fit the schema is an error."""
     reader = spark.read.schema(schema).options(**_CSV_OPTIONS, multiLine=True, enforceSchema=False, mode="FAILFAST")
-    return reader.csv(path_list(paths))
+    # With any marker for null other than the empty text, an empty field is null and a quoted empty one is not.
+    return reader.csv(path_list(paths), nullValue="\0")

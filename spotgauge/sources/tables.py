@@ -24,8 +24,12 @@ class InputTable:
     def read(self, spark: SparkSession, paths: Paths) -> DataFrame:
         return spark.read.schema(self.schema).parquet(*path_list(paths))
 
+    @property
+    def file_name(self) -> str:
+        return f"{self.name}.parquet"
+
     def path_in(self, data_dir: str) -> str:
-        return f"{data_dir}/{self.name}.parquet"
+        return f"{data_dir}/{self.file_name}"
 
     def load(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """Read the table from a folder that holds it under its usual name."""

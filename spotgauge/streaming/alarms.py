@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from spotgauge.functions.bands import at_least
 from spotgauge.keys import POOL, POOL_SCHEMA
 from spotgauge.operators import anomaly, capacity
-from spotgauge.operators.cleaning import keep_valid, standardize, valid_messages
+from spotgauge.operators.cleaning import keep_valid, once_per_message, standardize, valid_messages
 from spotgauge.sources.store import Store, Table
 from spotgauge.sources.tables import SPOT_PRICES, Paths
 from spotgauge.streaming.feed import FeedJob
@@ -52,7 +52,7 @@ class CapacityEpisodes(FeedJob):
 
     def transform(self, messages: DataFrame) -> DataFrame:
         events = keep_valid(messages).where(at_least("price_ratio", capacity.EVENT_RULES.ratio_absolute_high))
-        return capacity.event_bursts(events.select("msg_id", *POOL, "ts", "price_ratio").dropDuplicates(["msg_id"]))
+        return capacity.event_bursts(once_per_message(events.drop("note")))
 
     def save(self, batch: DataFrame, store: Store) -> None:
         store.upsert(self.BURSTS, batch, (*POOL, "date", "period"))

@@ -6,16 +6,18 @@ from abc import ABC, abstractmethod
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from spotgauge.functions.clock import epoch_micros
+from spotgauge.keys import ARRIVAL
 from spotgauge.session import session_options
 from spotgauge.sources.files import Location
-from spotgauge.sources.scratch import scratch_folder, scratch_scope
+from spotgauge.sources.scratch import materialize, scratch_folder, scratch_scope
 from spotgauge.sources.store import Store, no_rows
 from spotgauge.sources.tables import PRICE_FEED
 
-# A message counts however late it is, so no watermark may expire state. RocksDB keeps that state off the heap, and
-# its changelog makes a checkpoint as large as the batch, not as the state.
+# RocksDB keeps the message ids off the heap, and its changelog makes a checkpoint as large as the batch, not the state.
 _STATE_OPTIONS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -28,10 +30,16 @@ _REPLAY_FILE_BYTES = 32 * 1024 * 1024
 
 @dataclass(frozen=True)
 class Feed:
-    """A folder into which the collector drops Parquet files of price messages."""
+    """A folder into which the collector drops Parquet files of price messages.
+
+    By default the jobs remember every message id, so files may come in any order. A collector that writes each new
+    message within, say, "1 hour" of later ones can promise that as `max_disorder`. Anything received longer ago is
+    then a redelivery and its id can be forgotten. How late a poll is on arrival never matters.
+    """
 
     folder: str
     files_per_batch: int = 1000
+    max_disorder: str | None = None
 
     @classmethod
     def replay(cls, spark: SparkSession, recording: str, batches: int = 3) -> "Feed":
@@ -50,7 +58,11 @@ class Feed:
     def read(self, spark: SparkSession) -> DataFrame:
         # Spark would otherwise skip a file that is a week older than the newest one.
         options = {"maxFilesPerTrigger": self.files_per_batch, "maxFileAge": "36500d"}
-        return spark.readStream.schema(PRICE_FEED.schema).options(**options).parquet(self.folder)
+        messages = spark.readStream.schema(PRICE_FEED.schema).options(**options).parquet(self.folder)
+        if not self.max_disorder:
+            return messages
+        arrival = F.timestamp_micros(epoch_micros("received_at"))
+        return messages.withColumn(ARRIVAL, arrival).withWatermark(ARRIVAL, self.max_disorder)
 
 
 class FeedJob(ABC):
@@ -72,7 +84,7 @@ class FeedJob(ABC):
 
     @abstractmethod
     def save(self, batch: DataFrame, store: Store) -> None:
-        """Apply one non-empty batch of `transform`'s output to the tables."""
+        """Apply one batch of `transform`'s output to the tables."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -81,8 +93,11 @@ class FeedJob(ABC):
     def store(self) -> Store:
         return Store(self.spark, f"{self.output}/tables")
 
-    def start(self, feed: Feed, interval: str | None = None) -> StreamingQuery:
-        """Run a batch every `interval`, such as "1 minute", or without one until the waiting files are used up."""
+    def start(self, feed: Feed, interval: str | None = None, state_partitions: int | None = None) -> StreamingQuery:
+        """Run a batch every `interval`, such as "1 minute", or without one until the waiting files are used up.
+
+        `state_partitions` defaults to the session's shuffle partitions, and is fixed by the job's first start.
+        """
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = (
             self.transform(feed.read(self.spark))
@@ -91,22 +106,21 @@ class FeedJob(ABC):
             .foreachBatch(self._commit_batch)
             .trigger(**trigger)
         )
-        with session_options(self.spark, _STATE_OPTIONS):
+        partitions = {"spark.sql.shuffle.partitions": state_partitions} if state_partitions else {}
+        with session_options(self.spark, _STATE_OPTIONS | partitions):
             return writer.start()
 
-    def catch_up(self, feed: Feed) -> DataFrame:
+    def catch_up(self, feed: Feed, state_partitions: int | None = None) -> DataFrame:
         """Process all waiting files, stop, and return the result."""
-        self.start(feed).awaitTermination()
+        self.start(feed, state_partitions=state_partitions).awaitTermination()
         return self.result()
 
     def _commit_batch(self, batch: DataFrame, number: int) -> None:
-        # The stream's private session has adaptive execution off; the union moves the batch into the job's own.
-        rows = no_rows(self.spark, batch.schema).unionByName(batch).persist()
-        try:
-            # Counting comes first, because Spark advances its state only if the whole batch is read.
-            if rows.count() and number > (store := self.store()).last_batch:
-                with scratch_scope():
-                    self.save(rows, store)
-                    store.commit(number)
-        finally:
-            rows.unpersist()
+        with scratch_scope():
+            # Storing the batch runs its stateful operators exactly once, as Spark requires even of a replayed batch.
+            # The union moves it from the stream's private session, where adaptive execution is off, to the job's own.
+            rows = materialize(no_rows(self.spark, batch.schema).unionByName(batch))
+            store = self.store()
+            if number > store.last_batch:
+                self.save(rows, store)
+                store.commit(number)

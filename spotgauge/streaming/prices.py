@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from spotgauge.keys import POOL, POOL_DAY, POOL_SCHEMA
 from spotgauge.operators import features
-from spotgauge.operators.cleaning import VALID, keep_valid, valid_messages, verdict, with_date
+from spotgauge.operators.cleaning import VALID, keep_valid, once_per_message, valid_messages, verdict, with_date
 from spotgauge.operators.profiling import daily_actuals
 from spotgauge.sources.store import Store, Table
 from spotgauge.sources.tables import PRICE_FEED
@@ -26,7 +26,7 @@ class FeedIngest(FeedJob):
     def transform(self, messages: DataFrame) -> DataFrame:
         # The long remarks matter only in the quarantine, so the others are dropped before the shuffle.
         note = F.when(F.col("reason") != VALID, F.col("note"))
-        return messages.withColumn("reason", verdict()).withColumn("note", note).dropDuplicates(["msg_id"])
+        return once_per_message(messages.withColumn("reason", verdict()).withColumn("note", note))
 
     def save(self, batch: DataFrame, store: Store) -> None:
         store.append(self.MESSAGES, keep_valid(batch))

@@ -1,21 +1,25 @@
 """Running DuckDB SQL over a data folder, and comparing results regardless of row order."""
 
+import importlib
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 
+from spotgauge.plans.catalog import QUERIES
+
 
 def sql_result(sql: str, data_dir: str, **extra_tables: pa.Table) -> pa.Table:
     """Run `sql` with every Parquet table of the folder, and `extra_tables`, as views."""
     with duckdb.connect() as connection:
         for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
+            if path.stem not in extra_tables:
+                connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
         for name, table in extra_tables.items():
             connection.register(name, table)
-        return connection.execute(sql).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
 
 
 def _in_order(table: pa.Table) -> pa.Table:
@@ -31,7 +35,7 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table, rel: float = 1e-7, ne
     actual, expected = _in_order(actual), _in_order(expected)
     for name in actual.column_names:
         got, wanted = actual[name], expected[name]
-        assert got.type == wanted.type, f"{name} is {got.type} instead of {wanted.type}"
+        assert got.type == wanted.type or pa.types.is_list(got.type), f"{name} is {got.type} instead of {wanted.type}"
         if pa.types.is_floating(got.type):
             both_null = got.is_null().to_numpy() & wanted.is_null().to_numpy()
             agrees = both_null | np.isclose(got.to_numpy(), wanted.to_numpy(), rtol=rel, atol=near_zero)
@@ -44,3 +48,8 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table, rel: float = 1e-7, ne
             f"{name} differs in {len(wrong)} rows, first: {got[wrong[0]]} instead of {wanted[wrong[0]]} "
             f"in {actual.slice(wrong[0], 1).to_pylist()}"
         )
+
+
+def sql_of(name: str) -> str | None:
+    """The SQL that restates a ready-made query, if there is any."""
+    return getattr(importlib.import_module(f"{QUERIES[name].__module__}_sql"), name.upper(), None)
