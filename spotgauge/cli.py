@@ -22,6 +22,7 @@ from spotgauge.jobs import (
 )
 from spotgauge.plans.catalog import QUERIES
 from spotgauge.session import build_session
+from spotgauge.sources.files import Location
 from spotgauge.sources.sinks import Output
 from spotgauge.sources.tables import Paths
 from spotgauge.streaming import alarms, prices, regional
@@ -118,7 +119,7 @@ def run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
         return stream.result()
     query = QUERIES[options.name]
     result = query(spark, **arguments(query))
-    return Output(options.output).table(options.name, result) if options.output else result
+    return Output(Location(spark, options.output)).table(options.name, result) if options.output else result
 
 
 def main(argv: Sequence[str] | None = None) -> None:

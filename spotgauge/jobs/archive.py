@@ -1,4 +1,4 @@
-"""Turning plain CSV files into the tables that the analysis jobs read."""
+"""Turning plain CSV files into the tables that the analysis jobs read. An existing table is never replaced."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +11,7 @@ from spotgauge.operators.cleaning import is_test
 from spotgauge.operators.series import Series, running_total
 from spotgauge.operators.skew import Lookup
 from spotgauge.sources.csv_folder import read_lines
+from spotgauge.sources.files import Location
 from spotgauge.sources.sinks import Output
 from spotgauge.sources.tables import SPOT_PRICES, STRESS_EVENTS, Paths
 
@@ -25,14 +26,14 @@ def import_prices(spark: SparkSession, train: Paths, test: Paths, output: str, s
     if strict_times and (line := polls.where(F.col("ts").isNull()).first()):
         raise ValueError(f"Unreadable time in line {line.line_no} of {line.file_name}")
     archive = polls.select("obs_id", "ts", *POOL, "spot_price", "ondemand_price", "split")
-    return Output(output).table(SPOT_PRICES.file_name, archive)
+    return Output(Location(spark, output)).table(SPOT_PRICES.file_name, archive)
 
 
 def import_events(spark: SparkSession, calendars: Paths, output: str) -> DataFrame:
     """Combine calendar CSV files, each read by its own header, into `stress_events.parquet`."""
     lines = read_lines(spark, calendars)
     events = exports.calendar_events(lines, _usable(exports.calendar_layouts(lines)))
-    return Output(output).table(STRESS_EVENTS.file_name, events.select("event_date", "event_name"))
+    return Output(Location(spark, output)).table(STRESS_EVENTS.file_name, events.select("event_date", "event_name"))
 
 
 def _usable(layouts: DataFrame) -> Lookup:
@@ -46,7 +47,7 @@ def _read_period(spark: SparkSession, paths: Paths, split: str) -> DataFrame:
     """One split's polls, numbered through file after file: with even ids for training, with odd ones for test."""
     lines = read_lines(spark, paths)
     parsed = exports.parse_price_lines(lines, _usable(exports.price_layouts(lines)), ANY_ISO_TIME)
-    files = lines.groupBy("file_id", "file_name").agg(F.max("line_no").alias("length")).withColumn("split", F.lit(split))
+    files = lines.groupBy("file_id", "file_name").agg(F.max("line_no").alias("length"), F.lit(split).alias("split"))
     series = Series.plan(files, ["split"], ["file_name", "file_id"])
     counted = series.scan(series.place(files), lines_so_far=running_total("length"))
     offsets = counted.select("file_id", "file_name", "split", (F.col("lines_so_far") - F.col("length")).alias("offset"))

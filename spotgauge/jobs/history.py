@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from spotgauge.keys import POOL, POOL_SCHEMA
 from spotgauge.operators.cleaning import keep_valid, with_date
-from spotgauge.sources.sinks import Output
+from spotgauge.sources.sinks import replacing_output
 from spotgauge.sources.store import Store, Table, dates_in
 from spotgauge.sources.tables import PRICE_FEED, SPOT_PRICES, Paths
 
@@ -27,7 +27,8 @@ def write_valid_prices(spark: SparkSession, prices: Paths, output: str) -> DataF
     # Folder names cannot carry every text, an empty one for instance, so the region also stays in the files.
     folders = {"in_region": F.col("region"), "month": F.trunc(F.col("ts").cast("date"), "month")}
     valid = keep_valid(SPOT_PRICES.read(spark, prices)).select(*columns).withColumns(folders)
-    return Output(output).table("valid_prices", valid, *folders).select(*columns)
+    with replacing_output(spark, output) as out:
+        return out.table("valid_prices", valid, *folders).select(*columns)
 
 
 def start_history(spark: SparkSession, prices: Paths, output: str) -> DataFrame:

@@ -29,6 +29,8 @@ MODEL_TYPE = pa.struct(
 
 # Rows times trees that are walked at once: small enough to stay in the processor's cache.
 _WALK_BLOCK = 32_768
+# Levels descended between two checks for the walks that have reached their leaf.
+_STEPS_PER_CHECK = 4
 
 
 def sigmoid(margin: np.ndarray) -> np.ndarray:
@@ -64,11 +66,16 @@ class Model:
         threshold, value = (self.nodes[name].copy() for name in ("threshold", "value"))
         totals = []
         for block in np.array_split(z, 1 + len(z) * len(self.roots) // _WALK_BLOCK):
-            cells, row_start = block.ravel(), z.shape[1] * np.arange(len(block))[:, None]
-            node = np.broadcast_to(self.roots, (len(block), len(self.roots)))
-            while (limit := threshold.take(node)).min(initial=np.inf) < np.inf:
-                node = left.take(node) + (cells.take(row_start + feature.take(node)) > limit)
-            totals.append(value.take(node).sum(axis=1))
+            cells, row_start = block.ravel(), np.arange(0, block.size, z.shape[1]).repeat(len(self.roots))
+            node = leaf = np.tile(self.roots, len(block))
+            walking = np.arange(len(leaf))
+            while len(walking):
+                for _ in range(_STEPS_PER_CHECK):
+                    node = left.take(node) + (cells.take(row_start + feature.take(node)) > threshold.take(node))
+                leaf[walking] = node
+                (unfinished,) = (left.take(node) != node).nonzero()
+                walking, node, row_start = walking[unfinished], node[unfinished], row_start[unfinished]
+            totals.append(value.take(leaf).reshape(len(block), len(self.roots)).sum(axis=1))
         return np.concatenate(totals)
 
     def to_record(self) -> dict:

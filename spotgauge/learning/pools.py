@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from spotgauge.functions.numeric import NEGLIGIBLE_SPREAD, steady_mean, steady_std, unit_hash
 from spotgauge.keys import POOL
 from spotgauge.learning.model import MODEL_TYPE, Model
-from spotgauge.operators.skew import PARTS, SALT, Lookup, copied_per_salt, salted
+from spotgauge.operators.skew import PARTS, SALT, Lookup, copied_per_salt, salted, task_count
 from spotgauge.settings import SLICE_ROWS, TASK_FIT_ROWS
 from spotgauge.shipping import ship_package
 from spotgauge.sources.scratch import enable_checkpoints, materialize, scratch_folder, scratch_scope
@@ -30,6 +30,7 @@ MIN_SAMPLES = 200
 # Fitting takes far longer per row than anything else, so its tasks are kept much smaller than a shuffle partition.
 _ROWS_PER_FITTING_TASK = 100_000
 _MIN_TASKS_PER_CORE = 4
+_PORTIONS_PER_SLICE = 10
 
 
 class Learner(Protocol):
@@ -95,20 +96,27 @@ class PoolTrainer:
             return pa.table([*polls.select(kept).columns, *predictions], [*kept, *names])
 
         ship_package(rows.sparkSession)
-        portions = F.ceil(F.count("*") / SLICE_ROWS.of(rows.sparkSession)).alias(PARTS)
-        large = Lookup.of(rows.groupBy(*self.keys).agg(portions).where(F.col(PARTS) > 1), self.keys)
+        groups, portion_rows = (*self.keys, SALT), SLICE_ROWS.of(rows.sparkSession) / _PORTIONS_PER_SLICE
+        pools = Lookup.of(rows.groupBy(*self.keys).count(), self.keys)
+        tasks = task_count(rows.sparkSession, pools.facts.agg(F.sum("count")).first()[0] or 0)
+        portions = F.ceil(F.col("count") / portion_rows)
+
         needed = rows.select(*dict.fromkeys([*kept, row_id, *self.features]))
-        polls = salted(large.attach(needed, "left", row_id), row_id)
+        polls = salted(pools.attach(needed, spread_by=row_id).withColumn(PARTS, portions), row_id)
         usable = models.where(F.col("failure").isNull()).select(*self.keys, "features", *names)
-        copies = copied_per_salt(usable.join(large.facts, list(self.keys), "left"))
+        copies = copied_per_salt(usable.join(pools.hinted, list(self.keys)).withColumn(PARTS, portions))
+        by_portion, by_copy = (
+            side.drop("count").repartition(tasks, *groups).groupBy(*groups) for side in (polls, copies)
+        )
         schema = rows.select(*kept, *(F.lit(None).cast("double").alias(name) for name in names)).schema
-        return polls.groupBy(*self.keys, SALT).cogroup(copies.groupBy(*self.keys, SALT)).applyInArrow(apply_models, schema)
+        return by_portion.cogroup(by_copy).applyInArrow(apply_models, schema)
 
     @property
     def schema(self) -> pa.Schema:
         """The columns of the model table."""
         facts = [("samples", pa.int64()), ("features", pa.list_(pa.string())), ("failure", pa.string())]
-        return pa.schema([*((key, pa.string()) for key in self.keys), *facts, *((n, MODEL_TYPE) for n in self.learners)])
+        keys, models = [(key, pa.string()) for key in self.keys], [(name, MODEL_TYPE) for name in self.learners]
+        return pa.schema(keys + facts + models)
 
     @property
     def _label_columns(self) -> list[Column]:
@@ -134,10 +142,10 @@ class PoolTrainer:
 
         cores = samples.sparkSession.sparkContext.defaultParallelism
         tasks = max(_MIN_TASKS_PER_CORE * cores, math.ceil(total_rows / _ROWS_PER_FITTING_TASK))
-        # Ranges give the tasks equal numbers of rows. Pools that fill a task by themselves start first.
-        is_large = F.col("samples") > total_rows / tasks
-        queued = samples.withColumn("turn", F.when(is_large, -F.col("samples")).otherwise(unit_hash(*self.keys)))
-        pools = queued.repartitionByRange(tasks, "turn", *self.keys).groupBy("turn", *self.keys)
+        # Tasks start in the order of their numbers, so the pools that fill one by themselves get the lowest.
+        is_large, draw = F.col("samples") > total_rows / tasks, unit_hash(*self.keys)
+        task = F.when(is_large, draw * cores).otherwise(cores + draw * tasks).cast("int")
+        pools = samples.withColumn("task", task).repartitionById(cores + tasks, "task").groupBy("task", *self.keys)
         return pools.applyInArrow(fit_pool, from_arrow_schema(self.schema))
 
     def _fit_on_cluster(self, rows: DataFrame, pool: Row) -> pa.Table:
@@ -163,7 +171,7 @@ class PoolTrainer:
                 name: replace(fit(learner), center=center, scale=scale).to_record()
                 for name, learner in self.learners.items()
             }
-        except (ArithmeticError, ValueError) as error:
+        except Exception as error:
             if not self.record_failures:
                 raise
             outcome = {"failure": f"{type(error).__name__}: {error}"}

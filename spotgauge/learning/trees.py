@@ -22,7 +22,9 @@ _RUNNING_SUM = np.triu(np.ones((BINS, BINS)))
 Splitter = Callable[[np.ndarray, np.ndarray, int], tuple[np.ndarray, np.ndarray]]
 
 
-def grow(x: np.ndarray, rows: np.ndarray, tree: np.ndarray, depth: int, split: Splitter) -> tuple[np.ndarray, np.ndarray]:
+def grow(
+    x: np.ndarray, rows: np.ndarray, tree: np.ndarray, depth: int, split: Splitter
+) -> tuple[np.ndarray, np.ndarray]:
     """Grow trees 0, 1, ... side by side; entry `i` puts row `rows[i]` into tree `tree[i]`.
 
     Returns the nodes, roots first and with their depth as value, and the leaf that each entry ends in.
@@ -135,7 +137,7 @@ def random_feature_splitter(
         candidates = rng.random((width, features)).argsort(axis=1)[:, :tried]
         row_start, node_start = features * rows[entries], BINS * tried * slot
         cells = np.column_stack(
-            [bins.levels.take(row_start + column[slot]) + node_start + BINS * k for k, column in enumerate(candidates.T)]
+            [bins.levels.take(row_start + drawn[slot]) + node_start + BINS * k for k, drawn in enumerate(candidates.T)]
         )
         best, improves = _best_cells(*_cumulative_histograms(cells, weight[entries], amount[entries], width))
         feature = candidates[np.arange(width), best // BINS]

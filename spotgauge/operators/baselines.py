@@ -1,10 +1,10 @@
-"""What is normal for each pool: the statistics against which later prices are judged."""
+"""What is normal for each pool: the statistics against which later prices are measured."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spotgauge.functions.numeric import steady_mean, steady_std
-from spotgauge.keys import POOL, POOL_SCHEMA
+from spotgauge.keys import POOL
 from spotgauge.operators.cleaning import is_train
 from spotgauge.operators.percentiles import describe, named_percentiles, unpack
 
@@ -26,7 +26,6 @@ CONTEXT_STATISTICS = (
     *_CONTEXT_PERCENTILES["discount"],
     "discount_mean",
 )
-CONTEXT_SCHEMA = ", ".join([POOL_SCHEMA, "row_count bigint", *(f"{name} double" for name in CONTEXT_STATISTICS)])
 
 # The medians and the percentiles that the event and safe-return rules use.
 _SKETCHED_PERCENTILES = {

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spotgauge.functions.numeric import clip, finite_or_null, is_finite
-from spotgauge.keys import ARRIVAL, MARKET, POOL, POOL_DAY
+from spotgauge.keys import ARRIVAL, MARKET, POOL_DAY
 from spotgauge.operators.skew import Lookup
 
 MAX_SPOT_PRICE = 10.0

@@ -14,7 +14,7 @@ from spotgauge.functions.clock import MICROS_PER_HOUR, epoch_micros, period_numb
 from spotgauge.functions.numeric import clip, flag, or_zero
 from spotgauge.keys import POOL
 from spotgauge.operators.series import Reach, Series, running_min, running_total
-from spotgauge.operators.skew import Lookup, heavy_groups
+from spotgauge.operators.skew import Census, Lookup, task_count
 
 # Prices are summed as whole multiples of 1e-12, so differences of running sums carry no rounding error.
 _UNITS_PER_PRICE = 1e12
@@ -35,12 +35,11 @@ def rolling_price_stats(valid: DataFrame, spans: Sequence[int] = (24, 168)) -> D
     """
     units = _whole_units(F.col("spot_price") * _UNITS_PER_PRICE)
     polls = valid.select(*_POLL, epoch_micros("ts").alias("now"), units.alias("units"))
-    hours_back, heavy = (0, *spans), heavy_groups(polls, POOL)
-    if heavy is None:
-        sums = _sums_by_frames(polls, hours_back)
-    else:
-        light_sums = _sums_by_frames(polls.join(heavy, list(POOL), "left_anti"), hours_back)
-        sums = light_sums.unionByName(_sums_by_marks(polls.join(heavy, list(POOL), "left_semi"), hours_back))
+    hours_back, census = (0, *spans), Census.of(polls, POOL)
+    light = polls if census.heavy is None else polls.join(census.heavy, list(POOL), "left_anti")
+    sums = _sums_by_frames(light.repartition(task_count(valid.sparkSession, census.total_rows), *POOL), hours_back)
+    if census.heavy is not None:
+        sums = sums.unionByName(_sums_by_marks(polls.join(census.heavy, list(POOL), "left_semi"), hours_back))
     windows = {f"{name}_{hours}": F.col(f"{name}_0") - or_zero(f"{name}_{hours}") for hours in spans for name in _SUMS}
     return sums.withColumns(windows).select(*_POLL, *(column for hours in spans for column in _statistics(hours)))
 
@@ -72,7 +71,9 @@ def _sums_by_marks(polls: DataFrame, hours_back: Sequence[int]) -> DataFrame:
     series = Series.plan(marks, POOL, ("at", "kind", "obs_id"))
     summands = _summands(F.when(back.isNull(), F.col("units")))
     scanned = series.scan(series.place(marks), **{name: running_total(value) for name, value in summands.items()})
-    sums = [F.max(F.when(back == hours, F.col(name))).alias(f"{name}_{hours}") for hours in hours_back for name in _SUMS]
+    sums = [
+        F.max(F.when(back == hours, F.col(name))).alias(f"{name}_{hours}") for hours in hours_back for name in _SUMS
+    ]
     return scanned.where(back.isNotNull()).groupBy(*_POLL, "units").agg(*sums)
 
 

@@ -84,7 +84,8 @@ def newest_production_features(latest: DataFrame, row_id: str = "obs_id") -> Dat
     columns = {name: lagged(name, 0) for name in (row_id, "ts", "spot_price")}
     for prefix, measure in PRODUCTION_MEASURES.items():
         columns |= {f"{prefix}_lag_{lag}": lagged(measure, lag) for lag in PRODUCTION_LAGS}
-        columns |= {f"{prefix}_roll_mean_{n}": F.avg(F.when(polls_back < n, F.col(measure))) for n in PRODUCTION_WINDOWS}
+        for length in PRODUCTION_WINDOWS:
+            columns[f"{prefix}_roll_mean_{length}"] = F.avg(F.when(polls_back < length, F.col(measure)))
     return _with_full_history(latest.groupBy(*POOL).agg(*(value.alias(name) for name, value in columns.items())))
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spotgauge.operators.series import Reach, Series, running_total
-from spotgauge.operators.skew import PARTS, heavy_groups, pin
+from spotgauge.operators.skew import PARTS, Census, pin
 from spotgauge.sources.scratch import materialize
 
 # For each measured column, the names of its output columns and their fractions.
@@ -24,7 +24,7 @@ def named_percentiles(prefix: str, percents: Sequence[int]) -> dict[str, float]:
 def describe(rows: DataFrame, keys: Sequence[str], percentiles: Percentiles, *aggregates: Column) -> DataFrame:
     """One row per group with `aggregates` and the linearly interpolated percentiles of the non-null values."""
     keys = list(keys)
-    heavy = heavy_groups(rows, keys)
+    heavy = Census.of(rows, keys).heavy
     if heavy is None:
         return _buffered(rows, keys, percentiles, aggregates, F.lit(True))
     light = _buffered(rows.join(heavy, keys, "left"), keys, percentiles, aggregates, F.col(PARTS).isNull())

@@ -17,8 +17,16 @@ CATEGORIES = ("Low", "Moderate", "High", "Critical", "Extreme")
 EVENT_BOOST = 10
 ALERT_RISK = 40
 
-_SIGNALS = ("sync_stress", "compression_agree", "avg_compression", "volatility_cohere", "price_sync", "deviation_cohere")
 _DAILY_SIGNALS = ("sync_stress", "compression_agree", "volatility_cohere", "price_sync", "avg_compression")
+_SIGNALS = (
+    "stressed_az_count",
+    "sync_stress",
+    "compression_agree",
+    "avg_compression",
+    "volatility_cohere",
+    "price_sync",
+    "deviation_cohere",
+)
 DAILY_RISK_SCHEMA = (
     f"{MARKET_SCHEMA}, date date, regional_risk double, risk_category string, "
     f"{', '.join(f'{name} double' for name in _DAILY_SIGNALS)}, stressed_azs double, event_flag int"
@@ -92,7 +100,7 @@ def boost_calendar(events: DataFrame) -> EventCalendar:
 
 def score_times(aligned: AlignedZones, calendar: EventCalendar) -> DataFrame:
     """The score of every aligned time, with its category and the signals behind it."""
-    signals = aligned.signals().select(*MARKET, "ts", "stressed_az_count", *_SIGNALS)
+    signals = aligned.signals().select(*MARKET, "ts", *_SIGNALS)
     return (
         calendar.with_proximity(signals, spread_by="ts")
         .drop("days_to_event")

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from spotgauge.functions.numeric import ColumnOrName, as_column, flag, unit_hash
-from spotgauge.operators.skew import GROUP_ROWS, PARTS, heavy_groups, pin
+from spotgauge.operators.skew import GROUP_ROWS, PARTS, Census, pin, task_count
 from spotgauge.sources.scratch import materialize
 
 IS_OWN = "_is_own"
@@ -77,6 +77,7 @@ class Series:
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
+    tasks: int
     cuts: DataFrame | None = None
     most_cuts: int = 0
 
@@ -90,12 +91,13 @@ class Series:
         slices and never affects a result: between any k sampled positions lie at least k real ones.
         """
         keys, order = tuple(keys), tuple(order)
-        heavy = heavy_groups(rows, keys)
-        if heavy is None:
-            return cls(keys, order)
+        census = Census.of(rows, keys)
+        tasks = task_count(rows.sparkSession, census.total_rows)
+        if census.heavy is None:
+            return cls(keys, order, tasks)
         per_slice = max(_MIN_SAMPLES, _SAMPLES_PER_CONTEXT_ROW * (before + after))
         sample = (
-            rows.join(heavy, list(keys))
+            rows.join(census.heavy, list(keys))
             .where(unit_hash(*order) < F.col(PARTS) * per_slice / F.col(GROUP_ROWS))
             .select(*keys, F.struct(*order).alias("start"))
             .distinct()
@@ -112,12 +114,12 @@ class Series:
             .groupBy(*keys)
             .agg(F.sort_array(F.collect_list("cut")).alias("_cuts"))
         )
-        # There is about one cut per part, and `heavy_groups` bounds the parts.
+        # There is about one cut per part, and the census bounds the parts.
         found = cuts.toArrow()
         if not found.num_rows:
-            return cls(keys, order)
+            return cls(keys, order, tasks)
         local_cuts = F.broadcast(rows.sparkSession.createDataFrame(found, cuts.schema))
-        return cls(keys, order, local_cuts, max(map(len, found["_cuts"])))
+        return cls(keys, order, tasks, local_cuts, max(map(len, found["_cuts"])))
 
     @property
     def is_cut(self) -> bool:
@@ -138,8 +140,10 @@ class Series:
 
     def spread(self, rows: DataFrame) -> DataFrame:
         """Assign each row to its slice, and copy it to a neighbouring slice that needs it as context."""
-        if not self.is_cut:
-            return rows.withColumn(IS_OWN, F.lit(True))
+        sliced = self._slice(rows) if self.is_cut else rows.withColumn(IS_OWN, F.lit(True))
+        return sliced.repartition(self.tasks, *self.partition)
+
+    def _slice(self, rows: DataFrame) -> DataFrame:
         position, home = F.struct(*self.order), F.col("_home")
         rows = rows.join(self.cuts, list(self.keys), "left").withColumn("_home", F.lit(0))
         # A binary search for the number of cuts up to the row, unrolled so that it stays in generated code.

@@ -1,6 +1,5 @@
 """Finding groups that are too large for one task, and joining against them evenly."""
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -17,6 +16,12 @@ SALT = "_salt"
 
 # Parts are hashed to tasks, and many small ones spread more evenly than a few large ones.
 _PARTS_PER_SLICE = 4
+_TASKS_PER_CORE = 3
+_MIN_ROWS_PER_TASK = 10_000
+
+
+def _shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def max_heavy_groups(spark: SparkSession) -> int:
@@ -24,7 +29,7 @@ def max_heavy_groups(spark: SparkSession) -> int:
 
     A group beyond that many larger ones is smaller than an average partition, so it cannot cause skew.
     """
-    return max(4096, 4 * int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return max(4096, 4 * _shuffle_partitions(spark))
 
 
 def pin(rows: DataFrame) -> DataFrame:
@@ -32,20 +37,41 @@ def pin(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows.sparkSession.createDataFrame(rows.toArrow(), rows.schema))
 
 
-def heavy_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """The groups that need several tasks, with their `GROUP_ROWS` and number of `PARTS`; None if there are none.
+@dataclass(frozen=True)
+class Census:
+    """The number of rows in a frame, and its groups that need several tasks.
 
-    The result has at most `max_heavy_groups` rows and twice as many parts, and is marked for broadcast.
+    `heavy` has the keys, `GROUP_ROWS` and number of `PARTS` of these groups, or is None if there are none. It has at
+    most `max_heavy_groups` rows and twice as many parts, and is marked for broadcast.
     """
-    spark = rows.sparkSession
-    slice_rows, most = SLICE_ROWS.of(spark), max_heavy_groups(spark)
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias(GROUP_ROWS))
-    largest = sizes.where(F.col(GROUP_ROWS) > slice_rows).orderBy(F.desc(GROUP_ROWS), *keys).limit(most).toArrow()
-    if not largest.num_rows:
-        return None
-    part_rows = max(slice_rows / _PARTS_PER_SLICE, math.ceil(sum(largest[GROUP_ROWS].to_pylist()) / most))
-    heavy = spark.createDataFrame(largest, sizes.schema)
-    return F.broadcast(heavy.withColumn(PARTS, F.ceil(F.col(GROUP_ROWS) / part_rows)))
+
+    total_rows: int
+    heavy: DataFrame | None
+
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str]) -> "Census":
+        spark = rows.sparkSession
+        slice_rows, most = SLICE_ROWS.of(spark), max_heavy_groups(spark)
+        # All ordinary groups are lumped together under a null key, which sorts first.
+        group = F.when(F.col("count") > slice_rows, F.struct(*keys)).alias("group")
+        sizes = rows.groupBy(*keys).count().groupBy(group).agg(F.sum("count").alias(GROUP_ROWS))
+        largest = sizes.orderBy(F.isnotnull("group"), F.desc(GROUP_ROWS), "group").limit(most).toArrow()
+        heavy = largest.drop_null()
+        total_rows, heavy_rows = (sum(table[GROUP_ROWS].to_pylist()) for table in (largest, heavy))
+        if not heavy_rows:
+            return cls(total_rows, None)
+        parts = F.ceil(F.col(GROUP_ROWS) / max(slice_rows / _PARTS_PER_SLICE, heavy_rows / most)).alias(PARTS)
+        groups = spark.createDataFrame(heavy, sizes.schema).select("group.*", GROUP_ROWS, parts)
+        return cls(total_rows, F.broadcast(groups))
+
+
+def task_count(spark: SparkSession, rows: int) -> int:
+    """Tasks for a stage that spends far more time per row than its rows' bytes suggest.
+
+    Adaptive execution sizes tasks by bytes and would leave such a stage with too few of them.
+    """
+    most = max(_shuffle_partitions(spark), _TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
+    return max(2, min(most, rows // _MIN_ROWS_PER_TASK))
 
 
 def salted(rows: DataFrame, spread_by: str) -> DataFrame:
@@ -73,24 +99,32 @@ class Lookup:
 
     @classmethod
     def of(cls, facts: DataFrame, keys: Sequence[str]) -> "Lookup":
-        """Compute the facts once and measure them. Their columns must be text or of fixed width."""
+        """Compute the facts once and measure them. Their columns must be of fixed width, text, or arrays of numbers."""
         facts = materialize(facts)
         texts = [or_zero(F.octet_length(name)) for name, kind in facts.dtypes if kind == "string"]
-        row_bytes = add_up([F.lit(8 * (len(facts.columns) + 1)), *texts])
+        arrays = [8 * or_zero(F.array_size(name)) for name, kind in facts.dtypes if kind.startswith("array")]
+        row_bytes = add_up([F.lit(8 * (len(facts.columns) + 1)), *texts, *arrays])
         return cls(facts, tuple(keys), facts.agg(or_zero(F.sum(row_bytes))).first()[0])
 
     @property
     def is_empty(self) -> bool:
         return self.size_in_bytes == 0
 
+    @property
+    def fits_broadcast(self) -> bool:
+        return self.size_in_bytes <= BROADCAST_BYTES.of(self.facts.sparkSession)
+
+    @property
+    def hinted(self) -> DataFrame:
+        """The facts, marked for broadcast if they fit."""
+        return F.broadcast(self.facts) if self.fits_broadcast else self.facts
+
     def attach(self, rows: DataFrame, how: str = "inner", spread_by: str = "obs_id") -> DataFrame:
         """Join the facts to `rows`. `spread_by` names a column that varies within a key."""
         keys = list(self.keys)
-        if self.size_in_bytes <= BROADCAST_BYTES.of(rows.sparkSession):
-            return rows.join(F.broadcast(self.facts), keys, how)
-        heavy = heavy_groups(rows, keys)
+        heavy = None if self.fits_broadcast else Census.of(rows, keys).heavy
         if heavy is None:
-            return rows.join(self.facts, keys, how)
+            return rows.join(self.hinted, keys, how)
         parts = heavy.drop(GROUP_ROWS)
         copies = copied_per_salt(self.facts.join(parts, keys, "left"))
         return salted(rows.join(parts, keys, "left"), spread_by).join(copies, [*keys, SALT], how).drop(SALT)

@@ -57,12 +57,15 @@ class AlignedZones:
             # Lags count kept times, and any number of dropped ones can lie between them, so they need their own cuts.
             rows = materialize(rows)
             series = Series.plan(rows, series.keys, ["ts"], before=COMPRESSION_STEPS)
+            rows = series.spread(rows)
+        else:
+            rows = rows.withColumn(IS_OWN, F.lit(True))
         zone = series.window("az")
         moves = {
             "volatility": F.abs(percent_change("discount", F.lag("discount").over(zone))),
             "compression": (F.lag("discount", COMPRESSION_STEPS).over(zone) - F.col("discount")) * 100,
         }
-        times = series.own(series.spread(rows).withColumns(moves)).groupBy(*series.partition, "ts")
+        times = series.own(rows.withColumns(moves)).groupBy(*series.partition, "ts")
         return times.agg(*_stress(), *_divergence(), *_volatility(), *_compression())
 
 

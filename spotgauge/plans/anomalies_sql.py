@@ -53,7 +53,8 @@ FROM scored JOIN scales USING ({POOL}) GROUP BY ALL"""
 
 DAILY_ANOMALY_SEVERITY = f"""
 SELECT {POOL}, date, avg_risk,
-       CASE WHEN avg_risk > 70 + 1e-9 THEN 'high' WHEN avg_risk > 40 + 1e-9 THEN 'moderate' ELSE 'normal' END AS severity
+       CASE WHEN avg_risk > 70 + 1e-9 THEN 'high' WHEN avg_risk > 40 + 1e-9 THEN 'moderate'
+            ELSE 'normal' END AS severity
 FROM ({DAILY_ANOMALY_RISK})"""
 
 ANOMALY_RISK_HISTOGRAM = histogram_of(DAILY_ANOMALY_RISK, POOL, "avg_risk")

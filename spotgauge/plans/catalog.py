@@ -18,7 +18,18 @@ from spotgauge.plans import (
     profiles,
 )
 
-_TOPICS = (ingestion, profiles, feature_sets, cross_zone, pricing, anomalies, classifiers, capacity_events, deployment, live)
+_TOPICS = (
+    ingestion,
+    profiles,
+    feature_sets,
+    cross_zone,
+    pricing,
+    anomalies,
+    classifiers,
+    capacity_events,
+    deployment,
+    live,
+)
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: function

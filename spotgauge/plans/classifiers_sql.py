@@ -55,7 +55,8 @@ CLASSIFIER_RISK_HISTOGRAM = histogram_of(DAILY_CLASSIFIER_RESULTS, POOL, "risk_s
 
 CLASSIFICATION_METRICS = f"""
 SELECT {POOL}, count(*) FILTER (risk_pred = 1 AND risk_label = 1) AS tp,
-       count(*) FILTER (risk_pred = 1 AND risk_label = 0) AS fp, count(*) FILTER (risk_pred = 0 AND risk_label = 1) AS fn,
+       count(*) FILTER (risk_pred = 1 AND risk_label = 0) AS fp,
+       count(*) FILTER (risk_pred = 0 AND risk_label = 1) AS fn,
        count(*) FILTER (risk_pred = 0 AND risk_label = 0) AS tn, (tp + tn) / count(*) AS accuracy,
        coalesce(tp / nullif(tp + fp, 0), 0) AS "precision", coalesce(tp / nullif(tp + fn, 0), 0) AS recall,
        coalesce(2 * tp / nullif(2 * tp + fp + fn, 0), 0) AS f1_score,
@@ -73,7 +74,8 @@ ROC_AUC_BY_POOL = _rank_sum_auc(
 
 # The exact values that `roc_auc_approx` estimates.
 EXACT_DAILY_ROC_AUC = _rank_sum_auc(
-    f"SELECT region, ts::DATE AS date, risk_label, round(risk_prob, 9) AS score FROM ({_LABELLED_VOTES})", "region, date"
+    f"SELECT region, ts::DATE AS date, risk_label, round(risk_prob, 9) AS score FROM ({_LABELLED_VOTES})",
+    "region, date",
 )
 
 ROC_PR_CURVE = f"""

@@ -12,6 +12,7 @@ from spotgauge.operators.calendar import EventCalendar
 from spotgauge.operators.histogram import daily_histogram
 from spotgauge.plans.inputs import standard_polls
 from spotgauge.sources.scratch import scratch_folder
+from spotgauge.sources.sinks import replacing_output
 from spotgauge.sources.tables import SPOT_PRICES, STRESS_EVENTS
 
 
@@ -42,7 +43,8 @@ def daily_risk_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 def risk_lookup_by_date(spark: SparkSession, data_dir: str, date: dt.date = dt.date(2025, 1, 15)) -> DataFrame:
     """One date's risk and recommendation for every market, answered from the published daily scores."""
     output = scratch_folder(spark, "regional")
-    regional_risk.publish(_daily(spark, data_dir), output)
+    with replacing_output(spark, output) as out:
+        regional_risk.publish(_daily(spark, data_dir), out)
     return regional_risk.lookup(spark, output, date)
 
 

@@ -75,7 +75,7 @@ WITH signals AS MATERIALIZED (
     SELECT {MARKET}, ts, stressed_az_count, sync_stress, compression_agree, avg_compression, volatility_cohere,
            price_sync, deviation_cohere,
            (EXISTS (SELECT 1 FROM stress_events
-                    WHERE ts BETWEEN event_date - INTERVAL 72 HOUR AND event_date + INTERVAL 72 HOUR))::INT AS event_flag
+                    WHERE event_date BETWEEN ts - INTERVAL 72 HOUR AND ts + INTERVAL 72 HOUR))::INT AS event_flag
     FROM ({_signals(polls, keys)}))
 SELECT *, least(0.35 * sync_stress + 0.25 * compression_agree + 0.15 * {_ABSOLUTE_COMPRESSION}
                 + 0.10 * (100 - volatility_cohere) + 0.10 * (100 - price_sync) + 0.05 * deviation_cohere

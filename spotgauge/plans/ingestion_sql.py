@@ -41,7 +41,8 @@ headers AS (
            count(DISTINCT target) FILTER (target <> 'region') AS needed,
            {", ".join(f"min(place) FILTER (target = '{target}') AS {target}_position" for target in _TARGETS)}
     FROM cells GROUP BY file_id, width),
-files AS (SELECT file_id, count(*) FILTER (line_no > 1 AND line_text <> '') AS data_lines FROM export_lines GROUP BY ALL)
+files AS (
+    SELECT file_id, count(*) FILTER (line_no > 1 AND line_text <> '') AS data_lines FROM export_lines GROUP BY ALL)
 SELECT file_id, CASE WHEN is_ambiguous THEN 'ambiguous' WHEN needed = 5 THEN 'ok' ELSE 'missing_column' END AS status,
        {", ".join(f"{target}_position" for target in _TARGETS)}, data_lines, width
 FROM files LEFT JOIN headers USING (file_id)"""

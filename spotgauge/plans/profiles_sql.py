@@ -69,7 +69,8 @@ SELECT {POOL}, count(*) AS row_count, {_moments("discount", "discount")}, median
 FROM ({TRAINING_POLLS}) GROUP BY {POOL}"""
 
 POOL_RATIO_BASELINE = f"""
-SELECT {POOL}, count(price_ratio) AS ratio_count, {_moments("price_ratio", "ratio")}, median(price_ratio) AS ratio_median
+SELECT {POOL}, count(price_ratio) AS ratio_count, {_moments("price_ratio", "ratio")},
+       median(price_ratio) AS ratio_median
 FROM ({TRAINING_POLLS}) GROUP BY {POOL}"""
 
 REFRESH_POOL_MOMENTS = f"""

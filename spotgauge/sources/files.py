@@ -35,9 +35,6 @@ class Location:
         """Bytes in this file, or in all files under this folder."""
         return self._fs.getContentSummary(self._path).getLength()
 
-    def modified_millis(self) -> int:
-        return self._fs.getFileStatus(self._path).getModificationTime()
-
     def set_modified_millis(self, millis: int) -> None:
         self._fs.setTimes(self._path, millis, -1)
 

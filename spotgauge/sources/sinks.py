@@ -1,42 +1,51 @@
-"""Writing a job's results.
+"""Writing a batch job's results.
 
-A job writes named datasets under its output location. A rerun replaces those datasets and touches nothing else.
+Each run writes its datasets to the next numbered folder under the job's output location, and marks it as finished
+last of all. From that moment it replaces the earlier runs for every reader. So the datasets of a run always belong
+together, a run that stops half-way leaves the previous results in force, and no file is ever overwritten.
 """
 
+import datetime as dt
+import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spotgauge.sources.files import Location
 from spotgauge.sources.tables import Paths, path_list
 
+_RUN_FOLDER = re.compile(r"run-([0-9]+)")
+_FINISHED = "finished.json"
+
 # RFC 4180 quoting, with names keeping their outer spaces in both directions.
 _CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
 @dataclass(frozen=True)
 class Output:
-    """The output location of a job."""
+    """A folder of named datasets."""
 
-    folder: str
+    folder: Location
 
     def path(self, name: str) -> str:
-        return f"{str(self.folder).rstrip('/')}/{name}"
+        return f"{self.folder.path}/{name}"
 
     def table(self, name: str, rows: DataFrame, *partitions: str) -> DataFrame:
         """Write a Parquet table, optionally in folders by the columns `partitions`, and return it as stored."""
         # Rebalancing gives each partition few files, and still splits a partition that is too large for one task.
         arranged = rows.hint("rebalance", *partitions) if partitions else rows
-        writer = arranged.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.partitionBy(*partitions).parquet(self.path(name))
+        arranged.write.partitionBy(*partitions).parquet(self.path(name))
         return rows.sparkSession.read.schema(rows.schema).parquet(self.path(name)).select(*rows.columns)
 
     def csv(self, name: str, rows: DataFrame) -> None:
         """Write CSV files with a header, for spreadsheets and other tools."""
-        rows.write.mode("overwrite").options(**_CSV_OPTIONS).csv(self.path(name))
+        rows.write.options(**_CSV_OPTIONS).csv(self.path(name))
 
     def report(self, name: str, rows: DataFrame) -> None:
         """Write one JSON document per row."""
-        rows.write.mode("overwrite").option("ignoreNullFields", False).json(self.path(name))
+        rows.write.option("ignoreNullFields", False).json(self.path(name))
 
     def daily(self, rows: DataFrame) -> DataFrame:
         """Write a job's daily results as the table `daily` and as `daily_csv`, and return them as stored."""
@@ -44,8 +53,35 @@ class Output:
         self.csv("daily_csv", stored)
         return stored
 
-    def read_daily(self, spark: SparkSession, schema: str) -> DataFrame:
-        return spark.read.schema(schema).parquet(self.path("daily"))
+    def read_daily(self, schema: str) -> DataFrame:
+        return self.folder.spark.read.schema(schema).parquet(self.path("daily"))
+
+
+def _runs(location: Location) -> dict[int, str]:
+    return {int(match[1]): name for name in location.names() if (match := _RUN_FOLDER.fullmatch(name))}
+
+
+@contextmanager
+def replacing_output(spark: SparkSession, path: str) -> Iterator[Output]:
+    """A new run under `path`, which becomes the current output if the `with` block ends without an error."""
+    location = Location(spark, path)
+    folder = location / f"run-{max(_runs(location), default=0) + 1:06d}"
+    yield Output(folder)
+    (folder / _FINISHED).create_json({"finished_at": dt.datetime.now(dt.UTC).isoformat()})
+
+
+def finished_outputs(spark: SparkSession, path: str) -> Iterator[Output]:
+    """The finished runs under `path`, newest first."""
+    location = Location(spark, path)
+    folders = (location / name for _, name in sorted(_runs(location).items(), reverse=True))
+    return (Output(folder) for folder in folders if (folder / _FINISHED).exists())
+
+
+def current_output(spark: SparkSession, path: str) -> Output:
+    """The run under `path` whose results are in force."""
+    for output in finished_outputs(spark, path):
+        return output
+    raise FileNotFoundError(f"No run has finished under {path}")
 
 
 def read_csv(spark: SparkSession, paths: Paths, schema: str) -> DataFrame:

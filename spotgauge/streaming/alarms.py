@@ -29,8 +29,8 @@ class ControlBreaches(FeedJob):
         return valid_messages(messages).select("msg_id", *POOL, "ts", "price_ratio")
 
     def save(self, batch: DataFrame, store: Store) -> None:
-        judged = anomaly.judge(batch, self._limits, row_id="msg_id")
-        store.append(self.BREACHES, judged.where(F.abs("z_score") >= anomaly.WARNING_DEVIATIONS))
+        charted = anomaly.against_limits(batch, self._limits, row_id="msg_id")
+        store.append(self.BREACHES, charted.where(F.abs("z_score") >= anomaly.WARNING_DEVIATIONS))
 
     def result(self) -> DataFrame:
         return self.store().read(self.BREACHES)

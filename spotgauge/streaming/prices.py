@@ -84,7 +84,8 @@ class ProductionFeatures(FeedJob):
     """
 
     RECENT = Table(
-        "recent_polls", f"{POOL_SCHEMA}, msg_id bigint, ts timestamp_ntz, spot_price double, discount double, recency int"
+        "recent_polls",
+        f"{POOL_SCHEMA}, msg_id bigint, ts timestamp_ntz, spot_price double, discount double, recency int",
     )
     FEATURES = Table(
         "features",

@@ -25,10 +25,14 @@ from spotgauge.streaming.feed import FeedJob
 class DailyRegionalRisk(FeedJob):
     """Keeps the daily regional risk current, against the archive's training baselines and the calendar."""
 
-    POLLS = Table("polls", f"msg_id bigint, {POOL_SCHEMA}, date date, ts timestamp_ntz, spot_price double, discount double")
+    POLLS = Table(
+        "polls", f"msg_id bigint, {POOL_SCHEMA}, date date, ts timestamp_ntz, spot_price double, discount double"
+    )
     # The distinct times that each batch brought; the greatest entry of a date is a lower bound for its axis.
     COVERAGE = Table("coverage", f"{MARKET_SCHEMA}, poll_date date, axis_times bigint")
-    SCORES = Table("daily_risk", f"{MARKET_SCHEMA}, date date, time_count bigint, regional_risk double, max_risk double")
+    SCORES = Table(
+        "daily_risk", f"{MARKET_SCHEMA}, date date, time_count bigint, regional_risk double, max_risk double"
+    )
 
     def __init__(self, spark: SparkSession, output: str, prices: Paths, events: Paths):
         super().__init__(spark, output)

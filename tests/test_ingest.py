@@ -42,7 +42,8 @@ def test_each_price_file_is_loaded_once_by_its_own_header(spark, tmp_path, monke
     assert ingest.load_price_folder(spark, str(inbox), output).count() == 3
 
     header = '\N{ZERO WIDTH NO-BREAK SPACE} REGION ,"Price, spot",on-demand,Type of Instance,Availability_Zone,Date'
-    write(inbox, "reordered.csv", header, "West ,0.5,2,m2,north-x-1a,2024-10-19 00:00:00", ",0.5,2,m2,north-x-1a,2024-10-19 00:00:00")
+    without_region = ",0.5,2,m2,north-x-1a,2024-10-19 00:00:00"
+    write(inbox, "reordered.csv", header, "West " + without_region, without_region)
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(Store, "commit", lambda _: 1 / 0)
         ingest.load_price_folder(spark, str(inbox), output)
@@ -57,7 +58,7 @@ def test_each_price_file_is_loaded_once_by_its_own_header(spark, tmp_path, monke
     assert prices[2].instance_type == 'm1, "big"'
     store = Store(spark, output)
     rejected = [case for case in LINES_AND_REASONS if case[1]]
-    rejected += [(GOOD_LINE, "bad_file"), (",0.5,2,m2,north-x-1a,2024-10-19 00:00:00", "no_pool")]
+    rejected += [(GOOD_LINE, "bad_file"), (without_region, "no_pool")]
     assert sorted(store.read(ingest.QUARANTINE).select("line_text", "reason").collect()) == sorted(rejected)
     statuses = dict(store.read(ingest.PRICE_FILES).select("file_name", "status").collect())
     assert statuses == {"plain.csv": "ok", "two_times.csv": "ambiguous", "reordered.csv": "ok"}
@@ -65,9 +66,11 @@ def test_each_price_file_is_loaded_once_by_its_own_header(spark, tmp_path, monke
 
 def test_calendars_without_a_date_column_are_reported(spark, tmp_path):
     inbox, output = tmp_path / "inbox", str(tmp_path / "out")
-    write(inbox, "a.csv", "event_date,event_name", ' 2025-01-02 ," Fête, ""big"""', "2025-02-30,never", "2025-01-03 08:00:00")
+    lines = [' 2025-01-02 ," Fête, ""big"""', "2025-02-30,never", "2025-01-03 08:00:00"]
+    write(inbox, "a.csv", "event_date,event_name", *lines)
     write(inbox, "b.csv", "title,when", "fair,2025-01-04")
-    events = ingest.load_calendar_folder(spark, str(inbox), output).orderBy("line_no").select("event_date", "event_name")
+    calendar = ingest.load_calendar_folder(spark, str(inbox), output)
+    events = calendar.orderBy("line_no").select("event_date", "event_name")
     assert events.collect() == [(dt.datetime(2025, 1, 2), ' Fête, "big"'), (dt.datetime(2025, 1, 3, 8), None)]
     files = Store(spark, output).read(ingest.CALENDAR_FILES).select("file_name", "status")
     assert dict(files.collect()) == {"a.csv": "ok", "b.csv": "no_date_column"}

@@ -28,10 +28,11 @@ def plans(spark):
         for zone, prices in zones.items()
         for hour, price in enumerate(prices)
     ]
-    schema = f"{POOL_SCHEMA}, ts timestamp_ntz, spot_price double, ondemand_price double, is_event boolean, is_safe boolean"
+    prices = "spot_price double, ondemand_price double"
+    schema = f"{POOL_SCHEMA}, ts timestamp_ntz, {prices}, is_event boolean, is_safe boolean"
     moves = switching_plan(frame(spark, schema, rows)).orderBy("move_no").collect()
     return {
-        market: [((move.ts - START) // HOUR - 1, move.reason, move.to_az) for move in moves if move.instance_type == market]
+        market: [((row.ts - START) // HOUR - 1, row.reason, row.to_az) for row in moves if row.instance_type == market]
         for market in MARKETS
     }
 
@@ -53,7 +54,8 @@ def test_an_event_is_escaped_into_a_calm_zone(plans):
 
 
 def test_a_shortage_is_sat_out_on_demand_and_followed_by_a_long_stay(plans):
-    assert plans["shortage"][1:] == [(30, "capacity_event", None), (42, "return_to_spot", "a"), (90, "cheaper_zone", "b")]
+    expected = [(30, "capacity_event", None), (42, "return_to_spot", "a"), (90, "cheaper_zone", "b")]
+    assert plans["shortage"][1:] == expected
 
 
 def test_a_calm_zone_is_good_enough_after_the_longest_event(plans):
