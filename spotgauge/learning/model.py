@@ -5,6 +5,7 @@ are stored as plain numbers, so loading one never runs code.
 """
 
 from dataclasses import dataclass, field
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -82,6 +83,6 @@ class Model:
         return {**vars(self), "nodes": self.nodes.tobytes()}
 
     @classmethod
-    def from_record(cls, record: dict) -> "Model":
+    def from_record(cls, record: dict) -> Self:
         arrays = {name: np.asarray(record[name]) for name in ("center", "scale", "weights", "roots")}
         return cls(record["link"], record["intercept"], nodes=np.frombuffer(record["nodes"], NODE), **arrays)

@@ -73,10 +73,10 @@ class PoolTrainer:
         else:
             fits_task = size <= TASK_FIT_ROWS.of(spark)
         load = F.sum(F.when(fits_task, F.least(size, F.lit(self.sample_rows))))
-        task_rows, oversized = pools.facts.agg(load, F.count_if(~fits_task)).first()
+        task_rows, ordinary, oversized = pools.facts.agg(load, F.count_if(fits_task), F.count_if(~fits_task)).first()
 
         path = f"{scratch_folder(spark, 'models')}/pools"
-        self._fit_in_tasks(samples.where(fits_task), task_rows or 0).write.parquet(path)
+        self._fit_in_tasks(samples.where(fits_task), task_rows or 0, ordinary).write.parquet(path)
         for pool in pools.facts.where(~fits_task).toLocalIterator() if oversized else ():
             with scratch_scope():
                 fitted = self._fit_on_cluster(rows, pool)
@@ -129,7 +129,7 @@ class PoolTrainer:
         pools = rows.groupBy(*self.keys).agg(F.count("*").alias("samples"), eligible.alias("eligible"))
         return pools.where("eligible").drop("eligible")
 
-    def _fit_in_tasks(self, samples: DataFrame, total_rows: int) -> DataFrame:
+    def _fit_in_tasks(self, samples: DataFrame, total_rows: int, pool_count: int) -> DataFrame:
         def fit_pool(pool: pa.Table) -> pa.Table:
             pool = pool.sort_by("obs_id")
             x = _matrix(pool, self.features)
@@ -140,7 +140,7 @@ class PoolTrainer:
             (identity,) = pool.select([*self.keys, "samples"]).slice(0, 1).to_pylist()
             return self._model_row(identity, center, scale, lambda learner: learner.fit(z, y))
 
-        cores = samples.sparkSession.sparkContext.defaultParallelism
+        cores = min(samples.sparkSession.sparkContext.defaultParallelism, 1 + pool_count // _MIN_TASKS_PER_CORE)
         tasks = max(_MIN_TASKS_PER_CORE * cores, math.ceil(total_rows / _ROWS_PER_FITTING_TASK))
         # Tasks start in the order of their numbers, so the pools that fill one by themselves get the lowest.
         is_large, draw = F.col("samples") > total_rows / tasks, unit_hash(*self.keys)

@@ -17,22 +17,16 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from enum import Enum
 from functools import partial
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from spotgauge.functions.numeric import ColumnOrName, as_column, flag, unit_hash
-from spotgauge.operators.skew import GROUP_ROWS, PARTS, Census, pin, task_count
+from spotgauge.functions.numeric import ColumnOrName, as_column
+from spotgauge.operators.cuts import IS_CUT, IS_OWN, SLICE, Cuts
+from spotgauge.operators.skew import Census, pin, task_count
 from spotgauge.sources.scratch import materialize
 
-IS_OWN = "_is_own"
-_IS_CUT = "_is_cut"
-_SLICE = "_slice"
-
-# Sampled positions per slice: enough to even the slices out, and to keep the context to an eighth of a slice.
-_MIN_SAMPLES = 64
-_SAMPLES_PER_CONTEXT_ROW = 8
-
 
 class Reach(Enum):
     """Which rows of its group a scan covers, always including the row itself."""
@@ -78,48 +72,14 @@ class Series:
     keys: tuple[str, ...]
     order: tuple[str, ...]
     tasks: int
-    cuts: DataFrame | None = None
-    most_cuts: int = 0
+    cuts: Cuts | None
 
     @classmethod
-    def plan(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], before: int = 0, after: int = 0
-    ) -> "Series":
-        """Choose cuts for windows that reach `before` distinct positions back and `after` ahead.
-
-        Cuts and context bounds come from a sample of the long groups' positions. The sample only balances the
-        slices and never affects a result: between any k sampled positions lie at least k real ones.
-        """
-        keys, order = tuple(keys), tuple(order)
+    def plan(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], before: int = 0, after: int = 0) -> Self:
+        """Count the groups and cut the heavy ones, for windows that reach `before` positions back and `after` ahead."""
         census = Census.of(rows, keys)
-        tasks = task_count(rows.sparkSession, census.total_rows)
-        if census.heavy is None:
-            return cls(keys, order, tasks)
-        per_slice = max(_MIN_SAMPLES, _SAMPLES_PER_CONTEXT_ROW * (before + after))
-        sample = (
-            rows.join(census.heavy, list(keys))
-            .where(unit_hash(*order) < F.col(PARTS) * per_slice / F.col(GROUP_ROWS))
-            .select(*keys, F.struct(*order).alias("start"))
-            .distinct()
-        )
-        along = Window.partitionBy(*keys).orderBy("start")
-        cut = F.struct(
-            "start",
-            F.lag("start", before).over(along).alias("context_from"),
-            F.lead("start", after).over(along).alias("context_until"),
-        )
-        cuts = (
-            sample.select(*keys, cut.alias("cut"), F.row_number().over(along).alias("number"))
-            .where(F.col("number") % per_slice == 0)
-            .groupBy(*keys)
-            .agg(F.sort_array(F.collect_list("cut")).alias("_cuts"))
-        )
-        # There is about one cut per part, and the census bounds the parts.
-        found = cuts.toArrow()
-        if not found.num_rows:
-            return cls(keys, order, tasks)
-        local_cuts = F.broadcast(rows.sparkSession.createDataFrame(found, cuts.schema))
-        return cls(keys, order, tasks, local_cuts, max(map(len, found["_cuts"])))
+        cuts = None if census.heavy is None else Cuts.choose(rows, census.heavy, keys, order, before, after)
+        return cls(tuple(keys), tuple(order), task_count(rows.sparkSession, census.total_rows), cuts)
 
     @property
     def is_cut(self) -> bool:
@@ -128,7 +88,7 @@ class Series:
     @property
     def partition(self) -> tuple[str, ...]:
         """The columns of spread rows that identify a slice."""
-        return (*self.keys, _IS_CUT, _SLICE) if self.is_cut else self.keys
+        return (*self.keys, IS_CUT, SLICE) if self.is_cut else self.keys
 
     def window(self, *within: str) -> WindowSpec:
         """The ordered window over spread rows, optionally divided further by the columns `within`."""
@@ -140,27 +100,9 @@ class Series:
 
     def spread(self, rows: DataFrame) -> DataFrame:
         """Assign each row to its slice, and copy it to a neighbouring slice that needs it as context."""
-        sliced = self._slice(rows) if self.is_cut else rows.withColumn(IS_OWN, F.lit(True))
+        sliced = self.cuts.assign(rows) if self.is_cut else rows.withColumn(IS_OWN, F.lit(True))
         return sliced.repartition(self.tasks, *self.partition)
 
-    def _slice(self, rows: DataFrame) -> DataFrame:
-        position, home = F.struct(*self.order), F.col("_home")
-        rows = rows.join(self.cuts, list(self.keys), "left").withColumn("_home", F.lit(0))
-        # A binary search for the number of cuts up to the row, unrolled so that it stays in generated code.
-        for step in (1 << power for power in reversed(range(self.most_cuts.bit_length()))):
-            rows = rows.withColumn("_home", home + step * flag(F.get("_cuts", home + step - 1)["start"] <= position))
-        opening, closing = F.get("_cuts", home - 1), F.get("_cuts", home)
-        serves_previous = (home > 0) & F.coalesce(position < opening["context_until"], F.lit(True))
-        serves_next = position >= closing["context_from"]
-        slices = F.sequence(home - flag(serves_previous), home + flag(serves_next))
-        return (
-            rows.withColumns({_IS_CUT: F.col("_cuts").isNotNull(), "_slices": slices})
-            .drop("_cuts")
-            .withColumn(_SLICE, F.explode_outer("_slices"))
-            .withColumn(IS_OWN, F.col(_SLICE) == home)
-            .drop("_slices", "_home")
-        )
-
     @staticmethod
     def own(rows: DataFrame) -> DataFrame:
         """Drop the context copies once the bounded windows have been computed."""
@@ -181,7 +123,7 @@ class Series:
             return rows.withColumns(inside)
 
         ends = {f"_ends_{reach.value}": F.lead(F.lit(1)).over(window).isNull() for reach, window in windows.items()}
-        sliced = materialize(rows.where(_IS_CUT).withColumns(inside | ends))
+        sliced = materialize(rows.where(IS_CUT).withColumns(inside | ends))
         totals = [F.max(F.when(F.col(f"_ends_{scan.reach.value}"), F.col(name))) for name, scan in scans.items()]
         carries = [
             scan.aggregate(total).over(self._other_slices(scan.reach)).alias(f"_carry_{name}")
@@ -189,7 +131,7 @@ class Series:
         ]
         slices = pin(sliced.where(" OR ".join(ends)).groupBy(*self.partition).agg(*carries))
         combined = {name: _with_carry(scan, F.col(name), F.col(f"_carry_{name}")) for name, scan in scans.items()}
-        whole = rows.where(~F.col(_IS_CUT)).withColumns(inside)
+        whole = rows.where(~F.col(IS_CUT)).withColumns(inside)
         return whole.unionByName(sliced.join(slices, list(self.partition)).withColumns(combined).select(*whole.columns))
 
     def backfill(self, rows: DataFrame, columns: Sequence[str], **scans: Scan) -> DataFrame:
@@ -207,7 +149,7 @@ class Series:
         window = Window.partitionBy(*self.keys)
         if reach is Reach.ALL:
             return window
-        order = F.desc(_SLICE) if reach is Reach.LATER else F.asc(_SLICE)
+        order = F.desc(SLICE) if reach is Reach.LATER else F.asc(SLICE)
         return window.orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
 
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,19 +50,20 @@ class Census:
     heavy: DataFrame | None
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str]) -> "Census":
+    def of(cls, rows: DataFrame, keys: Sequence[str]) -> Self:
         spark = rows.sparkSession
         slice_rows, most = SLICE_ROWS.of(spark), max_heavy_groups(spark)
-        # All ordinary groups are lumped together under a null key, which sorts first.
-        group = F.when(F.col("count") > slice_rows, F.struct(*keys)).alias("group")
-        sizes = rows.groupBy(*keys).count().groupBy(group).agg(F.sum("count").alias(GROUP_ROWS))
-        largest = sizes.orderBy(F.isnotnull("group"), F.desc(GROUP_ROWS), "group").limit(most).toArrow()
-        heavy = largest.drop_null()
+        # All ordinary groups are lumped together in one row, which sorts first.
+        is_heavy = F.col("count") > slice_rows
+        lumped = [is_heavy.alias("is_heavy"), *(F.when(is_heavy, F.col(key)).alias(key) for key in keys)]
+        sizes = rows.groupBy(*keys).count().groupBy(*lumped).agg(F.sum("count").alias(GROUP_ROWS))
+        largest = sizes.orderBy("is_heavy", F.desc(GROUP_ROWS), *keys).limit(most).toArrow()
+        heavy = largest.filter(largest["is_heavy"])
         total_rows, heavy_rows = (sum(table[GROUP_ROWS].to_pylist()) for table in (largest, heavy))
         if not heavy_rows:
             return cls(total_rows, None)
         parts = F.ceil(F.col(GROUP_ROWS) / max(slice_rows / _PARTS_PER_SLICE, heavy_rows / most)).alias(PARTS)
-        groups = spark.createDataFrame(heavy, sizes.schema).select("group.*", GROUP_ROWS, parts)
+        groups = spark.createDataFrame(heavy, sizes.schema).select(*keys, GROUP_ROWS, parts)
         return cls(total_rows, F.broadcast(groups))
 
 
@@ -98,7 +100,7 @@ class Lookup:
     size_in_bytes: int
 
     @classmethod
-    def of(cls, facts: DataFrame, keys: Sequence[str]) -> "Lookup":
+    def of(cls, facts: DataFrame, keys: Sequence[str]) -> Self:
         """Compute the facts once and measure them. Their columns must be of fixed width, text, or arrays of numbers."""
         facts = materialize(facts)
         texts = [or_zero(F.octet_length(name)) for name, kind in facts.dtypes if kind == "string"]

@@ -14,7 +14,8 @@ from spotgauge.functions.numeric import clip, or_zero, percent_change, steady_me
 from spotgauge.keys import MARKET, POOL
 from spotgauge.operators.baselines import mean_and_std
 from spotgauge.operators.cleaning import is_test, is_train
-from spotgauge.operators.series import IS_OWN, Series
+from spotgauge.operators.cuts import IS_OWN
+from spotgauge.operators.series import Series
 from spotgauge.operators.skew import Lookup
 from spotgauge.sources.scratch import materialize
 

@@ -95,7 +95,7 @@ class Store:
         folder = f"{table.name}/{self.version + 1:010d}-{uuid.uuid4().hex[:12]}"
         target, rows = self._root / folder, rows.select(*table.columns)
         if not table.is_dated:
-            rows.hint("rebalance").write.parquet(target.path)
+            rows.write.parquet(target.path)
             return {_UNDATED: folder}
         rows.withColumn("day", F.col("date")).hint("rebalance", "day").write.partitionBy("day").parquet(target.path)
         return {name.removeprefix("day="): f"{folder}/{name}" for name in target.names()}

@@ -4,6 +4,7 @@ import math
 import time
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,7 +43,7 @@ class Feed:
     max_disorder: str | None = None
 
     @classmethod
-    def replay(cls, spark: SparkSession, recording: str, batches: int = 3) -> "Feed":
+    def replay(cls, spark: SparkSession, recording: str, batches: int = 3) -> Self:
         """Deliver a recorded feed table again, unchanged and in its recorded order, as several batches."""
         files_per_batch = max(1, math.ceil(Location(spark, recording).size() / (batches * _REPLAY_FILE_BYTES)))
         folder = Location(spark, scratch_folder(spark, "replay")) / "feed"
