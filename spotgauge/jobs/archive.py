@@ -12,10 +12,12 @@ from spotgauge.operators.series import Series, running_total
 from spotgauge.operators.skew import Lookup
 from spotgauge.sources.csv_folder import read_lines
 from spotgauge.sources.files import Location
+from spotgauge.sources.scratch import scratch_scope
 from spotgauge.sources.sinks import Output
 from spotgauge.sources.tables import SPOT_PRICES, STRESS_EVENTS, Paths
 
 
+@scratch_scope()
 def import_prices(spark: SparkSession, train: Paths, test: Paths, output: str, strict_times: bool = False) -> DataFrame:
     """Combine the training and the test CSV files, each read by its own header, into `spot_prices.parquet`.
 
@@ -29,6 +31,7 @@ def import_prices(spark: SparkSession, train: Paths, test: Paths, output: str, s
     return Output(Location(spark, output)).table(SPOT_PRICES.file_name, archive)
 
 
+@scratch_scope()
 def import_events(spark: SparkSession, calendars: Paths, output: str) -> DataFrame:
     """Combine calendar CSV files, each read by its own header, into `stress_events.parquet`."""
     lines = read_lines(spark, calendars)

@@ -9,6 +9,7 @@ from spotgauge.keys import POOL_SCHEMA
 from spotgauge.operators import exports
 from spotgauge.operators.skew import Lookup
 from spotgauge.sources.csv_folder import read_lines
+from spotgauge.sources.scratch import scratch_scope
 from spotgauge.sources.store import Store, Table
 from spotgauge.sources.tables import Paths
 
@@ -29,16 +30,19 @@ CALENDAR_FILES = Table("calendar_files", _FILE)
 CALENDAR = Table("calendar", f"{_LINE}, event_date timestamp_ntz, event_name string")
 
 
+@scratch_scope()
 def load_price_folder(spark: SparkSession, folder: Paths, output: str) -> DataFrame:
     """Load the price CSV files of a folder; return the price table."""
     return load_price_lines(read_lines(spark, folder), output)
 
 
+@scratch_scope()
 def load_calendar_folder(spark: SparkSession, folder: Paths, output: str) -> DataFrame:
     """Load the calendar CSV files of a folder; return the calendar table."""
     return load_calendar_lines(read_lines(spark, folder), output)
 
 
+@scratch_scope()
 def load_price_lines(lines: DataFrame, output: str) -> DataFrame:
     """Add the new files' good lines to `PRICES`, the others to `QUARANTINE`, and the files to `PRICE_FILES`."""
     store = Store(lines.sparkSession, output)
@@ -50,6 +54,7 @@ def load_price_lines(lines: DataFrame, output: str) -> DataFrame:
     return store.read(PRICES)
 
 
+@scratch_scope()
 def load_calendar_lines(lines: DataFrame, output: str) -> DataFrame:
     """Add the new files' events to `CALENDAR`, and the files, with or without a date column, to `CALENDAR_FILES`."""
     store = Store(lines.sparkSession, output)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from spotgauge.functions.numeric import or_zero, steady_mean, steady_std
 from spotgauge.keys import POOL, POOL_SCHEMA
 from spotgauge.operators.cleaning import keep_valid, valid_messages, with_date
-from spotgauge.sources.scratch import materialize
+from spotgauge.sources.scratch import materialize, scratch_scope
 from spotgauge.sources.store import Store, Table, dates_in
 from spotgauge.sources.tables import PRICE_FEED, SPOT_PRICES, Paths
 
@@ -30,6 +30,7 @@ def start_moments(spark: SparkSession, prices: Paths, output: str) -> DataFrame:
     return _statistics(store)
 
 
+@scratch_scope()
 def add_feed(spark: SparkSession, feed: Paths, output: str) -> DataFrame:
     """Fold the feed messages that have not been counted yet into the stored statistics; return them."""
     store, delivered = Store(spark, output), PRICE_FEED.read(spark, feed)

@@ -9,6 +9,7 @@ from spotgauge.functions.bands import above
 from spotgauge.keys import MARKET_DAY, MARKET_SCHEMA
 from spotgauge.operators import regional, zones
 from spotgauge.operators.cleaning import is_test, standardize, with_date
+from spotgauge.sources.scratch import scratch_scope
 from spotgauge.sources.store import Store, Table, dates_in
 from spotgauge.sources.tables import SPOT_PRICES, STRESS_EVENTS, Paths
 
@@ -16,6 +17,7 @@ LOG = Table("risk_log", f"{MARKET_SCHEMA}, date date, time_count bigint, risk_sc
 ALERTS = Table("alerts", f"{MARKET_SCHEMA}, date date, risk_score double")
 
 
+@scratch_scope()
 def run(spark: SparkSession, prices: Paths, events: Paths, output: str, date: dt.date | None = None) -> DataFrame:
     """Check one date, or all test dates not yet logged; return the log.
 

@@ -6,7 +6,7 @@ Both ways yield the same stored form, and scoring deals every pool's rows out in
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Protocol
 
@@ -30,6 +30,7 @@ MIN_SAMPLES = 200
 # Fitting takes far longer per row than anything else, so its tasks are kept much smaller than a shuffle partition.
 _ROWS_PER_FITTING_TASK = 100_000
 _MIN_TASKS_PER_CORE = 4
+# Scoring is slow too, so a pool is scored in portions of this part of a slice.
 _PORTIONS_PER_SLICE = 10
 
 
@@ -165,7 +166,9 @@ class PoolTrainer:
         vectors = laid_out.select(array_to_vector(z).alias("features"), "label")
         return self._model_row(pool.asDict(), np.array(center), scale, lambda learner: learner.fit_on_cluster(vectors))
 
-    def _model_row(self, identity: dict, center: np.ndarray, scale: np.ndarray, fit) -> pa.Table:
+    def _model_row(
+        self, identity: dict, center: np.ndarray, scale: np.ndarray, fit: Callable[[Learner], Model]
+    ) -> pa.Table:
         try:
             outcome = {
                 name: replace(fit(learner), center=center, scale=scale).to_record()

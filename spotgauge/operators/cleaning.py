@@ -95,14 +95,14 @@ def quality_audit(polls: DataFrame) -> DataFrame:
 
 def keep_watched(prices: DataFrame, watchlist: DataFrame) -> DataFrame:
     """The prices of markets that some fleet has asked for."""
-    return Lookup.of(watchlist.select(*MARKET).distinct(), MARKET).attach(prices, "left_semi")
+    return Lookup.of(watchlist.select(*MARKET).distinct(), MARKET).attach(prices, "left_semi", reused=True)
 
 
 def drop_leaked_test_rows(prices: DataFrame) -> DataFrame:
     """All rows but the test rows that fall on a date on which their pool also has training rows."""
     dated = with_date(prices)
     days = dated.groupBy(*POOL_DAY).agg((F.bool_or(is_train()) & F.bool_or(is_test())).alias("shared_date"))
-    marked = Lookup.of(days.where("shared_date"), POOL_DAY).attach(dated, "left")
+    marked = Lookup.of(days.where("shared_date"), POOL_DAY).attach(dated, "left", reused=True)
     return marked.where(F.col("shared_date").isNull() | ~is_test()).select(*prices.columns)
 
 

@@ -21,8 +21,10 @@ _UNITS_PER_PRICE = 1e12
 _SUMS = ("count", "sum", "squares")
 _POLL = ("obs_id", *POOL, "ts")
 
-# With at most this many polls per span, a plain sliding frame is cheaper than marks.
+# With at most this many polls per span, a plain sliding frame is cheaper than marks. Both give the same result,
+# so a sample is enough to choose between them.
 _MAX_SLIDING_ROWS = 512
+_DENSITY_SAMPLE = 0.05
 
 # At equal times a value enters before any window is read, and leaves after all have been read.
 _ENTERS, _READS, _LEAVES = 0, 1, 2
@@ -95,8 +97,9 @@ def _statistics(hours: int) -> list[Column]:
 def with_recent_low(polls: DataFrame, column: str, hours: int) -> DataFrame:
     """Add `recent_low`: the pool's least value of `column` from `hours` before the poll up to it, both included."""
     span, timed = hours * MICROS_PER_HOUR, polls.withColumn("at", epoch_micros("ts"))
-    periods = timed.groupBy(*POOL, period_number("at", span)).count()
-    dense = Lookup.of(periods.where(F.col("count") > _MAX_SLIDING_ROWS).select(*POOL).distinct(), POOL)
+    periods = polls.sample(_DENSITY_SAMPLE, seed=0).groupBy(*POOL, period_number(epoch_micros("ts"), span)).count()
+    crowded = periods.where(F.col("count") > _MAX_SLIDING_ROWS * _DENSITY_SAMPLE)
+    dense = Lookup.of(crowded.select(*POOL).distinct(), POOL)
     sliding_low = F.min(column).over(Window.partitionBy(*POOL).orderBy("at").rangeBetween(-span, 0))
     if dense.is_empty:
         return timed.withColumn("recent_low", sliding_low).drop("at")

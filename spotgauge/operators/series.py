@@ -76,7 +76,7 @@ class Series:
 
     @classmethod
     def plan(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], before: int = 0, after: int = 0) -> Self:
-        """Count the groups and cut the heavy ones, for windows that reach `before` positions back and `after` ahead."""
+        """Size the groups and cut the heavy ones, for windows that reach `before` positions back and `after` ahead."""
         census = Census.of(rows, keys)
         cuts = None if census.heavy is None else Cuts.choose(rows, census.heavy, keys, order, before, after)
         return cls(tuple(keys), tuple(order), task_count(rows.sparkSession, census.total_rows), cuts)

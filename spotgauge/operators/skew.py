@@ -17,6 +17,9 @@ SALT = "_salt"
 
 # Parts are hashed to tasks, and many small ones spread more evenly than a few large ones.
 _PARTS_PER_SLICE = 4
+# Sampled rows of a group at the limit, which puts its estimated size within a few percent.
+_SAMPLES_PER_SLICE = 1000
+
 _TASKS_PER_CORE = 3
 _MIN_ROWS_PER_TASK = 10_000
 
@@ -40,10 +43,13 @@ def pin(rows: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Census:
-    """The number of rows in a frame, and its groups that need several tasks.
+    """The estimated number of rows in a frame, and its groups that need several tasks.
 
     `heavy` has the keys, `GROUP_ROWS` and number of `PARTS` of these groups, or is None if there are none. It has at
     most `max_heavy_groups` rows and twice as many parts, and is marked for broadcast.
+
+    Sizes come from a sample, so that counting does not cost a shuffle of its own. They decide only how work is
+    shared out, never what a result is.
     """
 
     total_rows: int
@@ -53,10 +59,12 @@ class Census:
     def of(cls, rows: DataFrame, keys: Sequence[str]) -> Self:
         spark = rows.sparkSession
         slice_rows, most = SLICE_ROWS.of(spark), max_heavy_groups(spark)
+        fraction = min(1.0, _SAMPLES_PER_SLICE / slice_rows)
+        counts = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).count()
         # All ordinary groups are lumped together in one row, which sorts first.
-        is_heavy = F.col("count") > slice_rows
+        is_heavy = F.col("count") > slice_rows * fraction
         lumped = [is_heavy.alias("is_heavy"), *(F.when(is_heavy, F.col(key)).alias(key) for key in keys)]
-        sizes = rows.groupBy(*keys).count().groupBy(*lumped).agg(F.sum("count").alias(GROUP_ROWS))
+        sizes = counts.groupBy(*lumped).agg(F.ceil(F.sum("count") / fraction).alias(GROUP_ROWS))
         largest = sizes.orderBy("is_heavy", F.desc(GROUP_ROWS), *keys).limit(most).toArrow()
         heavy = largest.filter(largest["is_heavy"])
         total_rows, heavy_rows = (sum(table[GROUP_ROWS].to_pylist()) for table in (largest, heavy))
@@ -121,12 +129,19 @@ class Lookup:
         """The facts, marked for broadcast if they fit."""
         return F.broadcast(self.facts) if self.fits_broadcast else self.facts
 
-    def attach(self, rows: DataFrame, how: str = "inner", spread_by: str = "obs_id") -> DataFrame:
-        """Join the facts to `rows`. `spread_by` names a column that varies within a key."""
+    def attach(self, rows: DataFrame, how: str = "inner", spread_by: str = "obs_id", reused: bool = False) -> DataFrame:
+        """Join the facts to `rows`. `spread_by` names a column that varies within a key.
+
+        A result that will be `reused` is stored if the join took a shuffle, so that the shuffle is not repeated.
+        """
         keys = list(self.keys)
-        heavy = None if self.fits_broadcast else Census.of(rows, keys).heavy
-        if heavy is None:
+        if self.fits_broadcast:
             return rows.join(self.hinted, keys, how)
-        parts = heavy.drop(GROUP_ROWS)
-        copies = copied_per_salt(self.facts.join(parts, keys, "left"))
-        return salted(rows.join(parts, keys, "left"), spread_by).join(copies, [*keys, SALT], how).drop(SALT)
+        heavy = Census.of(rows, keys).heavy
+        if heavy is None:
+            joined = rows.join(self.facts, keys, how)
+        else:
+            parts = heavy.drop(GROUP_ROWS)
+            copies = copied_per_salt(self.facts.join(parts, keys, "left"))
+            joined = salted(rows.join(parts, keys, "left"), spread_by).join(copies, [*keys, SALT], how).drop(SALT)
+        return materialize(joined) if reused else joined

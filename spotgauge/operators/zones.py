@@ -76,7 +76,8 @@ def align(polls: DataFrame, baselines: Lookup, keys: Sequence[str] = MARKET, row
     Repeated polls are averaged, short gaps are bridged, and times at which a zone is still missing are dropped.
     No grid of times and zones is built: each reading is copied to the few axis times that it covers.
     """
-    known = baselines.attach(polls, spread_by=row_id)
+    needed = polls.select(row_id, *keys, "az", "ts", "discount", "spot_price")
+    known = baselines.attach(needed, spread_by=row_id, reused=True)
     axis = Series.plan(known, keys, ["ts"], before=MAX_FILL_STEPS)
     readings = known.groupBy(*keys, "az", "ts").agg(
         steady_mean("discount").alias("discount"),

@@ -1,6 +1,7 @@
 """Getting this package to the executors, for the few steps that run Python inside tasks."""
 
 import io
+import uuid
 import weakref
 import zipfile
 from pathlib import Path
@@ -24,7 +25,7 @@ def ship_package(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w") as archive:
         for source in _PACKAGE.rglob("*.py"):
             archive.writestr(source.relative_to(_PACKAGE.parent).as_posix(), source.read_bytes())
-    target = TemporaryFolder(spark, shared_folder(spark), "code") / f"{_PACKAGE.name}-sources.zip"
+    target = TemporaryFolder(spark, shared_folder(spark), "code") / f"{_PACKAGE.name}-{uuid.uuid4().hex}.zip"
     target.create(content.getvalue())
     context.addPyFile(target.uri)
     _supplied_contexts.add(context)

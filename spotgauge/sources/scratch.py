@@ -42,7 +42,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Remove the scratch folders made inside the block on leaving it, so a long-running job does not pile them up."""
+    """On leaving a block, or a decorated job, remove the scratch folders that were made inside it."""
     folders: list[TemporaryFolder] = []
     token = _scoped_folders.set(folders)
     try:

@@ -2,16 +2,18 @@
 
 Overwriting Parquet in place can leave a table half-written when a job stops. Here every change goes to a new folder,
 and becomes visible only when a small numbered manifest, listing the current folders, has been published. Tables with
-a `date` column are kept by date, so a change rewrites only the dates that it touches. Nothing is ever deleted.
-A store has one writer at a time.
+a `date` column are kept by date, so a change touches only its own dates. Nothing is ever deleted. A store has one
+writer at a time.
 """
 
+import bisect
 import datetime as dt
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -19,22 +21,22 @@ from spotgauge.sources.files import Location
 
 _UNDATED = "all"
 
+# Upserts that may pile up in a table, or in one of its dates, before they are merged into it.
+_MAX_PENDING_UPSERTS = 16
+
 
 @dataclass(frozen=True)
 class Table:
-    """The name and columns of a stored table."""
+    """The name and columns of a stored table and, if it takes upserts, their keys."""
 
     name: str
     schema: str
+    keys: tuple[str, ...] = ()
 
-    @property
+    @cached_property
     def columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).names
 
-    @property
-    def is_dated(self) -> bool:
-        return "date" in self.columns
-
 
 def dates_in(rows: DataFrame) -> list[dt.date]:
     """The distinct values of `date`; the calendar bounds their number."""
@@ -51,50 +53,69 @@ class Store:
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._root = Location(spark, path)
-        manifests = (self._root / "manifests").names()
-        manifest = (self._root / "manifests" / manifests[-1]).read_json() if manifests else {}
+        self.version = self._last_version()
+        manifest = self._manifest(self.version).read_json() if self.version else {}
         self._folders: dict[str, dict[str, list[str]]] = manifest.get("folders", {})
-        self.version: int = manifest.get("version", 0)
         self.last_batch: int = manifest.get("last_batch", -1)
 
     def dates(self, table: Table) -> list[dt.date]:
         """The dates that have been written, including those that turned out to have no rows."""
         return sorted(map(dt.date.fromisoformat, self._folders.get(table.name, {})))
 
-    def read(self, table: Table, dates: Iterable[dt.date] | None = None) -> DataFrame:
+    def read(self, table: Table, dates: Iterable[dt.date | str] | None = None) -> DataFrame:
         """The table, or only the files of `dates`."""
         held = self._folders.get(table.name, {})
-        wanted = held if dates is None else map(str, dates)
-        paths = [f"{self._root.path}/{folder}" for date in wanted for folder in held.get(date, [])]
-        return self._spark.read.schema(table.schema).parquet(*paths) if paths else no_rows(self._spark, table.schema)
+        wanted = [held.get(str(date), []) for date in (held if dates is None else dates)]
+        paths = [f"{self._root.path}/{folder}" for folders in wanted for folder in folders]
+        if not paths:
+            return no_rows(self._spark, table.schema)
+        rows = self._spark.read.schema(f"{table.schema}, version bigint").parquet(*paths)
+        if table.keys and max(map(len, wanted)) > 1:
+            newest = F.max("version").over(Window.partitionBy(*table.keys))
+            rows = rows.withColumn("newest", newest).where(F.col("version") == F.col("newest"))
+        return rows.select(*table.columns)
 
     def append(self, table: Table, rows: DataFrame) -> None:
         held = self._folders.setdefault(table.name, {})
         for date, folder in self._write(table, rows).items():
             held.setdefault(date, []).append(folder)
 
-    def replace(self, table: Table, rows: DataFrame, dates: Iterable[dt.date] | None = None) -> None:
+    def replace(self, table: Table, rows: DataFrame, dates: Iterable[dt.date | str] | None = None) -> None:
         """Put `rows` in the place of the whole table, or of its `dates`."""
         kept = {} if dates is None else self._folders.get(table.name, {}) | {str(date): [] for date in dates}
         self._folders[table.name] = kept | {date: [folder] for date, folder in self._write(table, rows).items()}
 
-    def upsert(self, table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Put `rows` in the place of the stored rows with the same keys. A key must not move to another date."""
-        dates = dates_in(rows) if table.is_dated else None
-        others = self.read(table, dates).join(rows, list(keys), "left_anti")
-        self.replace(table, others.unionByName(rows.select(*table.columns)), dates)
+    def upsert(self, table: Table, rows: DataFrame) -> None:
+        """Put `rows` in the place of earlier commits' rows with the same keys. A key must stay on its date.
+
+        Only `rows` are written; reading hides what they supersede, until enough upserts have come to merge them.
+        """
+        self.append(table, rows)
+        due = [date for date, folders in self._folders[table.name].items() if len(folders) > _MAX_PENDING_UPSERTS]
+        if due:
+            self.replace(table, self.read(table, due), due)
 
     def commit(self, batch: int | None = None) -> None:
         """Publish all changes at once. A stream passes its batch number, by which it recognises a replay."""
         self.version += 1
         self.last_batch = self.last_batch if batch is None else batch
-        manifest = {"version": self.version, "last_batch": self.last_batch, "folders": self._folders}
-        (self._root / "manifests" / f"{self.version:010d}.json").create_json(manifest)
+        self._manifest(self.version).create_json({"last_batch": self.last_batch, "folders": self._folders})
+
+    def _manifest(self, version: int) -> Location:
+        return self._root / f"manifests/{version:010d}.json"
+
+    def _last_version(self) -> int:
+        """Versions have no gaps, so a few probes find the last one, however long a stream has been running."""
+        beyond = 1
+        while self._manifest(beyond).exists():
+            beyond *= 2
+        return bisect.bisect_left(range(1, beyond), True, key=lambda version: not self._manifest(version).exists())
 
     def _write(self, table: Table, rows: DataFrame) -> dict[str, str]:
         folder = f"{table.name}/{self.version + 1:010d}-{uuid.uuid4().hex[:12]}"
-        target, rows = self._root / folder, rows.select(*table.columns)
-        if not table.is_dated:
+        target = self._root / folder
+        rows = rows.select(*table.columns, F.lit(self.version + 1).cast("long").alias("version"))
+        if "date" not in table.columns:
             rows.write.parquet(target.path)
             return {_UNDATED: folder}
         rows.withColumn("day", F.col("date")).hint("rebalance", "day").write.partitionBy("day").parquet(target.path)

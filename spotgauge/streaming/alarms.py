@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spotgauge.functions.bands import at_least
-from spotgauge.keys import POOL, POOL_SCHEMA
+from spotgauge.keys import POOL, POOL_DAY, POOL_SCHEMA
 from spotgauge.operators import anomaly, capacity
 from spotgauge.operators.cleaning import keep_valid, once_per_message, standardize, valid_messages
 from spotgauge.sources.store import Store, Table
@@ -48,6 +48,7 @@ class CapacityEpisodes(FeedJob):
         "bursts",
         f"{POOL_SCHEMA}, date date, period bigint, start_ts timestamp_ntz, last_ts timestamp_ntz, event_rows bigint, "
         "peak_ratio double",
+        (*POOL_DAY, "period"),
     )
 
     def transform(self, messages: DataFrame) -> DataFrame:
@@ -55,7 +56,7 @@ class CapacityEpisodes(FeedJob):
         return capacity.event_bursts(once_per_message(events.drop("note")))
 
     def save(self, batch: DataFrame, store: Store) -> None:
-        store.upsert(self.BURSTS, batch, (*POOL, "date", "period"))
+        store.upsert(self.BURSTS, batch)
 
     def result(self) -> DataFrame:
         return capacity.join_bursts(self.store().read(self.BURSTS))

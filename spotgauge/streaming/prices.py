@@ -7,6 +7,7 @@ from spotgauge.keys import POOL, POOL_DAY, POOL_SCHEMA
 from spotgauge.operators import features
 from spotgauge.operators.cleaning import VALID, keep_valid, once_per_message, valid_messages, verdict, with_date
 from spotgauge.operators.profiling import daily_actuals
+from spotgauge.sources.scratch import materialize
 from spotgauge.sources.store import Store, Table
 from spotgauge.sources.tables import PRICE_FEED
 from spotgauge.streaming.feed import FeedJob
@@ -44,6 +45,7 @@ class DailyPoolPrices(FeedJob):
         "daily_prices",
         f"{POOL_SCHEMA}, date date, message_count bigint, actual_ratio double, actual_spot double, on_demand double, "
         "min_spot double, max_spot double",
+        POOL_DAY,
     )
 
     def transform(self, messages: DataFrame) -> DataFrame:
@@ -52,7 +54,7 @@ class DailyPoolPrices(FeedJob):
         return days.agg(F.count("*").alias("message_count"), *daily_actuals(), *extremes)
 
     def save(self, batch: DataFrame, store: Store) -> None:
-        store.upsert(self.DAYS, batch, POOL_DAY)
+        store.upsert(self.DAYS, batch)
 
     def result(self) -> DataFrame:
         return self.store().read(self.DAYS)
@@ -62,7 +64,7 @@ class LatestPoolPrice(FeedJob):
     """Keeps each pool's current price: its newest poll, in the version that was received last."""
 
     output_mode = "update"
-    LATEST = Table("latest_prices", f"{POOL_SCHEMA}, msg_id bigint, ts timestamp_ntz, {_PRICES}")
+    LATEST = Table("latest_prices", f"{POOL_SCHEMA}, msg_id bigint, ts timestamp_ntz, {_PRICES}", POOL)
 
     def transform(self, messages: DataFrame) -> DataFrame:
         # A maximum ignores redeliveries by itself, so the state is one row per pool and holds no message ids.
@@ -70,7 +72,7 @@ class LatestPoolPrice(FeedJob):
         return keep_valid(messages).groupBy(*POOL).agg(F.max(message).alias("newest")).select(*POOL, "newest.*")
 
     def save(self, batch: DataFrame, store: Store) -> None:
-        store.upsert(self.LATEST, batch, POOL)
+        store.upsert(self.LATEST, batch)
 
     def result(self) -> DataFrame:
         return self.store().read(self.LATEST)
@@ -85,22 +87,25 @@ class ProductionFeatures(FeedJob):
 
     RECENT = Table(
         "recent_polls",
-        f"{POOL_SCHEMA}, msg_id bigint, ts timestamp_ntz, spot_price double, discount double, recency int",
+        f"{POOL_SCHEMA}, msg_id bigint, ts timestamp_ntz, spot_price double, discount double",
+        POOL,
     )
     FEATURES = Table(
         "features",
         f"{POOL_SCHEMA}, msg_id bigint, ts timestamp_ntz, spot_price double, hour int, day_of_week int, "
         + ", ".join(f"{name} double" for name in features.PRODUCTION_HISTORY_FEATURES),
+        POOL,
     )
-    _POLL = (*POOL, "msg_id", "ts", "spot_price", "discount")
 
     def transform(self, messages: DataFrame) -> DataFrame:
-        return keep_valid(messages).select(*self._POLL)
+        return keep_valid(messages).select(*self.RECENT.columns)
 
     def save(self, batch: DataFrame, store: Store) -> None:
-        candidates = store.read(self.RECENT).select(*self._POLL).unionByName(batch).distinct()
-        store.replace(self.RECENT, features.latest_polls(candidates, features.PRODUCTION_HISTORY + 1, "msg_id"))
-        store.replace(self.FEATURES, features.newest_production_features(store.read(self.RECENT), "msg_id"))
+        earlier = store.read(self.RECENT).join(batch.select(*POOL).distinct(), list(POOL), "left_semi")
+        candidates = earlier.unionByName(batch).distinct()
+        recent = materialize(features.latest_polls(candidates, features.PRODUCTION_HISTORY + 1, "msg_id"))
+        store.upsert(self.RECENT, recent)
+        store.upsert(self.FEATURES, features.newest_production_features(recent, "msg_id"))
 
     def result(self) -> DataFrame:
         return self.store().read(self.FEATURES)
