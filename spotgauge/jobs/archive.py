@@ -16,6 +16,12 @@ from spotgauge.sources.scratch import scratch_scope
 from spotgauge.sources.sinks import Output
 from spotgauge.sources.tables import SPOT_PRICES, STRESS_EVENTS, Paths
 
+_ADVICE = {
+    "ambiguous": "Two columns name the same thing; any name that contains 'time' or 'date' is taken for the time.",
+    "missing_column": "It needs columns named like: time, az, instance type, spot price, on-demand price.",
+    "no_date_column": "It needs a column whose name contains 'date'.",
+}
+
 
 @scratch_scope()
 def import_prices(spark: SparkSession, train: Paths, test: Paths, output: str, strict_times: bool = False) -> DataFrame:
@@ -24,10 +30,15 @@ def import_prices(spark: SparkSession, train: Paths, test: Paths, output: str, s
     The rows are typed but not cleaned: an unreadable value becomes null, and each job applies its own rules. An
     unusable header is an error, and with `strict_times` so is an unreadable time.
     """
-    polls = _read_period(spark, train, "train").unionByName(_read_period(spark, test, "test"))
+    lines = _read_split(spark, train, "train").unionByName(_read_split(spark, test, "test"))
+    parsed = exports.parse_price_lines(lines, _usable(exports.price_layouts(lines)), ANY_ISO_TIME)
+    readable = parsed.where(~F.col("reason").eqNullSafe(exports.MALFORMED))
+    polls = _file_offsets(lines).attach(readable, spread_by="line_no")
     if strict_times and (line := polls.where(F.col("ts").isNull()).first()):
         raise ValueError(f"Unreadable time in line {line.line_no} of {line.file_name}")
-    archive = polls.select("obs_id", "ts", *POOL, "spot_price", "ondemand_price", "split")
+    # Each split is numbered by itself, training rows with the even numbers and test rows with the odd ones.
+    obs_id = 2 * (F.col("offset") + F.col("line_no")) + flag(is_test())
+    archive = polls.select(obs_id.alias("obs_id"), "ts", *POOL, "spot_price", "ondemand_price", "split")
     return Output(Location(spark, output)).table(SPOT_PRICES.file_name, archive)
 
 
@@ -42,18 +53,18 @@ def import_events(spark: SparkSession, calendars: Paths, output: str) -> DataFra
 def _usable(layouts: DataFrame) -> Lookup:
     files = Lookup.of(layouts, ["file_id"])
     if refused := files.facts.where(F.col("status") != exports.OK).first():
-        raise ValueError(f"Cannot use the header of {refused.file_name}: {refused.status}")
+        raise ValueError(f"Cannot use the header of {refused.file_name}: {refused.status}. {_ADVICE[refused.status]}")
     return files
 
 
-def _read_period(spark: SparkSession, paths: Paths, split: str) -> DataFrame:
-    """One split's polls, numbered through file after file: with even ids for training, with odd ones for test."""
-    lines = read_lines(spark, paths)
-    parsed = exports.parse_price_lines(lines, _usable(exports.price_layouts(lines)), ANY_ISO_TIME)
-    files = lines.groupBy("file_id", "file_name").agg(F.max("line_no").alias("length"), F.lit(split).alias("split"))
+def _read_split(spark: SparkSession, paths: Paths, split: str) -> DataFrame:
+    return read_lines(spark, paths).withColumns({"split": F.lit(split), "file_id": F.xxhash64("file_id", F.lit(split))})
+
+
+def _file_offsets(lines: DataFrame) -> Lookup:
+    """For each file, its `split` and the `offset`: the number of lines in that split's files with earlier names."""
+    files = lines.groupBy("split", "file_name", "file_id").count()
     series = Series.plan(files, ["split"], ["file_name", "file_id"])
-    counted = series.scan(series.place(files), lines_so_far=running_total("length"))
-    offsets = counted.select("file_id", "file_name", "split", (F.col("lines_so_far") - F.col("length")).alias("offset"))
-    readable = parsed.where(~F.col("reason").eqNullSafe(exports.MALFORMED))
-    polls = Lookup.of(offsets, ["file_id"]).attach(readable, spread_by="line_no")
-    return polls.withColumn("obs_id", 2 * (F.col("offset") + F.col("line_no")) + flag(is_test()))
+    counted = series.scan(series.place(files), lines_so_far=running_total("count"))
+    offset = (F.col("lines_so_far") - F.col("count")).alias("offset")
+    return Lookup.of(counted.select("file_id", "file_name", "split", offset), ["file_id"])

@@ -30,7 +30,7 @@ def run(spark: SparkSession, prices: Paths, events: Paths, output: str, date: dt
     if dates:
         due = test.where(F.col("date").between(dates[0], dates[-1]) & F.col("date").isin(dates))
         aligned = zones.align(due, zones.zone_baselines(polls), keys=MARKET_DAY)
-        scores = regional.score_times(aligned, regional.boost_calendar(STRESS_EVENTS.read(spark, events)))
+        scores = regional.score_times(aligned.signals(), regional.boost_calendar(STRESS_EVENTS.read(spark, events)))
         days = regional.daily_level(scores).withColumnRenamed("regional_risk", "risk_score")
         store.replace(LOG, days.withColumn("alert", above("risk_score", regional.ALERT_RISK)), dates)
         store.replace(ALERTS, store.read(LOG, dates).where("alert"), dates)

@@ -1,12 +1,14 @@
 """What is normal for each pool: the statistics against which later prices are measured."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spotgauge.functions.numeric import steady_mean, steady_std
 from spotgauge.keys import POOL
 from spotgauge.operators.cleaning import is_train
-from spotgauge.operators.percentiles import describe, named_percentiles, unpack
+from spotgauge.operators.percentiles import describe, named_percentiles, summarize
 
 MIN_CONTEXT_ROWS = 100
 
@@ -56,12 +58,9 @@ def pool_context(valid: DataFrame) -> DataFrame:
 
 def sketch_pool_context(valid: DataFrame) -> DataFrame:
     """The main percentiles of `pool_context` in a single pass, each within 0.1 percent of its exact rank."""
-    sketches = [
-        F.percentile_approx(measure, list(wanted.values()), _RANK_ACCURACY).alias(f"{measure}_percentiles")
-        for measure, wanted in _SKETCHED_PERCENTILES.items()
-    ]
-    context = valid.groupBy(*POOL).agg(F.count("*").alias("row_count"), *sketches)
-    return unpack(context.where(F.col("row_count") >= MIN_CONTEXT_ROWS), _SKETCHED_PERCENTILES)
+    sketch = partial(F.percentile_approx, accuracy=_RANK_ACCURACY)
+    context = summarize(valid, POOL, _SKETCHED_PERCENTILES, sketch, F.count("*").alias("row_count"))
+    return context.where(F.col("row_count") >= MIN_CONTEXT_ROWS)
 
 
 def discount_baseline(prices: DataFrame) -> DataFrame:

@@ -4,17 +4,18 @@ Spark's `percentile` holds all distinct values of a group in one buffer. That is
 groups; heavy groups are ranked across tasks instead, and only the values at the wanted ranks come together.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spotgauge.operators.series import Reach, Series, running_total
-from spotgauge.operators.skew import PARTS, Census, pin
+from spotgauge.operators.skew import Census, task_count
 from spotgauge.sources.scratch import materialize
 
 # For each measured column, the names of its output columns and their fractions.
 Percentiles = Mapping[str, Mapping[str, float]]
+PercentileAggregate = Callable[[str, list[float]], Column]
 
 
 def named_percentiles(prefix: str, percents: Sequence[int]) -> dict[str, float]:
@@ -23,35 +24,27 @@ def named_percentiles(prefix: str, percents: Sequence[int]) -> dict[str, float]:
 
 def describe(rows: DataFrame, keys: Sequence[str], percentiles: Percentiles, *aggregates: Column) -> DataFrame:
     """One row per group with `aggregates` and the linearly interpolated percentiles of the non-null values."""
-    keys = list(keys)
-    heavy = Census.of(rows, keys).heavy
-    if heavy is None:
-        return _buffered(rows, keys, percentiles, aggregates, F.lit(True))
-    light = _buffered(rows.join(heavy, keys, "left"), keys, percentiles, aggregates, F.col(PARTS).isNull())
-    ranked = pin(_ranked(rows.join(heavy, keys, "left_semi"), keys, percentiles))
-    names = [name for wanted in percentiles.values() for name in wanted]
-    merged = {name: F.coalesce(name, F.col("_ranked")[name]) for name in names}
-    return light.join(ranked, keys, "left").withColumns(merged).drop("_ranked")
-
-
-def unpack(packed: DataFrame, percentiles: Percentiles) -> DataFrame:
-    """Turn the array `<measure>_percentiles` of every measure into one column per percentile."""
+    keys, census = list(keys), Census.of(rows, keys)
+    light = rows if census.heavy is None else rows.join(census.heavy, keys, "left_anti")
+    # Merging partial buffers is as much work as filling them, so ordinary groups are brought together first.
+    gathered = light.repartition(task_count(rows.sparkSession, census.total_rows), *keys)
+    described = summarize(gathered, keys, percentiles, F.percentile, *aggregates)
+    if census.heavy is None:
+        return described
+    heavy = rows.join(census.heavy, keys, "left_semi")
+    ranked = heavy.groupBy(*keys).agg(F.count("*"), *aggregates).join(_ranked(heavy, keys, percentiles), keys, "left")
+    return described.unionByName(ranked.select(*described.columns))
+
+
+def summarize(
+    rows: DataFrame, keys: Sequence[str], percentiles: Percentiles, method: PercentileAggregate, *aggregates: Column
+) -> DataFrame:
+    """Like `describe`, but in a single aggregation by one of Spark's own percentile functions."""
+    arrays = [method(measure, list(wanted.values())).alias(measure) for measure, wanted in percentiles.items()]
     columns = {
-        name: F.col(f"{measure}_percentiles")[position]
-        for measure, wanted in percentiles.items()
-        for position, name in enumerate(wanted)
+        name: F.col(measure)[place] for measure, wanted in percentiles.items() for place, name in enumerate(wanted)
     }
-    return packed.withColumns(columns).drop(*(f"{measure}_percentiles" for measure in percentiles))
-
-
-def _buffered(
-    rows: DataFrame, keys: list[str], percentiles: Percentiles, aggregates: Sequence[Column], included: Column
-) -> DataFrame:
-    arrays = [
-        F.percentile(F.when(included, F.col(measure)), list(wanted.values())).alias(f"{measure}_percentiles")
-        for measure, wanted in percentiles.items()
-    ]
-    return unpack(rows.groupBy(*keys).agg(*aggregates, *arrays), percentiles)
+    return rows.groupBy(*keys).agg(*aggregates, *arrays).withColumns(columns).drop(*percentiles)
 
 
 def _ranked(rows: DataFrame, keys: list[str], percentiles: Percentiles) -> DataFrame:
@@ -73,4 +66,4 @@ def _ranked(rows: DataFrame, keys: list[str], percentiles: Percentiles) -> DataF
         for measure, wanted in percentiles.items()
         for name, fraction in wanted.items()
     ]
-    return ranked.groupBy(*keys).agg(F.struct(*found).alias("_ranked"))
+    return ranked.groupBy(*keys).agg(*found)

@@ -6,12 +6,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spotgauge.concurrency import concurrently
 from spotgauge.functions.bands import Bands, above, label_at
 from spotgauge.functions.numeric import add_up, clip
 from spotgauge.keys import MARKET, MARKET_DAY, MARKET_SCHEMA
 from spotgauge.operators.calendar import NEAR_EVENT_DAYS, EventCalendar
 from spotgauge.operators.cleaning import with_date
-from spotgauge.operators.zones import AlignedZones, align_test_period
+from spotgauge.operators.zones import align_test_period
 
 CATEGORIES = ("Low", "Moderate", "High", "Critical", "Extreme")
 EVENT_BOOST = 10
@@ -98,11 +99,10 @@ def boost_calendar(events: DataFrame) -> EventCalendar:
     return EventCalendar(events, NEAR_EVENT_DAYS)
 
 
-def score_times(aligned: AlignedZones, calendar: EventCalendar) -> DataFrame:
-    """The score of every aligned time, with its category and the signals behind it."""
-    signals = aligned.signals().select(*MARKET, "ts", *_SIGNALS)
+def score_times(signals: DataFrame, calendar: EventCalendar) -> DataFrame:
+    """The score and category of every row of `AlignedZones.signals`, with the signals that went into it."""
     return (
-        calendar.with_proximity(signals, spread_by="ts")
+        calendar.with_proximity(signals.select(*MARKET, "ts", *_SIGNALS), spread_by="ts")
         .drop("days_to_event")
         .withColumn("regional_risk_score", CURRENT.score())
         .withColumn("risk_category", CURRENT.category("regional_risk_score"))
@@ -111,7 +111,8 @@ def score_times(aligned: AlignedZones, calendar: EventCalendar) -> DataFrame:
 
 def score_test_period(prices: DataFrame, events: DataFrame) -> DataFrame:
     """`score_times` for the archive's test rows."""
-    return score_times(align_test_period(prices), boost_calendar(events))
+    steps = (lambda: align_test_period(prices).signals(), lambda: boost_calendar(events))
+    return score_times(*concurrently(prices.sparkSession, *steps))
 
 
 def legacy_scores(scores: DataFrame) -> DataFrame:

@@ -44,7 +44,7 @@ def risk_lookup_by_date(spark: SparkSession, data_dir: str, date: dt.date = dt.d
     """One date's risk and recommendation for every market, answered from the published daily scores."""
     output = scratch_folder(spark, "regional")
     with replacing_output(spark, output) as out:
-        regional_risk.publish(_daily(spark, data_dir), out)
+        out.daily_table(_daily(spark, data_dir))
     return regional_risk.lookup(spark, output, date)
 
 

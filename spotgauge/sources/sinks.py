@@ -10,9 +10,12 @@ import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from spotgauge.concurrency import concurrently
 from spotgauge.sources.files import Location
 from spotgauge.sources.tables import Paths, path_list
 
@@ -40,21 +43,31 @@ class Output:
         return rows.sparkSession.read.schema(rows.schema).parquet(self.path(name)).select(*rows.columns)
 
     def csv(self, name: str, rows: DataFrame) -> None:
-        """Write CSV files with a header, for spreadsheets and other tools."""
-        rows.write.options(**_CSV_OPTIONS).csv(self.path(name))
+        """Write CSV files with a header, each in the order of its columns, for spreadsheets and other tools."""
+        rows.sortWithinPartitions(*rows.columns).write.options(**_CSV_OPTIONS).csv(self.path(name))
 
     def report(self, name: str, rows: DataFrame) -> None:
         """Write one JSON document per row."""
         rows.write.option("ignoreNullFields", False).json(self.path(name))
 
+    def reports(self, **reports: DataFrame) -> None:
+        concurrently(self.folder.spark, *(partial(self.report, name, rows) for name, rows in reports.items()))
+
     def daily(self, rows: DataFrame) -> DataFrame:
-        """Write a job's daily results as the table `daily` and as `daily_csv`, and return them as stored."""
-        stored = self.table("daily", rows)
+        """Write daily results as the table `daily`, in folders by month, and as `daily_csv`; return them as stored."""
+        stored = self.daily_table(rows)
         self.csv("daily_csv", stored)
         return stored
 
-    def read_daily(self, schema: str) -> DataFrame:
-        return self.folder.spark.read.schema(schema).parquet(self.path("daily"))
+    def daily_table(self, rows: DataFrame) -> DataFrame:
+        return self.table("daily", rows.withColumn("month", F.trunc("date", "month")), "month").drop("month")
+
+    def read_daily(self, schema: str, date: dt.date | None = None) -> DataFrame:
+        """The table `daily`, or one date of it, for which only that month's files are opened."""
+        rows = self.folder.spark.read.schema(f"{schema}, month date").parquet(self.path("daily"))
+        if date:
+            rows = rows.where((F.col("month") == date.replace(day=1)) & (F.col("date") == date))
+        return rows.drop("month")
 
 
 def _runs(location: Location) -> dict[int, str]:

@@ -10,6 +10,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from spotgauge.concurrency import concurrently
 from spotgauge.functions.bands import above
 from spotgauge.functions.numeric import or_zero
 from spotgauge.keys import MARKET, MARKET_DAY, MARKET_SCHEMA, POOL_SCHEMA
@@ -51,18 +52,21 @@ class DailyRegionalRisk(FeedJob):
     def _rescore(self, batch: DataFrame, store: Store) -> list[dt.date]:
         """Store the batch and revise the scores that it affects; return the revised dates."""
         polls = self._baselines.attach(batch, "left_semi", spread_by="msg_id")
-        markets = Lookup.of(self._affected_markets(polls, store), MARKET)
-        read_from, revise_from = markets.facts.agg(F.min("read_from"), F.min("revise_from")).first()
-        if revise_from is None:
+        affected, days = self._affected_markets(polls, store), polls.groupBy(*MARKET, F.col("date").alias("poll_date"))
+        markets, _, _ = concurrently(
+            self.spark,
+            lambda: Lookup.of(affected, MARKET),
+            lambda: store.append(self.POLLS, polls),
+            lambda: store.append(self.COVERAGE, days.agg(F.count_distinct("ts").alias("axis_times"))),
+        )
+        if markets.is_empty:
             return []
-        store.append(self.POLLS, polls)
-        days = polls.groupBy(*MARKET, F.col("date").alias("poll_date"))
-        store.append(self.COVERAGE, days.agg(F.count_distinct("ts").alias("axis_times")))
 
+        read_from, revise_from = markets.facts.agg(F.min("read_from"), F.min("revise_from")).first()
         date, stored_dates = F.col("date"), store.dates(self.POLLS)
         recent = store.read(self.POLLS, [day for day in stored_dates if day >= read_from])
         needed = markets.attach(recent, spread_by="msg_id").where(date >= F.col("read_from"))
-        scores = regional.score_times(zones.align(needed, self._baselines, row_id="msg_id"), self._calendar)
+        scores = regional.score_times(zones.align(needed, self._baselines, row_id="msg_id").signals(), self._calendar)
 
         is_revised = F.coalesce(date >= F.col("revise_from"), F.lit(False))
         revised_dates = [day for day in stored_dates if day >= revise_from]
