@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spotgauge.jobs import (
     archive,
+    capacity_watch,
     ensemble,
     history,
     ingest,
@@ -41,6 +42,8 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "regional-risk": regional_risk.run,
     "lookup": regional_risk.lookup,
     "monitor": monitor.run,
+    "save-context": capacity_watch.save_context,
+    "find-episodes": capacity_watch.find_episodes,
     "price-backtest": price_backtest.run,
     "risk-classifier": risk_classifier.run,
     "train": production.run,

@@ -1,11 +1,14 @@
 """The stored price history: the cleaned archive, and one price per pool and time kept current from the feed."""
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from spotgauge.keys import POOL, POOL_SCHEMA
 from spotgauge.operators.cleaning import keep_valid, with_date
-from spotgauge.sources.sinks import replacing_output
+from spotgauge.sources.sinks import current_output, replacing_output
 from spotgauge.sources.store import Store, Table, dates_in
 from spotgauge.sources.tables import PRICE_FEED, SPOT_PRICES, Paths
 
@@ -17,13 +20,17 @@ HISTORY = Table(
 )
 KEPT, INSERTED, UPDATED = "kept", "inserted", "updated"
 
+_VALID_SCHEMA = (
+    f"obs_id bigint, ts timestamp_ntz, {POOL_SCHEMA}, pool_id string, split string, "
+    "spot_price double, ondemand_price double, price_ratio double, discount double"
+)
 _KEY = (*POOL, "ts")
 _PRICES = ("spot_price", "ondemand_price")
 
 
 def write_valid_prices(spark: SparkSession, prices: Paths, output: str) -> DataFrame:
     """Replace the table `valid_prices` by the strictly cleaned archive, in folders by region and month; return it."""
-    columns = ["obs_id", "ts", *POOL, "pool_id", "split", *_PRICES, "price_ratio", "discount"]
+    columns = StructType.fromDDL(_VALID_SCHEMA).names
     # Folder names cannot carry every text, an empty one for instance, so the region also stays in the files.
     folders = {"in_region": F.col("region"), "month": F.trunc(F.col("ts").cast("date"), "month")}
     valid = keep_valid(SPOT_PRICES.read(spark, prices)).select(*columns).withColumns(folders)
@@ -31,6 +38,15 @@ def write_valid_prices(spark: SparkSession, prices: Paths, output: str) -> DataF
         return out.table("valid_prices", valid, *folders).select(*columns)
 
 
+def read_valid_month(spark: SparkSession, output: str, region: str, month: dt.date) -> DataFrame:
+    """One region and month of what `write_valid_prices` last wrote to `output`; no other file is opened."""
+    reader = spark.read.schema(f"{_VALID_SCHEMA}, in_region string, month date")
+    # Spark files an empty name under null.
+    in_folder = F.col("in_region").eqNullSafe(region or None) & (F.col("month") == month.replace(day=1))
+    stored = reader.parquet(current_output(spark, output).path("valid_prices"))
+    return stored.where(in_folder).drop("in_region", "month")
+
+
 def start_history(spark: SparkSession, prices: Paths, output: str) -> DataFrame:
     """Store the archive's last loaded price per pool and time, unless there already is a history; return it."""
     store = Store(spark, output)

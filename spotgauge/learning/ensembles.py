@@ -59,7 +59,7 @@ class BoostedTrees:
             fitted = sigmoid(margin[bag]) if self.classify else margin[bag]
             residual = y[bag] - fitted
             curvature = fitted * (1 - fitted) if self.classify else np.ones(in_bag)
-            splitter = trees.least_squares_splitter(bins, bag, residual / spread, self.min_split_rows)
+            splitter = trees.LeastSquaresSplitter(bins, bag, residual / spread, self.min_split_rows)
             nodes, leaf = trees.grow(x, rows, one_tree, self.depth, splitter)
             nodes["value"] = self.learning_rate * _leaf_ratio(leaf[:in_bag], residual, curvature, len(nodes))
             margin[rows] += nodes["value"][leaf]

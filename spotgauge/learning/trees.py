@@ -81,6 +81,7 @@ def _cumulative_histograms(cells: np.ndarray, weight: np.ndarray | None, amount:
 def _best_cells(left_weight: np.ndarray, left_sum: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Per node, the histogram cell that lowers the squared error most, and whether it lowers it at all."""
     weight, total = left_weight[:, -1:], left_sum[:, -1:]
+    # The gain is (left sum - its expected value)^2 / (left weight * right weight), computed in place.
     balance = weight - left_weight
     balance *= left_weight
     balance += _EMPTY_SIDE
@@ -92,38 +93,47 @@ def _best_cells(left_weight: np.ndarray, left_sum: np.ndarray) -> tuple[np.ndarr
     return best[1], (gain[best] > _MIN_GAIN) & (balance[best] > 100 * _EMPTY_SIDE)
 
 
-def least_squares_splitter(bins: Bins, rows: np.ndarray, target: np.ndarray, min_rows: int) -> Splitter:
-    """Best splits of a single tree over all features. Entries beyond `rows` only pass through the tree.
+class LeastSquaresSplitter:
+    """Best splits of a single tree over all features. Entries beyond `rows` only pass through the tree."""
 
-    Only the smaller of two siblings is counted; the other's histogram is their parent's minus that one.
-    """
-    row_cells, level, divided = bins.cells.take(rows, axis=0), None, None
+    def __init__(self, bins: Bins, rows: np.ndarray, target: np.ndarray, min_rows: int):
+        self._cuts, self._cells = bins.cuts, bins.cells.take(rows, axis=0)
+        self._target, self._min_rows = target, min_rows
+        # The histograms of the previous level's open nodes, and which of those were divided.
+        self._histograms = self._divided = None
 
-    def split(entries: np.ndarray, slot: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-        nonlocal level, divided
-        slot = slot[: entries.searchsorted(len(rows))]
+    def __call__(self, entries: np.ndarray, slot: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+        slot = slot[: entries.searchsorted(len(self._target))]
         size = np.bincount(slot, minlength=width)
-        (nodes,) = (size >= min_rows).nonzero()
-        if level is None:
-            level = _cumulative_histograms(row_cells, None, target, 1)[:, nodes]
+        (open_nodes,) = (size >= self._min_rows).nonzero()
+        if self._histograms is None:
+            self._histograms = _cumulative_histograms(self._cells, None, self._target, 1)[:, open_nodes]
         else:
-            is_smaller = (size[1::2] < size[::2]).repeat(2) == (np.arange(width) & 1)
-            (counted,) = is_smaller[slot].nonzero()
-            entries, pair = entries[counted], slot[counted] >> 1
-            cells = row_cells.take(entries, axis=0)
-            cells += (pair * bins.cuts.size)[:, None]
-            smaller = _cumulative_histograms(cells, None, target[entries], width // 2)
-            (larger,) = (~is_smaller[nodes]).nonzero()
-            parents, level = level.take(divided[nodes[larger] >> 1], axis=1), smaller.take(nodes >> 1, axis=1)
-            parents -= level.take(larger, axis=1)
-            level[:, larger] = parents
-        best, improves = _best_cells(*level)
-        (divided,) = improves.nonzero()
+            self._histograms = self._histograms_of_children(entries, slot, size, open_nodes)
+        best, improves = _best_cells(*self._histograms)
+        (self._divided,) = improves.nonzero()
+        # A feature's last cell has an infinite cut, which makes a leaf.
         cell = np.full(width, BINS - 1)
-        cell[nodes[divided]] = best[divided]
-        return cell // BINS, bins.cuts.take(cell)
-
-    return split
+        cell[open_nodes[self._divided]] = best[self._divided]
+        return cell // BINS, self._cuts.take(cell)
+
+    def _histograms_of_children(
+        self, entries: np.ndarray, slot: np.ndarray, size: np.ndarray, open_nodes: np.ndarray
+    ) -> np.ndarray:
+        """Only the smaller of two siblings is counted; the other's histogram is their parent's minus that one."""
+        is_smaller = (size[1::2] < size[::2]).repeat(2) == (np.arange(len(size)) & 1)
+        (counted,) = is_smaller[slot].nonzero()
+        entries, pair = entries[counted], slot[counted] >> 1
+        cells = self._cells.take(entries, axis=0)
+        cells += (pair * self._cuts.size)[:, None]
+        smaller = _cumulative_histograms(cells, None, self._target[entries], len(size) // 2)
+
+        (larger,) = (~is_smaller[open_nodes]).nonzero()
+        children = smaller.take(open_nodes >> 1, axis=1)
+        remainders = self._histograms.take(self._divided[open_nodes[larger] >> 1], axis=1)
+        remainders -= children.take(larger, axis=1)
+        children[:, larger] = remainders
+        return children
 
 
 def random_feature_splitter(

@@ -51,9 +51,7 @@ def _ranked(rows: DataFrame, keys: list[str], percentiles: Percentiles) -> DataF
     values = rows.unpivot(keys, list(percentiles), "measure", "value").where(F.col("value").isNotNull())
     counts = materialize(values.groupBy(*keys, "measure", "value").agg(F.count("*").alias("copies")))
     series = Series.plan(counts, [*keys, "measure"], ["value"])
-    ranked = series.scan(
-        series.place(counts), up_to=running_total("copies"), total=running_total("copies", Reach.ALL)
-    )
+    ranked = series.scan(series.place(counts), up_to=running_total("copies"), total=running_total("copies", Reach.ALL))
 
     def interpolated(measure: str, fraction: float) -> Column:
         position = F.when(F.col("measure") == measure, (F.col("total") - 1) * fraction)

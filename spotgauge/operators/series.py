@@ -72,14 +72,16 @@ class Series:
     keys: tuple[str, ...]
     order: tuple[str, ...]
     tasks: int
+    has_heavy_groups: bool
     cuts: Cuts | None
 
     @classmethod
     def plan(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], before: int = 0, after: int = 0) -> Self:
         """Size the groups and cut the heavy ones, for windows that reach `before` positions back and `after` ahead."""
         census = Census.of(rows, keys)
-        cuts = None if census.heavy is None else Cuts.choose(rows, census.heavy, keys, order, before, after)
-        return cls(tuple(keys), tuple(order), task_count(rows.sparkSession, census.total_rows), cuts)
+        tasks, is_skewed = task_count(rows.sparkSession, census.total_rows), census.heavy is not None
+        cuts = Cuts.choose(rows, census.heavy, keys, order, before, after) if is_skewed else None
+        return cls(tuple(keys), tuple(order), tasks, is_skewed, cuts)
 
     @property
     def is_cut(self) -> bool:

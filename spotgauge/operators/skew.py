@@ -24,7 +24,7 @@ _TASKS_PER_CORE = 3
 _MIN_ROWS_PER_TASK = 10_000
 
 
-def _shuffle_partitions(spark: SparkSession) -> int:
+def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
@@ -33,7 +33,7 @@ def max_heavy_groups(spark: SparkSession) -> int:
 
     A group beyond that many larger ones is smaller than an average partition, so it cannot cause skew.
     """
-    return max(4096, 4 * _shuffle_partitions(spark))
+    return max(4096, 4 * shuffle_partitions(spark))
 
 
 def pin(rows: DataFrame) -> DataFrame:
@@ -80,7 +80,7 @@ def task_count(spark: SparkSession, rows: int) -> int:
 
     Adaptive execution sizes tasks by bytes and would leave such a stage with too few of them.
     """
-    most = max(_shuffle_partitions(spark), _TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
+    most = max(shuffle_partitions(spark), _TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
     return max(2, min(most, rows // _MIN_ROWS_PER_TASK))
 
 

@@ -79,11 +79,11 @@ def align(polls: DataFrame, baselines: Lookup, keys: Sequence[str] = MARKET, row
     needed = polls.select(row_id, *keys, "az", "ts", "discount", "spot_price")
     known = baselines.attach(needed, spread_by=row_id, reused=True)
     axis = Series.plan(known, keys, ["ts"], before=MAX_FILL_STEPS)
-    readings = known.groupBy(*keys, "az", "ts").agg(
-        steady_mean("discount").alias("discount"),
-        steady_mean("spot_price").alias("spot_price"),
-        *(F.first(name).alias(name) for name in _BASELINE),
-    )
+    if axis.has_heavy_groups:
+        # No cut can part the repeats of one poll, so they are merged first, at the price of a second shuffle.
+        readings = axis.spread(_average_repeats(known, keys))
+    else:
+        readings = _average_repeats(axis.spread(known), (*keys, IS_OWN))
 
     zone, step = axis.window("az"), F.col("step")
     discount_step = F.max(F.when(F.col("discount").isNotNull(), step)).over(zone)
@@ -92,8 +92,7 @@ def align(polls: DataFrame, baselines: Lookup, keys: Sequence[str] = MARKET, row
         "last_step": F.least(discount_step + MAX_FILL_STEPS, F.lead(step).over(zone) - 1),
     }
     copies = (
-        axis.spread(readings)
-        .withColumn("step", F.dense_rank().over(axis.window()))
+        readings.withColumn("step", F.dense_rank().over(axis.window()))
         .withColumns(coverage)
         .where(F.col("discount").isNotNull() & (step <= F.col("last_step")))
         .withColumn("covered_step", F.explode(F.sequence(step, "last_step")))
@@ -112,6 +111,11 @@ def align_test_period(prices: DataFrame) -> AlignedZones:
     return align(prices.where(is_test()), zone_baselines(prices))
 
 
+def _average_repeats(polls: DataFrame, keys: Sequence[str]) -> DataFrame:
+    means = [steady_mean(name).alias(name) for name in ("discount", "spot_price")]
+    return polls.groupBy(*keys, "az", "ts").agg(*means, *(F.first(name).alias(name) for name in _BASELINE))
+
+
 def _percent_of_zones(condition: Column) -> Column:
     return 100 * F.count_if(condition) / F.count("*")
 

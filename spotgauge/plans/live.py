@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spotgauge.operators.skew import shuffle_partitions
 from spotgauge.sources.scratch import scratch_folder
 from spotgauge.sources.tables import PRICE_FEED, SPOT_PRICES, STRESS_EVENTS, InputTable
 from spotgauge.streaming.alarms import CapacityEpisodes, ControlBreaches
@@ -14,8 +15,7 @@ def _replay(job_type: type[FeedJob], spark: SparkSession, data_dir: str, *inputs
     job = job_type(spark, scratch_folder(spark, "stream"), *(table.path_in(data_dir) for table in inputs))
     feed = Feed.replay(spark, PRICE_FEED.path_in(data_dir))
     # Spark never coalesces state partitions, and each costs a commit per batch, so they are sized to the recording.
-    state_partitions = max(spark.sparkContext.defaultParallelism, feed.files_per_batch)
-    return job.catch_up(feed, state_partitions)
+    return job.catch_up(feed, min(feed.files_per_batch, shuffle_partitions(spark)))
 
 
 def stream_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

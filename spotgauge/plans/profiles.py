@@ -2,11 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spotgauge.jobs import moments
+from spotgauge.jobs import capacity_watch, moments
 from spotgauge.operators import baselines, profiling
 from spotgauge.plans.inputs import standard_polls, valid_polls
 from spotgauge.sources.scratch import scratch_folder
-from spotgauge.sources.sinks import replacing_output
 from spotgauge.sources.tables import PRICE_FEED, SPOT_PRICES
 
 
@@ -42,8 +41,7 @@ def daily_region_profile_approx(spark: SparkSession, data_dir: str) -> DataFrame
 
 def pool_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pool's exact statistics of ratio, price and discount, as saved for the event detector."""
-    with replacing_output(spark, scratch_folder(spark, "context")) as out:
-        return out.table("pool_context", baselines.pool_context(valid_polls(spark, data_dir)))
+    return capacity_watch.save_context(spark, SPOT_PRICES.path_in(data_dir), scratch_folder(spark, "context"))
 
 
 def pool_context_approx(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,10 +31,6 @@ class Location:
         names = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in names if not name.startswith((".", "_")))
 
-    def size(self) -> int:
-        """Bytes in this file, or in all files under this folder."""
-        return self._fs.getContentSummary(self._path).getLength()
-
     def set_modified_millis(self, millis: int) -> None:
         self._fs.setTimes(self._path, millis, -1)
 

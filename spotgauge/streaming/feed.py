@@ -1,6 +1,5 @@
 """The live price feed as a stream, and the frame shared by the jobs that follow it."""
 
-import math
 import time
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
@@ -12,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from spotgauge.functions.clock import epoch_micros
 from spotgauge.keys import ARRIVAL
+from spotgauge.operators.skew import task_count
 from spotgauge.session import session_options
 from spotgauge.sources.files import Location
 from spotgauge.sources.scratch import materialize, scratch_folder, scratch_scope
@@ -26,8 +26,6 @@ _STATE_OPTIONS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-_REPLAY_FILE_BYTES = 32 * 1024 * 1024
-
 
 @dataclass(frozen=True)
 class Feed:
@@ -45,10 +43,9 @@ class Feed:
     @classmethod
     def replay(cls, spark: SparkSession, recording: str, batches: int = 3) -> Self:
         """Deliver a recorded feed table again, unchanged and in its recorded order, as several batches."""
-        files_per_batch = max(1, math.ceil(Location(spark, recording).size() / (batches * _REPLAY_FILE_BYTES)))
         folder = Location(spark, scratch_folder(spark, "replay")) / "feed"
         messages = PRICE_FEED.read(spark, recording).select("*", "_metadata.file_path", "_metadata.row_index")
-        place = ("file_path", "row_index")
+        files_per_batch, place = task_count(spark, messages.count() // batches), ("file_path", "row_index")
         messages.repartitionByRange(batches * files_per_batch, *place).drop(*place).write.parquet(folder.path)
         # A file stream takes files by their time of change, and the tasks finished in no particular order.
         names, now = folder.names(), time.time_ns() // 1_000_000
@@ -122,6 +119,8 @@ class FeedJob(ABC):
             # The union moves it from the stream's private session, where adaptive execution is off, to the job's own.
             rows = materialize(no_rows(self.spark, batch.schema).unionByName(batch))
             store = self.store()
+            if number < store.last_batch:
+                raise RuntimeError(f"The saved progress under {self.output} is older than its tables")
             if number > store.last_batch:
                 self.save(rows, store)
                 store.commit(number)

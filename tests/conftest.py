@@ -13,6 +13,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     options = {
         "spark.sql.shuffle.partitions": 8,
         "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.sql.codegen.cache.maxEntries": 5000,
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",

@@ -32,7 +32,7 @@ def count_of(operator, plan) -> int:
         ("class_balance_weights", 1),
         ("clock_window_stats", 1),
         ("control_chart", 1),
-        ("regional_risk_report", 2),
+        ("regional_risk_report", 1),
     ],
 )
 def test_polls_are_shuffled_no_more_than_needed(spark, small_dir, name, shuffles):
