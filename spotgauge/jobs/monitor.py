@@ -28,7 +28,9 @@ def run(spark: SparkSession, prices: Paths, events: Paths, output: str, date: dt
     test = with_date(polls.where(is_test()))
     dates = [date] if date else sorted(set(dates_in(test)) - set(store.dates(LOG)))
     if dates:
-        due = test.where(F.col("date").between(dates[0], dates[-1]) & F.col("date").isin(dates))
+        # The range lets the scan skip files. Dates go as text, because PySpark cannot pass a stray year 1 otherwise.
+        literals = [F.lit(str(day)).cast("date") for day in dates]
+        due = test.where(F.col("date").between(literals[0], literals[-1]) & F.col("date").isin(literals))
         aligned = zones.align(due, zones.zone_baselines(polls), keys=MARKET_DAY)
         scores = regional.score_times(aligned.signals(), regional.boost_calendar(STRESS_EVENTS.read(spark, events)))
         days = regional.daily_level(scores).withColumnRenamed("regional_risk", "risk_score")
