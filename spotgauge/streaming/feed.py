@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from spotgauge.functions.clock import epoch_micros
+from spotgauge.functions.clock import MICROS_PER_SECOND, epoch_micros
 from spotgauge.keys import ARRIVAL
 from spotgauge.operators.skew import task_count
 from spotgauge.session import session_options
@@ -59,7 +59,8 @@ class Feed:
         messages = spark.readStream.schema(PRICE_FEED.schema).options(**options).parquet(self.folder)
         if not self.max_disorder:
             return messages
-        arrival = F.timestamp_micros(epoch_micros("received_at"))
+        # A watermark starts at the epoch, and would drop even the first message if it bore an earlier time.
+        arrival = F.timestamp_micros(F.greatest(epoch_micros("received_at"), F.lit(MICROS_PER_SECOND)))
         return messages.withColumn(ARRIVAL, arrival).withWatermark(ARRIVAL, self.max_disorder)
 
 
