@@ -1,5 +1,6 @@
 """Working along a global order without bringing the rows into one task."""
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import accumulate
@@ -7,6 +8,7 @@ from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from spotgauge.functions.numeric import unit_hash
 from spotgauge.sources.scratch import materialize
@@ -18,21 +20,20 @@ def running_totals(rows: DataFrame, order: Sequence[str], **totals: str) -> Data
     """For each `name=column`, add the sum of that column, which holds no nulls, up to and including each row.
 
     Rows are range-sorted and stored. Each range then sums its own rows on top of the total of the ranges before it;
-    these offsets, one per shuffle partition, are all that is collected and broadcast.
+    these offsets, one per shuffle partition, are all that is collected.
     """
     ranged = materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
     sums = ranged.groupBy("_range").agg(*(F.sum(column).alias(name) for name, column in totals.items()))
-    offsets = sums.toArrow().sort_by("_range")
-    for name in totals:
-        before = pa.array(accumulate(offsets[name].to_pylist(), initial=0), offsets[name].type)[:-1]
-        offsets = offsets.set_column(offsets.column_names.index(name), name, before)
+    by_range = {row["_range"]: row for row in sums.collect()}
+    count = max(by_range, default=0) + 1
+
+    def offset(name: str) -> Column:
+        before = accumulate((by_range[number][name] if number in by_range else 0 for number in range(count)), initial=0)
+        return F.from_json(F.lit(json.dumps(list(before))), ArrayType(sums.schema[name].dataType))[F.col("_range")]
+
     so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (
-        ranged.join(F.broadcast(rows.sparkSession.createDataFrame(offsets, sums.schema)), "_range")
-        .repartitionById(max(offsets["_range"].to_pylist(), default=0) + 1, "_range")
-        .withColumns({name: F.col(name) + F.sum(column).over(so_far) for name, column in totals.items()})
-        .drop("_range")
-    )
+    running = {name: offset(name) + F.sum(column).over(so_far) for name, column in totals.items()}
+    return ranged.repartitionById(count, "_range").withColumns(running).drop("_range")
 
 
 @dataclass(frozen=True)
