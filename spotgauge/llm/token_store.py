@@ -17,6 +17,7 @@ from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 from itertools import accumulate
 from typing import Self
+from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
@@ -152,7 +153,7 @@ class TokenStore:
 
     def fetch_all(self, spark: SparkSession) -> DataFrame:
         """Every stored row, as `fetch` returns it: by key where a key leads to it, else by its catalogued address."""
-        catalog = spark.read.schema(_CATALOG_SCHEMA).parquet(f"{self.folder}/catalog")
+        catalog = spark.read.schema(_CATALOG_SCHEMA).parquet(f"{unquote(self.folder)}/catalog")
         without_key = catalog.join(_keyed_rows(catalog), ["shard", "offset"], "left_anti")
         return self._read(self._locate(catalog).unionByName(without_key))
 
