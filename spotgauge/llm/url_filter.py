@@ -84,12 +84,12 @@ def propagate(seeds: DataFrame, links: DataFrame, settings: Propagation = Propag
     backward = links.select(F.col("target").alias("host"), F.lit(False).alias("is_trust"), F.col("host").alias("target"))
     edges = materialize(forward.union(backward))
     # The edges of a hub are dealt out over several tasks, each of which gets a copy of its score.
-    parts = F.ceil(F.count("*") / SLICE_ROWS.of(links.sparkSession)).alias(PARTS)
-    degrees = Lookup.of(edges.groupBy(_NODE).agg(F.count("*").alias("degree"), parts), _NODE)
-    edges = materialize(salted(degrees.attach(edges, spread_by="target"), "target"))
+    parts = F.ceil(F.col("degree") / SLICE_ROWS.of(links.sparkSession)).alias(PARTS)
+    degrees = Lookup.of(edges.groupBy(_NODE).agg(F.count("*").alias("degree")), _NODE)
+    edges = materialize(salted(degrees.attach(edges, spread_by="target").select("*", parts), "target"))
 
     sides = F.stack(F.lit(2), F.lit(True), "trust", F.lit(False), "distrust").alias("is_trust", "score")
-    start = seeds.select("host", sides).unionByName(degrees.facts.drop("degree"), allowMissingColumns=True)
+    start = seeds.select("host", sides).unionByName(degrees.facts.select(*_NODE, parts), allowMissingColumns=True)
     totals = [F.sum("score").alias("score"), F.max(PARTS).alias(PARTS)]
     scores = start = materialize(start.groupBy(_NODE).agg(*totals))
     for step in range(1, settings.steps + 1):
