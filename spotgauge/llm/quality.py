@@ -9,6 +9,7 @@ import math
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
+from operator import eq
 from typing import Self
 from zlib import crc32
 
@@ -31,10 +32,10 @@ TEXT_METADATA = (
     "octet_length(text) <=> length(text)",
 )
 
-_STATISTICS, _METADATA_SLOTS, _WORD_SLOTS = 12, 1 << 8, 1 << 13
+_STATISTICS, _METADATA_SLOTS, _WORD_SLOTS = 13, 1 << 8, 1 << 13
 FEATURE_COUNT = _STATISTICS + _METADATA_SLOTS + _WORD_SLOTS
 # The optimiser moves all weights equally fast. Small values keep the many hashed features from learning label noise.
-_METADATA_VALUE, _ALL_WORDS_VALUE = 0.1, 0.5
+_HASHED_VALUE = 0.1
 
 _EXAMPLES_PER_TASK = 2000
 _CERTAIN_LOG_ODDS = 20.0
@@ -50,7 +51,7 @@ _BYTE_KINDS[128:] = _NON_ASCII
 
 
 def _structure(text: bytes, words: list[bytes], counts: Counter) -> list[float]:
-    """Twelve statistics between 0 and about 1. Square roots spread out the small shares that matter."""
+    """Statistics between 0 and about 1. Square roots spread out the small shares that matter."""
     if not words:
         return [0.0] * (_STATISTICS - 1) + [1.0]
     kinds = np.bincount(_BYTE_KINDS, np.bincount(np.frombuffer(text, np.uint8), minlength=256)) / len(text)
@@ -65,6 +66,7 @@ def _structure(text: bytes, words: list[bytes], counts: Counter) -> list[float]:
         min(1.0, len(text) / len(words) / 20),
         len(counts) / len(words),
         (max(counts.values()) - 1) / len(words),
+        sum(map(eq, words, words[1:])) / len(words),
         1 - max(1, len(set(zip(words, words[1:], words[2:])))) / phrases,
         1 - sum(map(len, set(lines))) / sum(map(len, lines)),
         math.log1p(len(words) / len(lines)) / 10,
@@ -80,7 +82,7 @@ def features(text: bytes, metadata_slots: Sequence[int]) -> tuple[np.ndarray, np
     word_shares = np.fromiter(counts.values(), float, len(counts)) / max(1, len(words))
     metadata_slots = np.asarray(metadata_slots, np.int64)
     slots = [np.arange(_STATISTICS), _STATISTICS + metadata_slots, _STATISTICS + _METADATA_SLOTS + word_slots]
-    values = [_structure(text, words, counts), [_METADATA_VALUE] * len(metadata_slots), _ALL_WORDS_VALUE * word_shares]
+    values = [_structure(text, words, counts), [_HASHED_VALUE] * len(metadata_slots), _HASHED_VALUE * word_shares]
     indices, places = np.unique(np.concatenate(slots), return_inverse=True)
     sums = np.bincount(places, np.concatenate(values))
     return indices[sums != 0], sums[sums != 0]
