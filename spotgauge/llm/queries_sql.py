@@ -28,3 +28,27 @@ SELECT doc_id, min(doc_id) OVER copies AS keep_id, count(*) OVER copies AS group
        row_number() OVER (copies ORDER BY doc_id NULLS LAST) = 1 AS kept, sha256(content) AS text_sha256
 FROM normalised WINDOW copies AS (PARTITION BY content)
 """
+
+# The base columns; the fuzzy findings are beyond SQL.
+LICENSE_NOTICES = r"""
+WITH split AS (
+    SELECT row_number() OVER () AS row_id, doc_id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
+    FROM documents
+), numbered AS (
+    SELECT row_id, unnest(words) AS word, generate_subscripts(words, 1) - 1 AS place FROM split
+), ahead AS (
+    SELECT *, string_agg(word || ' ', '') OVER (PARTITION BY row_id ORDER BY place
+                                                ROWS BETWEEN CURRENT ROW AND 3 FOLLOWING) AS four_words
+    FROM numbered
+), found AS (
+    SELECT row_id, place, label FROM ahead JOIN (
+        VALUES ('gnu general public license ', 'gpl'), ('apache license ', 'apache'), ('cc by ', 'cc-by'),
+               ('mit license ', 'mit')
+    ) AS names(phrase, label) ON starts_with(four_words, phrase)
+)
+SELECT doc_id, len(any_value(words)) AS n_words, count(place) AS n_base, min(place) AS first_word,
+       max(place) AS last_word, coalesce(string_agg(DISTINCT label, ',' ORDER BY label), '') AS base_labels
+FROM split LEFT JOIN found USING (row_id) GROUP BY row_id, doc_id
+"""
