@@ -40,20 +40,22 @@ def connected_components(edges: DataFrame, edges_per_task: int = 500_000) -> Dat
     """From edges (`node`, `root`), every `node` but the smallest of each component, with that one as its `root`.
 
     Two steps alternate until only stars are left. Tasks contract their share of the edges to stars, which merges the
-    roots of one node; then every edge skips to its root's own root, which halves all paths. Edges are dealt out by their
-    larger end, so the centre of a giant component never draws its edges into one task.
+    roots of one node; then every edge skips to its root's own root, which halves all paths. Edges are dealt out by
+    their larger end, so the centre of a giant component never draws its edges into one task.
     """
     ship_package(edges.sparkSession)
     downwards = [F.greatest("node", "root").alias("node"), F.least("node", "root").alias("root")]
     while True:
         edges = materialize(edges.select(*downwards).distinct())
         shares = max(1, math.ceil(edges.count() / edges_per_task))
-        edges = materialize(edges.groupBy(F.pmod(F.xxhash64("node"), F.lit(shares))).applyInArrow(_contract, EDGE_SCHEMA))
+        by_share = edges.groupBy(F.pmod(F.xxhash64("node"), F.lit(shares)))
+        edges = materialize(by_share.applyInArrow(_contract, EDGE_SCHEMA))
         if shares == 1:
             return edges
         by_node = edges.groupBy("node").agg(F.min("root").alias("next_root"), F.max("root").alias("other_root"))
         onward = Lookup.of(by_node.withColumnRenamed("node", "root"), ["root"])
         skipping = onward.attach(edges, "left", spread_by="node", reused=True)
-        if onward.facts.where("next_root != other_root").isEmpty() and skipping.where("next_root IS NOT NULL").isEmpty():
+        forks, paths = onward.facts.where("next_root != other_root"), skipping.where("next_root IS NOT NULL")
+        if forks.isEmpty() and paths.isEmpty():
             return edges.distinct()
         edges = skipping.select("node", F.coalesce("next_root", "root").alias("root"))

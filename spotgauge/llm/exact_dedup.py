@@ -1,9 +1,9 @@
 """Exact deduplication through an extendible-hash index on shared files, in DataFrame operations alone.
 
-A text's key is a hash of its bytes, and a directory maps the key's leading bits to a bucket. While buckets are overfull,
-the directory doubles and those buckets split. A bucket that splitting does not relieve, because one text has very many
-copies, gets overflow pages instead. One task owns each page: it chains the texts that share a key and compares their
-bytes. Texts are shuffled once, and a hash collision can never merge two of them.
+A text's key is a hash of its bytes, and a directory maps the key's leading bits to a bucket. While buckets are
+overfull, the directory doubles and those buckets split. A bucket that splitting does not relieve, because one text has
+very many copies, gets overflow pages instead. One task owns each page: it chains the texts that share a key and
+compares their bytes. Texts are shuffled once, and a hash collision can never merge two of them.
 
 An index is a folder of two Parquet tables: `directory/`, and `pages/` with one entry per document.
 """

@@ -120,9 +120,9 @@ def scan_licenses(documents: DataFrame, notices: Sequence[Notice] = NOTICES) ->
     """One row per input row, whatever its id: `doc_id`, `n_words`, the `findings`, their sorted `labels` and a `score`.
 
     Words are runs of ASCII letters, digits and anything beyond ASCII, with A-Z in lower case, and a notice covers whole
-    words. A finding has the notice's `label` and `phrase`, its `edits`, the number of its first `word`, and its span from
-    `start` up to `end` in code points of the text as it came. The score is the unedited share of the best finding's
-    phrase, and 0 without any finding, as for an empty text.
+    words. A finding has the notice's `label` and `phrase`, its `edits`, the number of its first `word`, and its span
+    from `start` up to `end` in code points of the text as it came. The score is the unedited share of the best
+    finding's phrase, and 0 without any finding, as for an empty text.
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

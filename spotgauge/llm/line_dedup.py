@@ -112,9 +112,9 @@ def dedup_lines(
 ) -> DataFrame:
     """One row per input row: the `document` as it came, `n_lines`, the sorted `dropped_lines` and the `kept_text`.
 
-    Texts are split at line feeds; an empty text is one empty line. A line's key is the line without ASCII white space at
-    its ends and with A-Z in lower case. A key of `min_chars` code points or more that at least `min_documents` documents
-    hold stays only where it is first met in descending `doc_id` order, there with all its lines.
+    Texts are split at line feeds; an empty text is one empty line. A line's key is the line without ASCII white space
+    at its ends and with A-Z in lower case. A key of `min_chars` code points or more that at least `min_documents`
+    documents hold stays only where it is first met in descending `doc_id` order, there with all its lines.
 
     Rows that share a `doc_id` count as one document. So do all rows without one, which come last in that order.
     """

@@ -1,8 +1,8 @@
 """Mixing sources to target weights by weighted fair queueing, in DataFrame operations alone.
 
-Each source is a queue that holds its documents once per epoch, shuffled anew each time. A queued copy finishes, in virtual
-time, at the source's words up to and including it divided by the source's target. Sorting all copies by that time
-interleaves the sources in proportion along the whole mix, which is cut off at the budget.
+Each source is a queue that holds its documents once per epoch, shuffled anew each time. A queued copy finishes, in
+virtual time, at the source's words up to and including it divided by the source's target. Sorting all copies by that
+time interleaves the sources in proportion along the whole mix, which is cut off at the budget.
 """
 
 from collections.abc import Mapping, Sequence
@@ -53,8 +53,8 @@ def _targets(sizes: DataFrame, recipe: Recipe) -> tuple[DataFrame, float]:
     weight, limit = recipe.weight_of(F.col("source"), F.col("rank")), recipe.epochs * F.col("source_size")
     sources = sources.withColumns({"weight": weight, "limit": F.when(weight > 0, limit).otherwise(0)})
 
-    # Sources reach their limits in this order. Whichever first few are taken to be full, sharing the rest among the others
-    # gives at most the true words per weight, and exactly that for the right few.
+    # Sources reach their limits in this order. Whichever first few are taken to be full, sharing the rest among the
+    # others gives at most the true words per weight, and exactly that for the right few.
     sources = sources.withColumn("full_at", F.try_divide("limit", "weight"))
     sources = materialize(running_totals(sources, ["full_at", "queue"], limit_so_far="limit", weight_so_far="weight"))
     words, all_weights = sources.agg(F.sum("source_size"), F.sum("weight")).first()
@@ -84,8 +84,8 @@ def schedule(documents: DataFrame, recipe: Recipe) -> DataFrame:
     copies = sizes.drop("source").withColumn("epoch", F.explode(F.sequence(F.lit(1), F.lit(recipe.epochs))))
     copies = copies.withColumn("draw", F.xxhash64(F.lit(recipe.seed), "epoch", ROW_KEY))
     copies = Lookup.of(targets, ["queue"]).attach(copies, spread_by="draw", reused=True)
-    finish = F.try_divide(F.col("queued") - F.col("queued_before"), F.col("target"))
-    timed = running_totals(copies, in_queue, queued="size").withColumn("finish", F.coalesce(finish, F.lit(float("inf"))))
+    finish = F.coalesce(F.try_divide(F.col("queued") - F.col("queued_before"), F.col("target")), F.lit(float("inf")))
+    timed = running_totals(copies, in_queue, queued="size").withColumn("finish", finish)
     placed = running_totals(timed.drop("queued", "queued_before"), ["finish", *in_queue], position="size")
     return placed.withColumn("is_taken", (F.col("position") <= budget) & (F.col("target") > 0)).drop("draw")
 

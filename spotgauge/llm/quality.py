@@ -1,8 +1,8 @@
 """A quality classifier: a factorisation machine over hashed words, structure statistics and metadata.
 
-Every feature has a weight and a short vector of factors, and two features interact by the product of their vectors. That
-lets the model learn, say, that capitals are harmless in a short text, without a weight for every pair. MLlib fits it on a
-bounded sample of labelled documents; scoring is one pass over the corpus without a shuffle.
+Every feature has a weight and a short vector of factors, and two features interact by the product of their vectors.
+That lets the model learn, say, that capitals are harmless in a short text, without a weight for every pair. MLlib fits
+it on a bounded sample of labelled documents; scoring is one pass over the corpus without a shuffle.
 """
 
 import math

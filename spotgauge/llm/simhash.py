@@ -1,8 +1,9 @@
 """Near-duplicate detection by SimHash fingerprints and bit-sliced Hamming comparison.
 
-Fingerprints within `radius` bits of each other agree on at least one of `radius + 1` disjoint sets of bits, so only those
-in a bucket with the same value on such a set are compared. An overfull bucket is divided in the same way on its remaining
-bits. That loses no link and bounds every bucket, in a huge corpus as well as in a huge cluster of near copies.
+Fingerprints within `radius` bits of each other agree on at least one of `radius + 1` disjoint sets of bits, so only
+those in a bucket with the same value on such a set are compared. An overfull bucket is divided in the same way on its
+remaining bits. That loses no link and bounds every bucket, in a huge corpus as well as in a huge cluster of near
+copies.
 """
 
 from collections.abc import Iterator
@@ -55,7 +56,7 @@ def _finer_masks(mask: int, radius: int) -> list[int]:
 
 
 def _buckets(fingerprints: DataFrame, radius: int, bucket_size: int) -> DataFrame:
-    """Rows of `mask`, `value` and `fingerprint`, such that every close pair shares a bucket of at most `bucket_size`."""
+    """Rows of `mask`, `value` and `fingerprint`, so that every close pair shares a bucket of at most `bucket_size`."""
     spark, levels = fingerprints.sparkSession, []
     # With no more than `radius` free bits a bucket cannot be divided, and it has at most this many members.
     bucket_size = max(bucket_size, 2**radius)
@@ -99,7 +100,7 @@ def link_fingerprints(fingerprints: DataFrame, radius: int = 3, bucket_size: int
 
 
 def near_duplicate_groups(documents: DataFrame, shingle_words: int = 3, radius: int = 3) -> DataFrame:
-    """One row per input row: `doc_id`, `fingerprint`, `component_id`, `ROW_KEY` and the row key of the group's `leader`.
+    """One row per input row: `doc_id`, `fingerprint`, `component_id`, its `ROW_KEY` and that of the group's `leader`.
 
     A group is everything reachable over links of at most `radius` bits; its leader has its smallest `doc_id`, which is
     the `component_id`. Texts without words have fingerprint 0 and link like any other. Rows that share a `doc_id` are

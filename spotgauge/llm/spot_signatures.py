@@ -1,8 +1,9 @@
 """SpotSigs fingerprints (Theobald, Siddharth and Paepcke, 2008), in Spark SQL functions alone.
 
-Articles and auxiliary verbs are frequent in prose and rare in menus and advertising. Each such anchor, with a chain of the
-content words after it, is one signature, and a text's fingerprint is the set of its signatures' hashes. Sets of very
-different length cannot be alike, so they are partitioned by length and compared only within neighbouring partitions.
+Articles and auxiliary verbs are frequent in prose and rare in menus and advertising. Each such anchor, with a chain of
+the content words after it, is one signature, and a text's fingerprint is the set of its signatures' hashes. Sets of
+very different length cannot be alike, so they are partitioned by length and compared only within neighbouring
+partitions.
 """
 
 import math
@@ -39,7 +40,8 @@ def signatures(text: Column, chain: int = 3, spacing: int = 1) -> Column:
 
     Words are runs of letters and digits, in lower case. A chain takes every `spacing`-th content word after its anchor,
     `chain` words in all or as many as are left. In a text without any chain, such as a list or another language, every
-    word is an anchor and none is skipped. A text without words, also a null one, has its own hash as its only signature.
+    word is an anchor and none is skipped. A text without words, also a null one, has its own hash as its only
+    signature.
     """
 
     def signed(anchor: Column, followers: Column, first: Column) -> Column:
@@ -103,9 +105,9 @@ def fingerprint_documents(documents: DataFrame) -> DataFrame:
 def find_matches(queries: DataFrame, corpus: DataFrame, threshold: float = 0.8) -> DataFrame:
     """Search fingerprinted `queries` in a fingerprinted `corpus`: `query_id`, `doc_id`, `copies` and `likeness`.
 
-    Rows of the corpus with equal sets are reported once, under their smallest `doc_id` and with their number of `copies`.
-    Two sets that are alike enough share a signature among the first `1 - threshold` of each, so only those are indexed,
-    by length partition, and no match is lost.
+    Rows of the corpus with equal sets are reported once, under their smallest `doc_id` and with their number of
+    `copies`. Two sets that are alike enough share a signature among the first `1 - threshold` of each, so only those
+    are indexed, by length partition, and no match is lost.
     """
 
     def stored(rows: DataFrame) -> DataFrame:

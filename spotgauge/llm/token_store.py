@@ -14,7 +14,7 @@ import math
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 from itertools import accumulate
 from typing import Self
 from urllib.parse import unquote
@@ -119,10 +119,13 @@ class TokenStore:
         lengths = {shard.shard: shard.ids for shard in shards}
         starts = accumulate((lengths.get(shard, 0) for shard in range(max(lengths, default=0))), initial=0)
         parts = max(1, math.ceil(sum(shard["keys"] for shard in shards) / keys_per_part))
-        id_type = load_encoder(tokenizer_file, end_id).id_type.str
-        store = cls(location.uri, id_type, list(starts), _write_index(catalog, location.uri, parts))
-        (location / "store.json").create_json({name: value for name, value in asdict(store).items() if name != "folder"})
-        return store
+        manifest = {
+            "id_type": load_encoder(tokenizer_file, end_id).id_type.str,
+            "shard_starts": list(starts),
+            "part_sizes": _write_index(catalog, location.uri, parts),
+        }
+        (location / "store.json").create_json(manifest)
+        return cls(location.uri, **manifest)
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> Self:

@@ -1,4 +1,4 @@
-"""Judging URLs by rules and, where no rule fits, by their host's place in the link graph; in DataFrame operations alone.
+"""Judging URLs by rules and, where no rule fits, by the link graph of their hosts; in DataFrame operations alone.
 
 Good hosts seldom link to bad ones. Trust therefore flows from allowed hosts along their links, and distrust flows from
 blocked hosts against them, to whoever links there. Both are personalised PageRank, computed in the same passes.
@@ -54,7 +54,7 @@ def _url_part(number: int) -> Column:
 
 
 def match_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """`page_id`, `host`, `path`, and the longest `rule` that fits with its `rule_verdict`; on a tie, one that blocks."""
+    """`page_id`, `host`, `path`, and the longest `rule` that fits with its `rule_verdict`; on a tie, blocking wins."""
     best = F.lit(None).cast("struct<rule: string, rule_verdict: string>")
     fitting = [
         F.when(
@@ -77,11 +77,11 @@ def host_links(pages: DataFrame) -> DataFrame:
 def propagate(seeds: DataFrame, links: DataFrame, settings: Propagation = Propagation()) -> DataFrame:
     """Spread seeds (`host`, `trust`, `distrust`) over distinct links (`host`, `target`). Returns the seeds' columns.
 
-    In each step, a host's score is its seed plus `damping` times the even shares that its neighbours pass on. Scores are
-    not divided by the number of seeds, so a threshold means the same on a graph of any size.
+    In each step, a host's score is its seed plus `damping` times the even shares that its neighbours pass on. Scores
+    are not divided by the number of seeds, so a threshold means the same on a graph of any size.
     """
     forward = links.select("host", F.lit(True).alias("is_trust"), "target")
-    backward = links.select(F.col("target").alias("host"), F.lit(False).alias("is_trust"), F.col("host").alias("target"))
+    backward = links.select("target", F.lit(False), "host").toDF(*forward.columns)
     edges = materialize(forward.union(backward))
     # The edges of a hub are dealt out over several tasks, each of which gets a copy of its score.
     parts = F.ceil(F.col("degree") / SLICE_ROWS.of(links.sparkSession)).alias(PARTS)
@@ -100,18 +100,18 @@ def propagate(seeds: DataFrame, links: DataFrame, settings: Propagation = Propag
         if step % _STEPS_BETWEEN_SAVES == 0:
             scores = materialize(scores)
 
-    def side(is_wanted: Column) -> Column:
+    def side(is_trust: bool) -> Column:
         # Rounding keeps the order of summation from tipping a verdict.
-        return F.round(F.coalesce(F.sum(F.when(is_wanted, F.col("score"))), F.lit(0.0)), 9)
+        return F.round(F.coalesce(F.sum(F.when(F.col("is_trust") == is_trust, F.col("score"))), F.lit(0.0)), 9)
 
-    return scores.groupBy("host").agg(side(F.col("is_trust")).alias("trust"), side(~F.col("is_trust")).alias("distrust"))
+    return scores.groupBy("host").agg(side(True).alias("trust"), side(False).alias("distrust"))
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[Rule], settings: Propagation = Propagation()) -> DataFrame:
     """One row per row of `pages`: `page_id`, `host`, `path`, `rule`, `verdict`, and the host's `trust` and `distrust`.
 
-    The verdict is the rule's, else the host's. A host seeds trust and distrust by the shares of its pages that rules allow
-    and block, so a rule on one small folder does not condemn a site. A host that nothing reaches is allowed.
+    The verdict is the rule's, else the host's. A host seeds trust and distrust by the shares of its pages that rules
+    allow and block, so a rule on one small folder does not condemn a site. A host that nothing reaches is allowed.
 
     A null URL, or one without `://`, has an empty host and path, and no links; neither has a null `html`. Rows with a
     null or repeated `page_id` are judged like any other.

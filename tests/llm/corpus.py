@@ -22,6 +22,7 @@ CLASHING_COLUMNS = (
 ).split()
 
 FOOTER = "Subscribe to our weekly newsletter"
+_COMMON = "the a is of and".split()
 _SYLLABLES = "ka lo mi ren tus pa vel dor sé üb".split()
 
 
@@ -29,7 +30,7 @@ def prose(seed: int, words: int = 80) -> str:
     """Sentences of invented words between real articles and prepositions, a few to a line."""
     rng, parts = random.Random(seed), []
     for _ in range(words):
-        word = rng.choice(["the", "a", "is", "of", "and"]) if rng.random() < 0.3 else "".join(rng.choices(_SYLLABLES, k=3))
+        word = rng.choice(_COMMON) if rng.random() < 0.3 else "".join(rng.choices(_SYLLABLES, k=3))
         parts.append(word + rng.choices([" ", ", ", ". ", ".\n"], [30, 3, 2, 1])[0])
     return "".join(parts).strip().capitalize()
 
@@ -50,7 +51,7 @@ def odd_rows() -> list[tuple]:
     return rows_of(
         [
             *((100 + number, prose(number, 20 + 7 * number)) for number in range(30)),
-            *((200 + number, f"{prose(50 + number)}\n \t{FOOTER.upper() if number else FOOTER}\r") for number in range(4)),
+            *((200 + n, f"{prose(50 + n)}\n \t{FOOTER.upper() if n else FOOTER}\r") for n in range(4)),
             *((300 + number, prose(7, 69)) for number in range(25)),
             *((1, None), (2, ""), (3, " \n\t"), (4, "\n"), (5, "word"), (6, "?!"), (-7, "Two WORDS")),
             *((8, "É é     漢字 😀 İ <|endoftext|> end"), (9, prose(3, 41).replace(" ", " \t "))),

@@ -35,7 +35,8 @@ def test_a_notice_is_found_exactly_if_some_words_are_within_its_edits(notice, ed
     words = words_of(before + phrase + after)
     spans = [" ".join(words[first:end]) for end in range(len(words) + 1) for first in range(end)]
     best = min((edit_distance(span, notice.phrase) for span in spans), default=99)
-    found = [finding[2] for finding in FINDER.scan((before + phrase + after).encode())[1] if finding[1] == notice.phrase]
+    _, findings = FINDER.scan((before + phrase + after).encode())
+    found = [edit_count for _, matched, edit_count, *_ in findings if matched == notice.phrase]
     assert found == ([best] if best <= notice.max_edits else [])
 
 

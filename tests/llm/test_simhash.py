@@ -81,7 +81,7 @@ def test_components_of_a_long_path_a_star_and_a_ring_across_many_tasks(spark):
     path, star, ring = nodes[:120], nodes[120:190], nodes[190:]
     edges = [*zip(path, path[1:]), *((max(star), leaf) for leaf in star), *zip(ring, ring[1:] + ring[:1])]
     found = connected_components(frame(spark, EDGE_SCHEMA.replace("long", "bigint"), edges), edges_per_task=50)
-    assert bag(found) == bag([(node, min(group)) for group in (path, star, ring) for node in group if node > min(group)])
+    assert bag(found) == bag([(node, min(group)) for group in (path, star, ring) for node in sorted(group)[1:]])
 
 
 @pytest.fixture(scope="module")
