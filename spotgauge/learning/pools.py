@@ -1,191 +1,150 @@
-"""Training and applying one model per pool, for any number of pools of any size.
+"""Fitting one model per pool from sums over its rows, for all pools in the same jobs.
 
-Ordinary pools are the unit of parallelism: Spark shuffles each to a task that fits it in memory, so a million pools
-are one job and not a million. A pool above `TASK_FIT_ROWS` never meets in one task; the cluster fits it as a whole.
-Both ways yield the same stored form, and scoring deals every pool's rows out in bounded portions.
+A learner works in passes: it sums something over the rows, such as gradients or histograms, and updates its state from
+the totals. Sums can be taken in parts, so a task never holds more than about `SLICE_ROWS` rows. The parts of larger
+pools are added up by Spark after every pass; a pool that is a single part has nothing to add and goes straight on to
+its next pass. How a pool is parted therefore changes the plan and not the model.
 """
 
+import io
 import math
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Iterator
 from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from spotgauge.functions.numeric import NEGLIGIBLE_SPREAD, steady_mean, steady_std, unit_hash
 from spotgauge.keys import POOL
-from spotgauge.learning.model import MODEL_TYPE, Model
 from spotgauge.operators.skew import PARTS, SALT, Lookup, copied_per_salt, salted, task_count
-from spotgauge.settings import SLICE_ROWS, TASK_FIT_ROWS
+from spotgauge.settings import SLICE_ROWS
 from spotgauge.shipping import ship_package
-from spotgauge.sources.scratch import enable_checkpoints, materialize, scratch_folder, scratch_scope
+from spotgauge.sources.scratch import materialize
 
-MIN_SAMPLES = 200
+# A part is stored in blocks of this many rows, which keeps single values small for Parquet and Arrow.
+_BLOCK_ROWS = 8192
+_POOL_FIELDS = [(key, pa.string()) for key in POOL]
+_NUMBERS = pa.list_(pa.float64())
 
-# Fitting takes far longer per row than anything else, so its tasks are kept much smaller than a shuffle partition.
-_ROWS_PER_FITTING_TASK = 100_000
-_MIN_TASKS_PER_CORE = 4
-# Scoring is slow too, so a pool is scored in portions of this part of a slice.
-_PORTIONS_PER_SLICE = 10
+# Given the state, the sums over one block.
+Summer = Callable[[np.ndarray], np.ndarray]
 
 
 class Learner(Protocol):
-    """A learning method. Both ways of fitting receive standardised features."""
+    """A learning method whose state is a flat array, at first empty. `facts` is the pool's row of known facts."""
 
-    def fit(self, x: np.ndarray, y: np.ndarray | None) -> Model:
-        """Fit a pool that is held in memory."""
+    model_schema: pa.Schema
 
-    def fit_on_cluster(self, rows: DataFrame) -> Model:
-        """Fit a pool given as rows of `features` and `label`. Not needed where a trainer sets `sample_rows`."""
+    def prepare(self, x: np.ndarray, label: np.ndarray, facts: dict) -> np.ndarray:
+        """The matrix, with a row per sample, that the passes read."""
 
+    def summer(self, block: np.ndarray) -> Summer: ...
 
-@dataclass(frozen=True)
-class PoolTrainer:
-    """Fits each of `learners` to every pool that has enough rows, and applies the results.
+    def update(self, state: np.ndarray, totals: np.ndarray, facts: dict) -> np.ndarray | dict:
+        """The next state or, once it is finished, the model's columns."""
 
-    A model table has the columns `keys`, `samples`, `features`, `failure`, and one model column per learner.
 
-    `both_classes` skips pools whose label never varies. `sample_rows` is for learners that by design look at no more
-    than that many random rows. `record_failures` notes a pool's error in `failure` instead of stopping the job.
-    """
+def as_matrix(vectors: pa.ChunkedArray) -> np.ndarray:
+    return vectors.combine_chunks().flatten().to_numpy().reshape(len(vectors), -1)
+
+
+def apply_to_parts(
+    rows: DataFrame, sizes: Lookup, shared: DataFrame, work: Callable[[pa.Table, pa.Table], pa.Table], schema: pa.Schema
+) -> DataFrame:
+    """Call `work` with each part of a pool's `rows` and all its `shared` rows. `sizes` has the pools' `samples`."""
+    spark, groups = rows.sparkSession, (*POOL, SALT)
+    ship_package(spark)
+    parts = F.ceil(F.col("samples") / SLICE_ROWS.of(spark))
+    dealt = salted(sizes.attach(rows).withColumn(PARTS, parts), "obs_id")
+    # Naming the columns anew lets Spark tell the two sides apart where both come from one table.
+    copies = copied_per_salt(shared.toDF(*shared.columns).withColumns({PARTS: parts, "parts": parts}))
+    tasks = task_count(spark, sizes.facts.agg(F.sum("samples")).first()[0] or 0)
+    by_part, by_copy = (side.repartition(tasks, *groups).groupBy(*groups) for side in (dealt, copies))
+    return by_part.cogroup(by_copy).applyInArrow(work, from_arrow_schema(schema, prefer_timestamp_ntz=True))
+
+
+def _after_pass(learner: Learner, state: np.ndarray, totals: np.ndarray, facts: dict) -> dict:
+    """The pool's next `state`, its model, or the reason of its `failure`."""
+    try:
+        if not np.isfinite(totals).all():
+            raise OverflowError("The sums over the pool are not finite")
+        outcome = learner.update(state, totals, facts)
+    except (ArithmeticError, np.linalg.LinAlgError) as error:
+        return {"failure": f"{type(error).__name__}: {error}"}
+    return outcome if isinstance(outcome, dict) else {"state": outcome}
 
-    learners: Mapping[str, Learner]
-    features: tuple[str, ...]
-    label: str | None
-    keys: tuple[str, ...] = POOL
-    min_samples: int = MIN_SAMPLES
-    both_classes: bool = False
-    sample_rows: int | None = None
-    record_failures: bool = False
-
-    def fit(self, rows: DataFrame) -> DataFrame:
-        """The model table for training rows with an `obs_id`. They are read more than once, so pass a stored frame."""
-        spark, size = rows.sparkSession, F.col("samples")
-        ship_package(spark)
-        pools = Lookup.of(self._eligible_pools(rows), self.keys)
-        samples = pools.attach(rows).select(*self.keys, "samples", "obs_id", *self.features, *self._label_columns)
-        if self.sample_rows:
-            samples, fits_task = samples.where(unit_hash("obs_id") * size < self.sample_rows), F.lit(True)
-        else:
-            fits_task = size <= TASK_FIT_ROWS.of(spark)
-        load = F.sum(F.when(fits_task, F.least(size, F.lit(self.sample_rows))))
-        task_rows, ordinary, oversized = pools.facts.agg(load, F.count_if(fits_task), F.count_if(~fits_task)).first()
-
-        path = f"{scratch_folder(spark, 'models')}/pools"
-        self._fit_in_tasks(samples.where(fits_task), task_rows or 0, ordinary).write.parquet(path)
-        for pool in pools.facts.where(~fits_task).toLocalIterator() if oversized else ():
-            with scratch_scope():
-                fitted = self._fit_on_cluster(rows, pool)
-            spark.createDataFrame(fitted).write.mode("append").parquet(path)
-        return spark.read.schema(from_arrow_schema(self.schema)).parquet(path)
-
-    def predict(self, rows: DataFrame, models: DataFrame, keep: Sequence[str], row_id: str = "obs_id") -> DataFrame:
-        """The keys, the columns `keep` and one prediction per learner, for the rows whose pool has a model."""
-        names, kept = list(self.learners), [*self.keys, *keep]
-
-        def apply_models(polls: pa.Table, fitted: pa.Table) -> pa.Table:
-            if not (polls.num_rows and fitted.num_rows):
-                return pa.table({})
-            (stored,) = fitted.to_pylist()
-            x = _matrix(polls, stored["features"])
-            predictions = [Model.from_record(stored[name]).predict(x) for name in names]
-            return pa.table([*polls.select(kept).columns, *predictions], [*kept, *names])
-
-        ship_package(rows.sparkSession)
-        groups, portion_rows = (*self.keys, SALT), SLICE_ROWS.of(rows.sparkSession) / _PORTIONS_PER_SLICE
-        pools = Lookup.of(rows.groupBy(*self.keys).count(), self.keys)
-        tasks = task_count(rows.sparkSession, pools.facts.agg(F.sum("count")).first()[0] or 0)
-        portions = F.ceil(F.col("count") / portion_rows)
-
-        needed = rows.select(*dict.fromkeys([*kept, row_id, *self.features]))
-        polls = salted(pools.attach(needed, spread_by=row_id).withColumn(PARTS, portions), row_id)
-        usable = models.where(F.col("failure").isNull()).select(*self.keys, "features", *names)
-        copies = copied_per_salt(usable.join(pools.hinted, list(self.keys)).withColumn(PARTS, portions))
-        by_portion, by_copy = (
-            side.drop("count").repartition(tasks, *groups).groupBy(*groups) for side in (polls, copies)
-        )
-        schema = rows.select(*kept, *(F.lit(None).cast("double").alias(name) for name in names)).schema
-        return by_portion.cogroup(by_copy).applyInArrow(apply_models, schema)
-
-    @property
-    def schema(self) -> pa.Schema:
-        """The columns of the model table."""
-        facts = [("samples", pa.int64()), ("features", pa.list_(pa.string())), ("failure", pa.string())]
-        keys, models = [(key, pa.string()) for key in self.keys], [(name, MODEL_TYPE) for name in self.learners]
-        return pa.schema(keys + facts + models)
-
-    @property
-    def _label_columns(self) -> list[Column]:
-        return [F.col(self.label).cast("double").alias("label")] if self.label else []
-
-    def _eligible_pools(self, rows: DataFrame) -> DataFrame:
-        eligible = F.count("*") >= self.min_samples
-        if self.both_classes:
-            eligible &= F.min(self.label) < F.max(self.label)
-        pools = rows.groupBy(*self.keys).agg(F.count("*").alias("samples"), eligible.alias("eligible"))
-        return pools.where("eligible").drop("eligible")
-
-    def _fit_in_tasks(self, samples: DataFrame, total_rows: int, pool_count: int) -> DataFrame:
-        def fit_pool(pool: pa.Table) -> pa.Table:
-            pool = pool.sort_by("obs_id")
-            x = _matrix(pool, self.features)
-            y = pool["label"].to_numpy() if self.label else None
-            is_constant = x.min(axis=0) == x.max(axis=0)
-            center, scale = np.where(is_constant, x[0], x.mean(axis=0)), _usable_scale(x.std(axis=0) * ~is_constant)
-            z = (x - center) / scale
-            (identity,) = pool.select([*self.keys, "samples"]).slice(0, 1).to_pylist()
-            return self._model_row(identity, center, scale, lambda learner: learner.fit(z, y))
-
-        cores = min(samples.sparkSession.sparkContext.defaultParallelism, 1 + pool_count // _MIN_TASKS_PER_CORE)
-        tasks = max(_MIN_TASKS_PER_CORE * cores, math.ceil(total_rows / _ROWS_PER_FITTING_TASK))
-        # Tasks start in the order of their numbers, so the pools that fill one by themselves get the lowest.
-        is_large, draw = F.col("samples") > total_rows / tasks, unit_hash(*self.keys)
-        task = F.when(is_large, draw * cores).otherwise(cores + draw * tasks).cast("int")
-        pools = samples.withColumn("task", task).repartitionById(cores + tasks, "task").groupBy("task", *self.keys)
-        return pools.applyInArrow(fit_pool, from_arrow_schema(self.schema))
-
-    def _fit_on_cluster(self, rows: DataFrame, pool: Row) -> pa.Table:
-        spark = rows.sparkSession
-        enable_checkpoints(spark)
-        for key in self.keys:
-            rows = rows.where(F.col(key) == pool[key])
-        rows = materialize(rows.select("obs_id", *self.features, *self._label_columns))
-        means = F.array(*(steady_mean(name) for name in self.features))
-        spreads = F.array(*(steady_std(name, population=True) for name in self.features))
-        center, spread = rows.agg(means, spreads).first()
-        scale = _usable_scale(np.array(spread))
-        z = F.array(*((F.col(name) - mean) / unit for name, mean, unit in zip(self.features, center, scale.tolist())))
-        # MLlib draws its random numbers per partition, so a fixed layout makes reruns and retried tasks agree.
-        partitions = max(spark.sparkContext.defaultParallelism, math.ceil(pool.samples / _ROWS_PER_FITTING_TASK))
-        laid_out = rows.repartition(partitions, "obs_id").sortWithinPartitions("obs_id")
-        vectors = laid_out.select(array_to_vector(z).alias("features"), "label")
-        return self._model_row(pool.asDict(), np.array(center), scale, lambda learner: learner.fit_on_cluster(vectors))
-
-    def _model_row(
-        self, identity: dict, center: np.ndarray, scale: np.ndarray, fit: Callable[[Learner], Model]
-    ) -> pa.Table:
-        try:
-            outcome = {
-                name: replace(fit(learner), center=center, scale=scale).to_record()
-                for name, learner in self.learners.items()
-            }
-        except Exception as error:
-            if not self.record_failures:
-                raise
-            outcome = {"failure": f"{type(error).__name__}: {error}"}
-        return pa.Table.from_pylist([{**identity, "features": self.features, **outcome}], self.schema)
-
-
-def _matrix(table: pa.Table, features: Sequence[str]) -> np.ndarray:
-    """Features as a matrix. Values that overflowed or are undefined become large or zero, so a model stays finite."""
-    x = np.column_stack([table[name].to_numpy() for name in features]).astype(np.float64, copy=False)
-    return np.nan_to_num(x, copy=False, nan=0.0, posinf=999.0, neginf=-999.0)
-
-
-def _usable_scale(spread: np.ndarray) -> np.ndarray:
-    return np.where(spread < NEGLIGIBLE_SPREAD, 1.0, spread)
+
+def _as_bytes(block: np.ndarray) -> bytes:
+    content = io.BytesIO()
+    np.save(content, block)
+    return content.getvalue()
+
+
+def fit_pools(learner: Learner, samples: DataFrame, pools: DataFrame) -> DataFrame:
+    """A row per pool: its keys, and either the learner's columns or a `failure`, which stops no other pool.
+
+    `samples` has `obs_id`, `x` and `label`. The stored `pools` has the number of `samples` and the learner's facts.
+    """
+    progress = [("failure", pa.string()), ("state", _NUMBERS), ("parts", pa.int64())]
+    schema = pa.schema([*_POOL_FIELDS, *learner.model_schema, *progress])
+    with_blocks = pa.schema([*schema, (SALT, pa.int64()), ("block", pa.binary())])
+
+    def begin(part: pa.Table, pool: pa.Table) -> pa.Table:
+        if not part.num_rows:
+            return with_blocks.empty_table()
+        (facts,), part = pool.to_pylist(), part.sort_by("obs_id")
+        matrix, outcome = learner.prepare(as_matrix(part["x"]), part["label"].to_numpy(), facts), {"state": np.empty(0)}
+        if facts["parts"] > 1:
+            blocks = np.array_split(matrix, math.ceil(len(matrix) / _BLOCK_ROWS))
+            return pa.Table.from_pylist([facts | outcome | {"block": _as_bytes(each)} for each in blocks], with_blocks)
+        summer = learner.summer(matrix)
+        while "state" in outcome:
+            outcome = _after_pass(learner, outcome["state"], summer(outcome["state"]), facts)
+        return pa.Table.from_pylist([facts | outcome], with_blocks)
+
+    sizes = Lookup.of(pools.select(*POOL, "samples"), POOL)
+    begun = materialize(apply_to_parts(samples.select(*POOL, "obs_id", "x", "label"), sizes, pools, begin, with_blocks))
+    models, blocks = begun.where("state IS NULL").select(*schema.names), begun.where("state IS NOT NULL")
+    waiting = blocks.select(*POOL, "state", "parts").distinct()
+    while not waiting.isEmpty():
+        outcomes = materialize(_one_pass(learner, blocks.select(*POOL, SALT, "block"), waiting, pools, schema))
+        if not (finished := outcomes.where("state IS NULL")).isEmpty():
+            models = models.union(finished)
+        waiting = outcomes.where("state IS NOT NULL").select(*waiting.columns)
+    return models.drop("state", "parts")
+
+
+def _one_pass(
+    learner: Learner, blocks: DataFrame, waiting: DataFrame, pools: DataFrame, schema: pa.Schema
+) -> DataFrame:
+    """Sum over the blocks of all waiting pools, add the sums up per pool and cell, and update the states."""
+    sums_schema = pa.schema([*_POOL_FIELDS, ("sums", _NUMBERS)])
+
+    def sum_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            summers = (learner.summer(np.load(io.BytesIO(block.as_py()))) for block in batch["block"])
+            sums = [summer(state.values.to_numpy()) for summer, state in zip(summers, batch["state"])]
+            yield pa.record_batch([*batch.select(POOL).columns, sums], schema=sums_schema)
+
+    def update(totals: pa.Table, pool: pa.Table) -> pa.Table:
+        (facts,), ordered = pool.to_pylist(), totals.sort_by("cell")["total"].to_numpy()
+        outcome = _after_pass(learner, np.array(facts.pop("state")), ordered, facts)
+        return pa.Table.from_pylist([facts | outcome], schema)
+
+    states = copied_per_salt(waiting.withColumnRenamed("parts", PARTS))
+    sums = blocks.join(Lookup.of(states, [*POOL, SALT]).hinted, [*POOL, SALT])
+    cells = sums.mapInArrow(sum_blocks, from_arrow_schema(sums_schema)).select(*POOL, F.posexplode("sums"))
+    totals = cells.groupBy(*POOL, F.col("pos").alias("cell")).agg(F.sum("col").alias("total"))
+    by_pool = totals.groupBy(*POOL).cogroup(pools.join(waiting, list(POOL)).groupBy(*POOL))
+    return by_pool.applyInArrow(update, from_arrow_schema(schema))
+
+
+def with_models(rows: DataFrame, models: DataFrame, *columns: str, row_id: str = "obs_id") -> DataFrame:
+    """The rows of the pools that have a model, with those of its `columns`."""
+    return Lookup.of(models.where("failure IS NULL").select(*POOL, *columns), POOL).attach(rows, spread_by=row_id)
+
+
+def failures(models: DataFrame) -> DataFrame:
+    return models.where("failure IS NOT NULL").select(*POOL, "failure")

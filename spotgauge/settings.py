@@ -21,6 +21,3 @@ SLICE_ROWS = Limit("spark.spotgauge.sliceRows", 100_000)
 
 # A lookup table that measures more than this is joined by shuffle instead of being broadcast.
 BROADCAST_BYTES = Limit("spark.spotgauge.broadcastBytes", 32 * 1024 * 1024)
-
-# A pool with more training rows than this is fitted by the whole cluster instead of inside one task.
-TASK_FIT_ROWS = Limit("spark.spotgauge.taskFitRows", 500_000)

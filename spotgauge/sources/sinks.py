@@ -50,6 +50,10 @@ class Output:
         """Write one JSON document per row."""
         rows.write.option("ignoreNullFields", False).json(self.path(name))
 
+    def read_report(self, name: str, schema: str) -> DataFrame:
+        """Those fields of a report that `schema` names."""
+        return self.folder.spark.read.schema(schema).json(self.path(name))
+
     def reports(self, **reports: DataFrame) -> None:
         concurrently(self.folder.spark, *(partial(self.report, name, rows) for name, rows in reports.items()))
 

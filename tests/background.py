@@ -7,11 +7,23 @@ from contextlib import contextmanager
 import pytest
 
 
+def checks(*names: str) -> pytest.MarkDecorator:
+    return pytest.mark.parametrize("name", names)
+
+
 @contextmanager
 def side_by_side(request: pytest.FixtureRequest, work: Callable[[str], object]) -> Iterator[dict[str, Future]]:
-    """Start `work(name)` for every selected test that uses the requesting fixture and has a parameter `name`."""
+    """Start `work(name)` for every selected test that uses the requesting fixture and has a parameter `name`.
+
+    Any other name is started when it is first asked for.
+    """
+
+    class Started(dict):
+        def __missing__(self, name: str) -> Future:
+            return self.setdefault(name, pool.submit(work, name))
+
     users = [item for item in request.session.items if request.fixturename in item.fixturenames]
     names = dict.fromkeys(item.callspec.params["name"] for item in users if item.module is request.module)
     with ThreadPoolExecutor(5) as pool:
-        yield {name: pool.submit(work, name) for name in names}
+        yield Started({name: pool.submit(work, name) for name in names})
         pool.shutdown(cancel_futures=True)

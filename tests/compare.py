@@ -50,6 +50,10 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table, rel: float = 1e-7, ne
         )
 
 
+def assert_includes(result: pa.Table, expected: pa.Table) -> None:
+    assert_same_rows(result.select(expected.column_names), expected)
+
+
 def sql_of(name: str) -> str | None:
     """The SQL that restates a ready-made query, if there is any."""
     return getattr(importlib.import_module(f"{QUERIES[name].__module__}_sql"), name.upper(), None)

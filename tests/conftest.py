@@ -4,8 +4,9 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from spotgauge.learning import price, risk
 from spotgauge.session import build_session
-from tests.builders import write_awkward_tables
+from tests.builders import few, write_awkward_tables
 
 
 @pytest.fixture(scope="session")
@@ -38,3 +39,11 @@ def awkward_dir(tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("awkward")
     write_awkward_tables(folder)
     return str(folder)
+
+
+@pytest.fixture(scope="module")
+def few_trees() -> Iterator[None]:
+    with pytest.MonkeyPatch.context() as patch:
+        for module, name in ((price, "TREES"), (risk, "FOREST"), (risk, "BOOSTED")):
+            patch.setattr(module, name, few(getattr(module, name)))
+        yield
