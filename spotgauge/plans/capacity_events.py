@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from spotgauge.keys import POOL
-from spotgauge.operators import switching
+from spotgauge.operators import capacity, switching
 from spotgauge.operators.baselines import pool_context
 from spotgauge.operators.capacity import EventDetector
 from spotgauge.operators.cleaning import keep_watched
 from spotgauge.plans.inputs import valid_polls
+from spotgauge.sources.scratch import materialize
 from spotgauge.sources.tables import WATCHLIST
 
 
@@ -21,19 +22,19 @@ def capacity_event_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 def capacity_event_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pool's events grouped into episodes, with the time until which to stay off spot."""
     valid = valid_polls(spark, data_dir)
-    return EventDetector(pool_context(valid)).episodes(valid)
+    return capacity.episodes(EventDetector(pool_context(valid)).flags(valid))
 
 
 def safe_return_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each episode, the first later poll at which it is safe to return to spot."""
     valid = valid_polls(spark, data_dir)
-    return EventDetector(pool_context(valid)).safe_returns(valid)
+    return capacity.safe_returns(EventDetector(pool_context(valid)).stored_flags(valid))
 
 
 def spot_usage_vs_target(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of time that each pool would have stayed on spot, against the target of 85 to 92 percent."""
     valid = valid_polls(spark, data_dir)
-    return EventDetector(pool_context(valid)).spot_usage(valid)
+    return capacity.spot_usage(EventDetector(pool_context(valid)).stored_flags(valid))
 
 
 def pool_switch_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +42,17 @@ def pool_switch_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return switching.switch_candidates(valid_polls(spark, data_dir))
 
 
+def hourly_zone_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hourly price board of the watched markets: each zone's current prices, and whether an event bars it."""
+    return switching.hourly_offers(keep_watched(valid_polls(spark, data_dir), WATCHLIST.load(spark, data_dir)))
+
+
 def pool_switching_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each watched market's moves between zones and on-demand machines over its history."""
-    valid = keep_watched(valid_polls(spark, data_dir), WATCHLIST.load(spark, data_dir))
-    return switching.switching_plan(EventDetector(pool_context(valid)).flags(valid))
+    return switching.switching_plan(hourly_zone_offers(spark, data_dir))
+
+
+def switching_plan_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each watched market's plan would have cost against on-demand, and its share of time on spot."""
+    offers = materialize(hourly_zone_offers(spark, data_dir))
+    return switching.plan_costs(offers, switching.switching_plan(offers))

@@ -1,4 +1,4 @@
-"""DuckDB SQL for the queries in `capacity_events`, except the plan, whose every move depends on the last."""
+"""DuckDB SQL for the queries in `capacity_events`, except the plan and its costs: each move depends on the last."""
 
 from spotgauge.plans.inputs_sql import MARKET, POOL, VALID_POLLS
 from spotgauge.plans.profiles_sql import POOL_CONTEXT
@@ -19,27 +19,51 @@ SELECT {POOL}, min(ts) AS start_ts, max(ts) AS last_ts, count(*) AS event_rows,
 FROM numbered GROUP BY {POOL}, episode"""
 
 
-CAPACITY_EVENT_FLAGS = f"""
+def _flags_of(polls: str) -> str:
+    return f"""
 SELECT obs_id, {POOL}, ts, price_ratio, price_ratio - min(price_ratio) OVER recent >= 0.15 - 1e-9 AS is_spike,
        price_ratio >= 0.70 - 1e-9 AS is_absolute_high, price_ratio > ratio_p92 + 1e-9 AS is_ratio_high,
        spot_price > price_p93 + 1e-9 AS is_price_high, discount < discount_p08 - 1e-9 AS is_discount_low,
        is_spike OR is_absolute_high OR is_ratio_high AS is_event
-FROM ({_POLLS_IN_CONTEXT}) WINDOW recent AS (PARTITION BY {POOL} ORDER BY ts RANGE INTERVAL 6 HOUR PRECEDING)"""
+FROM ({polls}) WINDOW recent AS (PARTITION BY {POOL} ORDER BY ts RANGE INTERVAL 6 HOUR PRECEDING)"""
+
 
-CAPACITY_EVENT_EPISODES = f"""
+def _holds_of(polls: str) -> str:
+    return f"""
 SELECT *, least(greatest(last_ts, start_ts + INTERVAL 12 HOUR), start_ts + INTERVAL 72 HOUR) AS hold_until
-FROM ({episodes_of(f"SELECT * FROM ({CAPACITY_EVENT_FLAGS}) WHERE is_event")})"""
+FROM ({episodes_of(f"SELECT * FROM ({_flags_of(polls)}) WHERE is_event")})"""
+
 
-SAFE_RETURN_TIMES = f"""
+def _returns_of(polls: str) -> str:
+    return f"""
 WITH safe AS (
-    SELECT {POOL}, ts AS return_ts FROM ({_POLLS_IN_CONTEXT})
-    WHERE price_ratio <= 0.50 + 1e-9 AND price_ratio <= ratio_p70 + 1e-9 AND spot_price <= price_p75 + 1e-9)
+    SELECT {POOL}, ts AS return_ts FROM ({polls})
+    WHERE price_ratio <= least(0.50, ratio_p70) + 1e-9 AND spot_price <= coalesce(price_p75, spot_price) + 1e-9)
 SELECT episode.region, episode.instance_type, episode.az, start_ts, episode.hold_until, return_ts,
        {_hours("start_ts", "return_ts")} AS hours_off_spot
-FROM ({CAPACITY_EVENT_EPISODES}) AS episode
+FROM ({_holds_of(polls)}) AS episode
 ASOF LEFT JOIN safe ON episode.region = safe.region AND episode.instance_type = safe.instance_type
                    AND episode.az = safe.az AND episode.hold_until <= safe.return_ts"""
 
+
+CAPACITY_EVENT_FLAGS = _flags_of(_POLLS_IN_CONTEXT)
+CAPACITY_EVENT_EPISODES = _holds_of(_POLLS_IN_CONTEXT)
+SAFE_RETURN_TIMES = _returns_of(_POLLS_IN_CONTEXT)
+
+HOURLY_ZONE_OFFERS = f"""
+WITH watched AS MATERIALIZED (
+    SELECT * FROM ({VALID_POLLS}) SEMI JOIN watchlist USING ({MARKET}) LEFT JOIN ({POOL_CONTEXT}) USING ({POOL})),
+times AS (
+    SELECT DISTINCT {MARKET}, date_trunc('hour', ts - INTERVAL 1 MICROSECOND) + INTERVAL 1 HOUR AS decision_ts
+    FROM watched),
+offers AS (
+    SELECT {MARKET}, decision_ts, az, spot_price, ondemand_price FROM times JOIN watched USING ({MARKET})
+    WHERE ts BETWEEN decision_ts - INTERVAL 6 HOUR AND decision_ts
+    QUALIFY row_number() OVER (PARTITION BY {POOL}, decision_ts ORDER BY ts DESC, obs_id DESC) = 1)
+SELECT offers.*,
+       count(*) FILTER (start_ts <= decision_ts AND (return_ts IS NULL OR decision_ts < return_ts)) > 0 AS in_event
+FROM offers LEFT JOIN ({_returns_of("SELECT * FROM watched")}) USING ({POOL}) GROUP BY ALL"""
+
 SPOT_USAGE_VS_TARGET = f"""
 WITH spans AS MATERIALIZED (
     SELECT {POOL}, min(ts) AS first_ts, max(ts) AS last_ts FROM ({VALID_POLLS})

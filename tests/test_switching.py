@@ -1,44 +1,70 @@
-"""The switching plan on hand-made markets, and its limits on the sample tables."""
+"""The offers, the switching plan and its costs on hand-made markets, and the plan's limits on the sample tables."""
 
 import pandas as pd
 import pytest
 
 from spotgauge.keys import MARKET, POOL_SCHEMA
-from spotgauge.operators.switching import switching_plan
-from spotgauge.plans.capacity_events import pool_switching_plan
-from tests.builders import HOUR, START, frame
-
-# Hourly prices per market and zone. A price from 0.7 is an event, and one up to 0.5 is safe.
+from spotgauge.operators.cleaning import keep_valid
+from spotgauge.operators.switching import hourly_offers, plan_costs, switching_plan
+from spotgauge.plans.capacity_events import pool_switching_plan, switching_plan_costs
+from spotgauge.plans.capacity_events_sql import HOURLY_ZONE_OFFERS
+from tests.builders import HOUR, POOL, START, frame, hourly, polls
+from tests.compare import assert_same_rows, sql_result
+
+# Hourly offers per market and zone, at a list price of 1. A price from 0.7 is an event.
 MARKETS = {
     "small_saving": {"a": [0.30] * 60, "b": [0.31] * 10 + [0.28] * 50},
     "large_saving": {"a": [0.30] * 60, "b": [0.31] * 10 + [0.27] * 50},
     "seesaw": {"a": ([0.2] * 24 + [0.4] * 24) * 5, "b": [0.3] * 240},
     "escape": {"a": [0.30] * 30 + [0.8] * 5, "b": [0.45] * 35},
-    "shortage": {"a": [0.3] * 30 + [0.8] * 3 + [0.3] * 70, "b": [0.4] * 30 + [0.9] * 20 + [0.1] * 53},
-    "never_safe": {"a": [0.3] * 5 + [0.8] + [0.6] * 90},
+    "shortage": {"a": [0.3] * 30 + [0.8] * 12 + [0.3] * 59, "b": [0.4] * 30 + [0.9] * 20 + [0.1] * 51},
+    "hopping": {"a": [0.3, 0.8, 0.8, 0.8] * 4, "b": [0.8, 0.8, 0.3, 0.8] * 4},
     "silence": {"a": [0.30] * 5, "b": [0.31] * 50},
+    "stormy_start": {"a": [0.8, 0.8, 0.3]},
+    "one_offer": {"a": [0.3]},
 }
 
 
 @pytest.fixture(scope="module")
-def plans(spark):
+def offers(spark):
     rows = [
-        ("north-x-1", market, zone, START + hour * HOUR, price, 1.0, price >= 0.7, price <= 0.5)
+        ("north-x-1", market, zone, START + hour * HOUR, price, 1.0, price >= 0.7)
         for market, zones in MARKETS.items()
         for zone, prices in zones.items()
         for hour, price in enumerate(prices)
     ]
     prices = "spot_price double, ondemand_price double"
-    schema = f"{POOL_SCHEMA}, ts timestamp_ntz, {prices}, is_event boolean, is_safe boolean"
-    moves = switching_plan(frame(spark, schema, rows)).orderBy("move_no").collect()
+    return frame(spark, f"{POOL_SCHEMA}, decision_ts timestamp_ntz, {prices}, in_event boolean", rows)
+
+
+@pytest.fixture(scope="module")
+def plans(offers):
+    moves = switching_plan(offers).orderBy("move_no").collect()
     return {
-        market: [((row.ts - START) // HOUR - 1, row.reason, row.to_az) for row in moves if row.instance_type == market]
+        market: [((row.ts - START) // HOUR, row.reason, row.to_az) for row in moves if row.instance_type == market]
         for market in MARKETS
     }
 
 
+@pytest.fixture(scope="module")
+def sample_moves(spark, data_dir):
+    return pool_switching_plan(spark, data_dir).toArrow()
+
+
+def test_short_zones_offer_their_last_price_for_six_hours_and_are_barred_until_safe(spark):
+    prices = {0: 0.3, 6: 0.8, 7: 0.6, 18: 0.6, 19: 0.5}
+    rows = hourly([prices.get(hour) for hour in range(20)], (*POOL[:2], "a"))
+    rows += hourly([0.25, 0.2], (*POOL[:2], "b"), start=START - HOUR / 2, step=HOUR / 2)
+    board = hourly_offers(keep_valid(polls(spark, rows))).collect()
+    assert sorted((row.az, (row.decision_ts - START) / HOUR, row.spot_price, row.in_event) for row in board) == [
+        *(("a", hour, price, 6 <= hour < 19) for hour, price in prices.items()),
+        ("b", 0, 0.2, False),
+        ("b", 6, 0.2, False),
+    ]
+
+
 def test_a_small_saving_is_not_worth_a_move(plans):
-    assert plans["small_saving"] == [(0, "start", "a")]
+    assert plans["small_saving"] == plans["one_offer"] == [(0, "start", "a")]
 
 
 def test_a_large_saving_waits_for_the_minimum_stay(plans):
@@ -49,6 +75,11 @@ def test_the_fourth_switch_waits_until_the_first_is_a_week_old(plans):
     assert [hour for hour, _, _ in plans["seesaw"]] == [0, 24, 48, 72, 192, 216]
 
 
+def test_hopping_through_on_demand_counts_against_the_weekly_limit(plans):
+    entries = [(hour, zone) for hour, _, zone in plans["hopping"] if zone]
+    assert entries == [(0, "a"), (2, "b"), (4, "a"), (6, "b"), (10, "b"), (14, "b")]
+
+
 def test_an_event_is_escaped_into_a_calm_zone(plans):
     assert plans["escape"][1:] == [(30, "escape_to_zone", "b")]
 
@@ -58,20 +89,50 @@ def test_a_shortage_is_sat_out_on_demand_and_followed_by_a_long_stay(plans):
     assert plans["shortage"][1:] == expected
 
 
-def test_a_calm_zone_is_good_enough_after_the_longest_event(plans):
-    assert plans["never_safe"][1:] == [(5, "capacity_event", None), (77, "return_to_spot", "a")]
+def test_a_silent_zone_is_left(plans):
+    assert plans["silence"][1:] == [(5, "zone_silent", None), (6, "return_to_spot", "b")]
 
 
-def test_a_silent_zone_is_left(plans):
-    assert plans["silence"][1:] == [(29, "zone_silent", None), (41, "return_to_spot", "b")]
+def test_a_market_without_a_calm_zone_starts_on_demand(plans):
+    assert plans["stormy_start"] == [(0, "start", None), (2, "start", "a")]
+
+
+def test_costs_of_a_plan_that_sits_out_a_shortage(offers):
+    costs = {row.instance_type: row[2:] for row in plan_costs(offers, switching_plan(offers)).collect()}
+    # 78 hours in zone a at 0.3, 12 on-demand at 1, and 10 in zone b at 0.1.
+    assert costs["shortage"] == pytest.approx((100, 88, 36.4, 100, 63.6, 88, "within", 1))
+    assert costs["stormy_start"] == (2, 0, 2, 2, 0, 0, "below", 0)
+    assert set(MARKETS) - set(costs) == {"one_offer"}
 
 
-def test_sample_plans_are_continuous_and_within_limits(spark, data_dir):
-    moves = pool_switching_plan(spark, data_dir).toPandas().sort_values("move_no").fillna("on-demand")
+def test_sample_plans_cover_every_market_and_keep_the_limits(sample_moves, data_dir):
+    moves = sample_moves.to_pandas().sort_values("move_no").fillna("on-demand")
+    markets = sql_result(f"SELECT DISTINCT region, instance_type FROM ({HOURLY_ZONE_OFFERS})", data_dir)
+    assert moves.groupby(list(MARKET)).ngroups == markets.num_rows
     assert {"start", "cheaper_zone", "capacity_event", "return_to_spot"} <= set(moves.reason)
-    assert (moves.savings_pct[moves.to_az != "on-demand"] >= 10 - 1e-9).all()
+    assert (moves.savings_pct[(moves.to_az != "on-demand") & (moves.reason != "start")] >= 10 - 1e-9).all()
     for _, plan in moves.groupby(list(MARKET)):
-        switches = plan.reason.isin(["cheaper_zone", "escape_to_zone"])
+        entries, is_direct = plan[plan.to_az != "on-demand"], plan.reason.isin(["cheaper_zone", "escape_to_zone"])
+        switches = entries[entries.to_az != entries.to_az.shift()][1:]
         assert list(plan.from_az) == ["on-demand", *plan.to_az[:-1]]
-        assert (plan.ts.diff()[switches] >= pd.Timedelta(hours=24)).all()
-        assert (plan.ts[switches].diff(3).dropna() >= pd.Timedelta(days=7)).all()
+        assert list(plan.move_no[plan.is_switch]) == list(switches.move_no)
+        assert (plan.ts.diff()[is_direct] >= pd.Timedelta(hours=24)).all()
+        assert (switches.ts.diff(3).dropna() >= pd.Timedelta(days=7)).all()
+
+
+def test_sample_costs_follow_from_the_offers_and_the_moves(spark, sample_moves, data_dir):
+    statement = f"""
+        WITH offers AS MATERIALIZED ({HOURLY_ZONE_OFFERS}),
+        periods AS (
+            SELECT region, instance_type, decision_ts AS ts, min(ondemand_price) AS list_price, date_diff(
+                'hour', decision_ts, lead(decision_ts) OVER (PARTITION BY region, instance_type ORDER BY decision_ts)
+            ) AS hours FROM offers GROUP BY region, instance_type, decision_ts)
+        SELECT region, instance_type, sum(hours)::BIGINT AS total_hours,
+               sum(if(to_az IS NULL, 0, hours))::BIGINT AS spot_hours,
+               sum(hours * if(to_az IS NULL, list_price, spot_price)) AS plan_cost,
+               sum(hours * list_price) AS ondemand_cost
+        FROM periods ASOF JOIN moves USING (region, instance_type, ts)
+        LEFT JOIN (SELECT *, decision_ts AS ts, az AS to_az FROM offers) USING (region, instance_type, ts, to_az)
+        WHERE hours IS NOT NULL GROUP BY ALL"""
+    expected = sql_result(statement, data_dir, moves=sample_moves)
+    assert_same_rows(switching_plan_costs(spark, data_dir).select(*expected.column_names).toArrow(), expected)
