@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spotgauge.functions.bands import above
-from spotgauge.keys import MARKET_DAY, MARKET_SCHEMA
+from spotgauge.keys import MARKET_DAY, MARKET_SCHEMA, POOL
 from spotgauge.operators import regional, zones
-from spotgauge.operators.cleaning import is_test, standardize, with_date
+from spotgauge.operators.cleaning import is_test, is_train, standardize, with_date
+from spotgauge.operators.skew import Lookup
 from spotgauge.sources.scratch import scratch_scope
 from spotgauge.sources.store import Store, Table, dates_in
 from spotgauge.sources.tables import SPOT_PRICES, STRESS_EVENTS, Paths
@@ -21,17 +22,21 @@ ALERTS = Table("alerts", f"{MARKET_SCHEMA}, date date, risk_score double")
 def run(spark: SparkSession, prices: Paths, events: Paths, output: str, date: dt.date | None = None) -> DataFrame:
     """Check one date, or all test dates not yet logged; return the log.
 
-    Log and alerts change together, so a stopped or repeated check neither loses nor doubles a date.
+    Log and alerts change together, so a stopped or repeated check neither loses nor doubles a date. The training
+    baselines are saved, and computed again only when the archive has gained training rows.
     """
     store = Store(spark, output)
-    polls = standardize(SPOT_PRICES.read(spark, prices))
+    archive = SPOT_PRICES.read(spark, prices)
+    polls = standardize(archive)
     test = with_date(polls.where(is_test()))
     dates = [date] if date else sorted(set(dates_in(test)) - set(store.dates(LOG)))
     if dates:
         # The range lets the scan skip files. Dates go as text, because PySpark cannot pass a stray year 1 otherwise.
         literals = [F.lit(str(day)).cast("date") for day in dates]
         due = test.where(F.col("date").between(literals[0], literals[-1]) & F.col("date").isin(literals))
-        aligned = zones.align(due, zones.zone_baselines(polls), keys=MARKET_DAY)
+        saved_as = f"{output}/baselines/of-{archive.where(is_train()).count()}-rows"
+        baselines = Lookup.saved(spark, saved_as, POOL, lambda: zones.zone_baselines(polls))
+        aligned = zones.align(due, baselines, keys=MARKET_DAY)
         scores = regional.score_times(aligned.signals(), regional.boost_calendar(STRESS_EVENTS.read(spark, events)))
         days = regional.daily_level(scores).withColumnRenamed("regional_risk", "risk_score")
         store.replace(LOG, days.withColumn("alert", above("risk_score", regional.ALERT_RISK)), dates)

@@ -13,8 +13,5 @@ POOL_DAY = (*POOL, "date")
 # Repeated polls share a time; the load number makes their order total.
 POLL_ORDER = ("ts", "obs_id")
 
-# A feed message's `received_at` as an instant, which is the only type that can carry a watermark.
-ARRIVAL = "arrival"
-
 MARKET_SCHEMA = "region string, instance_type string"
 POOL_SCHEMA = f"{MARKET_SCHEMA}, az string"

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spotgauge.functions.numeric import clip, finite_or_null, is_finite
-from spotgauge.keys import ARRIVAL, MARKET, POOL_DAY
+from spotgauge.keys import MARKET, POOL_DAY
 from spotgauge.operators.skew import Lookup
 
 MAX_SPOT_PRICE = 10.0
@@ -64,8 +64,8 @@ def keep_valid(polls: DataFrame) -> DataFrame:
 
 
 def once_per_message(messages: DataFrame) -> DataFrame:
-    """Drop redeliveries. They repeat the `ARRIVAL` time, so where a stream has a watermark on it, ids can expire."""
-    return messages.dropDuplicates([name for name in ("msg_id", ARRIVAL) if name in messages.columns])
+    """Drop redeliveries, which repeat the whole message."""
+    return messages.dropDuplicates(["msg_id"])
 
 
 def valid_messages(feed: DataFrame) -> DataFrame:

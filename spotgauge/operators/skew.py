@@ -1,6 +1,6 @@
 """Finding groups that are too large for one task, and joining against them evenly."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Self
 
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from spotgauge.functions.numeric import add_up, or_zero
 from spotgauge.settings import BROADCAST_BYTES, SLICE_ROWS
 from spotgauge.sources.scratch import materialize
+from spotgauge.sources.sinks import current_output, finished_outputs, replacing_output
 
 GROUP_ROWS = "_group_rows"
 PARTS = "_parts"
@@ -116,6 +117,15 @@ class Lookup:
         row_bytes = add_up([F.lit(8 * (len(facts.columns) + 1)), *texts, *arrays])
         return cls(facts, tuple(keys), facts.agg(or_zero(F.sum(row_bytes))).first()[0])
 
+    @classmethod
+    def saved(cls, spark: SparkSession, path: str, keys: Sequence[str], compute: Callable[[], Self]) -> Self:
+        """The facts that were saved under `path`. The first call computes and saves them, so later runs share them."""
+        if not any(finished_outputs(spark, path)):
+            with replacing_output(spark, path) as out:
+                out.table("facts", (fresh := compute()).facts)
+            return fresh
+        return cls.of(spark.read.parquet(current_output(spark, path).path("facts")), keys)
+
     @property
     def is_empty(self) -> bool:
         return self.size_in_bytes == 0

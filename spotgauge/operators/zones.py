@@ -36,8 +36,14 @@ _BASELINE = ("zone_count", "usual_mean", "usual_std")
 
 def zone_baselines(prices: DataFrame) -> Lookup:
     """The zones that make up each market, which are those with training rows, and their usual discount."""
-    zones = prices.where(is_train()).groupBy(*POOL).agg(*mean_and_std("discount", "usual"))
-    return Lookup.of(zones.withColumn("zone_count", F.count("*").over(Window.partitionBy(*MARKET))), POOL)
+    return as_baselines(prices.where(is_train()).groupBy(*POOL).agg(*mean_and_std("discount", "discount")))
+
+
+def as_baselines(zones: DataFrame) -> Lookup:
+    """`zone_baselines` from a table that has each zone's `discount_mean` and `discount_std` already."""
+    usual = [F.col(f"discount_{moment}").alias(f"usual_{moment}") for moment in ("mean", "std")]
+    zone_count = F.count("*").over(Window.partitionBy(*MARKET)).alias("zone_count")
+    return Lookup.of(zones.select(*POOL, *usual, zone_count), POOL)
 
 
 @dataclass(frozen=True)

@@ -23,15 +23,19 @@ _UNDATED = "all"
 
 # Upserts that may pile up in a table, or in one of its dates, before they are merged into it.
 _MAX_PENDING_UPSERTS = 16
+# This many appended folders are merged into one, as many of those again, and so on. The number of folders, and how
+# often a row is rewritten, then grow only with the logarithm of the number of appends.
+_MERGE_WIDTH = 8
 
 
 @dataclass(frozen=True)
 class Table:
-    """The name and columns of a stored table and, if it takes upserts, their keys."""
+    """The name and columns of a stored table, the keys of its upserts, and the order within its dated files."""
 
     name: str
     schema: str
     keys: tuple[str, ...] = ()
+    sorted_by: tuple[str, ...] = ()
 
     @cached_property
     def columns(self) -> list[str]:
@@ -56,6 +60,7 @@ class Store:
         self.version = self._last_version()
         manifest = self._manifest(self.version).read_json() if self.version else {}
         self._folders: dict[str, dict[str, list[str]]] = manifest.get("folders", {})
+        self._appends: dict[str, dict[str, int]] = manifest.get("appends", {})
         self.last_batch: int = manifest.get("last_batch", -1)
 
     def dates(self, table: Table) -> list[dt.date]:
@@ -66,19 +71,27 @@ class Store:
         """The table, or only the files of `dates`."""
         held = self._folders.get(table.name, {})
         wanted = [held.get(str(date), []) for date in (held if dates is None else dates)]
-        paths = [f"{self._root.path}/{folder}" for folders in wanted for folder in folders]
-        if not paths:
+        if not any(wanted):
             return no_rows(self._spark, table.schema)
-        rows = self._spark.read.schema(f"{table.schema}, version bigint").parquet(*paths)
+        rows = self._read_folders(table, [folder for folders in wanted for folder in folders])
         if table.keys and max(map(len, wanted)) > 1:
             newest = F.max("version").over(Window.partitionBy(*table.keys))
             rows = rows.withColumn("newest", newest).where(F.col("version") == F.col("newest"))
         return rows.select(*table.columns)
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        held = self._folders.setdefault(table.name, {})
-        for date, folder in self._write(table, rows).items():
-            held.setdefault(date, []).append(folder)
+        """Add rows to a table without keys. Like the digits of a counter, a date's newest folders carry into one."""
+        appends, carried = self._appends.setdefault(table.name, {}), []
+        for date in self._add(table, rows):
+            appends[date] = count = appends.get(date, 0) + 1
+            merged = 1
+            while count % _MERGE_WIDTH == 0:
+                count, merged = count // _MERGE_WIDTH, merged + _MERGE_WIDTH - 1
+            if merged > 1:
+                carried += self._folders[table.name][date][-merged:]
+                del self._folders[table.name][date][-merged:]
+        if carried:
+            self._add(table, self._read_folders(table, carried))
 
     def replace(self, table: Table, rows: DataFrame, dates: Iterable[dt.date | str] | None = None) -> None:
         """Put `rows` in the place of the whole table, or of its `dates`."""
@@ -90,7 +103,7 @@ class Store:
 
         Only `rows` are written; reading hides what they supersede, until enough upserts have come to merge them.
         """
-        self.append(table, rows)
+        self._add(table, rows)
         due = [date for date, folders in self._folders[table.name].items() if len(folders) > _MAX_PENDING_UPSERTS]
         if due:
             self.replace(table, self.read(table, due), due)
@@ -99,7 +112,8 @@ class Store:
         """Publish all changes at once. A stream passes its batch number, by which it recognises a replay."""
         self.version += 1
         self.last_batch = self.last_batch if batch is None else batch
-        self._manifest(self.version).create_json({"last_batch": self.last_batch, "folders": self._folders})
+        manifest = {"last_batch": self.last_batch, "folders": self._folders, "appends": self._appends}
+        self._manifest(self.version).create_json(manifest)
 
     def _manifest(self, version: int) -> Location:
         return self._root / f"manifests/{version:010d}.json"
@@ -111,6 +125,17 @@ class Store:
             beyond *= 2
         return bisect.bisect_left(range(1, beyond), True, key=lambda version: not self._manifest(version).exists())
 
+    def _read_folders(self, table: Table, folders: list[str]) -> DataFrame:
+        paths = (f"{self._root.path}/{folder}" for folder in folders)
+        return self._spark.read.schema(f"{table.schema}, version bigint").parquet(*paths)
+
+    def _add(self, table: Table, rows: DataFrame) -> list[str]:
+        """Write the rows to new folders after those of their dates; return these dates."""
+        held, written = self._folders.setdefault(table.name, {}), self._write(table, rows)
+        for date, folder in written.items():
+            held.setdefault(date, []).append(folder)
+        return list(written)
+
     def _write(self, table: Table, rows: DataFrame) -> dict[str, str]:
         folder = f"{table.name}/{self.version + 1:010d}-{uuid.uuid4().hex[:12]}"
         target = self._root / folder
@@ -118,5 +143,6 @@ class Store:
         if "date" not in table.columns:
             rows.write.parquet(target.path)
             return {_UNDATED: folder}
-        rows.withColumn("day", F.col("date")).hint("rebalance", "day").write.partitionBy("day").parquet(target.path)
+        by_day = rows.withColumn("day", F.col("date")).hint("rebalance", "day")
+        by_day.sortWithinPartitions("day", *table.sorted_by).write.partitionBy("day").parquet(target.path)
         return {name.removeprefix("day="): f"{folder}/{name}" for name in target.names()}

@@ -7,13 +7,17 @@ from spotgauge.functions.bands import at_least
 from spotgauge.keys import POOL, POOL_DAY, POOL_SCHEMA
 from spotgauge.operators import anomaly, capacity
 from spotgauge.operators.cleaning import keep_valid, once_per_message, standardize, valid_messages
+from spotgauge.operators.skew import Lookup
 from spotgauge.sources.store import Store, Table
 from spotgauge.sources.tables import SPOT_PRICES, Paths
 from spotgauge.streaming.feed import FeedJob
 
 
 class ControlBreaches(FeedJob):
-    """Stores the live prices that lie two or more deviations from their pool's training mean."""
+    """Stores the live prices that lie two or more deviations from their pool's training mean.
+
+    The limits are those of the archive at the job's first start.
+    """
 
     BREACHES = Table(
         "breaches",
@@ -23,7 +27,8 @@ class ControlBreaches(FeedJob):
 
     def __init__(self, spark: SparkSession, output: str, prices: Paths):
         super().__init__(spark, output)
-        self._limits = anomaly.control_limits(standardize(SPOT_PRICES.read(spark, prices)))
+        archive = standardize(SPOT_PRICES.read(spark, prices))
+        self._limits = Lookup.saved(spark, f"{output}/limits", POOL, lambda: anomaly.control_limits(archive))
 
     def transform(self, messages: DataFrame) -> DataFrame:
         return valid_messages(messages).select("msg_id", *POOL, "ts", "price_ratio")

@@ -1,19 +1,14 @@
 """The live price feed as a stream, and the frame shared by the jobs that follow it."""
 
-import time
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from spotgauge.functions.clock import MICROS_PER_SECOND, epoch_micros
-from spotgauge.keys import ARRIVAL
 from spotgauge.operators.skew import task_count
 from spotgauge.session import session_options
-from spotgauge.sources.files import Location
 from spotgauge.sources.scratch import materialize, scratch_folder, scratch_scope
 from spotgauge.sources.store import Store, no_rows
 from spotgauge.sources.tables import PRICE_FEED
@@ -31,37 +26,25 @@ _STATE_OPTIONS = {
 class Feed:
     """A folder into which the collector drops Parquet files of price messages.
 
-    By default the jobs remember every message id, so files may come in any order. A collector that writes each new
-    message within, say, "1 hour" of later ones can promise that as `max_disorder`. Anything received longer ago is
-    then a redelivery and its id can be forgotten. How late a poll is on arrival never matters.
+    The jobs remember every message id, so files may come in any order and a message counts however late it is.
     """
 
     folder: str
     files_per_batch: int = 1000
-    max_disorder: str | None = None
 
     @classmethod
     def replay(cls, spark: SparkSession, recording: str, batches: int = 3) -> Self:
-        """Deliver a recorded feed table again, unchanged and in its recorded order, as several batches."""
-        folder = Location(spark, scratch_folder(spark, "replay")) / "feed"
+        """Deliver a recorded feed table again, unchanged, as several batches of files with consecutive messages."""
+        folder = f"{scratch_folder(spark, 'replay')}/feed"
         messages = PRICE_FEED.read(spark, recording).select("*", "_metadata.file_path", "_metadata.row_index")
         files_per_batch, place = task_count(spark, messages.count() // batches), ("file_path", "row_index")
-        messages.repartitionByRange(batches * files_per_batch, *place).drop(*place).write.parquet(folder.path)
-        # A file stream takes files by their time of change, and the tasks finished in no particular order.
-        names, now = folder.names(), time.time_ns() // 1_000_000
-        for age, name in enumerate(reversed(names)):
-            (folder / name).set_modified_millis(now - age)
-        return cls(folder.path, files_per_batch)
+        messages.repartitionByRange(batches * files_per_batch, *place).drop(*place).write.parquet(folder)
+        return cls(folder, files_per_batch)
 
     def read(self, spark: SparkSession) -> DataFrame:
         # Spark would otherwise skip a file that is a week older than the newest one.
         options = {"maxFilesPerTrigger": self.files_per_batch, "maxFileAge": "36500d"}
-        messages = spark.readStream.schema(PRICE_FEED.schema).options(**options).parquet(self.folder)
-        if not self.max_disorder:
-            return messages
-        # A watermark starts at the epoch, and would drop even the first message if it bore an earlier time.
-        arrival = F.timestamp_micros(F.greatest(epoch_micros("received_at"), F.lit(MICROS_PER_SECOND)))
-        return messages.withColumn(ARRIVAL, arrival).withWatermark(ARRIVAL, self.max_disorder)
+        return spark.readStream.schema(PRICE_FEED.schema).options(**options).parquet(self.folder)
 
 
 class FeedJob(ABC):

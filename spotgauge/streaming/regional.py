@@ -6,42 +6,54 @@ and lags of that date reach.
 """
 
 import datetime as dt
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spotgauge.concurrency import concurrently
 from spotgauge.functions.bands import above
 from spotgauge.functions.numeric import or_zero
-from spotgauge.keys import MARKET, MARKET_DAY, MARKET_SCHEMA, POOL_SCHEMA
+from spotgauge.keys import MARKET, MARKET_DAY, MARKET_SCHEMA, POOL, POOL_SCHEMA
 from spotgauge.operators import regional, zones
 from spotgauge.operators.cleaning import standardize, valid_messages, with_date
 from spotgauge.operators.decisions import ACTION
 from spotgauge.operators.skew import Lookup
-from spotgauge.sources.store import Store, Table
+from spotgauge.sources.store import Store, Table, dates_in
 from spotgauge.sources.tables import SPOT_PRICES, STRESS_EVENTS, Paths
 from spotgauge.streaming.feed import FeedJob
 
+_MARKET_BUCKETS = 256
+# Stored dates before a batch's first that are searched for context at once. Few markets need more.
+_USUAL_CONTEXT_DATES = 16
+
+
+def _bucket() -> Column:
+    return F.pmod(F.hash(*MARKET), F.lit(_MARKET_BUCKETS))
+
 
 class DailyRegionalRisk(FeedJob):
-    """Keeps the daily regional risk current, against the archive's training baselines and the calendar."""
+    """Keeps the daily regional risk current, against the calendar and the archive's baselines at the first start."""
 
     POLLS = Table(
-        "polls", f"msg_id bigint, {POOL_SCHEMA}, date date, ts timestamp_ntz, spot_price double, discount double"
+        "polls",
+        f"msg_id bigint, {POOL_SCHEMA}, bucket int, date date, ts timestamp_ntz, spot_price double, discount double",
+        sorted_by=("bucket",),
     )
-    # The distinct times that each batch brought; the greatest entry of a date is a lower bound for its axis.
-    COVERAGE = Table("coverage", f"{MARKET_SCHEMA}, poll_date date, axis_times bigint")
+    # The most distinct times that any one batch brought for a date, which is a lower bound for its axis.
+    COVERAGE = Table("coverage", f"{MARKET_SCHEMA}, date date, axis_times bigint")
     SCORES = Table(
         "daily_risk", f"{MARKET_SCHEMA}, date date, time_count bigint, regional_risk double, max_risk double"
     )
 
     def __init__(self, spark: SparkSession, output: str, prices: Paths, events: Paths):
         super().__init__(spark, output)
-        self._baselines = zones.zone_baselines(standardize(SPOT_PRICES.read(spark, prices)))
+        archive = standardize(SPOT_PRICES.read(spark, prices))
+        self._baselines = Lookup.saved(spark, f"{output}/baselines", POOL, lambda: zones.zone_baselines(archive))
         self._calendar = regional.boost_calendar(STRESS_EVENTS.read(spark, events))
 
     def transform(self, messages: DataFrame) -> DataFrame:
-        return with_date(valid_messages(messages)).select(*self.POLLS.columns)
+        return with_date(valid_messages(messages)).withColumn("bucket", _bucket()).select(*self.POLLS.columns)
 
     def save(self, batch: DataFrame, store: Store) -> None:
         self._rescore(batch, store)
@@ -52,19 +64,25 @@ class DailyRegionalRisk(FeedJob):
     def _rescore(self, batch: DataFrame, store: Store) -> list[dt.date]:
         """Store the batch and revise the scores that it affects; return the revised dates."""
         polls = self._baselines.attach(batch, "left_semi", spread_by="msg_id")
-        affected, days = self._affected_markets(polls, store), polls.groupBy(*MARKET, F.col("date").alias("poll_date"))
-        markets, _, _ = concurrently(
+        touched_dates = dates_in(polls)
+        if not touched_dates:
+            return []
+        brought = polls.groupBy(*MARKET_DAY).agg(F.count_distinct("ts").alias("axis_times"))
+        coverage = store.read(self.COVERAGE, touched_dates).union(brought).groupBy(*MARKET_DAY)
+        concurrently(
             self.spark,
-            lambda: Lookup.of(affected, MARKET),
             lambda: store.append(self.POLLS, polls),
-            lambda: store.append(self.COVERAGE, days.agg(F.count_distinct("ts").alias("axis_times"))),
+            lambda: store.replace(self.COVERAGE, coverage.agg(F.max("axis_times").alias("axis_times")), touched_dates),
         )
-        if markets.is_empty:
-            return []
 
-        read_from, revise_from = markets.facts.agg(F.min("read_from"), F.min("revise_from")).first()
-        date, stored_dates = F.col("date"), store.dates(self.POLLS)
-        recent = store.read(self.POLLS, [day for day in stored_dates if day >= read_from])
+        date, revise_from, stored_dates = F.col("date"), touched_dates[0], store.dates(self.POLLS)
+        earlier, depth = stored_dates.index(revise_from), _USUAL_CONTEXT_DATES
+        while True:
+            markets = Lookup.of(self._affected_markets(polls, store, stored_dates[max(0, earlier - depth) :]), MARKET)
+            if depth >= earlier or markets.facts.where("NOT has_context").isEmpty():
+                break
+            depth *= _USUAL_CONTEXT_DATES
+        recent = self._polls_of(markets.facts, store)
         needed = markets.attach(recent, spread_by="msg_id").where(date >= F.col("read_from"))
         scores = regional.score_times(zones.align(needed, self._baselines, row_id="msg_id").signals(), self._calendar)
 
@@ -75,14 +93,26 @@ class DailyRegionalRisk(FeedJob):
         store.replace(self.SCORES, standing.unionByName(fresh), revised_dates)
         return revised_dates
 
-    def _affected_markets(self, polls: DataFrame, store: Store) -> DataFrame:
-        """Per market of the batch, the first date to revise and the first date whose polls that takes."""
+    def _polls_of(self, markets: DataFrame, store: Store) -> DataFrame:
+        """Each bucket is read from its own first needed date, so one old message does not reread all markets."""
+        buckets = markets.groupBy(_bucket().alias("bucket")).agg(F.min("read_from").alias("since"))
+        dates = store.dates(self.POLLS)
+        reads = [
+            store.read(self.POLLS, [day for day in dates if day >= since]).where(f"bucket IN ({listed})")
+            for since, listed in buckets.groupBy("since").agg(F.array_join(F.collect_list("bucket"), ",")).collect()
+        ]
+        return reduce(lambda left, right: left.union(right), reads)
+
+    def _affected_markets(self, polls: DataFrame, store: Store, dates: list[dt.date]) -> DataFrame:
+        """Per market of the batch, the first date to revise, and the first of `dates` whose polls that takes.
+
+        `has_context` says that no date before these can matter.
+        """
         date = F.col("date")
         touched = polls.groupBy(*MARKET).agg(F.min(date).alias("revise_from"))
         earlier_days = (
-            store.read(self.COVERAGE)
-            .withColumnRenamed("poll_date", "date")
-            .unionByName(store.read(self.SCORES), allowMissingColumns=True)
+            store.read(self.COVERAGE, dates)
+            .unionByName(store.read(self.SCORES, dates), allowMissingColumns=True)
             .join(touched, list(MARKET))
             .where(date < F.col("revise_from"))
             .groupBy(*MARKET_DAY, "revise_from")
@@ -95,16 +125,19 @@ class DailyRegionalRisk(FeedJob):
         aligned_later = or_zero(F.sum("time_count").over(later_days))
         feeds_lags = (F.col("time_count") > 0) & (aligned_later < zones.COMPRESSION_STEPS)
         lags_from = F.coalesce(F.min(F.when(F.col("feeds_lags"), date)).over(market), "revise_from")
-        axis_later = or_zero(F.sum(F.when(date < F.col("lags_from"), F.col("axis_times"))).over(later_days))
+        axis_before_lags = F.sum(F.when(date < F.col("lags_from"), F.col("axis_times")))
+        axis_later = or_zero(axis_before_lags.over(later_days))
+        is_enough = (F.sum("time_count") >= zones.COMPRESSION_STEPS) & (axis_before_lags >= zones.MAX_FILL_STEPS)
         context = (
             earlier_days.withColumn("feeds_lags", feeds_lags)
             .withColumn("lags_from", lags_from)
             .withColumn("is_needed", axis_later < zones.MAX_FILL_STEPS)
             .where("is_needed")
             .groupBy(*MARKET)
-            .agg(F.min(date).alias("read_from"))
+            .agg(F.min(date).alias("read_from"), is_enough.alias("has_context"))
         )
-        return touched.join(context, list(MARKET), "left").withColumn("read_from", F.least("read_from", "revise_from"))
+        found = touched.join(context, list(MARKET), "left").fillna({"has_context": False})
+        return found.withColumn("read_from", F.least("read_from", "revise_from"))
 
 
 class RiskAlerts(DailyRegionalRisk):

@@ -44,3 +44,16 @@ def test_a_date_replaced_by_nothing_is_empty_but_still_known(spark, tmp_path):
     store.replace(NUMBERS, frame(spark, NUMBERS.schema, []), [FIRST])
     assert store.dates(NUMBERS) == [FIRST, SECOND]
     assert store.read(NUMBERS).collect() == [(SECOND, "a", 2)]
+
+
+@pytest.mark.parametrize("schema", ["date date, value int", "polled date, value int"], ids=["dated", "undated"])
+def test_many_appends_leave_few_folders_and_all_rows(spark, tmp_path, monkeypatch, schema):
+    monkeypatch.setattr(store_module, "_MERGE_WIDTH", 3)
+    table, folders = Table("log", schema), []
+    for value in range(10):
+        store = Store(spark, str(tmp_path))
+        store.append(table, frame(spark, schema, [(FIRST, value)]))
+        store.commit()
+        folders.append(len({file.rpartition("/")[0] for file in store.read(table).inputFiles()}))
+    assert folders == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2]
+    assert sorted(store.read(table).collect()) == [(FIRST, value) for value in range(10)]
