@@ -32,6 +32,8 @@ from spotgauge.streaming.feed import Feed, FeedJob
 JOBS: dict[str, Callable[..., DataFrame]] = {
     "import-prices": archive.import_prices,
     "import-events": archive.import_events,
+    "start-archive": archive.start_archive,
+    "extend-archive": archive.extend_archive,
     "load-prices": ingest.load_price_folder,
     "load-calendars": ingest.load_calendar_folder,
     "clean": history.write_valid_prices,
@@ -65,6 +67,7 @@ STREAMS: dict[str, type[FeedJob]] = {
 
 _OPTION_KINDS = {
     Paths: {"nargs": "+", "metavar": "PATH"},
+    Paths | None: {"nargs": "+", "metavar": "PATH"},
     int: {"type": int},
     bool: {"action": "store_true"},
     dt.date: {"type": dt.date.fromisoformat},

@@ -1,21 +1,28 @@
-"""Turning plain CSV files into the tables that the analysis jobs read. An existing table is never replaced."""
+"""Turning plain CSV files into the tables that the analysis jobs read, and adding to them. No row is ever replaced."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spotgauge.functions.csv_text import ANY_ISO_TIME
-from spotgauge.functions.numeric import flag
+from spotgauge.functions.numeric import flag, or_zero
 from spotgauge.keys import POOL
 from spotgauge.operators import exports
-from spotgauge.operators.cleaning import is_test
+from spotgauge.operators.cleaning import is_test, with_date
 from spotgauge.operators.series import Series, running_total
 from spotgauge.operators.skew import Lookup
 from spotgauge.sources.csv_folder import read_lines
 from spotgauge.sources.files import Location
-from spotgauge.sources.scratch import scratch_scope
-from spotgauge.sources.sinks import Output
+from spotgauge.sources.scratch import materialize, scratch_scope
+from spotgauge.sources.sinks import Output, replacing_output
 from spotgauge.sources.tables import SPOT_PRICES, STRESS_EVENTS, Paths
 
+# An archive that takes imports also says where each row came from: a file and its line, or an earlier `obs_id` and 0.
+_ORIGIN = ["source_id", "line_no"]
+_TRACED_SCHEMA = f"source_id bigint, line_no bigint, {SPOT_PRICES.schema}"
+_LARGEST_ID = 2**63 - 1
+
 _ADVICE = {
     "ambiguous": "Two columns name the same thing; any name that contains 'time' or 'date' is taken for the time.",
     "missing_column": "It needs columns named like: time, az, instance type, spot price, on-demand price.",
@@ -36,12 +43,54 @@ def import_prices(spark: SparkSession, train: Paths, test: Paths, output: str, s
     polls = _file_offsets(lines).attach(readable, spread_by="line_no")
     if strict_times and (line := polls.where(F.col("ts").isNull()).first()):
         raise ValueError(f"Unreadable time in line {line.line_no} of {line.file_name}")
-    # Each split is numbered by itself, training rows with the even numbers and test rows with the odd ones.
-    obs_id = 2 * (F.col("offset") + F.col("line_no")) + flag(is_test())
-    archive = polls.select(obs_id.alias("obs_id"), "ts", *POOL, "spot_price", "ondemand_price", "split")
+    archive = polls.select(_serial_number().alias("obs_id"), "ts", *POOL, "spot_price", "ondemand_price", "split")
     return Output(Location(spark, output)).table(SPOT_PRICES.file_name, archive)
 
 
+def start_archive(spark: SparkSession, prices: Paths, output: str) -> DataFrame:
+    """Copy the prices into `spot_prices.parquet` under `output`, as an archive that later files can be added to."""
+    rows = SPOT_PRICES.read(spark, prices)
+    traced = rows.select(F.col("obs_id").alias("source_id"), F.lit(0).cast("long").alias("line_no"), "*")
+    return Output(Location(spark, output)).table(SPOT_PRICES.file_name, traced)
+
+
+@scratch_scope()
+def extend_archive(
+    spark: SparkSession, output: str, train: Paths | None = None, test: Paths | None = None
+) -> DataFrame:
+    """Add training and test CSV files to the archive that was started under `output`; return the whole archive."""
+    splits = [_read_split(spark, paths, split) for split, paths in (("train", train), ("test", test)) if paths]
+    if not splits:
+        raise ValueError("Name training files, test files or both")
+    return add_lines(reduce(lambda left, right: left.unionByName(right), splits), output)
+
+
+@scratch_scope()
+def add_lines(lines: DataFrame, output: str) -> DataFrame:
+    """`extend_archive` for files given as lines, each with its file's `split`.
+
+    Every well-formed line of a usable file that has a time and a spot price is added, typed but not cleaned, under a
+    new `obs_id`. Lines that the archive holds already are skipped, so an import can be repeated, also after a stop. The
+    report `added`, under `imports`, has the new rows and their dates per split.
+    """
+    spark, path = lines.sparkSession, SPOT_PRICES.path_in(output)
+    archive = spark.read.schema(_TRACED_SCHEMA).parquet(path)
+    layouts = Lookup.of(exports.price_layouts(lines).where(F.col("status") == exports.OK), ["file_id"])
+    parsed = exports.parse_price_lines(lines, layouts).where(~F.col("reason").eqNullSafe(exports.MALFORMED))
+    polls = _file_offsets(lines).attach(parsed.dropna(subset=["ts", "spot_price"]), spread_by="line_no")
+    numbered = polls.withColumns({"source_id": F.col("file_id"), "obs_id": _serial_number()}).select(*archive.columns)
+    added = materialize(numbered.join(archive.where("line_no > 0"), _ORIGIN, "left_anti"))
+
+    lowest, highest = archive.agg(or_zero(F.min("obs_id")), or_zero(F.max("obs_id"))).first()
+    has_room = highest + added.agg(or_zero(F.max("obs_id"))).first()[0] <= _LARGEST_ID
+    obs_id = highest + F.col("obs_id") if has_room else lowest - F.col("obs_id")
+    added.withColumn("obs_id", obs_id).write.mode("append").parquet(path)
+    with replacing_output(spark, f"{output}/imports") as out:
+        dates = [F.min("date").alias("first_date"), F.max("date").alias("last_date")]
+        out.report("added", with_date(added).groupBy("split").agg(F.count("*").alias("rows_added"), *dates))
+    return spark.read.schema(_TRACED_SCHEMA).parquet(path)
+
+
 @scratch_scope()
 def import_events(spark: SparkSession, calendars: Paths, output: str) -> DataFrame:
     """Combine calendar CSV files, each read by its own header, into `stress_events.parquet`."""
@@ -61,9 +110,15 @@ def _read_split(spark: SparkSession, paths: Paths, split: str) -> DataFrame:
     return read_lines(spark, paths).withColumns({"split": F.lit(split), "file_id": F.xxhash64("file_id", F.lit(split))})
 
 
+def _serial_number() -> Column:
+    """Each split is numbered by itself, training rows with the even numbers and test rows with the odd ones."""
+    return 2 * (F.col("offset") + F.col("line_no")) + flag(is_test())
+
+
 def _file_offsets(lines: DataFrame) -> Lookup:
     """For each file, its `split` and the `offset`: the number of lines in that split's files with earlier names."""
-    files = lines.groupBy("split", "file_name", "file_id").count()
+    named = lines.groupBy("split", "file_id", "file_name").agg(F.max("line_no").alias("count"))
+    files = named.groupBy("split", "file_id").agg(F.min("file_name").alias("file_name"), F.max("count").alias("count"))
     series = Series.plan(files, ["split"], ["file_name", "file_id"])
     counted = series.scan(series.place(files), lines_so_far=running_total("count"))
     offset = (F.col("lines_so_far") - F.col("count")).alias("offset")

@@ -1,8 +1,10 @@
 """Getting prices and events in: delivered files, cleaning, and merging the feed."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from spotgauge.jobs import history, ingest
+from spotgauge.functions.numeric import finite_or_null
+from spotgauge.jobs import archive, history, ingest
 from spotgauge.keys import POOL
 from spotgauge.operators import cleaning, exports
 from spotgauge.plans.inputs import standard_polls
@@ -16,6 +18,14 @@ def ingest_price_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.load_price_lines(EXPORT_LINES.load(spark, data_dir), scratch_folder(spark, "prices"))
 
 
+def archive_import_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archive after the delivered price files were added to it as training rows. Non-finite prices show as null."""
+    output = scratch_folder(spark, "archive")
+    archive.start_archive(spark, SPOT_PRICES.path_in(data_dir), output)
+    rows = archive.add_lines(EXPORT_LINES.load(spark, data_dir).withColumn("split", F.lit("train")), output)
+    return rows.withColumns({price: finite_or_null(price) for price in ("spot_price", "ondemand_price")})
+
+
 def ingest_event_calendars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the delivered calendar files, each by its own header, into one typed calendar."""
     return ingest.load_calendar_lines(CALENDAR_LINES.load(spark, data_dir), scratch_folder(spark, "calendar"))

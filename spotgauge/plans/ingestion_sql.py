@@ -68,6 +68,20 @@ SELECT *, CASE WHEN status <> 'ok' THEN 'bad_file'
                WHEN region IS NULL OR instance_type IS NULL OR az IS NULL THEN 'no_pool' END AS reason
 FROM placed"""
 
+ARCHIVE_IMPORT_JOB = f"""
+WITH files AS (
+    SELECT file_id, sum(max(line_no)) OVER (ORDER BY min(file_name), file_id) - max(line_no) AS lines_before
+    FROM export_lines GROUP BY file_id)
+SELECT obs_id AS source_id, 0::BIGINT AS line_no, obs_id, ts, {POOL},
+       if(isfinite(spot_price), spot_price, NULL) AS spot_price,
+       if(isfinite(ondemand_price), ondemand_price, NULL) AS ondemand_price, split
+FROM spot_prices
+UNION ALL
+SELECT file_id, line_no, ((SELECT coalesce(max(obs_id), 0) FROM spot_prices) + 2 * (lines_before + line_no))::BIGINT,
+       ts, {POOL}, spot_price, ondemand_price, 'train'
+FROM ({_JUDGED_LINES}) JOIN files USING (file_id)
+WHERE status = 'ok' AND well_formed AND ts IS NOT NULL AND spot_price IS NOT NULL"""
+
 INGEST_PRICE_EXPORTS = f"""
 SELECT file_id, line_no, ts, {POOL}, instance_type || '_' || az AS pool_id, spot_price, ondemand_price,
        least(spot_price / ondemand_price, 10) AS price_ratio, greatest(1 - price_ratio, 0) AS discount

@@ -7,7 +7,10 @@ import pytest
 from spotgauge.jobs import archive, ingest
 from spotgauge.session import session_options
 from spotgauge.sources.csv_folder import read_lines
+from spotgauge.sources.sinks import current_output
 from spotgauge.sources.store import Store
+from spotgauge.sources.tables import SPOT_PRICES
+from tests.builders import hourly, write_table
 
 HEADER = "Timestamp,AZ,InstanceType,SpotPrice,OnDemandPrice"
 GOOD_LINE = "2024-10-18 06:00:00,north-x-1a,m1,0.25,1"
@@ -102,6 +105,21 @@ def test_periods_are_combined_into_an_uncleaned_archive(spark, tmp_path):
         archive.import_prices(spark, train, quarters, str(tmp_path / "data"), strict_times=True)
 
 
+@pytest.mark.parametrize("obs_id", [7, 2**63 - 1], ids=["room above", "no room above"])
+def test_files_extend_an_archive_once(spark, tmp_path, obs_id):
+    output, earlier = str(tmp_path / "data"), (obs_id, *hourly([0.3])[0])
+    archive.start_archive(spark, write_table(tmp_path, SPOT_PRICES, [earlier]), output)
+    train = write(tmp_path, "2024.csv", HEADER, GOOD_LINE, GOOD_LINE, "soon,north-x-1a,m1,0.25,1")
+    test = write(tmp_path, "2025.csv", HEADER, "2025-04-01 00:00:00,,m1,-3,", "2025-04-02 00:00:00,a,m1,inf,1")
+    archive.extend_archive(spark, output, train)
+    archive.extend_archive(spark, output, train, test)
+    polls = SPOT_PRICES.load(spark, output).collect()
+    assert earlier in polls and len({row.obs_id for row in polls}) == 4
+    assert sorted(row[5::2] for row in polls) == [(-3, "test"), (0.25, "train"), (0.25, "train"), (0.3, "test")]
+    (report,) = spark.read.json(current_output(spark, f"{output}/imports").path("added")).collect()
+    assert report.asDict() == {"split": "test", "rows_added": 1, "first_date": "2025-04-01", "last_date": "2025-04-01"}
+
+
 def test_an_ambiguous_header_stops_an_import(spark, tmp_path):
     file = write(tmp_path, "twice.csv", HEADER + ",spot price usd", GOOD_LINE)
     with pytest.raises(ValueError, match="twice.csv: ambiguous"):
