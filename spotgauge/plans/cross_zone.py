@@ -9,11 +9,12 @@ from spotgauge.jobs import monitor, regional_risk
 from spotgauge.keys import MARKET
 from spotgauge.operators import decisions, regional, regional_reports, zones
 from spotgauge.operators.calendar import EventCalendar
+from spotgauge.operators.deliveries import current_outside_risk
 from spotgauge.operators.histogram import daily_histogram
 from spotgauge.plans.inputs import standard_polls
 from spotgauge.sources.scratch import scratch_folder
 from spotgauge.sources.sinks import replacing_output
-from spotgauge.sources.tables import SPOT_PRICES, STRESS_EVENTS
+from spotgauge.sources.tables import OUTSIDE_RISK, SPOT_PRICES, STRESS_EVENTS
 
 
 def _aligned(spark: SparkSession, data_dir: str) -> zones.AlignedZones:
@@ -135,3 +136,8 @@ def daily_risk_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_risk_decision(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each market's most recent daily risk, how stale it is, and the action it calls for."""
     return decisions.latest_decisions(_daily(spark, data_dir))
+
+
+def regional_alert_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which of an outside model's pool alerts the regional risk of the whole market confirms."""
+    return decisions.validate_alerts(current_outside_risk(OUTSIDE_RISK.load(spark, data_dir)), _daily(spark, data_dir))

@@ -1,6 +1,6 @@
 """DuckDB SQL for the queries in `cross_zone`."""
 
-from spotgauge.plans.inputs_sql import MARKET, POOL, TEST_POLLS, clip, exact_mean
+from spotgauge.plans.inputs_sql import DAILY_OUTSIDE_RISK, MARKET, POOL, TEST_POLLS, clip, exact_mean
 from spotgauge.plans.profiles_sql import ZONE_DISCOUNT_BASELINE
 
 _CATEGORIES = "['Low', 'Moderate', 'High', 'Critical', 'Extreme']"
@@ -208,3 +208,9 @@ FROM ({REGIONAL_RISK_JOB})"""
 LATEST_RISK_DECISION = f"""
 SELECT {MARKET}, date, regional_risk, (max(date) OVER () - date)::INT AS days_behind, {_RECOMMENDATION} AS action
 FROM ({REGIONAL_RISK_JOB}) QUALIFY date = max(date) OVER (PARTITION BY {MARKET})"""
+
+REGIONAL_ALERT_VALIDATION = f"""
+SELECT {POOL}, date, anomaly_risk, regional_risk, sync_stress,
+       CASE WHEN regional_risk IS NULL THEN 'unscored' WHEN regional_risk < 20 - 1e-9 THEN 'unconfirmed'
+            ELSE 'confirmed' END AS verdict
+FROM ({DAILY_OUTSIDE_RISK}) LEFT JOIN ({REGIONAL_RISK_JOB}) USING ({MARKET}, date) WHERE anomaly_risk > 40 + 1e-9"""

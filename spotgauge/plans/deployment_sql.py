@@ -1,7 +1,7 @@
 """DuckDB SQL for the queries in `deployment` that train no model."""
 
 from spotgauge.plans.cross_zone_sql import REGIONAL_RISK_JOB, band
-from spotgauge.plans.inputs_sql import DAILY_FORECASTS, MARKET, POOL, TEST_POLLS, VALID_POLLS
+from spotgauge.plans.inputs_sql import DAILY_FORECASTS, DAILY_OUTSIDE_RISK, MARKET, POOL, TEST_POLLS, VALID_POLLS
 
 
 def _iso_text(ts: str) -> str:
@@ -23,9 +23,7 @@ FROM watched JOIN types USING (region) GROUP BY region, instance_types"""
 
 ENSEMBLE_DECISION_JOB = f"""
 WITH actuals AS (SELECT {POOL}, ts::DATE AS date, avg(price_ratio) AS actual FROM ({TEST_POLLS}) GROUP BY ALL),
-anomalies AS (
-    SELECT {POOL}, risk_date AS date, arg_max(anomaly_risk, report_id) AS anomaly_risk
-    FROM outside_risk WHERE isfinite(outside_risk.anomaly_risk) GROUP BY ALL)
+anomalies AS ({DAILY_OUTSIDE_RISK})
 SELECT {POOL}, date, anomaly_risk, regional_risk, abs(predicted_ratio - actual) / actual AS forecast_error,
        0.35 * anomaly_risk + 0.35 * regional_risk + 30 * forecast_error AS combined_risk,
        {band("combined_risk", (30, 50), ("USE_SPOT", "USE_SPOT_WITH_MONITORING", "MIGRATE_TO_ON_DEMAND"))} AS action

@@ -58,4 +58,8 @@ DAILY_FORECASTS = f"""
 SELECT {POOL}, forecast_date AS date, arg_max(predicted_ratio, forecast_id) AS predicted_ratio
 FROM price_forecasts WHERE isfinite(price_forecasts.predicted_ratio) GROUP BY ALL"""
 
+DAILY_OUTSIDE_RISK = f"""
+SELECT {POOL}, risk_date AS date, arg_max(anomaly_risk, report_id) AS anomaly_risk
+FROM outside_risk WHERE isfinite(outside_risk.anomaly_risk) AND COLUMNS(*) IS NOT NULL GROUP BY ALL"""
+
 LOGGED_SCORES = "SELECT DISTINCT * FROM member_scores"

@@ -9,6 +9,7 @@ from spotgauge.operators.cleaning import Scope, standardize
 from spotgauge.operators.profiling import zone_inventory
 from spotgauge.plans.catalog import QUERIES
 from spotgauge.session import session_options
+from spotgauge.settings import SLICE_ROWS
 from spotgauge.sources.scratch import materialize, scratch_scope
 from spotgauge.sources.tables import SPOT_PRICES
 
@@ -41,6 +42,14 @@ def test_polls_are_shuffled_no_more_than_needed(spark, small_dir, name, shuffles
     assert not re.search("CartesianProduct|NestedLoopJoin|SinglePartition|EvalPython", plan)
 
 
+def test_a_cut_pool_is_windowed_by_slice_in_the_same_single_shuffle(spark, awkward_dir):
+    with session_options(spark, {SLICE_ROWS.key: 500}):
+        plan = plan_of(QUERIES["production_features"](spark, awkward_dir))
+    assert count_of("Exchange", plan) == 1
+    assert re.search(r"hashpartitioning\(region#\d+, instance_type#\d+, az#\d+, _is_cut#\d+, _slice#", plan)
+    assert not re.search("CartesianProduct|NestedLoopJoin|SinglePartition|EvalPython", plan)
+
+
 def test_newest_polls_are_trimmed_before_the_shuffle(spark, small_dir):
     assert count_of("WindowGroupLimit", plan_of(QUERIES["latest_pool_history"](spark, small_dir))) == 2
 
