@@ -23,7 +23,10 @@ def named_percentiles(prefix: str, percents: Sequence[int]) -> dict[str, float]:
 
 
 def describe(rows: DataFrame, keys: Sequence[str], percentiles: Percentiles, *aggregates: Column) -> DataFrame:
-    """One row per group with `aggregates` and the linearly interpolated percentiles of the non-null values."""
+    """One row per group with `aggregates` and the linearly interpolated percentiles of the non-null values.
+
+    The aggregates may use only the measured columns.
+    """
     keys, census = list(keys), Census.of(rows, keys)
     light = rows if census.heavy is None else rows.join(census.heavy, keys, "left_anti")
     # Merging partial buffers is as much work as filling them, so ordinary groups are brought together first.
@@ -31,7 +34,7 @@ def describe(rows: DataFrame, keys: Sequence[str], percentiles: Percentiles, *ag
     described = summarize(gathered, keys, percentiles, F.percentile, *aggregates)
     if census.heavy is None:
         return described
-    heavy = rows.join(census.heavy, keys, "left_semi")
+    heavy = materialize(rows.select(*keys, *percentiles).join(census.heavy, keys, "left_semi"))
     ranked = heavy.groupBy(*keys).agg(F.count("*"), *aggregates).join(_ranked(heavy, keys, percentiles), keys, "left")
     return described.unionByName(ranked.select(*described.columns))
 

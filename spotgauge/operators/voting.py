@@ -8,6 +8,7 @@ from spotgauge.functions.numeric import ColumnOrName, add_up, as_column, clip, f
 from spotgauge.keys import POOL, POOL_DAY
 from spotgauge.operators.cleaning import with_date
 from spotgauge.operators.skew import Lookup
+from spotgauge.sources.scratch import materialize
 
 # The members of the ensemble, and the columns with their probabilities of coming stress.
 MEMBERS = {"forest": "prob_forest", "boosted": "prob_boosted", "logistic": "prob_logistic"}
@@ -50,6 +51,7 @@ def _boosted_days(voted: DataFrame, forecasts: DataFrame, *aggregates: Column) -
 def boost_polls(voted: DataFrame, forecasts: DataFrame) -> DataFrame:
     """Voted polls whose score is replaced by their day's boosted one. Vote and probability stay their own."""
     boost = ("forward_tightening", "risk_boost", "risk_score")
+    voted = materialize(voted.select("obs_id", *POOL, "ts", "discount", "risk_pred", "risk_prob", "risk_score"))
     days = Lookup.of(_boosted_days(voted, forecasts).select(*POOL_DAY, *boost), POOL_DAY)
     polls = days.attach(with_date(voted).drop("risk_score"))
     return polls.select("obs_id", *POOL, "ts", "risk_pred", "risk_prob", *boost)

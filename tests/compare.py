@@ -6,6 +6,7 @@ from pathlib import Path
 import duckdb
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 from spotgauge.plans.catalog import QUERIES
 
@@ -57,3 +58,7 @@ def assert_includes(result: pa.Table, expected: pa.Table) -> None:
 def sql_of(name: str) -> str | None:
     """The SQL that restates a ready-made query, if there is any."""
     return getattr(importlib.import_module(f"{QUERIES[name].__module__}_sql"), name.upper(), None)
+
+
+def plan_of(rows: DataFrame) -> str:
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")

@@ -12,10 +12,7 @@ from spotgauge.session import session_options
 from spotgauge.settings import SLICE_ROWS
 from spotgauge.sources.scratch import materialize, scratch_scope
 from spotgauge.sources.tables import SPOT_PRICES
-
-
-def plan_of(rows) -> str:
-    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+from tests.compare import plan_of
 
 
 def count_of(operator, plan) -> int:
