@@ -1,14 +1,16 @@
 """Encoding texts with a `tokenizers` file, each distinct word only once.
 
-The tokenizer's pre-tokenizer always cuts between a word and the blank, comma or full stop after it. Texts are cut at
-the same places, only fragments that the worker has not met are encoded, and the ids are put back in order. The ids
-equal those of encoding whole texts, at a fraction of the time, and a very long text never becomes one huge encoding.
+The tokenizer's pre-tokenizer always cuts between a word and the blank or punctuation after it. Texts are cut at the
+same places, only fragments that the worker has not met are encoded, and the ids are put back in order. The ids equal
+those of encoding whole texts, at a fraction of the time, and a very long text never becomes one huge encoding.
 """
 
 import os
+import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import batched, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -16,13 +18,19 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 _CHUNK_BYTES = 2 * 1024 * 1024
-_FRAGMENTS_PER_CALL = 256
 # About 90 MB in each Python worker.
 _REMEMBERED_FRAGMENTS = 690_000
 _LONGEST_REMEMBERED = 48
 
-# Made up to show whether a tokenizer lets a token span any kind of cut.
-_PROBE = "It's one of the 12.5%, or so.\n\nÉté  à\u00a0 Köln,\tthe U.S. said...\r\n'll end.) www.example.com ".encode()
+_PUNCTUATION = '!"#$%&()*,.:;?'
+_IS_PUNCTUATION = np.isin(np.arange(256), list(_PUNCTUATION.encode()))
+_LATIN_GREEK_CYRILLIC = [letter for letter in map(chr, range(0x530)) if letter.isalpha()]
+
+# Made up to show whether a tokenizer lets a token span any kind of cut, or splits a run of letters.
+_PROBE = (
+    "It's one of the 12.5%, or so.\n\nÉté  à\u00a0 Köln,\tthe U.S. said...\r\n'll end.) www.example.com\nnext.\nLine "
+    f"camelCase HTTPServer ΟΔΟΣ mixedслово {'long' * 50} {'x'.join(_PUNCTUATION)}x "
+)
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -45,30 +53,53 @@ def _flattened(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _word_ends(content: np.ndarray) -> np.ndarray:
-    """For each byte but the first: is it a blank after a visible character, or a comma or full stop after a letter?"""
+    """For each byte but the first, whether a text can be cut before it.
+
+    That is so for a blank after a visible character, for punctuation after a letter, and for a letter after a lone line
+    feed.
+    """
     before, here = content[:-1], content[1:]
     after_visible = (before > 0x20) & (before < 0x7F)
     # No two-byte character from U+00C0 on is white space.
     after_visible[1:] |= (content[:-2] >= 0xC3) & (content[:-2] <= 0xDF)
-    after_letter = ((before | 0x20) >= ord("a")) & ((before | 0x20) <= ord("z"))
-    is_blank, is_stop = (here == ord(" ")) | (here == ord("\n")), (here == ord(",")) | (here == ord("."))
-    return after_visible & is_blank | after_letter & is_stop
+    is_letter = ((content | 0x20) >= ord("a")) & ((content | 0x20) <= ord("z"))
+    ends_line = after_visible & (here == ord("\n"))
+    is_cut = ends_line | after_visible & (here == ord(" ")) | is_letter[:-1] & _IS_PUNCTUATION[here]
+    is_cut[1:] |= ends_line[:-1] & is_letter[2:]
+    return is_cut
+
+
+def _spellings(tokenizer: Tokenizer) -> dict[str, str]:
+    """What the model gets to see for each letter that stays within its word, and for a space before the word."""
+
+    def pieces(text: str) -> list[str]:
+        text = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)] if tokenizer.pre_tokenizer else []
+
+    letters = {letter: found[0][1:-1] for letter in _LATIN_GREEK_CYRILLIC if len(found := pieces(f"a{letter}a")) == 1}
+    return letters | {" ": "".join(pieces(" a"))[:-1]}
 
 
 class Encoder:
-    """A tokenizer with a bounded memory of fragments. It encodes whole texts if its tokens can span a cut."""
+    """A tokenizer with a bounded memory of fragments. If cutting changes the ids of a probe, it gets whole texts."""
 
     def __init__(self, path: str, end_id: int):
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._separator = next(iter(self._tokenizer.get_added_tokens_decoder().items()), None)
-        self._known: dict[bytes, bytes] = {}
-        self._end_id = end_id
+        self._model, self._end_id = self._tokenizer.model, end_id
         self.id_count = max(self._tokenizer.get_vocab_size(), end_id + 1)
         self.id_type = np.dtype("<u2" if self.id_count <= 1 << 16 else "<u4")
+
+        spellings = _spellings(self._tokenizer)
+        self._spellings = str.maketrans(spellings)
+        self._plain_word = re.compile(f" ?[a{''.join(spellings).strip()}]+")
+        self._known: dict[bytes, bytes] = {}
         self._cuts_words = True
-        self._cuts_words = self.encode(pa.array([_PROBE]))[0][:-1].tolist() == self._ids_of(_PROBE).tolist()
+        added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        probe = " ".join([_PROBE, *added, "end"])
+        expected = self._tokenizer.encode(probe, add_special_tokens=False).ids
+        self._cuts_words = self.encode(pa.array([probe]))[0][:-1].tolist() == expected
         self._known.clear()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -102,28 +133,18 @@ class Encoder:
             while len(known) > _REMEMBERED_FRAGMENTS * 3 // 4:
                 known.popitem()
         encoded = list(map(known.get, fragments))
-        for places in batched((place for place, ids in enumerate(encoded) if ids is None), _FRAGMENTS_PER_CALL):
-            unknown = [fragments[place] for place in places]
-            for place, fragment, ids in zip(places, unknown, self._encode_each(unknown)):
-                encoded[place] = ids
-                if len(fragment) <= _LONGEST_REMEMBERED:
-                    known[fragment] = ids
+        for place in [place for place, ids in enumerate(encoded) if ids is None]:
+            fragment = fragments[place]
+            encoded[place] = array(self.id_type.char, self._ids_of(fragment.decode(errors="replace"))).tobytes()
+            if len(fragment) <= _LONGEST_REMEMBERED:
+                known[fragment] = encoded[place]
         return encoded
 
-    def _encode_each(self, fragments: list[bytes]) -> list[bytes]:
-        """One call serves many fragments if a special token, which none of them holds, can stand between them."""
-        if self._cuts_words and self._separator:
-            separator_id, separator = self._separator
-            ids = self._ids_of(separator.content.encode().join(fragments))
-            gaps = np.flatnonzero(ids == separator_id).tolist()
-            if len(gaps) == len(fragments) - 1:
-                content, width = ids.tobytes(), ids.itemsize
-                return [content[(gap + 1) * width : end * width] for gap, end in pairwise([-1, *gaps, len(ids)])]
-        return [self._ids_of(fragment).tobytes() for fragment in fragments]
-
-    def _ids_of(self, text: bytes) -> np.ndarray:
-        (encoding,) = self._tokenizer.encode_batch_fast([text.decode(errors="replace")], add_special_tokens=False)
-        return np.array(encoding.ids, self.id_type)
+    def _ids_of(self, fragment: str) -> list[int]:
+        # Normalising and splitting take most of a tokenizer's time, and a plain word can go straight to its model.
+        if self._cuts_words and self._plain_word.fullmatch(fragment):
+            return [token.id for token in self._model.tokenize(fragment.translate(self._spellings))]
+        return self._tokenizer.encode(fragment, add_special_tokens=False).ids
 
 
 @lru_cache(maxsize=1)

@@ -29,6 +29,13 @@ def test_any_text_gets_the_tokenizers_own_ids(name, texts):
     assert encoded(load_encoder(tokenizer_path(name), 2), texts) == [plain_ids(name, text) for text in texts]
 
 
+@pytest.mark.parametrize("name", [STORE_TOKENIZER, PACKING_TOKENIZER])
+def test_every_short_character_gets_its_ids_in_every_place_of_a_word(name):
+    encoder = load_encoder(tokenizer_path(name), 2)
+    texts = [f"{char} a{char}b {char}{char}\n{char}x e{char}, x{char}\nA" for char in map(chr, range(0x900))]
+    assert encoder._cuts_words and encoded(encoder, texts) == [plain_ids(name, text) for text in texts]
+
+
 def test_a_full_memory_stays_bounded_and_changes_no_id(monkeypatch):
     monkeypatch.setattr(tokenizing, "_REMEMBERED_FRAGMENTS", 800)
     encoder = Encoder(tokenizer_path(STORE_TOKENIZER), 2)
