@@ -25,7 +25,7 @@ from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from xxhash import xxh64_intdigest
+from xxhash import xxh64_digest
 
 from spotgauge.llm import perfect_hash
 from spotgauge.llm.rows import ROW_KEY, row_key
@@ -135,7 +135,7 @@ class TokenStore:
     def get(self, doc_id: int) -> np.ndarray | None:
         """One document's ids, or None if it is absent, in three small reads whatever the size of the store."""
         key = np.array([doc_id], "<i8")
-        part = xxh64_intdigest(key.tobytes(), _SPARK_HASH_SEED) % len(self.part_sizes)
+        part = int.from_bytes(xxh64_digest(key.tobytes(), _SPARK_HASH_SEED), signed=True) % len(self.part_sizes)
         if not self.part_sizes[part]:
             return None
         with _open(_index_uri(self.folder, part)) as index:
