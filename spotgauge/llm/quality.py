@@ -37,7 +37,7 @@ FEATURE_COUNT = _STATISTICS + _METADATA_SLOTS + _WORD_SLOTS
 # The optimiser moves all weights equally fast. Small values keep the many hashed features from learning label noise.
 _HASHED_VALUE = 0.1
 
-_EXAMPLES_PER_TASK = 2000
+_EXAMPLES_PER_STEP = 500
 _CERTAIN_LOG_ODDS = 20.0
 
 _LOWER, _UPPER, _DIGIT, _BLANK, _STOP, _SYMBOL, _NON_ASCII = range(7)
@@ -143,8 +143,12 @@ class QualityModel:
         constant = cls(_CERTAIN_LOG_ODDS, np.zeros(FEATURE_COUNT), np.zeros((FEATURE_COUNT, rank)), tuple(metadata))
         if good in (0, count):
             return constant if good == count else replace(constant, bias=-_CERTAIN_LOG_ODDS)
-        spread = examples.repartition(math.ceil(count / _EXAMPLES_PER_TASK))
-        machine = FMClassifier(factorSize=rank, maxIter=steps, stepSize=0.1, regParam=0.002, seed=0).fit(spread)
+        # A step's few examples are not worth several tasks, and drawing them from a fixed order makes reruns agree.
+        laid_out = examples.coalesce(1).sortWithinPartitions("doc_id")
+        batch_share = min(1.0, _EXAMPLES_PER_STEP / count)
+        machine = FMClassifier(
+            factorSize=rank, maxIter=steps, miniBatchFraction=batch_share, stepSize=0.1, regParam=0.002, seed=0
+        ).fit(laid_out)
         return cls(machine.intercept, machine.linear.toArray(), machine.factors.toArray(), tuple(metadata))
 
     def probability(self, indices: np.ndarray, values: np.ndarray) -> float:
