@@ -41,4 +41,6 @@ def one_of_each(rows: DataFrame, key: str, order: Column) -> DataFrame:
 
 def pick(documents: DataFrame, picks: DataFrame, key: Column | None = None) -> DataFrame:
     """`picks`, each with the `document` that its `ROW_KEY` names. Any one of the rows with that key stands for all."""
+    # With keys of exactly the same type, the join reuses the window's shuffle of the texts.
+    key = (row_key() if key is None else key).cast(picks.schema[ROW_KEY].dataType)
     return one_of_each(boxed(documents, key), ROW_KEY, F.col(ROW_KEY)).join(picks, ROW_KEY)

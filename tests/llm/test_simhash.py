@@ -13,9 +13,11 @@ from xxhash import xxh64_intdigest
 from spotgauge.llm.bit_slices import close_pairs
 from spotgauge.llm.components import EDGE_SCHEMA, connected_components
 from spotgauge.llm.simhash import _buckets, drop_near_duplicates, link_fingerprints, near_duplicate_groups, simhash
+from spotgauge.llm.tables import DOCUMENTS
 from spotgauge.session import session_options
 from tests.builders import frame
-from tests.llm.corpus import assert_documents, bag, odd_rows
+from tests.compare import plan_of
+from tests.llm.corpus import LARGE_DATA_PLANS, assert_documents, bag, odd_rows
 
 
 def signed(value):
@@ -101,5 +103,11 @@ def test_one_row_of_each_group_stays_unchanged(odd, judged):
     assert_documents(drop_near_duplicates(odd), list({leader for _, _, leader in judged}))
 
 
+def test_the_texts_that_stay_are_shuffled_once(spark, small_dir):
+    with session_options(spark, LARGE_DATA_PLANS):
+        plan = plan_of(drop_near_duplicates(DOCUMENTS.load(spark, small_dir)))
+    assert len(re.findall(r"Exchange\nInput .*document#", plan)) == 1
+
+
 def test_an_empty_table_stays_empty(empty):
     assert_documents(drop_near_duplicates(empty), [])
