@@ -30,6 +30,7 @@ from xxhash import xxh64_digest
 from spotgauge.llm import perfect_hash
 from spotgauge.llm.rows import ROW_KEY, row_key
 from spotgauge.llm.tokenizing import load_encoder
+from spotgauge.operators.skew import shuffle_partitions
 from spotgauge.shipping import ship_package
 from spotgauge.sources.files import Location
 
@@ -118,7 +119,7 @@ class TokenStore:
         shards = catalog.groupBy("shard").agg(F.sum("n_tokens").alias("ids"), F.count("doc_id").alias("keys")).collect()
         lengths = {shard.shard: shard.ids for shard in shards}
         starts = accumulate((lengths.get(shard, 0) for shard in range(max(lengths, default=0))), initial=0)
-        parts = max(1, math.ceil(sum(shard["keys"] for shard in shards) / keys_per_part))
+        parts = max(shuffle_partitions(spark), math.ceil(sum(shard["keys"] for shard in shards) / keys_per_part))
         manifest = {
             "id_type": load_encoder(tokenizer_file, end_id).id_type.str,
             "shard_starts": list(starts),
