@@ -33,8 +33,8 @@ def feature_vector(features: Sequence[str]) -> Column:
 class Samples:
     """All rows of the pools that have enough to learn from.
 
-    `rows` has its own columns, the standardised features `x`, the `label` and `is_fitted`. Both `rows` and `pools` have
-    the number of fitted `samples` of the pool, and their `label_mean` and `label_scale`.
+    `rows` has its own columns, the `unscaled` and the standardised features `x`, the `label` and `is_fitted`. Both
+    `rows` and `pools` have the number of fitted `samples` of the pool, and their `label_mean` and `label_scale`.
     """
 
     rows: DataFrame
@@ -66,10 +66,10 @@ class Samples:
         )
         pools = Lookup.of(moments.where("is_eligible").drop("is_eligible"), POOL)
         x = F.transform(
-            feature_vector(features),
+            "unscaled",
             lambda value, place: finite(rescale(value, F.col("centers")[place], F.col("spreads")[place])),
         )
-        scaled = pools.attach(rows, reused=True).withColumn("x", x)
+        scaled = pools.attach(rows, reused=True).withColumn("unscaled", feature_vector(features)).withColumn("x", x)
         return cls(scaled.drop("centers", "spreads"), pools.facts.drop("centers", "spreads"))
 
     @property
