@@ -8,7 +8,7 @@ partitions.
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spotgauge.llm.rows import bind, text_of
@@ -102,36 +102,53 @@ def fingerprint_documents(documents: DataFrame) -> DataFrame:
     return documents.select("doc_id", signatures(text_of()).alias("signatures"))
 
 
+def candidate_pairs(asked: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """The (`query_set_id`, `set_id`) that can be alike enough. Both sides have one row per `set_id` and `signatures`.
+
+    In any one order of all signatures, two such sets share one among the first `1 - threshold` of each, so only those
+    are indexed and no match is lost. The rarest come first, which keeps a passage that many texts share out of the
+    index unless it makes up nearly all of a text.
+    """
+    own = F.col("signatures")
+    counts = sets.select(F.explode(own).alias("signature")).groupBy("signature").agg(F.count("*").alias("holders"))
+    shared = Lookup.of(counts.where("holders > 1"), ["signature"])
+
+    def rarest(rows: DataFrame) -> DataFrame:
+        members = rows.select(
+            "set_id",
+            length_partition(own, threshold).alias("partition"),
+            (F.floor(F.size(own) * (1 - threshold + _SLACK)) + 1).alias("indexed"),
+            F.explode(own).alias("signature"),
+        )
+        place = F.row_number().over(Window.partitionBy("set_id").orderBy(F.asc_nulls_first("holders"), "signature"))
+        ranked = shared.attach(members, "left", spread_by="set_id").withColumn("place", place)
+        return materialize(ranked.where("place <= indexed").select("set_id", "partition", "signature"))
+
+    neighbours = F.explode(F.sequence(F.col("partition") - 1, F.col("partition") + 1))
+    probes = rarest(asked).withColumnRenamed("set_id", "query_set_id").withColumn("partition", neighbours)
+    hits = Lookup.of(probes, ["partition", "signature"]).attach(rarest(sets), spread_by="set_id")
+    return hits.select("query_set_id", "set_id").distinct()
+
+
 def find_matches(queries: DataFrame, corpus: DataFrame, threshold: float = 0.8) -> DataFrame:
     """Search fingerprinted `queries` in a fingerprinted `corpus`: `query_id`, `doc_id`, `copies` and `likeness`.
 
     Rows of the corpus with equal sets are reported once, under their smallest `doc_id` and with their number of
-    `copies`. Two sets that are alike enough share a signature among the first `1 - threshold` of each, so only those
-    are indexed, by length partition, and no match is lost.
+    `copies`. Only the `candidate_pairs` are compared.
     """
 
     def stored(rows: DataFrame) -> DataFrame:
         return materialize(rows.withColumn("set_id", F.sha2(as_text(F.col("signatures")), 256)))
 
-    own = F.col("signatures")
-    leading = F.explode(F.slice(own, 1, F.floor(F.size(own) * (1 - threshold + _SLACK)).cast("int") + 1))
-    partition = length_partition(own, threshold)
     sets = stored(corpus.groupBy("signatures").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")))
     asked = stored(queries.select(F.col("doc_id").alias("query_id"), "signatures").distinct())
-    asked = asked.withColumnRenamed("set_id", "query_set_id")
-
-    index = sets.select("set_id", partition.alias("partition"), leading.alias("signature"))
-    probes = (
-        asked.select("query_set_id", partition.alias("partition"), leading.alias("signature"))
-        .withColumn("partition", F.explode(F.sequence(F.col("partition") - 1, F.col("partition") + 1)))
-        .distinct()
-    )
-    hits = Lookup.of(probes, ["partition", "signature"]).attach(index, spread_by="set_id")
-    candidates = materialize(hits.select("query_set_id", "set_id").distinct())
+    candidates = materialize(candidate_pairs(asked.drop("query_id").distinct(), sets, threshold))
     with_sets = Lookup.of(sets, ["set_id"]).attach(candidates, spread_by="query_set_id")
-    query_sets = Lookup.of(asked.withColumnRenamed("signatures", "query_signatures"), ["query_set_id"])
+    query_sets = asked.withColumnsRenamed({"set_id": "query_set_id", "signatures": "query_signatures"})
+    alike = likeness(F.col("query_signatures"), F.col("signatures"), threshold)
     return (
-        query_sets.attach(with_sets, spread_by="set_id")
-        .select("query_id", "doc_id", "copies", likeness(F.col("query_signatures"), own, threshold).alias("likeness"))
+        Lookup.of(query_sets, ["query_set_id"])
+        .attach(with_sets, spread_by="set_id")
+        .select("query_id", "doc_id", "copies", alike.alias("likeness"))
         .where(F.col("likeness").isNotNull())
     )

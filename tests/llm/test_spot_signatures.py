@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from spotgauge.llm.spot_signatures import (
     ANCHORS,
     FUNCTION_WORDS,
+    candidate_pairs,
     find_matches,
     fingerprint_documents,
     likeness,
@@ -65,5 +66,11 @@ def test_search_finds_exactly_the_sets_that_are_alike_enough(spark, threshold):
     assert bag(find_matches(corpus.where("doc_id % 10 = 0"), corpus, threshold)) == bag(expected)
 
 
+def test_a_passage_that_all_texts_share_makes_no_candidates(spark, either_plan):
+    texts = [(number, f"{prose(1000, 200)}\n{prose(number, 200)}") for number in range(60)]
+    sets = fingerprint_documents(documents(spark, rows_of(texts))).withColumnRenamed("doc_id", "set_id")
+    assert bag(candidate_pairs(sets, sets, 0.8)) == bag([(number, number) for number in range(60)])
+
+
 def test_an_empty_table_has_no_matches(empty):
     assert find_matches(fingerprint_documents(empty), fingerprint_documents(empty)).isEmpty()
