@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spotgauge.keys import POOL_SCHEMA
 from spotgauge.operators.baselines import CONTEXT_STATISTICS, pool_context
-from spotgauge.operators.capacity import EventDetector, safe_returns
+from spotgauge.operators.capacity import EventDetector, safe_returns, stored_flags
 from spotgauge.operators.cleaning import keep_valid
 from spotgauge.sources.scratch import scratch_scope
 from spotgauge.sources.sinks import current_output, replacing_output
@@ -30,6 +30,6 @@ def load_context(spark: SparkSession, context: str) -> DataFrame:
 @scratch_scope()
 def find_episodes(spark: SparkSession, prices: Paths, context: str, output: str) -> DataFrame:
     """Find the shortages in prices against a saved context; write and return them as the table `episodes`."""
-    flagged = EventDetector(load_context(spark, context)).stored_flags(keep_valid(SPOT_PRICES.read(spark, prices)))
+    flagged = EventDetector(load_context(spark, context)).flags(keep_valid(SPOT_PRICES.read(spark, prices)))
     with replacing_output(spark, output) as out:
-        return out.table("episodes", safe_returns(flagged))
+        return out.table("episodes", safe_returns(stored_flags(flagged)))

@@ -9,6 +9,7 @@ from spotgauge.functions.numeric import steady_mean, steady_std
 from spotgauge.keys import POOL
 from spotgauge.operators.cleaning import is_train
 from spotgauge.operators.percentiles import describe, named_percentiles, summarize
+from spotgauge.operators.skew import Sample
 
 MIN_CONTEXT_ROWS = 100
 
@@ -42,7 +43,7 @@ def mean_and_std(column: str, prefix: str) -> list[Column]:
     return [steady_mean(column).alias(f"{prefix}_mean"), steady_std(column).alias(f"{prefix}_std")]
 
 
-def pool_context(valid: DataFrame) -> DataFrame:
+def pool_context(valid: DataFrame, sample: Sample | None = None) -> DataFrame:
     """The 24 statistics of ratio, price and discount of every pool with enough history."""
     context = describe(
         valid,
@@ -52,6 +53,7 @@ def pool_context(valid: DataFrame) -> DataFrame:
         *mean_and_std("price_ratio", "ratio"),
         *mean_and_std("spot_price", "price"),
         steady_mean("discount").alias("discount_mean"),
+        sample=sample,
     )
     return context.where(F.col("row_count") >= MIN_CONTEXT_ROWS).select(*POOL, "row_count", *CONTEXT_STATISTICS)
 
@@ -63,11 +65,12 @@ def sketch_pool_context(valid: DataFrame) -> DataFrame:
     return context.where(F.col("row_count") >= MIN_CONTEXT_ROWS)
 
 
-def discount_baseline(prices: DataFrame) -> DataFrame:
+def discount_baseline(prices: DataFrame, sample: Sample | None = None) -> DataFrame:
     """Each zone's discount over the training period."""
     percentiles = {"discount": {"discount_median": 0.5, **named_percentiles("discount", (5, 95))}}
     aggregates = [F.count("*").alias("row_count"), *mean_and_std("discount", "discount")]
-    return describe(prices.where(is_train()), POOL, percentiles, *aggregates)
+    training_sample = sample and sample.where(is_train())
+    return describe(prices.where(is_train()), POOL, percentiles, *aggregates, sample=training_sample)
 
 
 def ratio_baseline(prices: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from spotgauge.functions.clock import MICROS_PER_HOUR, epoch_micros, period_numb
 from spotgauge.functions.numeric import clip, flag, or_zero
 from spotgauge.keys import POOL
 from spotgauge.operators.series import Reach, Series, running_min, running_total
-from spotgauge.operators.skew import Census, Lookup, task_count
+from spotgauge.operators.skew import Census, Lookup, Sample, task_count
 
 # Prices are summed as whole multiples of 1e-12, so differences of running sums carry no rounding error.
 _UNITS_PER_PRICE = 1e12
@@ -24,7 +24,6 @@ _POLL = ("obs_id", *POOL, "ts")
 # With at most this many polls per span, a plain sliding frame is cheaper than marks. Both give the same result,
 # so a sample is enough to choose between them.
 _MAX_SLIDING_ROWS = 512
-_DENSITY_SAMPLE = 0.05
 
 # At equal times a value enters before any window is read, and leaves after all have been read.
 _ENTERS, _READS, _LEAVES = 0, 1, 2
@@ -94,32 +93,44 @@ def _statistics(hours: int) -> list[Column]:
     ]
 
 
-def with_recent_low(polls: DataFrame, column: str, hours: int) -> DataFrame:
+def sample_of_polls(polls: DataFrame) -> Sample:
+    """A stored sample that tells how many polls each pool has, and when."""
+    return Sample.draw(polls.select(*_POLL)).stored()
+
+
+def with_recent_low(polls: DataFrame, column: str, hours: int, sample: Sample | None = None) -> DataFrame:
     """Add `recent_low`: the pool's least value of `column` from `hours` before the poll up to it, both included."""
-    span, timed = hours * MICROS_PER_HOUR, polls.withColumn("at", epoch_micros("ts"))
-    periods = polls.sample(_DENSITY_SAMPLE, seed=0).groupBy(*POOL, period_number(epoch_micros("ts"), span)).count()
-    crowded = periods.where(F.col("count") > _MAX_SLIDING_ROWS * _DENSITY_SAMPLE)
+    span, sample = hours * MICROS_PER_HOUR, sample or sample_of_polls(polls)
+    periods = sample.rows.groupBy(*POOL, period_number(epoch_micros("ts"), span)).count()
+    crowded = periods.where(F.col("count") > _MAX_SLIDING_ROWS * sample.fraction)
     dense = Lookup.of(crowded.select(*POOL).distinct(), POOL)
-    sliding_low = F.min(column).over(Window.partitionBy(*POOL).orderBy("at").rangeBetween(-span, 0))
+    sliding_low = F.min(column).over(Window.partitionBy(*POOL).orderBy(epoch_micros("ts")).rangeBetween(-span, 0))
     if dense.is_empty:
-        return timed.withColumn("recent_low", sliding_low).drop("at")
-    sparse_lows = dense.attach(timed, "left_anti").withColumn("recent_low", sliding_low)
-    dense_lows = _low_by_marks(dense.attach(timed, "left_semi"), column, span)
-    return sparse_lows.unionByName(dense_lows).select(*polls.columns, "recent_low")
+        return polls.withColumn("recent_low", sliding_low)
 
+    def dense_marks(rows: DataFrame) -> DataFrame:
+        return _period_marks(dense.attach(rows, "left_semi"), span)
 
-def _low_by_marks(timed: DataFrame, column: str, span: int) -> DataFrame:
-    """With time cut into periods of one span, a window holds what entered earlier or leaves later in its period."""
-    kind = F.col("kind")
-    marks = (
-        timed.withColumn("kind", F.explode(F.lit([_ENTERS, _READS, _LEAVES])))
-        .withColumn("at", F.col("at") + span * flag(kind == _LEAVES))
+    sparse_lows = dense.attach(polls, "left_anti").withColumn("recent_low", sliding_low)
+    dense_lows = _low_by_marks(dense_marks(polls), column, sample.through(dense_marks))
+    return sparse_lows.unionByName(dense_lows.select(*sparse_lows.columns)).select(*polls.columns, "recent_low")
+
+
+def _period_marks(polls: DataFrame, span: int) -> DataFrame:
+    return (
+        polls.withColumn("kind", F.explode(F.lit([_ENTERS, _READS, _LEAVES])))
+        .withColumn("at", epoch_micros("ts") + span * flag(F.col("kind") == _LEAVES))
         .withColumn("period", period_number("at", span))
     )
-    series = Series.plan(marks, ("period", *POOL), ("at", "kind", "obs_id"))
+
+
+def _low_by_marks(marks: DataFrame, column: str, sample: Sample) -> DataFrame:
+    """With time cut into periods of one span, a window holds what entered earlier or leaves later in its period."""
+    kind = F.col("kind")
+    series = Series.plan(marks, ("period", *POOL), ("at", "kind", "obs_id"), sample=sample)
     scanned = series.scan(
         series.place(marks),
         entered=running_min(F.when(kind == _ENTERS, F.col(column))),
         leaving=running_min(F.when(kind == _LEAVES, F.col(column)), Reach.LATER),
     )
-    return scanned.where(kind == _READS).select(*timed.columns, F.least("entered", "leaving").alias("recent_low"))
+    return scanned.where(kind == _READS).withColumn("recent_low", F.least("entered", "leaving"))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spotgauge.functions.numeric import flag, unit_hash
-from spotgauge.operators.skew import GROUP_ROWS, PARTS
+from spotgauge.operators.skew import GROUP_ROWS, PARTS, Sample
 
 IS_CUT = "_is_cut"
 SLICE = "_slice"
@@ -23,6 +23,10 @@ _SAMPLES_PER_CONTEXT_ROW = 8
 _LOSSLESS_JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "mode": "FAILFAST"}
 
 
+def samples_per_slice(before: int, after: int) -> int:
+    return max(_MIN_SAMPLES, _SAMPLES_PER_CONTEXT_ROW * (before + after))
+
+
 @dataclass(frozen=True)
 class Cuts:
     """The cuts of all heavy groups.
@@ -39,17 +43,17 @@ class Cuts:
 
     @classmethod
     def choose(
-        cls, rows: DataFrame, heavy: DataFrame, keys: Sequence[str], order: Sequence[str], before: int, after: int
+        cls, sample: Sample, heavy: DataFrame, keys: Sequence[str], order: Sequence[str], before: int, after: int
     ) -> Self | None:
         """Cut the `heavy` groups of a `Census` into about their number of parts; None if no cut is possible.
 
         Cuts and context bounds come from a sample of the groups' distinct positions. The sample only balances the
         slices and never affects a result: any k sampled positions span at least k real ones.
         """
-        per_slice = max(_MIN_SAMPLES, _SAMPLES_PER_CONTEXT_ROW * (before + after))
-        sample = (
-            rows.join(heavy, list(keys))
-            .where(unit_hash(*order) < F.col(PARTS) * per_slice / F.col(GROUP_ROWS))
+        per_slice = samples_per_slice(before, after)
+        positions = (
+            sample.rows.join(heavy, list(keys))
+            .where(unit_hash(*order) < F.col(PARTS) * per_slice / (F.col(GROUP_ROWS) * sample.fraction))
             .select(*keys, *order)
             .distinct()
         )
@@ -60,7 +64,7 @@ class Cuts:
             F.lead(position, after).over(along).alias("context_until"),
         )
         chosen = (
-            sample.select(*keys, point.alias("point"), F.row_number().over(along).alias("number"))
+            positions.select(*keys, point.alias("point"), F.row_number().over(along).alias("number"))
             .where(F.col("number") % per_slice == 0)
             .groupBy(*keys)
             .agg(F.sort_array(F.collect_list("point")).alias("points"), F.count("*").cast("int").alias("_cut_count"))
@@ -73,7 +77,8 @@ class Cuts:
         counts, text = found["_cut_count"].to_pylist(), ",".join(array[1:-1] for array in found["points"].to_pylist())
         first_cuts = pa.array(accumulate(counts[:-1], initial=0), pa.int32())
         stretches = found.drop_columns("points").append_column("_first_cut", first_cuts)
-        groups = rows.sparkSession.createDataFrame(stretches, chosen.drop("points").schema.add("_first_cut", "integer"))
+        schema = chosen.drop("points").schema.add("_first_cut", "integer")
+        groups = heavy.sparkSession.createDataFrame(stretches, schema)
         points = F.from_json(F.lit(f"[{text}]"), chosen.schema["points"].dataType, _LOSSLESS_JSON)
         return cls(keys, order, F.broadcast(groups), points, max(counts))
 

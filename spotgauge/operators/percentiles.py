@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spotgauge.operators.series import Reach, Series, running_total
-from spotgauge.operators.skew import Census, task_count
+from spotgauge.operators.skew import Census, Sample, task_count
 from spotgauge.sources.scratch import materialize
 
 # For each measured column, the names of its output columns and their fractions.
@@ -22,12 +22,14 @@ def named_percentiles(prefix: str, percents: Sequence[int]) -> dict[str, float]:
     return {f"{prefix}_p{percent:02d}": percent / 100 for percent in percents}
 
 
-def describe(rows: DataFrame, keys: Sequence[str], percentiles: Percentiles, *aggregates: Column) -> DataFrame:
+def describe(
+    rows: DataFrame, keys: Sequence[str], percentiles: Percentiles, *aggregates: Column, sample: Sample | None = None
+) -> DataFrame:
     """One row per group with `aggregates` and the linearly interpolated percentiles of the non-null values.
 
-    The aggregates may use only the measured columns.
+    The aggregates may use only the measured columns. A stored `sample` of the rows saves a scan.
     """
-    keys, census = list(keys), Census.of(rows, keys)
+    keys, census = list(keys), Census.of(rows, keys, sample)
     light = rows if census.heavy is None else rows.join(census.heavy, keys, "left_anti")
     # Merging partial buffers is as much work as filling them, so ordinary groups are brought together first.
     gathered = light.repartition(task_count(rows.sparkSession, census.total_rows), *keys)

@@ -23,8 +23,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from spotgauge.functions.numeric import ColumnOrName, as_column
-from spotgauge.operators.cuts import IS_CUT, IS_OWN, SLICE, Cuts
-from spotgauge.operators.skew import Census, pin, task_count
+from spotgauge.operators.cuts import IS_CUT, IS_OWN, SLICE, Cuts, samples_per_slice
+from spotgauge.operators.skew import Census, Sample, pin, task_count
 from spotgauge.sources.scratch import materialize
 
 
@@ -76,11 +76,23 @@ class Series:
     cuts: Cuts | None
 
     @classmethod
-    def plan(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], before: int = 0, after: int = 0) -> Self:
-        """Size the groups and cut the heavy ones, for windows that reach `before` positions back and `after` ahead."""
-        census = Census.of(rows, keys)
+    def plan(
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        before: int = 0,
+        after: int = 0,
+        sample: Sample | None = None,
+    ) -> Self:
+        """Size the groups and cut the heavy ones, for windows that reach `before` positions back and `after` ahead.
+
+        This takes one scan of the keys and the order, or none if a stored `sample` of the rows is given.
+        """
+        sample = sample or Sample.draw(rows.select(*keys, *order), samples_per_slice(before, after)).stored()
+        census = Census.of(rows, keys, sample)
         tasks, is_skewed = task_count(rows.sparkSession, census.total_rows), census.heavy is not None
-        cuts = Cuts.choose(rows, census.heavy, keys, order, before, after) if is_skewed else None
+        cuts = Cuts.choose(sample, census.heavy, keys, order, before, after) if is_skewed else None
         return cls(tuple(keys), tuple(order), tasks, is_skewed, cuts)
 
     @property

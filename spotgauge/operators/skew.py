@@ -1,10 +1,10 @@
 """Finding groups that are too large for one task, and joining against them evenly."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spotgauge.functions.numeric import add_up, or_zero
@@ -42,6 +42,34 @@ def pin(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows.sparkSession.createDataFrame(rows.toArrow(), rows.schema))
 
 
+@dataclass(frozen=True)
+class Sample:
+    """A random `fraction` of some rows, by which to share out the work on them.
+
+    A job draws it once and hands it to its steps, so that they size up and cut their groups without scans of their own.
+    """
+
+    rows: DataFrame
+    fraction: float
+
+    @classmethod
+    def draw(cls, rows: DataFrame, per_part: int = 0) -> Self:
+        """Enough rows for a `Census`, and at least `per_part` for each part of a heavy group."""
+        per_slice = max(_SAMPLES_PER_SLICE, per_part * _PARTS_PER_SLICE)
+        fraction = min(1.0, per_slice / SLICE_ROWS.of(rows.sparkSession))
+        return cls(rows.sample(fraction, seed=0), fraction)
+
+    def stored(self) -> Self:
+        return self.through(materialize)
+
+    def through(self, step: Callable[[DataFrame], DataFrame]) -> Self:
+        """The sample of what `step` makes of the rows. The step must treat each row on its own."""
+        return replace(self, rows=step(self.rows))
+
+    def where(self, condition: Column) -> Self:
+        return self.through(lambda rows: rows.where(condition))
+
+
 @dataclass(frozen=True)
 class Census:
     """The estimated number of rows in a frame, and its groups that need several tasks.
@@ -57,11 +85,10 @@ class Census:
     heavy: DataFrame | None
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str]) -> Self:
-        spark = rows.sparkSession
-        slice_rows, most = SLICE_ROWS.of(spark), max_heavy_groups(spark)
-        fraction = min(1.0, _SAMPLES_PER_SLICE / slice_rows)
-        counts = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).count()
+    def of(cls, rows: DataFrame, keys: Sequence[str], sample: Sample | None = None) -> Self:
+        spark, sample = rows.sparkSession, sample or Sample.draw(rows.select(*keys))
+        slice_rows, most, fraction = SLICE_ROWS.of(spark), max_heavy_groups(spark), sample.fraction
+        counts = sample.rows.groupBy(*keys).count()
         # All ordinary groups are lumped together in one row, which sorts first.
         is_heavy = F.col("count") > slice_rows * fraction
         lumped = [is_heavy.alias("is_heavy"), *(F.when(is_heavy, F.col(key)).alias(key) for key in keys)]

@@ -16,7 +16,7 @@ from spotgauge.operators.baselines import mean_and_std
 from spotgauge.operators.cleaning import is_test, is_train
 from spotgauge.operators.cuts import IS_OWN
 from spotgauge.operators.series import Series
-from spotgauge.operators.skew import Lookup
+from spotgauge.operators.skew import Lookup, Sample
 from spotgauge.sources.scratch import materialize
 
 # Axis times for which a zone's last reading may stand in for a missing one.
@@ -76,7 +76,13 @@ class AlignedZones:
         return times.agg(*_stress(), *_divergence(), *_volatility(), *_compression())
 
 
-def align(polls: DataFrame, baselines: Lookup, keys: Sequence[str] = MARKET, row_id: str = "obs_id") -> AlignedZones:
+def align(
+    polls: DataFrame,
+    baselines: Lookup,
+    keys: Sequence[str] = MARKET,
+    row_id: str = "obs_id",
+    sample: Sample | None = None,
+) -> AlignedZones:
     """Align polls on the times at which any zone of their market was polled. Each group of `keys` has its own axis.
 
     Repeated polls are averaged, short gaps are bridged, and times at which a zone is still missing are dropped.
@@ -84,7 +90,8 @@ def align(polls: DataFrame, baselines: Lookup, keys: Sequence[str] = MARKET, row
     """
     needed = polls.select(row_id, *keys, "az", "ts", "discount", "spot_price")
     known = baselines.attach(needed, spread_by=row_id, reused=True)
-    axis = Series.plan(known, keys, ["ts"], before=MAX_FILL_STEPS)
+    known_sample = sample and sample.through(lambda rows: baselines.attach(rows, "left_semi", spread_by="ts"))
+    axis = Series.plan(known, keys, ["ts"], before=MAX_FILL_STEPS, sample=known_sample)
     if axis.has_heavy_groups:
         # No cut can part the repeats of one poll, so they are merged first, at the price of a second shuffle.
         readings = axis.spread(_average_repeats(known, keys))

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spotgauge.keys import POOL
 from spotgauge.operators import capacity, switching
-from spotgauge.operators.baselines import pool_context
-from spotgauge.operators.capacity import EventDetector
+from spotgauge.operators.capacity import flag_history, stored_flags
 from spotgauge.operators.cleaning import keep_watched
 from spotgauge.plans.inputs import valid_polls
 from spotgauge.sources.scratch import materialize
@@ -14,27 +13,23 @@ from spotgauge.sources.tables import WATCHLIST
 
 def capacity_event_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The polls that signal a shortage by a ratio spike, an absolute level or their pool's own percentiles."""
-    valid = valid_polls(spark, data_dir)
     signs = ("is_spike", "is_absolute_high", "is_ratio_high", "is_price_high", "is_discount_low", "is_event")
-    return EventDetector(pool_context(valid)).flags(valid).select("obs_id", *POOL, "ts", "price_ratio", *signs)
+    return flag_history(valid_polls(spark, data_dir)).select("obs_id", *POOL, "ts", "price_ratio", *signs)
 
 
 def capacity_event_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pool's events grouped into episodes, with the time until which to stay off spot."""
-    valid = valid_polls(spark, data_dir)
-    return capacity.episodes(EventDetector(pool_context(valid)).flags(valid))
+    return capacity.episodes(flag_history(valid_polls(spark, data_dir)))
 
 
 def safe_return_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each episode, the first later poll at which it is safe to return to spot."""
-    valid = valid_polls(spark, data_dir)
-    return capacity.safe_returns(EventDetector(pool_context(valid)).stored_flags(valid))
+    return capacity.safe_returns(stored_flags(flag_history(valid_polls(spark, data_dir))))
 
 
 def spot_usage_vs_target(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of time that each pool would have stayed on spot, against the target of 85 to 92 percent."""
-    valid = valid_polls(spark, data_dir)
-    return capacity.spot_usage(EventDetector(pool_context(valid)).stored_flags(valid))
+    return capacity.spot_usage(stored_flags(flag_history(valid_polls(spark, data_dir))))
 
 
 def pool_switch_candidates(spark: SparkSession, data_dir: str) -> DataFrame:

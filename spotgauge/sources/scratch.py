@@ -20,7 +20,7 @@ def shared_folder(spark: SparkSession) -> str:
         return configured
     if not context.master.startswith("local"):
         raise ValueError("Set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="spotgauge-"))
+    context.setCheckpointDir(TemporaryFolder(spark, tempfile.gettempdir(), "session").path)
     return context.getCheckpointDir()
 
 
@@ -53,8 +53,11 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once and cut their lineage. As Parquet, each later use reads only the columns it needs."""
+def materialize(rows: DataFrame, *apart_by: str) -> DataFrame:
+    """Compute rows once and cut their lineage. As Parquet, each later use reads only the columns it needs.
+
+    A filter on the flags `apart_by`, which become the last columns, reads only the rows that pass it.
+    """
     path = f"{scratch_folder(rows.sparkSession, 'stage')}/rows"
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=list(apart_by) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
