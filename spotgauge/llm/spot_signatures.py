@@ -33,15 +33,18 @@ FUNCTION_WORDS = """
 
 # Keeps rounding from pruning a pair that lies exactly on the threshold.
 _SLACK = 1e-9
+# Prose has an anchor about every eight words. Far beyond that, the anchors' chains no longer stand for the text.
+_MOST_WORDS_PER_SPOT, _LONG_STRETCH = 20, 50
 
 
 def signatures(text: Column, chain: int = 3, spacing: int = 1) -> Column:
     """The sorted, distinct 64-bit signatures of a text. The set is never empty, and equal for equal texts.
 
     Words are runs of letters and digits, in lower case. A chain takes every `spacing`-th content word after its anchor,
-    `chain` words in all or as many as are left. In a text without any chain, such as a list or another language, every
-    word is an anchor and none is skipped. A text without words, also a null one, has its own hash as its only
-    signature.
+    `chain` words in all or as many as are left. Where anchors are scarce, as in a list or another language, every word
+    also starts a chain that skips nothing: all through a text with less than one distinct chain per 20 words, and
+    otherwise on each stretch without a chain's anchor that has 50 words or half the text. A text without words, also a
+    null one, has its own hash as its only signature.
     """
 
     def signed(anchor: Column, followers: Column, first: Column) -> Column:
@@ -52,24 +55,37 @@ def signatures(text: Column, chain: int = 3, spacing: int = 1) -> Column:
         def spot(place: Column, rank: Column) -> Column:
             # `rank` common words stand before `place`, so all the other words before it are content words.
             has_chain = words[place].isin(ANCHORS) & (place - rank + spacing <= F.size(content))
-            return F.when(has_chain, signed(words[place], content, place - rank))
+            signature = signed(words[place], content, place - rank)
+            return F.when(has_chain, F.struct(place.alias("place"), signature.alias("signature")))
 
         common_places = F.array_compact(F.transform(words, lambda word, place: F.when(_is_common(word), place)))
         return F.array_compact(F.transform(common_places, spot))
 
     def of_words(words: Column) -> Column:
-        def or_everywhere(spots: Column) -> Column:
-            everywhere = F.transform(words, lambda word, place: signed(word, words, place + 1))
-            return F.when(F.size(spots) > 0, spots).when(F.size(words) > 0, everywhere)
+        def with_bare_words(spots: Column) -> Column:
+            bare = F.transform(_bare_places(spots, F.size(words)), lambda place: signed(words[place], words, place + 1))
+            return F.when(F.size(words) > 0, F.concat(spots["signature"], bare))
 
         content = F.filter(words, lambda word: ~_is_common(word))
-        return bind(bind(content, lambda bound: at_anchors(words, bound)), or_everywhere)
+        return bind(bind(content, lambda bound: at_anchors(words, bound)), with_bare_words)
 
     text = F.coalesce(text, F.lit(""))
     found = bind(F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0), of_words)
     return F.sort_array(F.array_distinct(F.coalesce(found, F.array(F.xxhash64(text)))))
 
 
+def _bare_places(spots: Column, word_count: Column) -> Column:
+    """The places of the words that the anchors' `spots` do not stand for."""
+
+    def stretch_before(end: Column, number: Column) -> Column:
+        start = F.coalesce(F.get(spots, number - 1)["place"] + 1, F.lit(0))
+        return F.when(end - start >= F.least(F.lit(_LONG_STRETCH), word_count / 2), F.sequence(start, end - 1))
+
+    stretches = F.flatten(F.array_compact(F.transform(F.array_append(spots["place"], word_count), stretch_before)))
+    is_sparse = F.size(F.array_distinct(spots["signature"])) < word_count / _MOST_WORDS_PER_SPOT
+    return F.when(is_sparse, F.sequence(F.lit(0), word_count - 1)).otherwise(stretches)
+
+
 def _is_common(word: Column) -> Column:
     return word.isin(ANCHORS + FUNCTION_WORDS)
 

@@ -1,6 +1,7 @@
 """SpotSigs against a plain reading of the method, and its pruned search against comparing everything."""
 
 from collections import defaultdict
+from itertools import pairwise
 
 import pytest
 import regex
@@ -20,12 +21,16 @@ from tests.llm.corpus import bag, documents, odd_rows, prose, rows_of
 
 def spots(text):
     words, common = regex.findall(r"[\p{L}\p{M}\p{N}]+", (text or "").lower()), {*ANCHORS, *FUNCTION_WORDS}
-    found, following = set(), ()
-    for word in reversed(words):
+    found, following, places = set(), (), [-1, len(words)]
+    for place, word in reversed(list(enumerate(words))):
         if word in ANCHORS and following:
             found.add((word, *following))
+            places.append(place)
         following = following if word in common else (word, *following[:2])
-    return frozenset(found or {tuple(words[place : place + 4]) for place in range(len(words))} or {text or ""})
+    stretches = [range(before + 1, after) for before, after in pairwise(sorted(places))]
+    bare = [place for stretch in stretches if len(stretch) >= min(50, len(words) / 2) for place in stretch]
+    bare = range(len(words)) if 20 * len(found) < len(words) else bare
+    return frozenset(found | {tuple(words[place : place + 4]) for place in bare} or {text or ""})
 
 
 def test_chains_skip_common_words_and_end_with_the_text(spark):
@@ -44,6 +49,21 @@ def test_every_row_gets_its_set_and_equal_texts_equal_ones(odd):
     assert len({own for _, own in found}) == len({own for _, own in expected})
 
 
+@pytest.mark.parametrize(
+    "layout",
+    ["{0} {1} {2} Read the licence", "{0} the big old end {1} the big old end {2}", "{0} {1} {2} " + prose(1, 100)],
+    ids=["one anchor", "a repeated phrase", "a list before prose"],
+)
+def test_shared_anchors_do_not_hide_the_rest_of_a_list(spark, layout):
+    def fingerprint(*names):
+        lists = (" ".join(f"{name}{number}" for number in range(40)) for name in names)
+        return signatures(F.lit(layout.format(*lists)))
+
+    own, edited, unrelated = fingerprint(*"abc"), fingerprint(*"abx"), fingerprint(*"xyz")
+    near, far = spark.range(1).select(likeness(own, edited), likeness(own, unrelated)).first()
+    assert far < 0.2 < 0.4 < near < 1
+
+
 def test_pruning_keeps_a_pair_that_lies_on_the_threshold(spark):
     smaller, larger = (F.sequence(F.lit(1), F.col("id") * factor) for factor in (4, 5))
     values = spark.range(1, 200).select(likeness(smaller, larger, 0.8), likeness(smaller, larger, 0.81))
