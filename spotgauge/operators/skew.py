@@ -6,6 +6,7 @@ from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, NumericType, StringType, StructType
 
 from spotgauge.functions.numeric import add_up, or_zero
 from spotgauge.settings import BROADCAST_BYTES, SLICE_ROWS
@@ -23,6 +24,7 @@ _SAMPLES_PER_SLICE = 1000
 
 _TASKS_PER_CORE = 3
 _MIN_ROWS_PER_TASK = 10_000
+_WORD_BYTES = 8
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -123,6 +125,24 @@ def copied_per_salt(rows: DataFrame) -> DataFrame:
     return rows.withColumn(SALT, F.explode(salts)).drop(PARTS)
 
 
+def _bytes_of(value: Column, kind: DataType) -> Column:
+    """About how much room a value takes in a row: one word, and its content if it has no fixed width."""
+    match kind:
+        case StringType() | BinaryType():
+            content = F.octet_length(value)
+        case StructType(fields=fields):
+            content = add_up(_bytes_of(value[field.name], field.dataType) for field in fields)
+        case MapType(keyType=keys, valueType=values):
+            content = _bytes_of(F.map_keys(value), ArrayType(keys)) + _bytes_of(F.map_values(value), ArrayType(values))
+        case ArrayType(elementType=NumericType()):
+            content = _WORD_BYTES * F.array_size(value).cast("long")
+        case ArrayType(elementType=elements):
+            content = F.aggregate(value, F.lit(0).cast("long"), lambda total, each: total + _bytes_of(each, elements))
+        case _:
+            return F.lit(_WORD_BYTES)
+    return _WORD_BYTES + or_zero(content).cast("long")
+
+
 @dataclass(frozen=True)
 class Lookup:
     """A row, or a few, of facts per key, such as a baseline per pool, ready to be joined to the polls.
@@ -137,11 +157,9 @@ class Lookup:
 
     @classmethod
     def of(cls, facts: DataFrame, keys: Sequence[str]) -> Self:
-        """Compute the facts once and measure them. Their columns must be of fixed width, text, or arrays of numbers."""
+        """Compute the facts once and measure them."""
         facts = materialize(facts)
-        texts = [or_zero(F.octet_length(name)) for name, kind in facts.dtypes if kind == "string"]
-        arrays = [8 * or_zero(F.array_size(name)) for name, kind in facts.dtypes if kind.startswith("array")]
-        row_bytes = add_up([F.lit(8 * (len(facts.columns) + 1)), *texts, *arrays])
+        row_bytes = add_up([F.lit(_WORD_BYTES), *(_bytes_of(F.col(each.name), each.dataType) for each in facts.schema)])
         return cls(facts, tuple(keys), facts.agg(or_zero(F.sum(row_bytes))).first()[0])
 
     @classmethod
