@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from spotgauge.llm import licenses, line_dedup, mixing, packing, simhash
 from spotgauge.llm.exact_dedup import ExactIndex
+from spotgauge.llm.language import LanguageProfiles
 from spotgauge.llm.quality import QualityModel
 from spotgauge.llm.tables import DOCUMENTS, LABELS
 from spotgauge.llm.token_store import TokenStore
@@ -99,3 +100,10 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
         "score",
         F.to_json("findings").alias("findings"),
     )
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by profiles of all labelled documents that are not held out."""
+    documents = DOCUMENTS.load(spark, data_dir)
+    identified = LanguageProfiles.fit(documents.where(~is_held_out())).identify(documents)
+    return identified.select("doc_id", is_held_out().alias("held_out"), "lang_pred", "score", "distance")
