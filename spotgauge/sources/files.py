@@ -22,6 +22,11 @@ class Location:
     def uri(self) -> str:
         return self._fs.makeQualified(self._path).toUri().toString()
 
+    @property
+    def absolute(self) -> str:
+        """The full path with its file system. Unlike in `uri`, no character is escaped."""
+        return self._fs.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
