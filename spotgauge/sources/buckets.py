@@ -26,9 +26,9 @@ class Buckets:
         """Give each bucket's rows to one task, so that they are written as one file."""
         return rows.repartition(self.count, *self.keys)
 
-    def write(self, arranged: DataFrame, parent: str, folder: str) -> None:
-        """Write a new folder."""
-        writer = arranged.write.bucketBy(self.count, *self.keys).sortBy(*self.keys, *self.order)
+    def write(self, arranged: DataFrame, parent: str, folder: str, **options: object) -> None:
+        """Write a new folder, with any options of the Parquet writer."""
+        writer = arranged.write.options(**options).bucketBy(self.count, *self.keys).sortBy(*self.keys, *self.order)
         with _passing_name(arranged.sparkSession) as name:
             writer.saveAsTable(name, "parquet", path=_qualified(arranged.sparkSession, parent, folder))
 
