@@ -2,7 +2,7 @@
 
 import math
 import operator
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column
@@ -12,6 +12,8 @@ ColumnOrName = Column | str
 
 # A spread below this is rounding noise, and dividing by it would only amplify the noise.
 NEGLIGIBLE_SPREAD = 1e-12
+# What an infinite feature counts as, with its sign.
+_FOR_INFINITY = 999.0
 
 
 def as_column(value: ColumnOrName) -> Column:
@@ -32,6 +34,17 @@ def or_zero(value: ColumnOrName) -> Column:
     return F.coalesce(value, F.lit(0))
 
 
+def finite(value: Column) -> Column:
+    """A value that overflowed becomes large and an undefined one zero, so that a model stays finite."""
+    value = value.cast("double")
+    defined = or_zero(F.nanvl(value, F.lit(0.0)))
+    return F.when(F.abs(value) == math.inf, F.signum(value) * _FOR_INFINITY).otherwise(defined)
+
+
+def feature_vector(features: Sequence[str]) -> Column:
+    return F.array(*(finite(F.col(name)) for name in features))
+
+
 def flag(condition: Column) -> Column:
     """1 where the condition holds, 0 where it fails or is unknown."""
     return F.when(condition, 1).otherwise(0)

@@ -7,6 +7,7 @@ its next pass. How a pool is parted therefore changes the plan and not the model
 """
 
 import io
+import logging
 import math
 from collections.abc import Callable, Iterator
 from typing import Protocol
@@ -23,6 +24,9 @@ from spotgauge.settings import SLICE_ROWS
 from spotgauge.shipping import ship_package
 from spotgauge.sources.scratch import materialize
 
+logger = logging.getLogger(__name__)
+
+_FAILURES_LOGGED = 10
 # A part is stored in blocks of this many rows, which keeps single values small for Parquet and Arrow.
 _BLOCK_ROWS = 8192
 _POOL_FIELDS = [(key, pa.string()) for key in POOL]
@@ -113,6 +117,8 @@ def fit_pools(learner: Learner, samples: DataFrame, pools: DataFrame) -> DataFra
         if not (finished := outcomes.where("state IS NULL")).isEmpty():
             models = models.union(finished)
         waiting = outcomes.where("state IS NOT NULL").select(*waiting.columns)
+    for *pool, reason in failures(models).take(_FAILURES_LOGGED):
+        logger.warning("%s could not be fitted for the pool %s: %s", type(learner).__name__, "/".join(pool), reason)
     return models.drop("state", "parts")
 
 

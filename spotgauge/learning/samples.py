@@ -1,32 +1,20 @@
 """The rows that a model learns from and is applied to, with features standardised per pool."""
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spotgauge.functions.numeric import NEGLIGIBLE_SPREAD, or_zero, rescale, steady_mean, steady_std
+from spotgauge.functions.numeric import NEGLIGIBLE_SPREAD, finite, steady_mean, steady_std
 from spotgauge.keys import POOL
-from spotgauge.operators.skew import Lookup
+from spotgauge.learning.stages import PoolMargin, PoolScaler
+from spotgauge.sources.scratch import materialize
 
 MIN_SAMPLES = 200
-
-# What an infinite feature counts as, with its sign.
-_FOR_INFINITY = 999.0
-
-
-def finite(value: Column) -> Column:
-    """A value that overflowed becomes large and an undefined one zero, so that a model stays finite."""
-    value = value.cast("double")
-    defined = or_zero(F.nanvl(value, F.lit(0.0)))
-    return F.when(F.abs(value) == math.inf, F.signum(value) * _FOR_INFINITY).otherwise(defined)
-
-
-def feature_vector(features: Sequence[str]) -> Column:
-    return F.array(*(finite(F.col(name)) for name in features))
+TRAINED, TOO_FEW_SAMPLES, ONE_CLASS = "trained", "insufficient_samples", "only_one_class"
 
 
 @dataclass(frozen=True)
@@ -35,10 +23,13 @@ class Samples:
 
     `rows` has its own columns, the `unscaled` and the standardised features `x`, the `label` and `is_fitted`. Both
     `rows` and `pools` have the number of fitted `samples` of the pool, and their `label_mean` and `label_scale`.
+    `scaler` standardises other rows alike, and `statuses` says for every pool with training rows whether it takes part.
     """
 
     rows: DataFrame
     pools: DataFrame
+    scaler: PoolScaler
+    statuses: DataFrame
 
     @classmethod
     def of(
@@ -55,23 +46,45 @@ class Samples:
         is_fitted = is_labelled if held_out is None else is_labelled & ~held_out
         rows = stored.withColumns({"label": F.col(label).cast("double"), "is_fitted": is_fitted})
         fitted = {name: F.when(F.col("is_fitted"), finite(F.col(name))) for name in (*features, "label")}
-        spread, is_eligible = steady_std("label", population=True), F.count("*") >= MIN_SAMPLES
-        moments = rows.where(is_labelled).withColumns(fitted).groupBy(*POOL).agg(
-            (is_eligible & (spread > 0) if both_classes else is_eligible).alias("is_eligible"),
+        spread, is_short = steady_std("label", population=True), F.count_if(is_labelled) < MIN_SAMPLES
+        status = F.when(is_short, TOO_FEW_SAMPLES).when(F.lit(both_classes) & (spread == 0), ONE_CLASS)
+        moments = rows.where(is_training).withColumns(fitted).groupBy(*POOL).agg(
+            status.otherwise(TRAINED).alias("status"),
             F.count("label").alias("samples"),
             steady_mean("label").alias("label_mean"),
             F.when(spread < NEGLIGIBLE_SPREAD, 0.0).otherwise(spread).alias("label_scale"),
             F.array(*map(steady_mean, features)).alias("centers"),
             F.array(*(steady_std(name, population=True) for name in features)).alias("spreads"),
         )
-        pools = Lookup.of(moments.where("is_eligible").drop("is_eligible"), POOL)
-        x = F.transform(
-            "unscaled",
-            lambda value, place: finite(rescale(value, F.col("centers")[place], F.col("spreads")[place])),
-        )
-        scaled = pools.attach(rows, reused=True).withColumn("unscaled", feature_vector(features)).withColumn("x", x)
-        return cls(scaled.drop("centers", "spreads"), pools.facts.drop("centers", "spreads"))
+        moments = materialize(moments)
+        scaler = PoolScaler(moments.where(F.col("status") == TRAINED).drop("status"), inputCols=features)
+        pools = scaler.pools.drop("centers", "spreads")
+        return cls(scaler.transform(rows), pools, scaler, moments.select(*POOL, "samples", "status"))
 
     @property
     def fitted(self) -> DataFrame:
         return self.rows.where("is_fitted")
+
+    def linear_stage(self, models: DataFrame, name: str, neutral: Column) -> PoolMargin:
+        """The stage that applies the pools' linear `models`. A pool whose fit failed stays, with a `neutral` margin."""
+        no_weights = F.array_repeat(F.lit(0.0), len(self.scaler.getInputCols()))
+        complete = self.pools.join(models, list(POOL)).select(
+            *POOL,
+            F.coalesce("intercept", neutral).alias("intercept"),
+            F.coalesce("weights", no_weights).alias("weights"),
+            F.lit(None).cast("string").alias("failure"),
+        )
+        return PoolMargin(complete, outputCol=name)
+
+
+@dataclass(frozen=True)
+class Training:
+    """A `model` that starts with the scaler of its `samples`, and the `failures` of pools' linear fits."""
+
+    samples: Samples
+    model: PipelineModel
+    failures: DataFrame
+
+    def predict(self, wanted: Column) -> DataFrame:
+        """Apply the model to those of the samples' rows, which are scaled already."""
+        return PipelineModel(self.model.stages[1:]).transform(self.samples.rows.where(wanted))

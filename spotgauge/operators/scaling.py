@@ -20,8 +20,15 @@ def standard_scale(rows: DataFrame, features: Sequence[str], fitted_on: Column)
     return Lookup.of(scalers, POOL).attach(rows).withColumns(scaled).drop(*moments)
 
 
+def robust_scales(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Per pool, the features' medians as `centers` and their interquartile ranges as `spreads`."""
+    quartiles = describe(rows, POOL, {name: named_percentiles(name, (25, 50, 75)) for name in features})
+    centers = F.array(*(f"{name}_p50" for name in features))
+    spreads = F.array(*(F.col(f"{name}_p75") - F.col(f"{name}_p25") for name in features))
+    return quartiles.select(*POOL, centers.alias("centers"), spreads.alias("spreads"))
+
+
 def robust_scale(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """Scale features by each pool's median and interquartile range, which outliers cannot distort."""
-    quartiles = {name: named_percentiles(name, (25, 50, 75)) for name in features}
-    scaled = {name: rescale(name, f"{name}_p50", F.col(f"{name}_p75") - F.col(f"{name}_p25")) for name in features}
-    return Lookup.of(describe(rows, POOL, quartiles), POOL).attach(rows).withColumns(scaled).select(*rows.columns)
+    scaled = {name: rescale(name, F.col("centers")[n], F.col("spreads")[n]) for n, name in enumerate(features)}
+    return Lookup.of(robust_scales(rows, features), POOL).attach(rows).withColumns(scaled).select(*rows.columns)

@@ -16,6 +16,7 @@ from spotgauge.plans import (
     live,
     pricing,
     profiles,
+    saved_models,
 )
 
 _TOPICS = (
@@ -28,6 +29,7 @@ _TOPICS = (
     classifiers,
     capacity_events,
     deployment,
+    saved_models,
     live,
 )
 
