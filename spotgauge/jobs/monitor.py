@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from spotgauge.functions.bands import above
 from spotgauge.keys import MARKET_DAY, MARKET_SCHEMA, POOL
 from spotgauge.operators import regional, zones
+from spotgauge.operators.calendar import EventCalendar
 from spotgauge.operators.cleaning import is_test, is_train, standardize, with_date
 from spotgauge.operators.skew import Lookup
 from spotgauge.sources.scratch import scratch_scope
 from spotgauge.sources.store import Store, Table, dates_in
-from spotgauge.sources.tables import SPOT_PRICES, STRESS_EVENTS, Paths
+from spotgauge.sources.tables import SPOT_PRICES, STRESS_EVENTS, Paths, fingerprint
 
 LOG = Table("risk_log", f"{MARKET_SCHEMA}, date date, time_count bigint, risk_score double, alert boolean")
 ALERTS = Table("alerts", f"{MARKET_SCHEMA}, date date, risk_score double")
@@ -23,7 +24,7 @@ def run(spark: SparkSession, prices: Paths, events: Paths, output: str, date: dt
     """Check one date, or all test dates not yet logged; return the log.
 
     Log and alerts change together, so a stopped or repeated check neither loses nor doubles a date. The training
-    baselines are saved, and computed again only when the archive has gained training rows.
+    baselines are saved, and computed again only when a file with training rows has changed.
     """
     store = Store(spark, output)
     archive = SPOT_PRICES.read(spark, prices)
@@ -34,12 +35,16 @@ def run(spark: SparkSession, prices: Paths, events: Paths, output: str, date: dt
         # The range lets the scan skip files. Dates go as text, because PySpark cannot pass a stray year 1 otherwise.
         literals = [F.lit(str(day)).cast("date") for day in dates]
         due = test.where(F.col("date").between(literals[0], literals[-1]) & F.col("date").isin(literals))
-        saved_as = f"{output}/baselines/of-{archive.where(is_train()).count()}-rows"
+        saved_as = f"{output}/baselines/{fingerprint(archive.where(is_train()))}"
         baselines = Lookup.saved(spark, saved_as, POOL, lambda: zones.zone_baselines(polls))
-        aligned = zones.align(due, baselines, keys=MARKET_DAY)
-        scores = regional.score_times(aligned.signals(), regional.boost_calendar(STRESS_EVENTS.read(spark, events)))
-        days = regional.daily_level(scores).withColumnRenamed("regional_risk", "risk_score")
-        store.replace(LOG, days.withColumn("alert", above("risk_score", regional.ALERT_RISK)), dates)
-        store.replace(ALERTS, store.read(LOG, dates).where("alert"), dates)
+        log_dates(store, due, dates, baselines, regional.boost_calendar(STRESS_EVENTS.read(spark, events)))
         store.commit()
     return store.read(LOG)
+
+
+def log_dates(store: Store, polls: DataFrame, dates: list[dt.date], baselines: Lookup, calendar: EventCalendar) -> None:
+    """Score each of the dates from its own `polls` alone, and put the scores and alerts into the store."""
+    scores = regional.score_times(zones.align(polls, baselines, keys=MARKET_DAY).signals(), calendar)
+    days = regional.daily_level(scores).withColumnRenamed("regional_risk", "risk_score")
+    store.replace(LOG, days.withColumn("alert", above("risk_score", regional.ALERT_RISK)), dates)
+    store.replace(ALERTS, store.read(LOG, dates).where("alert"), dates)

@@ -1,8 +1,10 @@
 """The input tables and their schemas."""
 
+import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spotgauge.keys import MARKET_SCHEMA, POOL_SCHEMA
 
@@ -14,6 +16,13 @@ def path_list(paths: Paths) -> list[str]:
     return [paths] if isinstance(paths, str) else list(paths)
 
 
+def fingerprint(*tables: DataFrame) -> str:
+    """A name that changes whenever a file with rows of one of the tables is added, removed or rewritten."""
+    file = F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").alias("file")
+    digests = [table.select(file).distinct().agg(F.bit_xor("file")).first()[0] for table in tables]
+    return hashlib.sha256(repr(digests).encode()).hexdigest()[:16]
+
+
 @dataclass(frozen=True)
 class InputTable:
     """A Parquet input. It is always read with its declared schema, never an inferred one."""
