@@ -3,17 +3,24 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from spotgauge.operators.skew import shuffle_partitions
-from spotgauge.sources.scratch import scratch_folder
+from spotgauge.plans import capacity_events
+from spotgauge.sources.scratch import materialize, scratch_folder
 from spotgauge.sources.tables import PRICE_FEED, SPOT_PRICES, STRESS_EVENTS, InputTable
 from spotgauge.streaming.alarms import CapacityEpisodes, ControlBreaches
+from spotgauge.streaming.closed_days import ClosedDayRisk
 from spotgauge.streaming.feed import Feed, FeedJob
 from spotgauge.streaming.prices import DailyPoolPrices, FeedIngest, LatestPoolPrice, ProductionFeatures
 from spotgauge.streaming.regional import DailyRegionalRisk, RiskAlerts
+from spotgauge.streaming.switching import SwitchingMoves, with_end_mark
 
 
 def _replay(job_type: type[FeedJob], spark: SparkSession, data_dir: str, *inputs: InputTable) -> DataFrame:
-    job = job_type(spark, scratch_folder(spark, "stream"), *(table.path_in(data_dir) for table in inputs))
     feed = Feed.replay(spark, PRICE_FEED.path_in(data_dir))
+    return _follow(feed, job_type, spark, *(table.path_in(data_dir) for table in inputs))
+
+
+def _follow(feed: Feed, job_type: type[FeedJob], spark: SparkSession, *inputs: str) -> DataFrame:
+    job = job_type(spark, scratch_folder(spark, "stream"), *inputs)
     # Spark never coalesces state partitions, and each costs a commit per batch, so they are sized to the recording.
     return job.catch_up(feed, min(feed.files_per_batch, shuffle_partitions(spark)))
 
@@ -56,3 +63,15 @@ def stream_daily_regional_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_risk_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standing alerts: each market and date whose live regional risk is above 40."""
     return _replay(RiskAlerts, spark, data_dir, SPOT_PRICES, STRESS_EVENTS)
+
+
+def stream_closed_day_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each market's final regional risk for every date of the feed that has closed, from the messages on time."""
+    feed = Feed.of(PRICE_FEED.load(spark, data_dir), ["received_at", "msg_id"])
+    return _follow(feed, ClosedDayRisk, spark, SPOT_PRICES.path_in(data_dir), STRESS_EVENTS.path_in(data_dir))
+
+
+def stream_switching_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each watched market's moves between zones and on-demand, decided live as its hourly offers arrive."""
+    offers = materialize(capacity_events.hourly_zone_offers(spark, data_dir))
+    return _follow(Feed.of(with_end_mark(offers), ["decision_ts", "az"]), SwitchingMoves, spark)

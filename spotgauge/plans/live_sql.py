@@ -41,3 +41,14 @@ STREAM_RISK_ALERTS = f"""
 SELECT {MARKET}, date, regional_risk,
        {band("regional_risk", (60,), ("CONSIDER_ON_DEMAND", "MIGRATE_TO_ON_DEMAND"))} AS action
 FROM ({STREAM_DAILY_REGIONAL_RISK}) WHERE regional_risk > 40 + 1e-9"""
+
+MESSAGES_ON_TIME = f"""
+SELECT *, ts::DATE AS date, date + INTERVAL 30 HOUR AS deadline FROM ({VALID_MESSAGES})
+WHERE received_at >= ts AND received_at < deadline"""
+
+_OF_CLOSED_DAYS = f"SELECT * FROM ({MESSAGES_ON_TIME}) QUALIFY deadline <= max(ts) OVER ()"
+
+STREAM_CLOSED_DAY_RISK = f"""
+SELECT {MARKET}, ts::DATE AS date, count(*) AS time_count, avg(regional_risk_score) AS risk_score,
+       risk_score > 40 + 1e-9 AS alert
+FROM ({scores_of(_OF_CLOSED_DAYS, f"{MARKET}, date")}) GROUP BY {MARKET}, ts::DATE"""

@@ -1,7 +1,10 @@
 """The live price feed as a stream, and the frame shared by the jobs that follow it."""
 
+import time
 from abc import ABC, abstractmethod
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import batched
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from spotgauge.operators.skew import task_count
 from spotgauge.session import session_options
+from spotgauge.sources.files import Location
 from spotgauge.sources.scratch import materialize, scratch_folder, scratch_scope
 from spotgauge.sources.store import Store, no_rows
 from spotgauge.sources.tables import PRICE_FEED
@@ -20,13 +24,14 @@ _STATE_OPTIONS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_PLACE = ("file_path", "row_index")
 
 
 @dataclass(frozen=True)
 class Feed:
-    """A folder into which the collector drops Parquet files of price messages.
+    """A folder into which a collector drops Parquet files, usually of price messages. They are read oldest first.
 
-    The jobs remember every message id, so files may come in any order and a message counts however late it is.
+    Most jobs remember every message id, so files may come in any order and a message counts however late it is.
     """
 
     folder: str
@@ -35,16 +40,29 @@ class Feed:
     @classmethod
     def replay(cls, spark: SparkSession, recording: str, batches: int = 3) -> Self:
         """Deliver a recorded feed table again, unchanged, as several batches of files with consecutive messages."""
-        folder = f"{scratch_folder(spark, 'replay')}/feed"
-        messages = PRICE_FEED.read(spark, recording).select("*", "_metadata.file_path", "_metadata.row_index")
-        files_per_batch, place = task_count(spark, messages.count() // batches), ("file_path", "row_index")
-        messages.repartitionByRange(batches * files_per_batch, *place).drop(*place).write.parquet(folder)
-        return cls(folder, files_per_batch)
+        messages = PRICE_FEED.read(spark, recording)
+        return cls.of(messages.select("*", "_metadata.file_path", "_metadata.row_index"), _PLACE, batches)
 
-    def read(self, spark: SparkSession) -> DataFrame:
+    @classmethod
+    def of(cls, rows: DataFrame, order: Sequence[str], batches: int = 3) -> Self:
+        """Deliver stored rows in the given order, as several batches of files."""
+        spark = rows.sparkSession
+        folder = Location(spark, scratch_folder(spark, "replay")) / "feed"
+        files_per_batch = task_count(spark, rows.count() // batches)
+        rows.repartitionByRange(batches * files_per_batch, *order).drop(*_PLACE).write.parquet(folder.path)
+        for second, name in enumerate(folder.names(), int(time.time()) - batches * files_per_batch):
+            (folder / name).set_modified_millis(1000 * second)
+        return cls(folder.path, files_per_batch)
+
+    def batches(self, spark: SparkSession) -> Iterator[list[str]]:
+        """The paths of the files that are there now, by name, for a job that is not a stream."""
+        paths = (f"{self.folder}/{name}" for name in Location(spark, self.folder).names())
+        return map(list, batched(paths, self.files_per_batch))
+
+    def read(self, spark: SparkSession, schema: str) -> DataFrame:
         # Spark would otherwise skip a file that is a week older than the newest one.
         options = {"maxFilesPerTrigger": self.files_per_batch, "maxFileAge": "36500d"}
-        return spark.readStream.schema(PRICE_FEED.schema).options(**options).parquet(self.folder)
+        return spark.readStream.schema(schema).options(**options).parquet(self.folder)
 
 
 class FeedJob(ABC):
@@ -54,6 +72,7 @@ class FeedJob(ABC):
     that carries its number. Starting the job again on the same output resumes it, losing and doubling nothing.
     """
 
+    source_schema = PRICE_FEED.schema
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, output: str):
@@ -82,7 +101,7 @@ class FeedJob(ABC):
         """
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = (
-            self.transform(feed.read(self.spark))
+            self.transform(feed.read(self.spark, self.source_schema))
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.output}/progress")
             .foreachBatch(self._commit_batch)
