@@ -2,7 +2,7 @@
 
 A late message moves every later time of its market one step along the axis, so scores cannot be updated in place.
 Each batch instead scores its markets again from their earliest touched date, reading back only as far as the fills
-and lags of that date reach.
+and lags of that date reach. It writes only the days of those markets; a day that no longer holds is written as null.
 """
 
 import datetime as dt
@@ -19,6 +19,7 @@ from spotgauge.operators import regional, zones
 from spotgauge.operators.cleaning import standardize, valid_messages, with_date
 from spotgauge.operators.decisions import ACTION
 from spotgauge.operators.skew import Lookup
+from spotgauge.sources.scratch import materialize
 from spotgauge.sources.store import Store, Table, dates_in
 from spotgauge.sources.tables import SPOT_PRICES, STRESS_EVENTS, Paths
 from spotgauge.streaming.feed import FeedJob
@@ -41,9 +42,11 @@ class DailyRegionalRisk(FeedJob):
         sorted_by=("bucket",),
     )
     # The most distinct times that any one batch brought for a date, which is a lower bound for its axis.
-    COVERAGE = Table("coverage", f"{MARKET_SCHEMA}, date date, axis_times bigint")
+    COVERAGE = Table("coverage", f"{MARKET_SCHEMA}, date date, axis_times bigint", MARKET_DAY)
     SCORES = Table(
-        "daily_risk", f"{MARKET_SCHEMA}, date date, time_count bigint, regional_risk double, max_risk double"
+        "daily_risk",
+        f"{MARKET_SCHEMA}, date date, time_count bigint, regional_risk double, max_risk double",
+        MARKET_DAY,
     )
 
     def __init__(self, spark: SparkSession, output: str, prices: Paths, events: Paths):
@@ -55,25 +58,18 @@ class DailyRegionalRisk(FeedJob):
     def transform(self, messages: DataFrame) -> DataFrame:
         return with_date(valid_messages(messages)).withColumn("bucket", _bucket()).select(*self.POLLS.columns)
 
-    def save(self, batch: DataFrame, store: Store) -> None:
-        self._rescore(batch, store)
-
     def result(self) -> DataFrame:
-        return self.store().read(self.SCORES)
+        return self.store().read(self.SCORES).where("regional_risk IS NOT NULL")
 
-    def _rescore(self, batch: DataFrame, store: Store) -> list[dt.date]:
-        """Store the batch and revise the scores that it affects; return the revised dates."""
+    def save(self, batch: DataFrame, store: Store) -> None:
         polls = self._baselines.attach(batch, "left_semi", spread_by="msg_id")
         touched_dates = dates_in(polls)
         if not touched_dates:
-            return []
+            return
         brought = polls.groupBy(*MARKET_DAY).agg(F.count_distinct("ts").alias("axis_times"))
-        coverage = store.read(self.COVERAGE, touched_dates).union(brought).groupBy(*MARKET_DAY)
-        concurrently(
-            self.spark,
-            lambda: store.append(self.POLLS, polls),
-            lambda: store.replace(self.COVERAGE, coverage.agg(F.max("axis_times").alias("axis_times")), touched_dates),
-        )
+        known = store.read(self.COVERAGE, touched_dates).join(brought, list(MARKET_DAY), "left_semi")
+        coverage = known.union(brought).groupBy(*MARKET_DAY).agg(F.max("axis_times").alias("axis_times"))
+        concurrently(self.spark, lambda: store.append(self.POLLS, polls), lambda: store.upsert(self.COVERAGE, coverage))
 
         date, revise_from, stored_dates = F.col("date"), touched_dates[0], store.dates(self.POLLS)
         earlier, depth = stored_dates.index(revise_from), _USUAL_CONTEXT_DATES
@@ -86,12 +82,14 @@ class DailyRegionalRisk(FeedJob):
         needed = markets.attach(recent, spread_by="msg_id").where(date >= F.col("read_from"))
         scores = regional.score_times(zones.align(needed, self._baselines, row_id="msg_id").signals(), self._calendar)
 
-        is_revised = F.coalesce(date >= F.col("revise_from"), F.lit(False))
         revised_dates = [day for day in stored_dates if day >= revise_from]
-        fresh = regional.daily_level(scores).join(markets.facts, list(MARKET)).where(is_revised)
-        standing = store.read(self.SCORES, revised_dates).join(markets.facts, list(MARKET), "left").where(~is_revised)
-        store.replace(self.SCORES, standing.unionByName(fresh), revised_dates)
-        return revised_dates
+        scored_before = store.read(self.SCORES, revised_dates).select(*MARKET_DAY)
+        days = regional.daily_level(scores).join(scored_before, list(MARKET_DAY), "full")
+        self._revise(days.join(markets.hinted, list(MARKET)).where(date >= F.col("revise_from")), revised_dates, store)
+
+    def _revise(self, days: DataFrame, dates: list[dt.date], store: Store) -> None:
+        """Store the new scores of some markets' `days`, which all lie on these dates."""
+        store.upsert(self.SCORES, days)
 
     def _polls_of(self, markets: DataFrame, store: Store) -> DataFrame:
         """Each bucket is read from its own first needed date, so one old message does not reread all markets."""
@@ -143,12 +141,14 @@ class DailyRegionalRisk(FeedJob):
 class RiskAlerts(DailyRegionalRisk):
     """Also keeps one standing alert per market and date whose risk is high, and withdraws it if the risk falls."""
 
-    ALERTS = Table("alerts", f"{MARKET_SCHEMA}, date date, regional_risk double, action string")
-
-    def save(self, batch: DataFrame, store: Store) -> None:
-        revised_dates = self._rescore(batch, store)
-        alerting = store.read(self.SCORES, revised_dates).where(above("regional_risk", regional.ALERT_RISK))
-        store.replace(self.ALERTS, alerting.withColumn("action", ACTION.label("regional_risk")), revised_dates)
+    ALERTS = Table("alerts", f"{MARKET_SCHEMA}, date date, regional_risk double, action string", MARKET_DAY)
 
     def result(self) -> DataFrame:
-        return self.store().read(self.ALERTS)
+        return self.store().read(self.ALERTS).where("action IS NOT NULL")
+
+    def _revise(self, days: DataFrame, dates: list[dt.date], store: Store) -> None:
+        days, is_high = materialize(days), above("regional_risk", regional.ALERT_RISK)
+        super()._revise(days, dates, store)
+        standing = days.join(store.read(self.ALERTS, dates).drop("regional_risk"), list(MARKET_DAY), "left")
+        changed = standing.where(is_high | F.col("action").isNotNull())
+        store.upsert(self.ALERTS, changed.withColumn("action", F.when(is_high, ACTION.label("regional_risk"))))
