@@ -9,9 +9,11 @@ from spotgauge.jobs import monitor, regional_risk
 from spotgauge.keys import MARKET
 from spotgauge.operators import decisions, regional, regional_reports, zones
 from spotgauge.operators.calendar import EventCalendar
+from spotgauge.operators.cleaning import is_test
 from spotgauge.operators.deliveries import current_outside_risk
 from spotgauge.operators.histogram import daily_histogram
-from spotgauge.plans.inputs import standard_polls
+from spotgauge.operators.policy import policy_outcomes
+from spotgauge.plans.inputs import standard_polls, valid_polls
 from spotgauge.sources.scratch import scratch_folder
 from spotgauge.sources.sinks import replacing_output
 from spotgauge.sources.tables import OUTSIDE_RISK, SPOT_PRICES, STRESS_EVENTS
@@ -141,3 +143,8 @@ def latest_risk_decision(spark: SparkSession, data_dir: str) -> DataFrame:
 def regional_alert_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which of an outside model's pool alerts the regional risk of the whole market confirms."""
     return decisions.validate_alerts(current_outside_risk(OUTSIDE_RISK.load(spark, data_dir)), _daily(spark, data_dir))
+
+
+def regional_policy_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each pool's savings, and its stressed days left on spot, from buying by yesterday's regional risk."""
+    return policy_outcomes(valid_polls(spark, data_dir).where(is_test()), regional.daily_risk(_scores(spark, data_dir)))

@@ -1,6 +1,6 @@
 """DuckDB SQL for the queries in `cross_zone`."""
 
-from spotgauge.plans.inputs_sql import DAILY_OUTSIDE_RISK, MARKET, POOL, TEST_POLLS, clip, exact_mean
+from spotgauge.plans.inputs_sql import DAILY_OUTSIDE_RISK, MARKET, POOL, TEST_POLLS, VALID_POLLS, clip, exact_mean
 from spotgauge.plans.profiles_sql import ZONE_DISCOUNT_BASELINE
 
 _CATEGORIES = "['Low', 'Moderate', 'High', 'Critical', 'Extreme']"
@@ -214,3 +214,17 @@ SELECT {POOL}, date, anomaly_risk, regional_risk, sync_stress,
        CASE WHEN regional_risk IS NULL THEN 'unscored' WHEN regional_risk < 20 - 1e-9 THEN 'unconfirmed'
             ELSE 'confirmed' END AS verdict
 FROM ({DAILY_OUTSIDE_RISK}) LEFT JOIN ({REGIONAL_RISK_JOB}) USING ({MARKET}, date) WHERE anomaly_risk > 40 + 1e-9"""
+
+REGIONAL_POLICY_BACKTEST = f"""
+WITH days AS (
+    SELECT {POOL}, ts::DATE AS date, 24 * avg(spot_price) AS spot_cost, 24 * avg(ondemand_price) AS list_cost,
+           bool_or(price_ratio >= 0.70 - 1e-9) AS is_stressed
+    FROM ({VALID_POLLS}) WHERE split = 'test' GROUP BY ALL),
+choices AS (
+    SELECT *, regional_risk < threshold - 1e-9 AS is_on_spot
+    FROM (SELECT {MARKET}, date + 1 AS date, regional_risk, unnest([20, 40, 60]) AS threshold FROM ({REGIONAL_RISK_JOB})))
+SELECT {POOL}, threshold, count(*) AS day_count, count(*) FILTER (is_on_spot) AS spot_days,
+       sum(if(is_on_spot, spot_cost, list_cost)) AS policy_cost, sum(list_cost) AS ondemand_cost,
+       100 * (1 - policy_cost / ondemand_cost) AS savings_pct, count(*) FILTER (is_stressed) AS stressed_days,
+       count(*) FILTER (is_stressed AND is_on_spot) AS exposed_days
+FROM days JOIN choices USING ({MARKET}, date) GROUP BY {POOL}, threshold"""
