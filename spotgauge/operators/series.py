@@ -60,6 +60,11 @@ def running_min(value: ColumnOrName, reach: Reach = Reach.EARLIER) -> Scan:
     return Scan(as_column(value), reach, F.min, F.least)
 
 
+def last_known(value: ColumnOrName) -> Scan:
+    """The row's own value or, for a null, the last non-null one before it, however far off."""
+    return Scan(as_column(value), Reach.EARLIER, partial(F.last, ignorenulls=True), F.coalesce)
+
+
 def next_known(value: ColumnOrName) -> Scan:
     """The row's own value or, for a null, the next non-null one, however far off."""
     return Scan(as_column(value), Reach.LATER, partial(F.last, ignorenulls=True), F.coalesce)
