@@ -46,7 +46,7 @@ def load_calendar_folder(spark: SparkSession, folder: Paths, output: str) -> Dat
 def load_price_lines(lines: DataFrame, output: str) -> DataFrame:
     """Add the new files' good lines to `PRICES`, the others to `QUARANTINE`, and the files to `PRICE_FILES`."""
     store = Store(lines.sparkSession, output)
-    layouts = _admit_new_files(store, PRICE_FILES, exports.price_layouts(lines))
+    layouts = admit_new_files(store, PRICE_FILES, exports.price_layouts(lines))
     parsed = exports.parse_price_lines(lines, layouts)
     store.append(PRICES, exports.accepted_prices(parsed))
     store.append(QUARANTINE, exports.rejected_lines(parsed))
@@ -58,13 +58,14 @@ def load_price_lines(lines: DataFrame, output: str) -> DataFrame:
 def load_calendar_lines(lines: DataFrame, output: str) -> DataFrame:
     """Add the new files' events to `CALENDAR`, and the files, with or without a date column, to `CALENDAR_FILES`."""
     store = Store(lines.sparkSession, output)
-    layouts = _admit_new_files(store, CALENDAR_FILES, exports.calendar_layouts(lines))
+    layouts = admit_new_files(store, CALENDAR_FILES, exports.calendar_layouts(lines))
     store.append(CALENDAR, exports.calendar_events(lines, layouts))
     store.commit()
     return store.read(CALENDAR)
 
 
-def _admit_new_files(store: Store, ledger: Table, layouts: DataFrame) -> Lookup:
+def admit_new_files(store: Store, ledger: Table, layouts: DataFrame) -> Lookup:
+    """The layouts of the files that are not in the `ledger` yet, which are entered there."""
     new_files = Lookup.of(layouts.join(store.read(ledger), "file_id", "left_anti"), ["file_id"])
     store.append(ledger, new_files.facts)
     refused = new_files.facts.where(F.col("status") != exports.OK).count()

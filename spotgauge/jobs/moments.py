@@ -33,16 +33,21 @@ def start_moments(spark: SparkSession, prices: Paths, output: str) -> DataFrame:
 @scratch_scope()
 def add_feed(spark: SparkSession, feed: Paths, output: str) -> DataFrame:
     """Fold the feed messages that have not been counted yet into the stored statistics; return them."""
-    store, delivered = Store(spark, output), PRICE_FEED.read(spark, feed)
-    counted = store.read(COUNTED_MESSAGES, dates_in(with_date(keep_valid(delivered))))
-    unseen = with_date(valid_messages(delivered)).join(counted, "msg_id", "left_anti")
-    unseen = materialize(unseen.select("msg_id", "date", *POOL, *_MEASURES.values()))
-    _add_rows(store, unseen, "feed_rows")
-    store.append(COUNTED_MESSAGES, unseen)
+    store = Store(spark, output)
+    _add_rows(store, take_unseen_messages(store, PRICE_FEED.read(spark, feed)), "feed_rows")
     store.commit()
     return _statistics(store)
 
 
+def take_unseen_messages(store: Store, feed: DataFrame) -> DataFrame:
+    """The valid messages that the store has not counted yet. From its next commit on, it has."""
+    counted = store.read(COUNTED_MESSAGES, dates_in(with_date(keep_valid(feed))))
+    unseen = with_date(valid_messages(feed)).join(counted, "msg_id", "left_anti")
+    unseen = materialize(unseen.select("msg_id", "date", *POOL, "spot_price", "price_ratio", "discount"))
+    store.append(COUNTED_MESSAGES, unseen)
+    return unseen
+
+
 def _add_rows(store: Store, polls: DataFrame, source: str) -> None:
     """Merge the moments of `polls` into the stored ones by the pairwise rule of Chan, Golub and LeVeque (1979)."""
     old_rows, new_rows = or_zero(F.col("history_rows") + F.col("feed_rows")), or_zero("new_rows")

@@ -14,19 +14,19 @@ from spotgauge.operators.skew import Sample
 MIN_CONTEXT_ROWS = 100
 
 # The percentiles that make up a pool's context.
-_CONTEXT_PERCENTILES = {
+CONTEXT_PERCENTILES = {
     "price_ratio": named_percentiles("ratio", (50, 70, 75, 80, 85, 90, 92, 95)),
     "spot_price": named_percentiles("price", (50, 75, 85, 90, 93, 95)),
     "discount": named_percentiles("discount", (5, 8, 10, 25, 50)),
 }
 CONTEXT_STATISTICS = (
-    *_CONTEXT_PERCENTILES["price_ratio"],
+    *CONTEXT_PERCENTILES["price_ratio"],
     "ratio_mean",
     "ratio_std",
-    *_CONTEXT_PERCENTILES["spot_price"],
+    *CONTEXT_PERCENTILES["spot_price"],
     "price_mean",
     "price_std",
-    *_CONTEXT_PERCENTILES["discount"],
+    *CONTEXT_PERCENTILES["discount"],
     "discount_mean",
 )
 
@@ -48,7 +48,7 @@ def pool_context(valid: DataFrame, sample: Sample | None = None) -> DataFrame:
     context = describe(
         valid,
         POOL,
-        _CONTEXT_PERCENTILES,
+        CONTEXT_PERCENTILES,
         F.count("*").alias("row_count"),
         *mean_and_std("price_ratio", "ratio"),
         *mean_and_std("spot_price", "price"),

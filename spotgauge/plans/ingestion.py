@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spotgauge.functions.numeric import finite_or_null
-from spotgauge.jobs import archive, history, ingest
+from spotgauge.jobs import archive, delivery, history, ingest, ordered
 from spotgauge.keys import POOL
 from spotgauge.operators import cleaning, exports
 from spotgauge.plans.inputs import standard_polls
@@ -72,3 +72,18 @@ def merge_feed_into_history(spark: SparkSession, data_dir: str) -> DataFrame:
     history.start_history(spark, SPOT_PRICES.path_in(data_dir), output)
     merged = history.merge_feed(spark, PRICE_FEED.path_in(data_dir), output)
     return merged.select(*POOL, "ts", "spot_price", "ondemand_price", "origin")
+
+
+def ordered_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archive and the back-dated exports as one history in time order, with features read without a shuffle."""
+    output = scratch_folder(spark, "ordered")
+    ordered.start(spark, SPOT_PRICES.path_in(data_dir), output)
+    ordered.add_lines(EXPORT_LINES.load(spark, data_dir), output)
+    row = ("source_id", "line_no", *POOL, "ts", "spot_price")
+    return ordered.spot_features(spark, output).select(*row, "row_no", "spot_lag_24", "spot_roll_mean_24")
+
+
+def delivery_load_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The manifest of loading all delivered files: lines read, rows written and times covered per table."""
+    lines = (table.load(spark, data_dir) for table in (EXPORT_LINES, CALENDAR_LINES))
+    return delivery.load_lines(*lines, scratch_folder(spark, "delivery"))

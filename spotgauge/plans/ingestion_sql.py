@@ -136,3 +136,24 @@ SELECT {POOL}, ts, coalesce(feed.spot_price, history.spot_price) AS spot_price,
        coalesce(feed.ondemand_price, history.ondemand_price) AS ondemand_price,
        CASE WHEN msg_id IS NULL THEN 'kept' WHEN obs_id IS NULL THEN 'inserted' ELSE 'updated' END AS origin
 FROM history FULL JOIN feed USING ({POOL}, ts)"""
+
+ORDERED_HISTORY_JOB = f"""
+SELECT *, row_number() OVER pool AS row_no, lag(spot_price, 24) OVER pool AS spot_lag_24,
+       if(row_no >= 24, avg(spot_price) OVER (pool ROWS 23 PRECEDING), NULL) AS spot_roll_mean_24
+FROM (SELECT obs_id AS source_id, 0::BIGINT AS line_no, {POOL}, ts, spot_price FROM ({VALID_POLLS})
+      UNION ALL SELECT file_id, line_no, {POOL}, ts, spot_price FROM ({INGEST_PRICE_EXPORTS}))
+WINDOW pool AS (PARTITION BY {POOL} ORDER BY ts, line_no, source_id)"""
+
+
+def _manifest_entry(name: str, source: str, rows: str, time: str) -> str:
+    return f"""
+SELECT '{name}' AS table_name, (SELECT count(*) FROM {source}) AS lines_read, count(*) AS rows_written,
+       min({time}) AS first_ts, max({time}) AS last_ts,
+       (epoch_us(last_ts) - epoch_us(first_ts)) // 86400000000 AS span_days
+FROM ({rows})"""
+
+
+DELIVERY_LOAD_MANIFEST = f"""
+{_manifest_entry("prices", "export_lines", INGEST_PRICE_EXPORTS, "ts")}
+UNION ALL {_manifest_entry("quarantine", "export_lines", EXPORT_REJECTED_LINES, "NULL::TIMESTAMP")}
+UNION ALL {_manifest_entry("calendar", "calendar_lines", INGEST_EVENT_CALENDARS, "event_date")}"""

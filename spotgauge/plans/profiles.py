@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spotgauge.jobs import capacity_watch, moments
+from spotgauge.jobs import capacity_watch, moments, sketches
 from spotgauge.operators import baselines, profiling
 from spotgauge.plans.inputs import standard_polls, valid_polls
 from spotgauge.sources.scratch import scratch_folder
 from spotgauge.sources.tables import PRICE_FEED, SPOT_PRICES
+from spotgauge.streaming.feed import Feed
 
 
 def dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,3 +65,12 @@ def refresh_pool_moments(spark: SparkSession, data_dir: str) -> DataFrame:
     output = scratch_folder(spark, "moments")
     moments.start_moments(spark, SPOT_PRICES.path_in(data_dir), output)
     return moments.add_feed(spark, PRICE_FEED.path_in(data_dir), output)
+
+
+def refresh_pool_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each pool's context percentiles, from sketches of the archive that the feed then updates batch by batch."""
+    output = scratch_folder(spark, "sketches")
+    sketches.start_percentiles(spark, SPOT_PRICES.path_in(data_dir), output)
+    for files in Feed.replay(spark, PRICE_FEED.path_in(data_dir)).batches(spark):
+        sketches.add_feed(spark, files, output)
+    return sketches.current_percentiles(spark, output)

@@ -14,6 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from spotgauge.sources.files import Location
 
 
+def most_buckets(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+
+
 @dataclass(frozen=True)
 class Buckets:
     """Rows are hashed by `keys` into `count` buckets, and each file is sorted by the keys and then by `order`."""
