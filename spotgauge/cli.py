@@ -11,22 +11,27 @@ from pyspark.sql import DataFrame, SparkSession
 from spotgauge.jobs import (
     archive,
     capacity_watch,
+    delivery,
     ensemble,
+    feed_scoring,
+    foreign_files,
     history,
     ingest,
     moments,
     monitor,
+    ordered,
     price_backtest,
     production,
     regional_risk,
     risk_classifier,
+    sketches,
 )
 from spotgauge.plans.catalog import QUERIES
 from spotgauge.session import build_session
 from spotgauge.sources.files import Location
 from spotgauge.sources.sinks import Output
 from spotgauge.sources.tables import Paths
-from spotgauge.streaming import alarms, prices, regional
+from spotgauge.streaming import alarms, closed_days, prices, regional, switching
 from spotgauge.streaming.feed import Feed, FeedJob
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
@@ -36,11 +41,20 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "extend-archive": archive.extend_archive,
     "load-prices": ingest.load_price_folder,
     "load-calendars": ingest.load_calendar_folder,
+    "load-foreign-prices": foreign_files.load_prices,
+    "load-foreign-calendars": foreign_files.load_calendars,
+    "load-delivery": delivery.load_folders,
     "clean": history.write_valid_prices,
     "start-history": history.start_history,
     "merge-feed": history.merge_feed,
+    "start-ordered": ordered.start,
+    "extend-ordered": ordered.add_folder,
+    "reorganize-ordered": ordered.reorganize,
+    "ordered-features": ordered.spot_features,
     "start-moments": moments.start_moments,
     "refresh-moments": moments.add_feed,
+    "start-percentiles": sketches.start_percentiles,
+    "refresh-percentiles": sketches.add_feed,
     "regional-risk": regional_risk.run,
     "lookup": regional_risk.lookup,
     "monitor": monitor.run,
@@ -48,6 +62,12 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "find-episodes": capacity_watch.find_episodes,
     "price-backtest": price_backtest.run,
     "risk-classifier": risk_classifier.run,
+    "train-price-model": feed_scoring.train_price_model,
+    "forecast-prices": feed_scoring.forecast_prices,
+    "train-risk-models": feed_scoring.train_risk_models,
+    "score-risk": feed_scoring.score_risk,
+    "train-outlier-detector": feed_scoring.train_outlier_detector,
+    "score-anomalies": feed_scoring.score_anomalies,
     "train": production.run,
     "score-feed": production.score_feed,
     "decide": ensemble.decide,
@@ -63,6 +83,8 @@ STREAMS: dict[str, type[FeedJob]] = {
     "stream-episodes": alarms.CapacityEpisodes,
     "stream-regional-risk": regional.DailyRegionalRisk,
     "stream-alerts": regional.RiskAlerts,
+    "stream-closed-days": closed_days.ClosedDayRisk,
+    "stream-switching": switching.SwitchingMoves,
 }
 
 _OPTION_KINDS = {
