@@ -117,11 +117,11 @@ class Encoder:
         return np.insert(id_bytes.view(self.id_type), bounds[1:], self._end_id), bounds + np.arange(len(bounds))
 
     def encode_batches(
-        self, batches: Iterator[pa.RecordBatch]
+        self, batches: Iterator[pa.RecordBatch], chunk_bytes: int = _CHUNK_BYTES
     ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
         """Encode the `text` column a few megabytes at a time, yielding those rows with their ids and bounds."""
         for batch in batches:
-            chunk_numbers = np.cumsum(pc.binary_length(batch["text"]).fill_null(0).to_numpy()) // _CHUNK_BYTES
+            chunk_numbers = np.cumsum(pc.binary_length(batch["text"]).fill_null(0).to_numpy()) // chunk_bytes
             for first, end in pairwise([*np.unique(chunk_numbers, return_index=True)[1], len(batch)]):
                 chunk = batch.slice(first, end - first)
                 yield chunk, *self.encode(chunk["text"])
