@@ -13,12 +13,19 @@ from spotgauge.llm.quality import QualityModel
 from spotgauge.llm.tables import DOCUMENTS, LABELS
 from spotgauge.llm.token_store import TokenStore
 from spotgauge.llm.tokenizing import tokenizer_path
+from spotgauge.llm.url_filter import ALLOW, BLOCK, Rule
 from spotgauge.sources.scratch import scratch_folder
 
 STORE_TOKENIZER, PACKING_TOKENIZER = "byte_bpe_50k.json", "word_bpe_49k.json"
 END_ID = 2
 QUALITY_THRESHOLD = 0.7
 RECIPE = mixing.Recipe(weights=(5, 2, 1), budget=1.5, epochs=2)
+URL_RULES = (
+    Rule(BLOCK, "net", "/"),
+    Rule(ALLOW, "example.net", "/en/"),
+    Rule(BLOCK, "example.com", "/de/"),
+    Rule(ALLOW, "org", "/fr/"),
+)
 
 
 def is_held_out() -> Column:

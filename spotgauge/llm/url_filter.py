@@ -7,7 +7,7 @@ blocked hosts against them, to whoever links there. Both are personalised PageRa
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from spotgauge.operators.skew import PARTS, SALT, Lookup, copied_per_salt, salted
@@ -38,12 +38,19 @@ class Rule:
 
 @dataclass(frozen=True)
 class Propagation:
-    """A host is blocked if its distrust reaches `threshold` and exceeds its trust. A seed alone scores 1."""
+    """A host is blocked if its distrust reaches `threshold` and exceeds its trust. A seed alone scores 1.
+
+    Scores spread until all further steps together could add no more than the share `tolerance` of their total.
+    """
 
     damping: float = 0.85
-    steps: int = 20
+    tolerance: float = 1e-3
     threshold: float = 0.5
 
+    def __post_init__(self) -> None:
+        if not 0 <= self.damping < 1 or self.tolerance <= 0:
+            raise ValueError("Scores settle only with a damping below 1 and a tolerance above 0")
+
 
 def _lower(text: Column) -> Column:
     return F.translate(text, _UPPER_CASE, _UPPER_CASE.lower())
@@ -74,6 +81,11 @@ def host_links(pages: DataFrame) -> DataFrame:
     return links.withColumn("target", _lower(F.col("target"))).where("host NOT IN ('', target)").distinct()
 
 
+def _stored_with_mass(scores: DataFrame) -> tuple[DataFrame, float]:
+    stored = materialize(scores.observe(total := Observation(), F.sum("score").alias("mass")))
+    return stored, total.get["mass"] or 0.0
+
+
 def propagate(seeds: DataFrame, links: DataFrame, settings: Propagation = Propagation()) -> DataFrame:
     """Spread seeds (`host`, `trust`, `distrust`) over distinct links (`host`, `target`). Returns the seeds' columns.
 
@@ -91,14 +103,18 @@ def propagate(seeds: DataFrame, links: DataFrame, settings: Propagation = Propag
     sides = F.stack(F.lit(2), F.lit(True), "trust", F.lit(False), "distrust").alias("is_trust", "score")
     start = seeds.select("host", sides).unionByName(degrees.facts.select(*_NODE, parts), allowMissingColumns=True)
     totals = [F.sum("score").alias("score"), F.max(PARTS).alias(PARTS)]
-    scores = start = materialize(start.groupBy(_NODE).agg(*totals))
-    for step in range(1, settings.steps + 1):
-        share = (settings.damping * F.col("score") / F.col("degree")).alias("score")
-        senders = copied_per_salt(scores.where("score > 0"))
-        passed = senders.join(edges, [*_NODE, SALT]).select(F.col("target").alias("host"), "is_trust", share)
-        scores = start.unionByName(passed, allowMissingColumns=True).groupBy(_NODE).agg(*totals)
-        if step % _STEPS_BETWEEN_SAVES == 0:
-            scores = materialize(scores)
+    start, mass = _stored_with_mass(start.groupBy(_NODE).agg(*totals))
+    # What some steps add is at most this share of what the same number of steps before them added.
+    decay = settings.damping**_STEPS_BETWEEN_SAVES
+    scores, residual = start, 0 if degrees.is_empty else mass
+    while residual > settings.tolerance * mass:
+        for _ in range(_STEPS_BETWEEN_SAVES):
+            share = (settings.damping * F.col("score") / F.col("degree")).alias("score")
+            senders = copied_per_salt(scores.where("score > 0"))
+            passed = senders.join(edges, [*_NODE, SALT]).select(F.col("target").alias("host"), "is_trust", share)
+            scores = start.unionByName(passed, allowMissingColumns=True).groupBy(_NODE).agg(*totals)
+        scores, grown = _stored_with_mass(scores)
+        residual, mass = (grown - mass) * decay / (1 - decay), grown
 
     def side(is_trust: bool) -> Column:
         # Rounding keeps the order of summation from tipping a verdict.
@@ -107,7 +123,12 @@ def propagate(seeds: DataFrame, links: DataFrame, settings: Propagation = Propag
     return scores.groupBy("host").agg(side(True).alias("trust"), side(False).alias("distrust"))
 
 
-def judge_urls(pages: DataFrame, rules: Sequence[Rule], settings: Propagation = Propagation()) -> DataFrame:
+def judge_urls(
+    pages: DataFrame,
+    rules: Sequence[Rule],
+    settings: Propagation = Propagation(),
+    assumed_links: DataFrame | None = None,
+) -> DataFrame:
     """One row per row of `pages`: `page_id`, `host`, `path`, `rule`, `verdict`, and the host's `trust` and `distrust`.
 
     The verdict is the rule's, else the host's. A host seeds trust and distrust by the shares of its pages that rules
@@ -115,17 +136,26 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], settings: Propagation =
 
     A null URL, or one without `://`, has an empty host and path, and no links; neither has a null `html`. Rows with a
     null or repeated `page_id` are judged like any other.
+
+    Links (`host`, `target`) that are only `assumed_links` never change these columns. The three judgements that would
+    follow with them are added under the prefix `assumed_`.
     """
     matched = materialize(match_rules(pages, rules))
     shares = [
         F.avg(F.col("rule_verdict").eqNullSafe(verdict).cast("double")).alias(name)
         for name, verdict in (("trust", ALLOW), ("distrust", BLOCK))
     ]
-    hosts = propagate(matched.groupBy("host").agg(*shares), materialize(host_links(pages)), settings)
-    is_distrusted = (F.col("distrust") >= settings.threshold) & (F.col("distrust") > F.col("trust"))
-    verdict = F.coalesce("rule_verdict", F.when(is_distrusted, BLOCK).otherwise(ALLOW))
-    return (
-        Lookup.of(hosts, ["host"])
-        .attach(matched, "left", spread_by="page_id")
-        .select("page_id", "host", "path", "rule", verdict.alias("verdict"), "trust", "distrust")
-    )
+    seeds, links = matched.groupBy("host").agg(*shares), materialize(host_links(pages))
+
+    def judged(rows: DataFrame, graph: DataFrame, prefix: str) -> DataFrame:
+        hosts = propagate(seeds, graph, settings).toDF("host", f"{prefix}trust", f"{prefix}distrust")
+        trust, distrust = map(F.col, hosts.columns[1:])
+        by_links = F.when((distrust >= settings.threshold) & (distrust > trust), BLOCK).otherwise(ALLOW)
+        scored = Lookup.of(hosts, ["host"]).attach(rows, "left", spread_by="page_id")
+        verdict = F.coalesce("rule_verdict", by_links).alias(f"{prefix}verdict")
+        return scored.select(*rows.columns, verdict, trust, distrust)
+
+    verdicts = judged(matched, links, "")
+    if assumed_links is not None:
+        verdicts = judged(verdicts, materialize(links.unionByName(assumed_links).distinct()), "assumed_")
+    return verdicts.drop("rule_verdict")
