@@ -37,14 +37,21 @@ _SLACK = 1e-9
 _MOST_WORDS_PER_SPOT, _LONG_STRETCH = 20, 50
 
 
-def signatures(text: Column, chain: int = 3, spacing: int = 1) -> Column:
+def signatures(
+    text: Column,
+    chain: int = 3,
+    spacing: int = 1,
+    words_per_spot: int | None = _MOST_WORDS_PER_SPOT,
+    long_stretch: int | None = _LONG_STRETCH,
+) -> Column:
     """The sorted, distinct 64-bit signatures of a text. The set is never empty, and equal for equal texts.
 
     Words are runs of letters and digits, in lower case. A chain takes every `spacing`-th content word after its anchor,
     `chain` words in all or as many as are left. Where anchors are scarce, as in a list or another language, every word
-    also starts a chain that skips nothing: all through a text with less than one distinct chain per 20 words, and
-    otherwise on each stretch without a chain's anchor that has 50 words or half the text. A text without words, also a
-    null one, has its own hash as its only signature.
+    also starts a chain that skips nothing: all through a text with less than one distinct chain per `words_per_spot`
+    words, and otherwise on each stretch without a chain's anchor that has `long_stretch` words or half the text. With
+    None for both, these are plain SpotSigs. A text without a chain, also a null one, has its own hash as its only
+    signature.
     """
 
     def signed(anchor: Column, followers: Column, first: Column) -> Column:
@@ -63,8 +70,10 @@ def signatures(text: Column, chain: int = 3, spacing: int = 1) -> Column:
 
     def of_words(words: Column) -> Column:
         def with_bare_words(spots: Column) -> Column:
-            bare = F.transform(_bare_places(spots, F.size(words)), lambda place: signed(words[place], words, place + 1))
-            return F.when(F.size(words) > 0, F.concat(spots["signature"], bare))
+            places = _bare_places(spots, F.size(words), words_per_spot, long_stretch)
+            bare = F.transform(places, lambda place: signed(words[place], words, place + 1))
+            starts = words if words_per_spot or long_stretch else spots
+            return F.when(F.size(starts) > 0, F.concat(spots["signature"], bare))
 
         content = F.filter(words, lambda word: ~_is_common(word))
         return bind(bind(content, lambda bound: at_anchors(words, bound)), with_bare_words)
@@ -74,15 +83,16 @@ def signatures(text: Column, chain: int = 3, spacing: int = 1) -> Column:
     return F.sort_array(F.array_distinct(F.coalesce(found, F.array(F.xxhash64(text)))))
 
 
-def _bare_places(spots: Column, word_count: Column) -> Column:
+def _bare_places(spots: Column, word_count: Column, words_per_spot: int | None, long_stretch: int | None) -> Column:
     """The places of the words that the anchors' `spots` do not stand for."""
 
     def stretch_before(end: Column, number: Column) -> Column:
         start = F.coalesce(F.get(spots, number - 1)["place"] + 1, F.lit(0))
-        return F.when(end - start >= F.least(F.lit(_LONG_STRETCH), word_count / 2), F.sequence(start, end - 1))
+        is_long = end - start >= F.least(F.lit(long_stretch), word_count / 2) if long_stretch else F.lit(False)
+        return F.when(is_long, F.sequence(start, end - 1))
 
     stretches = F.flatten(F.array_compact(F.transform(F.array_append(spots["place"], word_count), stretch_before)))
-    is_sparse = F.size(F.array_distinct(spots["signature"])) < word_count / _MOST_WORDS_PER_SPOT
+    is_sparse = F.size(F.array_distinct(spots["signature"])) < word_count / F.lit(words_per_spot)
     return F.when(is_sparse, F.sequence(F.lit(0), word_count - 1)).otherwise(stretches)
 
 
@@ -113,9 +123,9 @@ def likeness(left: Column, right: Column, threshold: float = 0.0) -> Column:
     return F.when(can_match, bind(jaccard, lambda value: F.when(value >= threshold, value)))
 
 
-def fingerprint_documents(documents: DataFrame) -> DataFrame:
-    """`doc_id` and `signatures` for every row, also one whose `doc_id` is null or repeated."""
-    return documents.select("doc_id", signatures(text_of()).alias("signatures"))
+def fingerprint_documents(documents: DataFrame, **settings: int | None) -> DataFrame:
+    """`doc_id` and `signatures`, with any of their settings, for every row, also one with a null or repeated id."""
+    return documents.select("doc_id", signatures(text_of(), **settings).alias("signatures"))
 
 
 def candidate_pairs(asked: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:

@@ -42,6 +42,12 @@ def test_chains_skip_common_words_and_end_with_the_text(spark):
     assert all(spark.range(1).select(signatures(text, 2) == dense, signatures(text, 2, spacing=2) == spaced).first())
 
 
+def test_plain_spot_signatures_come_from_anchors_alone(spark):
+    rows = documents(spark, rows_of([(1, f"{'menu item ' * 40}the cat"), (2, "the cat"), (3, "no anchor here")]))
+    plain = dict(fingerprint_documents(rows, words_per_spot=None, long_stretch=None).collect())
+    assert plain[1] == plain[2] != plain[3] and {len(own) for own in plain.values()} == {1}
+
+
 def test_every_row_gets_its_set_and_equal_texts_equal_ones(odd):
     found = [(row.doc_id, tuple(row.signatures)) for row in fingerprint_documents(odd).collect()]
     expected = [(doc_id, spots(text)) for doc_id, text, *_ in odd_rows()]
