@@ -5,7 +5,8 @@ filter, so only suspected repeats are shuffled by their text, to be counted exac
 they stay. The filters save work and never decide a result.
 
 The filters are blocked: all bits of a hash lie in one 64-bit word. That makes a filter a table of words, which grows
-with the corpus instead of saturating, and which is broadcast only while it measures small enough.
+with the corpus instead of saturating, and which is broadcast only while it measures small enough. The same
+holds for the lists of suspects and of lines to drop; beyond that size, the documents are shuffled to them once.
 """
 
 from collections import defaultdict
@@ -19,9 +20,10 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from spotgauge.llm.rows import ROW_KEY, bind, boxed, row_key, text_of, utf8_texts
-from spotgauge.operators.skew import Lookup
+from spotgauge.operators.skew import Lookup, shuffle_partitions
 from spotgauge.shipping import ship_package
-from spotgauge.sources.scratch import materialize
+from spotgauge.sources.buckets import Buckets, most_buckets
+from spotgauge.sources.scratch import materialize, scratch_folder
 
 _BLANKS = " \t\n\v\f\r"
 _UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -94,16 +96,23 @@ def suspected_repeats(hashes: DataFrame, bits_per_line: float) -> DataFrame:
     return passed.select(*hashes.columns)
 
 
-def _with_keys(suspects: DataFrame, documents: DataFrame) -> DataFrame:
+def _in_buckets(rows: DataFrame) -> DataFrame:
+    """Boxed documents, stored so that any number of joins on their key leave them in place."""
+    spark, folder = rows.sparkSession, scratch_folder(rows.sparkSession, "rows")
+    buckets = Buckets(min(shuffle_partitions(spark), most_buckets(spark)), (ROW_KEY,))
+    buckets.write(buckets.arrange(rows), folder, "documents")
+    return buckets.read(spark, rows.schema.toNullable().toDDL(), folder, ["documents"])
+
+
+def _with_keys(wanted: Lookup, rows: DataFrame) -> DataFrame:
     """`ROW_KEY`, `line_numbers` and the text of the `key` of each suspect."""
 
     def keyed(lines: Column, numbers: Column) -> Column:
         key = F.translate(F.btrim(lines[numbers[0]], F.lit(_BLANKS)), _UPPER_CASE, _UPPER_CASE.lower())
         return F.struct(numbers.alias("line_numbers"), key.alias("key"))
 
-    wanted = Lookup.of(suspects.groupBy(ROW_KEY).agg(F.collect_set("line_numbers").alias("wanted")), [ROW_KEY])
     found = bind(_lines("text"), lambda lines: F.transform("wanted", lambda numbers: keyed(lines, numbers)))
-    texts = documents.select(row_key().alias(ROW_KEY), "text")
+    texts = rows.select(ROW_KEY, "document.text")
     return texts.join(wanted.hinted, ROW_KEY).select(ROW_KEY, F.inline(found))
 
 
@@ -121,7 +130,10 @@ def dedup_lines(
     if min_documents < 2:
         raise ValueError("A repeated line is in at least two documents")
     hashes = materialize(hash_lines(documents, min_chars))
-    suspects = materialize(_with_keys(suspected_repeats(hashes, bits_per_line), documents))
+    by_document = suspected_repeats(hashes, bits_per_line).groupBy(ROW_KEY)
+    wanted = Lookup.of(by_document.agg(F.collect_set("line_numbers").alias("wanted")), [ROW_KEY])
+    rows = boxed(documents) if wanted.fits_broadcast else _in_buckets(boxed(documents))
+    suspects = materialize(_with_keys(wanted, rows))
 
     doc_id = F.col(ROW_KEY)["doc_id"]
     counted = suspects.groupBy("key").agg(F.count_distinct(F.struct(doc_id)).alias("n"), F.max(doc_id).alias("keeper"))
@@ -139,8 +151,7 @@ def dedup_lines(
 
     lines, is_untouched = _lines("document.text"), F.col("dropped_lines").isNull()
     return (
-        boxed(documents)
-        .join(Lookup.of(drops, [ROW_KEY]).hinted, ROW_KEY, "left")
+        rows.join(Lookup.of(drops, [ROW_KEY]).hinted, ROW_KEY, "left")
         .select(
             "document",
             F.size(lines).cast("long").alias("n_lines"),

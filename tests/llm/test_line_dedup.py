@@ -1,5 +1,6 @@
 """Line dedup against a dictionary of all lines."""
 
+import re
 from collections import defaultdict
 
 import pyarrow as pa
@@ -7,8 +8,11 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from spotgauge.llm import line_dedup
 from spotgauge.llm.line_dedup import dedup_lines, drop_repeated_lines, hash_lines, merge_filters, suspected_repeats
-from tests.llm.corpus import assert_documents, bag, documents, odd_rows, rows_of
+from spotgauge.session import session_options
+from tests.compare import plan_of
+from tests.llm.corpus import LARGE_DATA_PLANS, assert_documents, bag, documents, odd_rows, rows_of
 
 
 def brute_force(rows):
@@ -62,3 +66,12 @@ def test_thresholds_case_and_the_keeper(spark, bits_per_line):
 
 def test_an_empty_table_stays_empty(empty):
     assert_documents(drop_repeated_lines(empty), [])
+
+
+def test_without_broadcasting_no_join_shuffles_the_texts_again(spark, odd, monkeypatch):
+    plans, store = [], line_dedup.materialize
+    monkeypatch.setattr(line_dedup, "materialize", lambda rows: plans.append(plan_of(rows)) or store(rows))
+    with session_options(spark, LARGE_DATA_PLANS):
+        plans.append(plan_of(dedup_lines(odd)))
+    joins = [plan for plan in plans if "Join" in plan]
+    assert len(joins) == 2 and not re.search(r"Exchange\nInput .*\b(document|text)#", "".join(joins))
