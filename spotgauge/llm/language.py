@@ -48,7 +48,7 @@ def _decoded(code: int) -> str:
 
 
 def _count_grams(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Sorted (number of the text, n-gram, occurrences). Texts are read in stretches, so a long one takes no more room."""
+    """Sorted (number of the text, n-gram, occurrences). Texts are read in stretches, which bounds the memory."""
     joined, found = f" {' '.join(texts)}  ", []
     bounds = np.cumsum([0, *(len(text) + 1 for text in texts)])
     for start in range(0, bounds[-1], _CHARS_AT_ONCE):

@@ -37,7 +37,9 @@ def plain_groups(words, min_length=6, min_count=5, dominance=5):
     return [(w, forms.get(w), root(w), n, len(near[w]), counts.get(forms.get(w))) for w, n in counts.items()]
 
 
-@given(st.text("abc", min_size=4, max_size=12), st.dictionaries(st.text("abc", min_size=2, max_size=2), st.integers(0, 3)))
+@given(
+    st.text("abc", min_size=4, max_size=12), st.dictionaries(st.text("abc", min_size=2, max_size=2), st.integers(0, 3))
+)
 def test_pivots_are_the_rarest_disjoint_pair_of_the_prefix(word, frequencies):
     prefix = gram_prefix(word, frequencies)
     disjoint = {(a, b): a.frequency + b.frequency for a, b in combinations(prefix, 2) if b.place - a.place >= 2}
