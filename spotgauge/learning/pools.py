@@ -117,7 +117,7 @@ def fit_pools(learner: Learner, samples: DataFrame, pools: DataFrame) -> DataFra
         if not (finished := outcomes.where("state IS NULL")).isEmpty():
             models = models.union(finished)
         waiting = outcomes.where("state IS NOT NULL").select(*waiting.columns)
-    for *pool, reason in failures(models).take(_FAILURES_LOGGED):
+    for *pool, reason in failures(models).orderBy(*POOL).take(_FAILURES_LOGGED):
         logger.warning("%s could not be fitted for the pool %s: %s", type(learner).__name__, "/".join(pool), reason)
     return models.drop("state", "parts")
 

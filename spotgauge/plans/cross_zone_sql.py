@@ -222,7 +222,8 @@ WITH days AS (
     FROM ({VALID_POLLS}) WHERE split = 'test' GROUP BY ALL),
 choices AS (
     SELECT *, regional_risk < threshold - 1e-9 AS is_on_spot
-    FROM (SELECT {MARKET}, date + 1 AS date, regional_risk, unnest([20, 40, 60]) AS threshold FROM ({REGIONAL_RISK_JOB})))
+    FROM (SELECT {MARKET}, date + 1 AS date, regional_risk, unnest([20, 40, 60]) AS threshold
+          FROM ({REGIONAL_RISK_JOB})))
 SELECT {POOL}, threshold, count(*) AS day_count, count(*) FILTER (is_on_spot) AS spot_days,
        sum(if(is_on_spot, spot_cost, list_cost)) AS policy_cost, sum(list_cost) AS ondemand_cost,
        100 * (1 - policy_cost / ondemand_cost) AS savings_pct, count(*) FILTER (is_stressed) AS stressed_days,

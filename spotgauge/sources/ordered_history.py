@@ -125,9 +125,10 @@ def _tails(rows: DataFrame) -> DataFrame:
 
 
 def _context(tails: DataFrame) -> DataFrame:
-    """For each segment, the rows just before it. They are the tail rows just before its own, however short those are."""
+    """For each segment, the rows just before it. These are the tail rows before its own, however few those are."""
     along, first = Window.partitionBy(*POOL).orderBy(*ORDER), F.col("first")
-    numbered = tails.withColumns({"place": F.row_number().over(along), "context_row_no": F.sum("stands_for").over(along)})
+    numbers = {"place": F.row_number().over(along), "context_row_no": F.sum("stands_for").over(along)}
+    numbered = tails.withColumns(numbers)
     segments = numbered.groupBy(*_SEGMENT).agg(F.min("place").alias("first"))
     wanted = segments.select(*_SEGMENT, F.explode(F.sequence(first - CONTEXT_ROWS, first - 1)).alias("place"))
     return numbered.drop("segment").join(wanted, [*POOL, "place"])

@@ -100,7 +100,8 @@ def test_the_ordered_history_runs_on_across_cuts_and_files_without_a_shuffle(spa
     ordered.add_lines(delivered, output)
     ordered.start(spark, prices, output)
 
-    expected, features = sql_result(ORDERED_HISTORY_JOB, str(tmp_path)), ordered.spot_features(spark.newSession(), output)
+    expected = sql_result(ORDERED_HISTORY_JOB, str(tmp_path))
+    features = ordered.spot_features(spark.newSession(), output)
     assert "Window" in plan_of(features) and "Exchange" not in plan_of(features)
     assert_includes(features.toArrow(), expected)
     stored = spark.read.parquet(f"{output}/rows/*").where("line_no = 0 AND context_row_no IS NULL")
