@@ -117,8 +117,7 @@ def fit_pools(learner: Learner, samples: DataFrame, pools: DataFrame) -> DataFra
         if not (finished := outcomes.where("state IS NULL")).isEmpty():
             models = models.union(finished)
         waiting = outcomes.where("state IS NOT NULL").select(*waiting.columns)
-    for *pool, reason in failures(models).orderBy(*POOL).take(_FAILURES_LOGGED):
-        logger.warning("%s could not be fitted for the pool %s: %s", type(learner).__name__, "/".join(pool), reason)
+    log_failures(type(learner).__name__, models)
     return models.drop("state", "parts")
 
 
@@ -154,3 +153,8 @@ def with_models(rows: DataFrame, models: DataFrame, *columns: str, row_id: str =
 
 def failures(models: DataFrame) -> DataFrame:
     return models.where("failure IS NOT NULL").select(*POOL, "failure")
+
+
+def log_failures(method: str, models: DataFrame) -> None:
+    for *pool, reason in failures(models).orderBy(*POOL).take(_FAILURES_LOGGED):
+        logger.warning("%s could not be fitted for the pool %s: %s", method, "/".join(pool), reason)

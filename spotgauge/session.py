@@ -21,6 +21,23 @@ def build_session(master: str | None = None, options: Mapping[str, object] | Non
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def iteration_session(spark: SparkSession, tasks: int) -> SparkSession:
+    """A session like `spark` for many short queries of known size, which would else spend half their time in planning.
+
+    Its options are its own, so jobs that run in `spark` at the same time keep theirs.
+    """
+    session = spark.newSession()
+    inherited = dict(spark.conf.getAll.items() - session.conf.getAll.items())
+    own = {
+        "spark.sql.shuffle.partitions": str(tasks),
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.constraintPropagation.enabled": "false",
+    }
+    for key, value in (inherited | own).items():
+        session.conf.set(key, value)
+    return session
+
+
 @contextmanager
 def session_options(spark: SparkSession, options: Mapping[str, object]) -> Iterator[None]:
     """Set session options for the length of a `with` block."""

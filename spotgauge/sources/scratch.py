@@ -33,11 +33,15 @@ def enable_checkpoints(spark: SparkSession) -> None:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new empty folder that lasts until the enclosing `scratch_scope`, or else the application, ends."""
+    return _new_folder(spark, label).path
+
+
+def _new_folder(spark: SparkSession, label: str) -> TemporaryFolder:
     folder = TemporaryFolder(spark, shared_folder(spark), label)
     scope = _scoped_folders.get()
     if scope is not None:
         scope.append(folder)
-    return folder.path
+    return folder
 
 
 @contextmanager
@@ -58,6 +62,27 @@ def materialize(rows: DataFrame, *apart_by: str) -> DataFrame:
 
     A filter on the flags `apart_by`, which become the last columns, reads only the rows that pass it.
     """
-    path = f"{scratch_folder(rows.sparkSession, 'stage')}/rows"
+    return _stored(rows, _new_folder(rows.sparkSession, "stage"), *apart_by)
+
+
+def _stored(rows: DataFrame, folder: TemporaryFolder, *apart_by: str) -> DataFrame:
+    path = f"{folder.path}/rows"
     rows.write.parquet(path, partitionBy=list(apart_by) or None)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return folder.spark.read.schema(rows.schema).parquet(path)
+
+
+class Relay:
+    """The successive states of an iteration, of which only the latest stays on disk. They are read in `spark`."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._latest: TemporaryFolder | None = None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """`materialize` the next state, which may be computed from the last. That one cannot be read afterwards."""
+        folder = _new_folder(self._spark, "state")
+        stored = _stored(rows, folder)
+        if self._latest is not None:
+            self._latest.remove()
+        self._latest = folder
+        return stored
