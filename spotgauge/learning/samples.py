@@ -58,7 +58,7 @@ class Samples:
         )
         moments = materialize(moments)
         scaler = PoolScaler(moments.where(F.col("status") == TRAINED).drop("status"), inputCols=features)
-        pools = scaler.pools.drop("centers", "spreads")
+        pools = scaler.table.drop("centers", "spreads")
         return cls(scaler.transform(rows), pools, scaler, moments.select(*POOL, "samples", "status"))
 
     @property

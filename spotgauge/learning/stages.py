@@ -12,7 +12,7 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsReader, DefaultP
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spotgauge.functions.numeric import add_up, feature_vector, finite, rescale
+from spotgauge.functions.numeric import add_up, feature_vector, finite, or_zero, rescale
 from spotgauge.keys import POOL
 from spotgauge.learning.linear import with_margin
 from spotgauge.operators.skew import Lookup
@@ -24,35 +24,35 @@ class _Stage(Transformer, DefaultParamsReadable, DefaultParamsWritable):
         self._set(**parameters)
 
 
-class _PoolStage(_Stage):
-    """A stage with a table of one row per pool. Rows of other pools are dropped."""
+class TableStage(_Stage):
+    """A stage that keeps what was fitted in a table. With a table of pools, it drops the rows of other pools."""
 
-    def __init__(self, pools: DataFrame | None = None, **parameters: object):
+    def __init__(self, table: DataFrame | None = None, **parameters: object):
         super().__init__(**parameters)
-        self.pools = pools
+        self.table = table
 
     def write(self) -> DefaultParamsWriter:
-        return _PoolStageWriter(self)
+        return _TableWriter(self)
 
     @classmethod
     def read(cls) -> DefaultParamsReader:
-        return _PoolStageReader(cls)
+        return _TableReader(cls)
 
 
-class _PoolStageWriter(DefaultParamsWriter):
+class _TableWriter(DefaultParamsWriter):
     def saveImpl(self, path: str) -> None:
         super().saveImpl(path)
-        self.instance.pools.write.parquet(f"{path}/data")
+        self.instance.table.write.parquet(f"{path}/data")
 
 
-class _PoolStageReader(DefaultParamsReader):
-    def load(self, path: str) -> _PoolStage:
+class _TableReader(DefaultParamsReader):
+    def load(self, path: str) -> TableStage:
         stage = super().load(path)
-        stage.pools = self.sparkSession.read.parquet(f"{path}/data")
+        stage.table = self.sparkSession.read.parquet(f"{path}/data")
         return stage
 
 
-class PoolScaler(_PoolStage, HasInputCols):
+class PoolScaler(TableStage, HasInputCols):
     """Gathers the input columns as `unscaled`, and as `x` after scaling by the pool's `centers` and `spreads`.
 
     The pool's other facts are added too.
@@ -62,16 +62,16 @@ class PoolScaler(_PoolStage, HasInputCols):
         def scaled(value: Column, place: Column) -> Column:
             return finite(rescale(value, F.col("centers")[place], F.col("spreads")[place]))
 
-        known = Lookup.of(self.pools, POOL).attach(rows, reused=True)
+        known = Lookup.of(self.table, POOL).attach(rows, reused=True)
         gathered = known.withColumn("unscaled", feature_vector(self.getInputCols()))
         return gathered.withColumn("x", F.transform("unscaled", scaled)).drop("centers", "spreads")
 
 
-class PoolMargin(_PoolStage, HasOutputCol):
+class PoolMargin(TableStage, HasOutputCol):
     """Applies each pool's linear model to `x`."""
 
     def _transform(self, rows: DataFrame) -> DataFrame:
-        return with_margin(rows, self.pools, self.getOutputCol())
+        return with_margin(rows, self.table, self.getOutputCol())
 
 
 class ArrayAssembler(_Stage, HasInputCols, HasOutputCol):
@@ -87,7 +87,8 @@ class MemberMean(_Stage, HasInputCols, HasOutputCol):
 
     def _transform(self, rows: DataFrame) -> DataFrame:
         def opinion(name: str) -> Column:
-            return vector_to_array(F.col(name))[1] if rows.schema[name].dataType == VectorUDT() else F.col(name)
+            is_vector = rows.schema[name].dataType == VectorUDT()
+            return or_zero(F.get(vector_to_array(F.col(name)), 1)) if is_vector else F.col(name)
 
         members = self.getInputCols()
         mean = add_up(map(opinion, members)) / len(members) if members else F.lit(None).cast("double")
