@@ -6,7 +6,7 @@ Texts and ids are reported by their digests, so that two runs can be compared ch
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spotgauge.llm import licenses, line_dedup, mixing, packing, simhash
+from spotgauge.llm import licenses, line_dedup, mixing, packing, simhash, spot_signatures
 from spotgauge.llm.exact_dedup import ExactIndex
 from spotgauge.llm.language import LanguageProfiles
 from spotgauge.llm.quality import QualityModel
@@ -14,11 +14,12 @@ from spotgauge.llm.tables import DOCUMENTS, LABELS
 from spotgauge.llm.token_store import TokenStore
 from spotgauge.llm.tokenizing import tokenizer_path
 from spotgauge.llm.url_filter import ALLOW, BLOCK, Rule
-from spotgauge.sources.scratch import scratch_folder
+from spotgauge.sources.scratch import materialize, scratch_folder
 
 STORE_TOKENIZER, PACKING_TOKENIZER = "byte_bpe_50k.json", "word_bpe_49k.json"
 END_ID = 2
 QUALITY_THRESHOLD = 0.7
+SEARCH_EVERY = 20
 RECIPE = mixing.Recipe(weights=(5, 2, 1), budget=1.5, epochs=2)
 URL_RULES = (
     Rule(BLOCK, "net", "/"),
@@ -62,6 +63,12 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def fingerprint_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document whose id is divisible by 20, all texts whose SpotSigs are at least 0.8 alike, its own too."""
+    corpus = materialize(spot_signatures.fingerprint_documents(DOCUMENTS.load(spark, data_dir)))
+    return spot_signatures.find_matches(corpus.where(F.col("doc_id") % SEARCH_EVERY == 0), corpus)
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of texts that differ only in white space, and whether it is the one that stays."""
     groups = ExactIndex.build(DOCUMENTS.load(spark, data_dir)).groups()
