@@ -34,6 +34,8 @@ def iteration_session(spark: SparkSession, tasks: int) -> SparkSession:
         "spark.sql.shuffle.partitions": str(tasks),
         "spark.sql.adaptive.enabled": "false",
         "spark.sql.constraintPropagation.enabled": "false",
+        # A small broadcast side may be the outcome of a long scan, whose time would count against the timeout.
+        "spark.sql.broadcastTimeout": "-1",
     }
     for key, value in (inherited | own).items():
         session.conf.set(key, value)

@@ -1,6 +1,7 @@
 """Intermediate results in the cluster's shared folder, where they outlive any executor."""
 
 import tempfile
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -72,17 +73,26 @@ def _stored(rows: DataFrame, folder: TemporaryFolder, *apart_by: str) -> DataFra
 
 
 class Relay:
-    """The successive states of an iteration, of which only the latest stays on disk. They are read in `spark`."""
-
-    def __init__(self, spark: SparkSession):
-        self._spark = spark
-        self._latest: TemporaryFolder | None = None
-
-    def store(self, rows: DataFrame) -> DataFrame:
-        """`materialize` the next state, which may be computed from the last. That one cannot be read afterwards."""
-        folder = _new_folder(self._spark, "state")
-        stored = _stored(rows, folder)
-        if self._latest is not None:
-            self._latest.remove()
-        self._latest = folder
-        return stored
+    """The successive states of an iteration, of which only the latest stays on disk.
+
+    `rows` reads the latest state in `spark`, so a step's plan is built once and run on every state. Spark keeps what it
+    has computed for a DataFrame, so each run must be of a new one, such as a `select` of that plan.
+    """
+
+    def __init__(self, spark: SparkSession, first: DataFrame):
+        self._spark, self._parent = spark, scratch_folder(spark, "states")
+        self._latest = self._written(first)
+        self.rows = spark.read.schema(first.schema).parquet(self._parent, recursiveFileLookup=True)
+        self._view = f"spotgauge_relay_{uuid.uuid4().hex}"
+        self.rows.createTempView(self._view)
+
+    def advance(self, rows: DataFrame) -> None:
+        """Replace the state by `rows`, which may be computed from it."""
+        earlier, self._latest = self._latest, self._written(rows)
+        earlier.remove()
+        self._spark.catalog.refreshTable(self._view)
+
+    def _written(self, rows: DataFrame) -> TemporaryFolder:
+        folder = TemporaryFolder(self._spark, self._parent, "state")
+        rows.write.parquet(f"{folder.path}/rows")
+        return folder

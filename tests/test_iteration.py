@@ -22,11 +22,19 @@ def test_an_iteration_session_inherits_options_and_changes_none_of_its_parent(sp
 
 def test_a_relay_keeps_only_its_latest_state_and_none_beyond_its_scope(spark):
     with scratch_scope():
-        relay = Relay(spark)
-        first = relay.store(spark.range(5))
-        earlier = files_of(first)
-        second = relay.store(first.selectExpr("2 * id AS id"))
-        later = files_of(second)
-        assert sorted(row.id for row in second.collect()) == [0, 2, 4, 6, 8]
+        relay = Relay(spark, spark.range(5))
+        earlier = files_of(relay.rows)
+        relay.advance(relay.rows.selectExpr("2 * id AS id"))
+        later = files_of(relay.rows)
+        assert sorted(row.id for row in relay.rows.collect()) == [0, 2, 4, 6, 8]
         assert earlier and not any(file.exists() for file in earlier)
     assert later and not any(file.exists() for file in later)
+
+
+def test_a_plan_that_was_built_once_runs_on_every_state_of_a_relay(spark):
+    relay, seen = Relay(spark, spark.range(5)), []
+    doubled, total = relay.rows.selectExpr("2 * id AS id"), relay.rows.selectExpr("sum(id) AS total")
+    for _ in range(3):
+        seen.append(total.select("*").first().total)
+        relay.advance(doubled)
+    assert seen == [10, 20, 40]
