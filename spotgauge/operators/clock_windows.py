@@ -98,20 +98,29 @@ def sample_of_polls(polls: DataFrame) -> Sample:
     return Sample.draw(polls.select(*_POLL)).stored()
 
 
+def dense_pools(sample: Sample, hours: int) -> DataFrame:
+    """The pools that are at times polled too often for a sliding frame of so many hours."""
+    periods = sample.rows.groupBy(*POOL, period_number(epoch_micros("ts"), hours * MICROS_PER_HOUR)).count()
+    return periods.where(F.col("count") > _MAX_SLIDING_ROWS * sample.fraction).select(*POOL).distinct()
+
+
+def sliding_low(column: str, hours: int) -> Column:
+    """The `recent_low` of `with_recent_low`, for pools that are not among the `dense_pools`."""
+    in_time = Window.partitionBy(*POOL).orderBy(epoch_micros("ts"))
+    return F.min(column).over(in_time.rangeBetween(-hours * MICROS_PER_HOUR, 0))
+
+
 def with_recent_low(polls: DataFrame, column: str, hours: int, sample: Sample | None = None) -> DataFrame:
     """Add `recent_low`: the pool's least value of `column` from `hours` before the poll up to it, both included."""
     span, sample = hours * MICROS_PER_HOUR, sample or sample_of_polls(polls)
-    periods = sample.rows.groupBy(*POOL, period_number(epoch_micros("ts"), span)).count()
-    crowded = periods.where(F.col("count") > _MAX_SLIDING_ROWS * sample.fraction)
-    dense = Lookup.of(crowded.select(*POOL).distinct(), POOL)
-    sliding_low = F.min(column).over(Window.partitionBy(*POOL).orderBy(epoch_micros("ts")).rangeBetween(-span, 0))
+    dense = Lookup.of(dense_pools(sample, hours), POOL)
     if dense.is_empty:
-        return polls.withColumn("recent_low", sliding_low)
+        return polls.withColumn("recent_low", sliding_low(column, hours))
 
     def dense_marks(rows: DataFrame) -> DataFrame:
         return _period_marks(dense.attach(rows, "left_semi"), span)
 
-    sparse_lows = dense.attach(polls, "left_anti").withColumn("recent_low", sliding_low)
+    sparse_lows = dense.attach(polls, "left_anti").withColumn("recent_low", sliding_low(column, hours))
     dense_lows = _low_by_marks(dense_marks(polls), column, sample.through(dense_marks))
     return sparse_lows.unionByName(dense_lows.select(*sparse_lows.columns)).select(*polls.columns, "recent_low")
 

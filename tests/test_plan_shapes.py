@@ -47,6 +47,11 @@ def test_a_cut_pool_is_windowed_by_slice_in_the_same_single_shuffle(spark, awkwa
     assert not re.search("CartesianProduct|NestedLoopJoin|SinglePartition|EvalPython", plan)
 
 
+def test_ordinary_pools_are_flagged_in_one_scan_and_one_shuffle_without_a_join(spark, small_dir):
+    plan = plan_of(QUERIES["capacity_event_episodes"](spark, small_dir))
+    assert (count_of("Scan parquet", plan), count_of("Exchange", plan)) == (1, 1) and "Join" not in plan
+
+
 def test_newest_polls_are_trimmed_before_the_shuffle(spark, small_dir):
     assert count_of("WindowGroupLimit", plan_of(QUERIES["latest_pool_history"](spark, small_dir))) == 2
 
