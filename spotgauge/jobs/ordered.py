@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from spotgauge.jobs.ingest import PRICE_FILES, QUARANTINE, admit_new_files
 from spotgauge.operators import exports
 from spotgauge.operators.cleaning import keep_valid
-from spotgauge.operators.features import PRODUCTION_LAGS, PRODUCTION_WINDOWS
+from spotgauge.operators.features import PRODUCTION_LAGS, PRODUCTION_WINDOWS, production_windows, with_full_history
 from spotgauge.operators.skew import shuffle_partitions
 from spotgauge.sources.csv_folder import read_lines
 from spotgauge.sources.ordered_history import OrderedHistory
@@ -70,3 +70,8 @@ def spot_features(spark: SparkSession, history: str) -> DataFrame:
         return lags | {f"spot_roll_mean_{count}": mean_of_last(count) for count in PRODUCTION_WINDOWS}
 
     return OrderedHistory(spark, history).with_windows(features)
+
+
+def production_features(spark: SparkSession, history: str) -> DataFrame:
+    """The production model's 16 features for every row of an ordered history that has a full history behind it."""
+    return with_full_history(OrderedHistory(spark, history).with_windows(production_windows))

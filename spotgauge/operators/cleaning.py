@@ -55,12 +55,15 @@ def standardize(polls: DataFrame) -> DataFrame:
 def keep_valid(polls: DataFrame) -> DataFrame:
     """Strict cleaning: keep complete rows with plausible prices; add `pool_id`, `price_ratio` and `discount`."""
     ondemand = F.col("ondemand_price")
-    return (
-        polls.where(F.col("ts").isNotNull() & has_pool() & spot_in_range() & (ondemand > 0) & (ondemand < math.inf))
-        .withColumn("pool_id", F.concat_ws("_", "instance_type", "az"))
-        .withColumn("price_ratio", F.least(F.try_divide("spot_price", ondemand), F.lit(MAX_PRICE_RATIO)))
-        .withColumn("discount", F.greatest(1 - F.col("price_ratio"), F.lit(0.0)))
-    )
+    is_valid = F.col("ts").isNotNull() & has_pool() & spot_in_range() & (ondemand > 0) & (ondemand < math.inf)
+    return with_ratio_and_discount(polls.where(is_valid).withColumn("pool_id", F.concat_ws("_", "instance_type", "az")))
+
+
+def with_ratio_and_discount(valid: DataFrame) -> DataFrame:
+    """Add `price_ratio` and `discount` to rows whose prices are known to be positive and finite."""
+    ratio = F.least(F.try_divide("spot_price", "ondemand_price"), F.lit(MAX_PRICE_RATIO))
+    discount = F.greatest(1 - F.col("price_ratio"), F.lit(0.0))
+    return valid.withColumn("price_ratio", ratio).withColumn("discount", discount)
 
 
 def once_per_message(messages: DataFrame) -> DataFrame:

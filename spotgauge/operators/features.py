@@ -7,7 +7,7 @@ With `backfill`, a missing value takes its column's next known one, else 0. That
 the price that warm-up rows see a little of their future; without it, they stay null.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from spotgauge.functions.clock import calendar_features
@@ -60,12 +60,17 @@ CLASSIFIER_FEATURES = (*_CLASSIFIER_HISTORY_FEATURES, "hour", "day_of_week", "is
 def production_features(valid: DataFrame, row_id: str = "obs_id") -> DataFrame:
     """`PRODUCTION_FEATURES` for every poll that has a full history behind it."""
     series = Series.plan(valid, POOL, ("ts", row_id), before=PRODUCTION_HISTORY)
-    window = series.window()
+    return with_full_history(series.own(series.spread(valid).withColumns(production_windows(series.window()))))
+
+
+def production_windows(in_order: WindowSpec) -> dict[str, Column]:
+    """The `PRODUCTION_HISTORY_FEATURES` over a pool's polls in order."""
     features = {}
     for prefix, measure in PRODUCTION_MEASURES.items():
-        features |= {f"{prefix}_lag_{lag}": F.lag(measure, lag).over(window) for lag in PRODUCTION_LAGS}
-        features |= {f"{prefix}_roll_mean_{n}": F.avg(measure).over(series.trailing(n)) for n in PRODUCTION_WINDOWS}
-    return _with_full_history(series.own(series.spread(valid).withColumns(features)))
+        features |= {f"{prefix}_lag_{lag}": F.lag(measure, lag).over(in_order) for lag in PRODUCTION_LAGS}
+        for length in PRODUCTION_WINDOWS:
+            features[f"{prefix}_roll_mean_{length}"] = F.avg(measure).over(in_order.rowsBetween(1 - length, 0))
+    return features
 
 
 def latest_polls(valid: DataFrame, count: int = PRODUCTION_HISTORY, row_id: str = "obs_id") -> DataFrame:
@@ -86,10 +91,11 @@ def newest_production_features(latest: DataFrame, row_id: str = "obs_id") -> Dat
         columns |= {f"{prefix}_lag_{lag}": lagged(measure, lag) for lag in PRODUCTION_LAGS}
         for length in PRODUCTION_WINDOWS:
             columns[f"{prefix}_roll_mean_{length}"] = F.avg(F.when(polls_back < length, F.col(measure)))
-    return _with_full_history(latest.groupBy(*POOL).agg(*(value.alias(name) for name, value in columns.items())))
+    return with_full_history(latest.groupBy(*POOL).agg(*(value.alias(name) for name, value in columns.items())))
 
 
-def _with_full_history(rows: DataFrame) -> DataFrame:
+def with_full_history(rows: DataFrame) -> DataFrame:
+    """The rows whose history features are complete, with the calendar features of the production model."""
     has_history = F.col(f"spot_lag_{PRODUCTION_HISTORY}").isNotNull()
     return rows.where(has_history).withColumns(calendar_features(PRODUCTION_FEATURES))
 

@@ -32,13 +32,14 @@ SELECT {_POLL}, {filled}, {calendar} FROM (SELECT {_POLL}, {raw} FROM ({source})
 WINDOW later AS (PARTITION BY {POOL}, split ORDER BY ts DESC, obs_id DESC)"""
 
 
-def production_features_of(source: str, row_id: str) -> str:
+def production_features_of(source: str, row_id: str, order: str | None = None) -> str:
     measures = (("spot", "spot_price"), ("discount", "discount"))
     lags = [f"lag({column}, {k}) OVER series AS {name}_lag_{k}" for name, column in measures for k in (1, 6, 12, 24)]
     means = [f"avg({column}) {_last(n)} AS {name}_roll_mean_{n}" for name, column in measures for n in (6, 12, 24)]
     return f"""
 SELECT {row_id}, {POOL}, ts, spot_price, {_WEEK_TIME}, {", ".join(lags + means)}
-FROM ({source}) WINDOW series AS (PARTITION BY {POOL} ORDER BY ts, {row_id}) QUALIFY row_number() OVER series > 24"""
+FROM ({source}) WINDOW series AS (PARTITION BY {POOL} ORDER BY ts, {order or row_id})
+QUALIFY row_number() OVER series > 24"""
 
 
 PRODUCTION_FEATURES = production_features_of(VALID_POLLS, "obs_id")

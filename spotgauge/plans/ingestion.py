@@ -7,11 +7,14 @@ from spotgauge.functions.numeric import finite_or_null
 from spotgauge.jobs import archive, delivery, history, ingest, ordered
 from spotgauge.keys import POOL
 from spotgauge.operators import cleaning, exports
+from spotgauge.operators.features import PRODUCTION_FEATURES
 from spotgauge.plans.inputs import standard_polls
 from spotgauge.sources.scratch import scratch_folder
 from spotgauge.sources.store import Store
 from spotgauge.sources.tables import CALENDAR_LINES, EXPORT_LINES, PRICE_FEED, SPOT_PRICES
 
+_HISTORY_ROW = ("source_id", "line_no", *POOL, "ts", "spot_price")
+
 
 def ingest_price_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the delivered price files, each by its own header, into one typed and validated table."""
@@ -74,13 +77,23 @@ def merge_feed_into_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return merged.select(*POOL, "ts", "spot_price", "ondemand_price", "origin")
 
 
-def ordered_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archive and the back-dated exports as one history in time order, with features read without a shuffle."""
+def _ordered_history(spark: SparkSession, data_dir: str) -> str:
     output = scratch_folder(spark, "ordered")
     ordered.start(spark, SPOT_PRICES.path_in(data_dir), output)
     ordered.add_lines(EXPORT_LINES.load(spark, data_dir), output)
-    row = ("source_id", "line_no", *POOL, "ts", "spot_price")
-    return ordered.spot_features(spark, output).select(*row, "row_no", "spot_lag_24", "spot_roll_mean_24")
+    return output
+
+
+def ordered_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archive and the back-dated exports as one history in time order, with features read without a shuffle."""
+    features = ordered.spot_features(spark, _ordered_history(spark, data_dir))
+    return features.select(*_HISTORY_ROW, "row_no", "spot_lag_24", "spot_roll_mean_24")
+
+
+def ordered_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The production model's training features over the archive and the back-dated exports, read without a shuffle."""
+    features = ordered.production_features(spark, _ordered_history(spark, data_dir))
+    return features.select(*_HISTORY_ROW, *PRODUCTION_FEATURES)
 
 
 def delivery_load_manifest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """DuckDB SQL for the queries in `ingestion`."""
 
+from spotgauge.plans.feature_sets_sql import production_features_of
 from spotgauge.plans.inputs_sql import POOL, STANDARD_POLLS, TEST_POLLS, TRAINING_POLLS, VALID_MESSAGES, VALID_POLLS
 
 
@@ -144,6 +145,15 @@ FROM (SELECT obs_id AS source_id, 0::BIGINT AS line_no, {POOL}, ts, spot_price F
       UNION ALL SELECT file_id, line_no, {POOL}, ts, spot_price FROM ({INGEST_PRICE_EXPORTS}))
 WINDOW pool AS (PARTITION BY {POOL} ORDER BY ts, line_no, source_id)"""
 
+ORDERED_HISTORY_FEATURES = production_features_of(
+    f"""
+SELECT *, greatest(1 - spot_price / ondemand_price, 0) AS discount
+FROM (SELECT obs_id AS source_id, 0::BIGINT AS line_no, {POOL}, ts, spot_price, ondemand_price FROM ({VALID_POLLS})
+      UNION ALL SELECT file_id, line_no, {POOL}, ts, spot_price, ondemand_price FROM ({INGEST_PRICE_EXPORTS}))""",
+    "source_id, line_no",
+    order="line_no, source_id",
+)
+
 
 def _manifest_entry(name: str, source: str, rows: str, time: str) -> str:
     return f"""

@@ -15,6 +15,7 @@ from spotgauge.concurrency import concurrently
 from spotgauge.functions.clock import epoch_micros
 from spotgauge.functions.numeric import or_zero
 from spotgauge.keys import POOL, POOL_SCHEMA
+from spotgauge.operators.cleaning import with_ratio_and_discount
 from spotgauge.operators.skew import PARTS, Census, Sample
 from spotgauge.sources.buckets import Buckets
 from spotgauge.sources.store import Store, Table
@@ -65,13 +66,14 @@ class OrderedHistory:
     def with_windows(self, columns: Callable[[WindowSpec], dict[str, Column]]) -> DataFrame:
         """All rows with their `row_no` in the pool, from 1, and `columns` over the pool's rows in order.
 
-        These may reach back `CONTEXT_ROWS` rows.
+        These may reach back `CONTEXT_ROWS` rows, and may use a row's `price_ratio` and `discount`.
         """
         window = Window.partitionBy(*_SEGMENT).orderBy(*ORDER)
         first_row_no = F.first("context_row_no").over(window.rowsBetween(Window.unboundedPreceding, 0))
         row_no = F.row_number().over(window) + or_zero(first_row_no - 1)
-        computed = self._stored().withColumns({"row_no": row_no} | columns(window))
-        return computed.where("context_row_no IS NULL").drop("segment", "context_row_no")
+        added = {"row_no": row_no} | columns(window)
+        computed = with_ratio_and_discount(self._stored()).withColumns(added)
+        return computed.where("context_row_no IS NULL").select(*COLUMNS, *added)
 
     def _layout(self) -> Buckets:
         if not self._folders:

@@ -11,7 +11,7 @@ from spotgauge.jobs import delivery, ordered, sketches
 from spotgauge.keys import POOL as POOL_KEYS
 from spotgauge.operators.baselines import CONTEXT_PERCENTILES
 from spotgauge.operators.skew import Lookup
-from spotgauge.plans.ingestion_sql import ORDERED_HISTORY_JOB
+from spotgauge.plans.ingestion_sql import ORDERED_HISTORY_FEATURES, ORDERED_HISTORY_JOB
 from spotgauge.plans.inputs_sql import POOL as POOL_SQL
 from spotgauge.plans.inputs_sql import VALID_MESSAGES, VALID_POLLS
 from spotgauge.plans.profiles import refresh_pool_percentiles
@@ -104,6 +104,9 @@ def test_the_ordered_history_runs_on_across_cuts_and_files_without_a_shuffle(spa
     features = ordered.spot_features(spark.newSession(), output)
     assert "Window" in plan_of(features) and "Exchange" not in plan_of(features)
     assert_includes(features.toArrow(), expected)
+    for_training = ordered.production_features(spark.newSession(), output)
+    assert "Window" in plan_of(for_training) and "Exchange" not in plan_of(for_training)
+    assert_includes(for_training.toArrow(), sql_result(ORDERED_HISTORY_FEATURES, str(tmp_path)))
     stored = spark.read.parquet(f"{output}/rows/*").where("line_no = 0 AND context_row_no IS NULL")
     assert stored.groupBy(*POOL_KEYS, "segment").count().agg(F.max("count")).first()[0] < 2000
     ordered.reorganize(spark, output)
