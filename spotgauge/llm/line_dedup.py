@@ -4,14 +4,13 @@ Two Bloom filters record which line hashes were seen once and which twice. Most
 filter, so only suspected repeats are shuffled by their text, to be counted exactly and to choose the document in which
 they stay. The filters save work and never decide a result.
 
-The filters are blocked: all bits of a hash lie in one 64-bit word. That makes a filter a table of words, which grows
-with the corpus instead of saturating, and which is broadcast only while it measures small enough. The same
-holds for the lists of suspects and of lines to drop; beyond that size, the documents are shuffled to them once.
+The filters are sharded by hash, so they grow with the corpus instead of saturating. A shard is built and probed by
+the same task, so no filter is ever sent anywhere. The lists of suspects and of lines to drop are broadcast while they
+measure small enough; beyond that size, the documents are shuffled to them once.
 """
 
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -28,17 +27,28 @@ from spotgauge.sources.scratch import materialize, scratch_folder
 _BLANKS = " \t\n\v\f\r"
 _UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _BITS_PER_HASH = 5
-_WORDS_PER_BLOCK = 1 << 12
+_HASHES_PER_SHARD = 1 << 15
 
 
 def _lines(text: str) -> Column:
     return F.split(text_of(text), "\n")
 
 
+def _occurrence_numbers(values: np.ndarray) -> np.ndarray:
+    """For each value, how often it has occurred so far, itself included."""
+    order, numbers = np.argsort(values, kind="stable"), np.empty(len(values), int)
+    numbers[order] = np.arange(1, len(values) + 1) - np.searchsorted(values[order], values[order])
+    return numbers
+
+
 def hash_lines(documents: DataFrame, min_chars: int) -> DataFrame:
-    """A row for each document and distinct key that is long enough: `ROW_KEY`, `hash` and the `line_numbers`."""
+    """A row for each document and distinct key that is long enough: `ROW_KEY`, `hash` and the `line_numbers`.
+
+    `sighting` numbers a batch's equal hashes 1, 2, 3, 3 and so on. After a 2, the task's later batches give it 3 too.
+    """
 
     def hash_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        met_twice = np.empty(0, np.int64)
         for batch in batches:
             owners, hashes, line_numbers = [], [], []
             for owner, text in enumerate(utf8_texts(batch["text"])):
@@ -49,20 +59,25 @@ def hash_lines(documents: DataFrame, min_chars: int) -> DataFrame:
                 owners += [owner] * len(places)
                 hashes += map(xxh3_64_intdigest, places)
                 line_numbers += places.values()
+            hashes = np.array(hashes, np.uint64).view(np.int64)
+            sightings = np.where(np.isin(hashes, met_twice), 3, _occurrence_numbers(hashes).clip(max=3))
+            met_twice = np.append(met_twice, hashes[sightings == 2])
             yield pa.record_batch(
                 {
                     ROW_KEY: batch[ROW_KEY].take(pa.array(owners, pa.int32())),
-                    "hash": np.array(hashes, np.uint64).view(np.int64),
+                    "hash": hashes,
                     "line_numbers": pa.array(line_numbers, pa.list_(pa.int32())),
+                    "sighting": sightings.astype(np.int8),
                 }
             )
 
     ship_package(documents.sparkSession)
     keyed = documents.select(row_key().alias(ROW_KEY), "text")
-    return keyed.mapInArrow(hash_batches, f"{keyed.select(ROW_KEY).schema.toDDL()}, hash long, line_numbers array<int>")
+    schema = f"{keyed.select(ROW_KEY).schema.toDDL()}, hash long, line_numbers array<int>, sighting byte"
+    return keyed.mapInArrow(hash_batches, schema)
 
 
-def merge_filters(parts: pa.RecordBatch | pa.Table) -> pa.RecordBatch:
+def merge_filters(parts: pa.Table) -> pa.RecordBatch:
     """Merge rows of (`word`, `once`, `twice`) by word: a bit that two of them saw once has been seen twice."""
     order = np.argsort(parts["word"].to_numpy())
     word, once, twice = (parts[name].to_numpy()[order] for name in ("word", "once", "twice"))
@@ -76,24 +91,27 @@ def merge_filters(parts: pa.RecordBatch | pa.Table) -> pa.RecordBatch:
     return pa.record_batch({"word": word[is_last], "once": once[is_last], "twice": twice[is_last]})
 
 
+def _seen_twice(hashes: np.ndarray, bits_per_line: float) -> np.ndarray:
+    """Put the hashes into both filters, and tell which pass the second. All bits of a hash lie in one 64-bit word."""
+    words = (hashes >> 32) % (int(len(hashes) * bits_per_line / 64) + 1)
+    masks = np.bitwise_or.reduce([1 << (hashes >> 6 * draw & 63) for draw in range(_BITS_PER_HASH)])
+    filters = merge_filters(pa.table({"word": words, "once": masks, "twice": np.zeros_like(masks)}))
+    twice = filters["twice"].to_numpy()[np.searchsorted(filters["word"].to_numpy(), words)]
+    return twice & masks == masks
+
+
 def suspected_repeats(hashes: DataFrame, bits_per_line: float) -> DataFrame:
-    """The rows of stored `hashes` that pass the twice-seen filter: all that repeat, and a few that do not."""
-    words = int(hashes.count() * bits_per_line / 64) + 1
-    bit_numbers = (F.pmod(F.hash("hash", F.lit(draw)), F.lit(64)) for draw in range(_BITS_PER_HASH))
-    bits = (F.call_function("shiftleft", F.lit(1).cast("long"), number) for number in bit_numbers)
-    mask = reduce(lambda left, right: left.bitwiseOR(right), bits)
-    probes = hashes.withColumns({"word": F.pmod("hash", F.lit(words)), "mask": mask})
-
-    schema = "word long, once long, twice long"
-    filters = (
-        probes.select("word", F.col("mask").alias("once"), F.lit(0).cast("long").alias("twice"))
-        .mapInArrow(lambda batches: map(merge_filters, batches), schema)
-        .groupBy(F.floor(F.col("word") / _WORDS_PER_BLOCK))
-        .applyInArrow(lambda block: pa.table(merge_filters(block)), schema)
-    )
-    seen_twice = Lookup.of(filters.where("twice != 0").select("word", "twice"), ["word"])
-    passed = seen_twice.attach(probes, spread_by=ROW_KEY).where("mask & twice = mask")
-    return passed.select(*hashes.columns)
+    """The rows of stored `hashes` that pass the twice-seen filter: all that repeat, and a few that do not.
+
+    A third sighting would set no new bit and is sure to pass. It is not shuffled, so a hot line burdens no shard.
+    """
+
+    def passing(shard: pa.Table) -> pa.Table:
+        return shard.filter(_seen_twice(shard["hash"].to_numpy(), bits_per_line)).drop_columns("shard")
+
+    shard_number = F.pmod(F.xxhash64("hash"), F.lit(hashes.count() // _HASHES_PER_SHARD + 1))
+    shards = hashes.where("sighting < 3").withColumn("shard", shard_number).groupBy("shard")
+    return shards.applyInArrow(passing, hashes.schema).union(hashes.where("sighting = 3"))
 
 
 def _in_buckets(rows: DataFrame) -> DataFrame:

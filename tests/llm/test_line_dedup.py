@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from spotgauge.llm import line_dedup
 from spotgauge.llm.line_dedup import dedup_lines, drop_repeated_lines, hash_lines, merge_filters, suspected_repeats
 from spotgauge.session import session_options
+from spotgauge.sources.scratch import materialize
 from tests.compare import plan_of
 from tests.llm.corpus import LARGE_DATA_PLANS, assert_documents, bag, documents, odd_rows, rows_of
 
@@ -45,6 +46,15 @@ def test_the_filters_pass_all_repeats_and_few_other_lines(spark):
     assert len(counts) < 90 + 100
 
 
+def test_repeats_are_found_across_tasks_and_shards_and_a_hot_line_leaves_a_task_twice(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "_HASHES_PER_SHARD", 50)
+    texts = [f"the footer of every page\nthe line of pair number {n % 150}" for n in range(300)]
+    with session_options(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 7}):
+        hashes = materialize(hash_lines(documents(spark, rows_of(list(enumerate(texts)))).repartition(3), 20))
+    assert max(bag(hashes.where("sighting < 3"), "hash").values()) == 2 * 3
+    assert sorted(bag(suspected_repeats(hashes, 16), "hash").values()) == [2] * 150 + [300]
+
+
 def test_odd_rows_match_brute_force(odd, either_plan):
     assert_documents(drop_repeated_lines(odd), list(brute_force(odd_rows())))
 
