@@ -51,6 +51,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "extend-ordered": ordered.add_folder,
     "reorganize-ordered": ordered.reorganize,
     "ordered-features": ordered.spot_features,
+    "ordered-training-features": ordered.production_features,
     "start-moments": moments.start_moments,
     "refresh-moments": moments.add_feed,
     "start-percentiles": sketches.start_percentiles,

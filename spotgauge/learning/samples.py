@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from spotgauge.functions.numeric import NEGLIGIBLE_SPREAD, finite, steady_mean, steady_std
 from spotgauge.keys import POOL
+from spotgauge.learning.pools import failures
 from spotgauge.learning.stages import PoolMargin, PoolScaler
 from spotgauge.sources.scratch import materialize
+from spotgauge.sources.sinks import Output
 
 MIN_SAMPLES = 200
 TRAINED, TOO_FEW_SAMPLES, ONE_CLASS = "trained", "insufficient_samples", "only_one_class"
@@ -77,14 +79,34 @@ class Samples:
         return PoolMargin(complete, outputCol=name)
 
 
+def load_model(saved: Output) -> PipelineModel:
+    return PipelineModel.read().session(saved.folder.spark).load(saved.path("model"))
+
+
 @dataclass(frozen=True)
 class Training:
-    """A `model` that starts with the scaler of its `samples`, and the `failures` of pools' linear fits."""
+    """A `model`, and `rows` that its first stage has scaled.
+
+    `statuses` says which pools took part in the fit, and `failures` whose linear fit failed.
+    """
 
-    samples: Samples
     model: PipelineModel
+    rows: DataFrame
+    statuses: DataFrame
     failures: DataFrame
 
+    @classmethod
+    def load(cls, saved: Output, features: DataFrame) -> Self:
+        """What an earlier run saved, ready to predict for these `features`. Nothing is fitted."""
+        model, pools = load_model(saved), saved.folder.spark.read.parquet(saved.path("pools"))
+        return cls(model, model.stages[0].transform(features), pools.drop("failure"), failures(pools))
+
+    def save(self, out: Output) -> DataFrame:
+        """Write the `model`, the report `failures`, and the table `pools`, which is returned."""
+        self.model.save(out.path("model"))
+        out.report("failures", self.failures)
+        return out.table("pools", self.statuses.join(self.failures, list(POOL), "left"))
+
     def predict(self, wanted: Column) -> DataFrame:
-        """Apply the model to those of the samples' rows, which are scaled already."""
-        return PipelineModel(self.model.stages[1:]).transform(self.samples.rows.where(wanted))
+        """Apply the rest of the model to the `wanted` rows."""
+        return PipelineModel(self.model.stages[1:]).transform(self.rows.where(wanted))
