@@ -2,23 +2,32 @@
 
 A sliding RANGE frame re-reads the whole span for every row, which is quadratic in the polling rate, and it needs the
 whole span in one task. These operators answer from running aggregates instead, so their cost per poll is bounded at
-any rate. For the busiest pools, each poll becomes a few marks on a time line that a `Series` can cut anywhere.
+any rate. A large pool is shared out by time of day. Where even that leaves too many polls together, each becomes a few
+marks on a time line that a `Series` can cut anywhere.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spotgauge.functions.clock import MICROS_PER_HOUR, epoch_micros, period_number
-from spotgauge.functions.numeric import clip, flag, or_zero
+from spotgauge.functions.numeric import add_up, clip, flag, or_zero, share
 from spotgauge.keys import POOL
 from spotgauge.operators.series import Reach, Series, running_min, running_total
-from spotgauge.operators.skew import Census, Lookup, Sample, task_count
+from spotgauge.operators.skew import PARTS, Census, Lookup, Sample, task_count
 
 # Prices are summed as whole multiples of 1e-12, so differences of running sums carry no rounding error.
 _UNITS_PER_PRICE = 1e12
-_SUMS = ("count", "sum", "squares")
+# Their squares overflow a long, and wide decimals are slow. So a price is written in a few large digits, and these and
+# their products are summed place by place without carrying, which leaves room for four billion polls in a pool.
+_DIGITS, _DIGIT_BITS = 3, 15
+_TOTALS = tuple(f"total{place}" for place in range(_DIGITS))
+_SQUARES = tuple(f"squares{place}" for place in range(2 * _DIGITS - 1))
+_SUMS = ("count", *_TOTALS, *_SQUARES)
+_POOL_PHASE = (*POOL, "phase")
 _POLL = ("obs_id", *POOL, "ts")
 
 # With at most this many polls per span, a plain sliding frame is cheaper than marks. Both give the same result,
@@ -34,34 +43,83 @@ def rolling_price_stats(valid: DataFrame, spans: Sequence[int] = (24, 168)) -> D
 
     A window includes its end and excludes its start. It is the difference of the running sums at those two times.
     """
-    units = _whole_units(F.col("spot_price") * _UNITS_PER_PRICE)
+    spark, units = valid.sparkSession, _whole_units(F.col("spot_price") * _UNITS_PER_PRICE)
     polls = valid.select(*_POLL, epoch_micros("ts").alias("now"), units.alias("units"))
-    hours_back, census = (0, *spans), Census.of(polls, POOL)
+    sample = Sample.draw(polls.select(*POOL, "now")).stored()
+    census = Census.of(polls, POOL, sample)
     light = polls if census.heavy is None else polls.join(census.heavy, list(POOL), "left_anti")
-    sums = _sums_by_frames(light.repartition(task_count(valid.sparkSession, census.total_rows), *POOL), hours_back)
-    if census.heavy is not None:
-        sums = sums.unionByName(_sums_by_marks(polls.join(census.heavy, list(POOL), "left_semi"), hours_back))
-    windows = {f"{name}_{hours}": F.col(f"{name}_0") - or_zero(f"{name}_{hours}") for hours in spans for name in _SUMS}
-    return sums.withColumns(windows).select(*_POLL, *(column for hours in spans for column in _statistics(hours)))
+    gathered = light.repartition(task_count(spark, census.total_rows), *POOL)
+    stats = _statistics(gathered.withColumns(_summands(F.col("units"))), spans, partial(_span_sum, POOL, "now"))
+    if census.heavy is None:
+        return stats
+
+    with_phases = partial(_with_phases, heavy=census.heavy, period=math.gcd(*spans) * MICROS_PER_HOUR)
+    heavy = with_phases(polls)
+    phases = Census.of(heavy, _POOL_PHASE, sample.through(with_phases))
+    if phases.heavy is not None:
+        stats = stats.union(_stats_by_marks(polls.join(phases.heavy, list(POOL), "left_semi"), spans))
+        heavy = heavy.join(phases.heavy, list(POOL), "left_anti")
+    return stats.union(_stats_by_phases(heavy, spans, task_count(spark, phases.total_rows)))
 
 
 def _whole_units(units: Column) -> Column:
-    return F.rint(units).cast("long").cast("decimal(14, 0)")
+    return F.rint(units).cast("long")
+
+
+def _digits(units: Column) -> list[Column]:
+    """The digits of a whole number, the lowest first."""
+    *lower, highest = (F.shiftright(units, place * _DIGIT_BITS) for place in range(_DIGITS))
+    return [*(digit.bitwiseAND(2**_DIGIT_BITS - 1) for digit in lower), highest]
+
+
+def _product(left: Sequence[Column], right: Sequence[Column]) -> list[Column]:
+    return [
+        add_up(left[own] * right[place - own] for own in range(_DIGITS) if 0 <= place - own < _DIGITS)
+        for place in range(len(_SQUARES))
+    ]
+
+
+def _value(digits: Sequence[Column]) -> Column:
+    """The digits' number as a double. Starting from the highest, places that cancel do so before any rounding."""
+    return reduce(lambda higher, digit: higher * 2.0**_DIGIT_BITS + digit, reversed(digits))
 
 
 def _summands(units: Column) -> dict[str, Column]:
-    return dict(zip(_SUMS, (flag(units.isNotNull()), units, units * units)))
+    digits = _digits(units)
+    return dict(zip(_SUMS, (flag(units.isNotNull()), *digits, *_product(digits, digits))))
 
 
-def _sums_by_frames(polls: DataFrame, hours_back: Sequence[int]) -> DataFrame:
-    pool = Window.partitionBy(*POOL).orderBy("now")
-    frames = {hours: pool.rangeBetween(Window.unboundedPreceding, -hours * MICROS_PER_HOUR) for hours in hours_back}
-    sums = [F.sum(name).over(frame).alias(f"{name}_{hours}") for hours, frame in frames.items() for name in _SUMS]
-    return polls.withColumns(_summands(F.col("units"))).select(*_POLL, "units", *sums)
+def _span_sum(keys: Sequence[str], time: str, name: str, hours: int) -> Column:
+    until = partial(Window.partitionBy(*keys).orderBy(time).rangeBetween, Window.unboundedPreceding)
+    return or_zero(F.sum(name).over(until(0))) - or_zero(F.sum(name).over(until(-hours * MICROS_PER_HOUR)))
 
 
-def _sums_by_marks(polls: DataFrame, hours_back: Sequence[int]) -> DataFrame:
-    back = F.col("back")
+def _with_phases(polls: DataFrame, heavy: DataFrame, period: int) -> DataFrame:
+    """The polls of the `heavy` pools. Each period has a `cell` per part of the pool; `phase` is its place in there."""
+    offset = F.pmod("now", F.lit(period))
+    phase = F.floor(offset / period * F.col(PARTS))
+    cell = F.col("now") - offset + phase
+    return polls.join(heavy, list(POOL)).select(*polls.columns, phase.alias("phase"), cell.alias("cell"))
+
+
+def _stats_by_phases(polls: DataFrame, spans: Sequence[int], tasks: int) -> DataFrame:
+    """A span is whole periods long, so it starts and ends in its poll's phase, and holds whole cells of the others."""
+    cells = polls.groupBy(*_POOL_PHASE, "cell").agg(
+        *(F.sum(value).alias(name) for name, value in _summands(F.col("units")).items())
+    )
+    of_other_phases = [
+        (_span_sum(POOL, "cell", name, hours) - _span_sum(_POOL_PHASE, "cell", name, hours)).alias(f"{name}_{hours}")
+        for hours in spans
+        for name in _SUMS
+    ]
+    others = Lookup.of(cells.select(*POOL, "cell", *of_other_phases), (*POOL, "cell"))
+    rows = others.attach(polls.repartition(tasks, *_POOL_PHASE)).withColumns(_summands(F.col("units")))
+    in_own_phase = partial(_span_sum, _POOL_PHASE, "now")
+    return _statistics(rows, spans, lambda name, hours: in_own_phase(name, hours) + F.col(f"{name}_{hours}"))
+
+
+def _stats_by_marks(polls: DataFrame, spans: Sequence[int]) -> DataFrame:
+    back, hours_back = F.col("back"), (0, *spans)
     marks = polls.withColumn("back", F.explode(F.lit([None, *hours_back]))).select(
         *_POLL,
         "units",
@@ -75,22 +133,36 @@ def _sums_by_marks(polls: DataFrame, hours_back: Sequence[int]) -> DataFrame:
     sums = [
         F.max(F.when(back == hours, F.col(name))).alias(f"{name}_{hours}") for hours in hours_back for name in _SUMS
     ]
-    return scanned.where(back.isNotNull()).groupBy(*_POLL, "units").agg(*sums)
+    rows = scanned.where(back.isNotNull()).groupBy(*_POLL, "units").agg(*sums)
+    return _statistics(rows, spans, lambda name, hours: or_zero(f"{name}_0") - or_zero(f"{name}_{hours}"))
 
 
-def _statistics(hours: int) -> list[Column]:
-    count, total, squares = (F.col(f"{name}_{hours}") for name in _SUMS)
-    mean = total.cast("double") / count
+def _statistics(rows: DataFrame, spans: Sequence[int], span_sum: Callable[[str, int], Column]) -> DataFrame:
+    """The polls with their statistics, given each of the `_SUMS` over so many hours."""
+    count, *sums = (F.col(f"span_{name}") for name in _SUMS)
+    totals, squares = sums[:_DIGITS], sums[_DIGITS:]
+    mean = F.try_divide(_value(totals), count)
     # Centring near the mean while the sums are still exact keeps the variance from cancelling out.
-    center = _whole_units(mean)
-    offsets = total - center * count
-    squared_offsets = (squares - center * (total + offsets)).cast("double")
-    variance = F.try_divide(squared_offsets - F.pow(offsets.cast("double"), 2) / count, count - 1)
-    return [
-        count.alias(f"rows_{hours}h"),
-        (mean / _UNITS_PER_PRICE).alias(f"spot_mean_{hours}h"),
-        (F.sqrt(clip(variance, 0)) / _UNITS_PER_PRICE).alias(f"spot_std_{hours}h"),
-    ]
+    center = _digits(F.col("center"))
+    offsets = [total - digit * count for total, digit in zip(totals, center)]
+    of_center = _product(center, [total + offset for total, offset in zip(totals, offsets)])
+    squared_offsets = _value([whole - part for whole, part in zip(squares, of_center)])
+    variance = F.try_divide(squared_offsets - share(F.pow(_value(offsets), 2), count), count - 1)
+    names = []
+    for hours in spans:
+        found = {
+            f"rows_{hours}h": count,
+            f"spot_mean_{hours}h": mean / _UNITS_PER_PRICE,
+            f"spot_std_{hours}h": F.sqrt(clip("variance", 0)) / _UNITS_PER_PRICE,
+        }
+        rows = (
+            rows.withColumns({f"span_{name}": span_sum(name, hours) for name in _SUMS})
+            .withColumn("center", _whole_units(or_zero(mean)))
+            .withColumn("variance", variance)
+            .withColumns(found)
+        )
+        names += found
+    return rows.select(*_POLL, *names)
 
 
 def sample_of_polls(polls: DataFrame) -> Sample:
