@@ -6,14 +6,20 @@ from pyspark.sql import functions as F
 from spotgauge.functions.numeric import is_finite
 from spotgauge.keys import POOL
 from spotgauge.operators.cleaning import has_pool
+from spotgauge.operators.skew import task_count
 
 
 def logged_scores(member_scores: DataFrame, *columns: str) -> DataFrame:
-    """One row per poll for which all of `columns` were logged as finite numbers."""
+    """One row per poll for which all of `columns` were logged as finite numbers.
+
+    The rows are dealt out by their number, and a join to the polls keeps that layout. Sized by their few bytes, its
+    tasks would get millions of rows each.
+    """
     scores = member_scores.select("obs_id", *columns)
     for name in columns:
         scores = scores.where(is_finite(name))
-    return scores.dropDuplicates(["obs_id"])
+    tasks = task_count(scores.sparkSession, member_scores.count())
+    return scores.repartition(tasks, "obs_id").dropDuplicates(["obs_id"])
 
 
 def current_forecasts(forecasts: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from spotgauge.operators.cleaning import Scope, standardize
+from spotgauge.operators.deliveries import logged_scores
 from spotgauge.operators.profiling import zone_inventory
 from spotgauge.plans.catalog import QUERIES
 from spotgauge.session import session_options
@@ -52,6 +53,14 @@ def test_ordinary_pools_are_flagged_in_one_scan_and_one_shuffle_without_a_join(s
     assert (count_of("Scan parquet", plan), count_of("Exchange", plan)) == (1, 1) and "Join" not in plan
 
 
+def test_the_score_log_is_dealt_out_by_its_rows_and_a_join_keeps_those_tasks(spark):
+    log = spark.range(200_000).selectExpr("id AS obs_id", "0.5D AS prob_forest")
+    with session_options(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        joined = spark.range(400_000).toDF("obs_id").join(logged_scores(log, "prob_forest"), "obs_id")
+        sizes = joined.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()
+    assert sum(size for _, size in sizes) == 200_000 and max(size for _, size in sizes) < 12_000
+
+
 def test_newest_polls_are_trimmed_before_the_shuffle(spark, small_dir):
     assert count_of("WindowGroupLimit", plan_of(QUERIES["latest_pool_history"](spark, small_dir))) == 2
 
