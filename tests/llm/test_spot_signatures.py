@@ -98,5 +98,18 @@ def test_a_passage_that_all_texts_share_makes_no_candidates(spark, either_plan):
     assert bag(candidate_pairs(sets, sets, 0.8)) == bag([(number, number) for number in range(60)])
 
 
+def test_the_corpus_is_indexed_under_numbers_and_not_digests(spark, monkeypatch):
+    indexed = []
+
+    def watched(asked, sets, threshold):
+        indexed.append(dict(sets.dtypes)["set_id"])
+        return candidate_pairs(asked, sets, threshold)
+
+    monkeypatch.setattr("spotgauge.llm.spot_signatures.candidate_pairs", watched)
+    corpus = fingerprint_documents(documents(spark, rows_of([(number, prose(number % 3, 50)) for number in range(4)])))
+    assert bag(find_matches(corpus, corpus)) == bag([(0, 0, 2, 1), (1, 1, 1, 1), (2, 2, 1, 1), (3, 0, 2, 1)])
+    assert indexed == ["bigint"]
+
+
 def test_an_empty_table_has_no_matches(empty):
     assert find_matches(fingerprint_documents(empty), fingerprint_documents(empty)).isEmpty()
