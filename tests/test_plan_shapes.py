@@ -61,6 +61,12 @@ def test_the_score_log_is_dealt_out_by_its_rows_and_a_join_keeps_those_tasks(spa
     assert sum(size for _, size in sizes) == 200_000 and max(size for _, size in sizes) < 12_000
 
 
+def test_a_cut_pool_does_not_make_the_backtest_repeat_its_join(spark, awkward_dir):
+    with session_options(spark, {SLICE_ROWS.key: 500}):
+        plan = plan_of(QUERIES["walk_forward_backtest"](spark, awkward_dir))
+    assert "_is_cut" in plan and "ratio_trees" not in plan
+
+
 def test_newest_polls_are_trimmed_before_the_shuffle(spark, small_dir):
     assert count_of("WindowGroupLimit", plan_of(QUERIES["latest_pool_history"](spark, small_dir))) == 2
 
