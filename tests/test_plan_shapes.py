@@ -67,6 +67,12 @@ def test_a_cut_pool_does_not_make_the_backtest_repeat_its_join(spark, awkward_di
     assert "_is_cut" in plan and "ratio_trees" not in plan
 
 
+def test_the_price_boards_windows_share_one_shuffle_by_market(spark, small_dir):
+    plan = plan_of(QUERIES["hourly_zone_offers"](spark, small_dir))
+    assert len(re.findall(r"hashpartitioning\(region#\d+, instance_type#\d+, \d+\)", plan)) == 1
+    assert not re.search(r"hashpartitioning\([^)]*\b(hour|polled)#", plan)
+
+
 def test_newest_polls_are_trimmed_before_the_shuffle(spark, small_dir):
     assert count_of("WindowGroupLimit", plan_of(QUERIES["latest_pool_history"](spark, small_dir))) == 2
 
