@@ -14,9 +14,9 @@ from spotgauge.functions.numeric import clip, or_zero, percent_change, steady_me
 from spotgauge.keys import MARKET, POOL
 from spotgauge.operators.baselines import mean_and_std
 from spotgauge.operators.cleaning import is_test, is_train
-from spotgauge.operators.cuts import IS_OWN
+from spotgauge.operators.cuts import IS_OWN, samples_per_slice
 from spotgauge.operators.series import Series
-from spotgauge.operators.skew import Lookup, Sample
+from spotgauge.operators.skew import Census, Lookup, Sample
 from spotgauge.sources.scratch import materialize
 
 # Axis times for which a zone's last reading may stand in for a missing one.
@@ -90,13 +90,18 @@ def align(
     """
     needed = polls.select(row_id, *keys, "az", "ts", "discount", "spot_price")
     known = baselines.attach(needed, spread_by=row_id, reused=True)
-    known_sample = sample and sample.through(lambda rows: baselines.attach(rows, "left_semi", spread_by="ts"))
-    axis = Series.plan(known, keys, ["ts"], before=MAX_FILL_STEPS, sample=known_sample)
-    if axis.has_heavy_groups:
-        # No cut can part the repeats of one poll, so they are merged first, at the price of a second shuffle.
-        readings = axis.spread(_average_repeats(known, keys))
+    moment_keys = [*keys, "ts"]
+    if sample:
+        sample = sample.through(lambda rows: baselines.attach(rows, "left_semi", spread_by="ts"))
     else:
-        readings = _average_repeats(axis.spread(known), (*keys, IS_OWN))
+        sample = Sample.draw(known.select(*moment_keys), samples_per_slice(MAX_FILL_STEPS, 0)).stored()
+    axis = Series.plan(known, keys, ["ts"], before=MAX_FILL_STEPS, sample=sample)
+    crowded = Census.of(known, moment_keys, sample).heavy if axis.has_heavy_groups else None
+    if crowded is not None:
+        # No cut can part the polls of one time, so where they are too many for a task, they are merged first.
+        merged = _average_repeats(known.join(crowded, moment_keys, "left_semi"), keys)
+        known = known.join(crowded, moment_keys, "left_anti").select(*merged.columns).union(merged)
+    readings = _average_repeats(axis.spread(known), (*axis.partition, IS_OWN))
 
     zone, step = axis.window("az"), F.col("step")
     discount_step = F.max(F.when(F.col("discount").isNotNull(), step)).over(zone)

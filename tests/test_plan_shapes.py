@@ -13,7 +13,7 @@ from spotgauge.session import session_options
 from spotgauge.settings import SLICE_ROWS
 from spotgauge.sources.scratch import materialize, scratch_scope
 from spotgauge.sources.tables import SPOT_PRICES
-from tests.compare import plan_of
+from tests.compare import assert_same_rows, plan_of, sql_of, sql_result
 
 
 def count_of(operator, plan) -> int:
@@ -73,6 +73,14 @@ def test_the_price_boards_windows_share_one_shuffle_by_market(spark, small_dir):
     assert not re.search(r"hashpartitioning\([^)]*\b(hour|polled)#", plan)
 
 
+def test_a_cut_market_is_aligned_in_one_shuffle_unless_a_single_time_is_crowded(spark, awkward_dir):
+    with session_options(spark, {SLICE_ROWS.key: 1000}):
+        aligned = QUERIES["align_zones"](spark, awkward_dir)
+    plan = plan_of(aligned)
+    assert "_slice" in plan and count_of("Exchange", plan) == 1
+    assert_same_rows(aligned.toArrow(), sql_result(sql_of("align_zones"), awkward_dir))
+
+
 def test_newest_polls_are_trimmed_before_the_shuffle(spark, small_dir):
     assert count_of("WindowGroupLimit", plan_of(QUERIES["latest_pool_history"](spark, small_dir))) == 2
 
