@@ -7,18 +7,22 @@ With `backfill`, a missing value takes its column's next known one, else 0. That
 the price that warm-up rows see a little of their future; without it, they stay null.
 """
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from spotgauge.functions.clock import calendar_features
-from spotgauge.functions.numeric import clip, percent_change, share
 from spotgauge.keys import POLL_ORDER, POOL, POOL_SPLIT
 from spotgauge.operators.labels import HORIZON, add_labels
-from spotgauge.operators.rolling import LONG_WINDOW, SHORT_WINDOW, with_means, with_median, with_moments
+from spotgauge.operators.rolling import LONG_WINDOW, SHORT_WINDOW, Frames, long_mean, moments
 from spotgauge.operators.series import Reach, Series, running_total
+from spotgauge.operators.slices import Slices
 
 LONG_WINDOW_MIN_VALUES = 24
 
+_PLACE = ("place_from_end", "length")
+
 # The production price model: lags and rolling means of these measures, by the prefix of their features.
 PRODUCTION_MEASURES = {"spot": "spot_price", "discount": "discount"}
 PRODUCTION_LAGS = (1, 6, 12, 24)
@@ -103,88 +107,93 @@ def with_full_history(rows: DataFrame) -> DataFrame:
 def next_ratio_targets(prices: DataFrame) -> DataFrame:
     """`target`, the following poll's price ratio, and `is_validation`. The last poll of a series has no target."""
     series = Series.plan(prices, POOL_SPLIT, POLL_ORDER, after=1)
-    return _fill_and_add_targets(series, series.spread(prices), ())
+    rows = series.own(series.spread(prices).withColumn("target", F.lead("price_ratio").over(series.window())))
+    places = {"place_from_end": running_total(F.lit(1), Reach.LATER), "length": running_total(F.lit(1), Reach.ALL)}
+    return _mark_targets(series.backfill(rows, ["target"], **places))
 
 
 def price_features(prices: DataFrame, backfill: bool = True) -> DataFrame:
     """`PRICE_FEATURES`, with the columns of `next_ratio_targets`."""
     series = Series.plan(prices, POOL_SPLIT, POLL_ORDER, before=max(PRICE_LAGS), after=1)
-    window = series.window()
-    features, names = {}, {}
-    for prefix, measure in (("spot", "spot_price"), ("ratio", "price_ratio")):
-        features |= {f"{prefix}_lag_{lag}h": F.lag(measure, lag).over(window) for lag in PRICE_LAGS}
-    for name, statistic in (("mean", F.avg("spot_price")), ("std", F.stddev_samp("spot_price"))):
-        features |= {f"spot_{name}_{n}h": statistic.over(series.trailing(n)) for n in PRICE_WINDOWS if n < SHORT_WINDOW}
-        names |= {f"short_{name}": f"spot_{name}_{SHORT_WINDOW}h", f"long_{name}": f"spot_{name}_{LONG_WINDOW}h"}
-    changes = {f"price_change_{lag}h": percent_change("spot_price", f"spot_lag_{lag}h") for lag in PRICE_CHANGES}
-    rows = with_moments(series, series.spread(prices).withColumns(features), "spot_price")
-    rows = rows.withColumnsRenamed(names).withColumns(changes)
-    filled = _fill_and_add_targets(series, rows, _PRICE_HISTORY_FEATURES if backfill else ())
-    return filled.withColumns(calendar_features(PRICE_FEATURES))
-
-
-def _fill_and_add_targets(series: Series, spread: DataFrame, features: tuple[str, ...]) -> DataFrame:
-    rows = series.backfill(
-        series.own(spread.withColumn("target", F.lead("price_ratio").over(series.window()))),
-        (*features, "target"),
-        place_from_end=running_total(F.lit(1), Reach.LATER),
-        length=running_total(F.lit(1), Reach.ALL),
-    )
+    names = (*_PRICE_HISTORY_FEATURES, "target")
+    rows = series.compute(series.spread(prices), _price_history, names, names if backfill else ["target"])
+    return _mark_targets(rows).withColumns(calendar_features(PRICE_FEATURES))
+
+
+def _price_history(slices: Slices) -> dict[str, pa.Array]:
+    spot, ratio = slices["spot_price"], slices["price_ratio"]
+    features = {"price_ratio": ratio, "target": slices.lag(ratio, -1)}
+    for prefix, measure in (("spot", spot), ("ratio", ratio)):
+        features |= {f"{prefix}_lag_{lag}h": slices.lag(measure, lag) for lag in PRICE_LAGS}
+    shorter = {length: Frames(slices, spot, length) for length in PRICE_WINDOWS if length < SHORT_WINDOW}
+    statistics = {length: (frames.mean(), frames.std()) for length, frames in shorter.items()}
+    for length, (mean, std) in (statistics | moments(Frames(slices, spot))).items():
+        features |= {f"spot_mean_{length}h": mean, f"spot_std_{length}h": std}
+    return features | {f"price_change_{n}h": _percent_change(spot, features[f"spot_lag_{n}h"]) for n in PRICE_CHANGES}
+
+
+def _mark_targets(rows: DataFrame) -> DataFrame:
     polls_left, targets = F.col("place_from_end") - 1, F.col("length") - 1
     marks = {
         "target": F.when(polls_left > 0, F.col("target")),
         "is_validation": (polls_left > 0) & (polls_left * VALIDATION_PARTS <= targets),
     }
-    return rows.withColumns(marks).drop("place_from_end", "length")
+    return rows.withColumns(marks).drop(*_PLACE)
 
 
 def discount_tightening(prices: DataFrame) -> DataFrame:
     """`discount_baseline`, the rolling median, and `tighten_now`, how far the discount lies below it."""
     series = Series.plan(prices, POOL_SPLIT, POLL_ORDER, before=LONG_WINDOW)
-    return series.own(_add_tightening(series, series.spread(prices)))
+    return series.compute(series.spread(prices), _tightening, ("discount_baseline", "tighten_now")).drop(*_PLACE)
 
 
 def rolling_zscore(prices: DataFrame) -> DataFrame:
     """`z_score` of the price ratio against its `rolling_mean` and `rolling_std`, and its size, `z_anomaly`."""
     series = Series.plan(prices, POOL_SPLIT, POLL_ORDER, before=LONG_WINDOW)
-    return series.own(_add_zscore(series, series.spread(prices)))
+    names = ("rolling_mean", "rolling_std", "z_score", "z_anomaly")
+    return series.compute(series.spread(prices), _zscore, names).drop(*_PLACE)
 
 
 def classifier_features(prices: DataFrame, with_label: bool = False, backfill: bool = True) -> DataFrame:
     """`CLASSIFIER_FEATURES` and, from the same shuffle, the `risk_label`."""
     series = Series.plan(prices, POOL_SPLIT, POLL_ORDER, before=LONG_WINDOW, after=HORIZON if with_label else 0)
-    window, short = series.window(), series.trailing(SHORT_WINDOW)
-    from_prices = {
-        "price_step": F.abs(percent_change("spot_price", F.lag("spot_price").over(window))),
-        "discount_step": F.col("discount") - F.lag("discount").over(window),
-        "price_std_24h": F.stddev_samp("spot_price").over(short),
-        "price_range_24h": F.max("spot_price").over(short) - F.min("spot_price").over(short),
-    }
-    spread = series.spread(prices)
+    spread, names = series.spread(prices), _CLASSIFIER_HISTORY_FEATURES
     if with_label:
         spread = add_labels(series, spread).select(*spread.columns, "risk_label")
-    rows = _add_tightening(series, _add_zscore(series, spread.withColumns(from_prices)))
-    rows = rows.withColumn("discount_velocity", F.avg("discount_step").over(short))
-    rows = with_means(series, rows, "price_step", LONG_WINDOW_MIN_VALUES)
-    rows = rows.withColumnsRenamed({"short_mean": "velocity_24h", "long_mean": "velocity_168h"})
-    own = series.own(rows.select(*spread.columns, *_CLASSIFIER_HISTORY_FEATURES))
-    filled = series.backfill(own, _CLASSIFIER_HISTORY_FEATURES) if backfill else own
-    return filled.withColumns(calendar_features(CLASSIFIER_FEATURES))
-
-
-def _add_tightening(series: Series, spread: DataFrame) -> DataFrame:
-    return (
-        with_median(series, spread, "discount", LONG_WINDOW_MIN_VALUES)
-        .withColumnRenamed("long_median", "discount_baseline")
-        .withColumn("tighten_now", clip(F.col("discount_baseline") - F.col("discount"), 0))
-    )
-
-
-def _add_zscore(series: Series, spread: DataFrame) -> DataFrame:
-    z_score = share(F.col("price_ratio") - F.col("rolling_mean"), "rolling_std")
-    return (
-        with_moments(series, spread, "price_ratio", LONG_WINDOW_MIN_VALUES)
-        .drop("short_mean", "short_std")
-        .withColumnsRenamed({"long_mean": "rolling_mean", "long_std": "rolling_std"})
-        .withColumns({"z_score": z_score, "z_anomaly": F.abs(z_score)})
-    )
+    rows = series.compute(spread, _classifier_history, names, names if backfill else ())
+    return rows.drop(*_PLACE).withColumns(calendar_features(CLASSIFIER_FEATURES))
+
+
+def _classifier_history(slices: Slices) -> dict[str, pa.Array]:
+    spot, discount = slices["spot_price"], slices["discount"]
+    prices, price_steps = Frames(slices, spot), Frames(slices, pc.abs(_percent_change(spot, slices.lag(spot))))
+    return {
+        "tighten_now": _tightening(slices)["tighten_now"],
+        "velocity_24h": price_steps.mean(),
+        "velocity_168h": long_mean(price_steps, LONG_WINDOW_MIN_VALUES),
+        "z_anomaly": _zscore(slices)["z_anomaly"],
+        "price_std_24h": prices.std(),
+        "price_range_24h": prices.range(),
+        "discount_velocity": Frames(slices, pc.subtract(discount, slices.lag(discount))).mean(),
+    }
+
+
+def _tightening(slices: Slices) -> dict[str, pa.Array]:
+    baseline = Frames(slices, slices["discount"], LONG_WINDOW, LONG_WINDOW_MIN_VALUES).median()
+    shortfall = pc.max_element_wise(pc.subtract(baseline, slices["discount"]), 0.0, skip_nulls=False)
+    return {"discount_baseline": baseline, "tighten_now": shortfall}
+
+
+def _zscore(slices: Slices) -> dict[str, pa.Array]:
+    mean, std = moments(Frames(slices, slices["price_ratio"]), LONG_WINDOW_MIN_VALUES)[LONG_WINDOW]
+    z_score = _quotient(pc.subtract(slices["price_ratio"], mean), std).fill_null(0.0)
+    return {"rolling_mean": mean, "rolling_std": std, "z_score": z_score, "z_anomaly": pc.abs(z_score)}
+
+
+def _quotient(part: pa.Array, whole: pa.Array) -> pa.Array:
+    """Null where the `whole` is zero."""
+    return pc.divide(part, pc.if_else(pc.equal(whole, 0.0), None, whole))
+
+
+def _percent_change(now: pa.Array, before: pa.Array) -> pa.Array:
+    return pc.multiply(pc.subtract(_quotient(now, before), 1.0), 100.0)

@@ -1,80 +1,118 @@
-"""Statistics over the last 24 and the last 168 polls of a series, skipping nulls.
+"""Statistics over the last polls of a series, skipping nulls, for the tasks of `Series.compute`.
 
-Spark recomputes a sliding frame from scratch for every row. So the long window is put together from seven short
-ones: the short frame is summarised once per row, and the six earlier summaries are fetched as lags.
+Spark recomputes a sliding frame from scratch for every row, a value at a time. Here each step takes one value into the
+frames of all rows at once, and the long window is put together from seven short ones. A frame is always summed from its
+oldest value on, so a result does not depend on where a series is cut, and a wild price leaves no trace once it is out.
 """
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from collections.abc import Iterator
+from functools import cached_property, reduce
 
-from spotgauge.operators.series import Series
+import numpy as np
+import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
+
+from spotgauge.operators.slices import Slices
 
 SHORT_WINDOW = 24
 LONG_WINDOW = 168
 
-_BLOCKS = {f"_block_{offset}": offset for offset in range(0, LONG_WINDOW, SHORT_WINDOW)}
+# Frames that are sorted at once: few enough to stay in the processor's cache.
+_FRAMES_PER_SORT = 256
+
+
+class Frames:
+    """For every row, up to `length` values that end at it. A statistic is null with fewer than `min_values`."""
+
+    def __init__(self, slices: Slices, values: pa.Array, length: int = SHORT_WINDOW, min_values: int = 1):
+        self.slices, self._values, self._length, self._min_values = slices, values, length, min_values
+        known = np.cumsum(np.append(0, values.is_valid().to_numpy(zero_copy_only=False)))
+        self.size = known[1:] - known[slices.places - np.minimum(slices.before, length - 1)]
+
+    @cached_property
+    def total(self) -> np.ndarray:
+        return sum(self._steps(0.0))
+
+    @cached_property
+    def scatter(self) -> np.ndarray:
+        """The sum of squared distances from the mean, by Welford's method."""
+        size, mean, scatter = np.zeros((3, len(self.size)))
+        for values in self._steps(np.nan):
+            is_known = ~np.isnan(values)
+            size += is_known
+            distance = np.where(is_known, values - mean, 0)
+            step = distance / np.maximum(size, 1)
+            mean += step
+            scatter += distance * (distance - step)
+        return scatter
+
+    @cached_property
+    def peak(self) -> np.ndarray:
+        return reduce(np.maximum, self._steps(-np.inf))
+
+    def mean(self) -> pa.Array:
+        return self._where_enough(self.total / self.size)
+
+    def std(self) -> pa.Array:
+        """The sample deviation."""
+        return self._where_enough(np.sqrt(self.scatter / (self.size - 1)), 2)
+
+    def range(self) -> pa.Array:
+        return self._where_enough(self.peak - reduce(np.minimum, self._steps(np.inf)))
+
+    def median(self) -> pa.Array:
+        frames, offsets = self._padded(np.inf), np.arange(self._length)[::-1]
+        places, middles = np.column_stack([self.size - 1, self.size]) // 2, []
+        for first in range(0, len(frames), _FRAMES_PER_SORT):
+            own = slice(first, first + _FRAMES_PER_SORT)
+            ordered = np.where(offsets <= self.slices.before[own, None], frames[own], np.inf)
+            ordered.sort()
+            middles.append(np.take_along_axis(ordered, places[own], axis=1))
+        return self._where_enough(np.vstack(middles).mean(axis=1))
+
+    def _padded(self, neutral: float) -> np.ndarray:
+        """A view with a line per frame, in which `neutral` stands for nulls. It reaches into the slice before."""
+        values = np.append(np.full(self._length - 1, neutral), self._values.fill_null(neutral).to_numpy())
+        return sliding_window_view(values, self._length)
 
+    def _steps(self, neutral: float) -> Iterator[np.ndarray]:
+        """The oldest value of every frame, then the next, and so on; `neutral` where there is none."""
+        for offset, values in zip(reversed(range(self._length)), self._padded(neutral).T):
+            yield np.where(offset <= self.slices.before, values, neutral)
 
-def _with_blocks(series: Series, spread: DataFrame, aggregates: dict[str, Column], summary: Column) -> DataFrame:
-    """Add `aggregates` over the short window, and their `summary` for each of the `_BLOCKS`."""
-    window, frame = series.window(), series.trailing(SHORT_WINDOW)
-    return (
-        spread.withColumns({name: aggregate.over(frame) for name, aggregate in aggregates.items()})
-        .withColumn("_block_0", summary)
-        .withColumns({block: F.lag("_block_0", offset).over(window) for block, offset in _BLOCKS.items() if offset})
-    )
+    def _where_enough(self, statistic: np.ndarray, needed: int = 1) -> pa.Array:
+        return pa.array(statistic, mask=self.size < max(needed, self._min_values))
 
 
-def _sum_over_blocks(term: str) -> Column:
-    return F.expr(" + ".join(f"coalesce({term.format(block=block)}, 0)" for block in _BLOCKS))
+def _blocks(short: Frames, statistic: np.ndarray) -> np.ndarray:
+    """A line for each short frame within the long one, newest first: its `statistic`, or 0 if it has no values."""
+    offsets, slices = np.arange(0, LONG_WINDOW, SHORT_WINDOW)[:, None], short.slices
+    earlier = np.where(short.size > 0, statistic, 0).take(slices.places - offsets, mode="clip")
+    return np.where(offsets <= slices.before, earlier, 0)
 
 
-def with_means(series: Series, spread: DataFrame, column: str, min_values: int = 1) -> DataFrame:
-    """Add `short_mean` and `long_mean`. The long one is null with fewer than `min_values`."""
-    aggregates = {"size": F.count(column), "total": F.sum(column)}
-    size = _sum_over_blocks("{block}.size")
-    return _with_blocks(series, spread, aggregates, F.struct(*aggregates)).select(
-        *spread.columns,
-        F.try_divide("total", "size").alias("short_mean"),
-        F.when(size >= min_values, _sum_over_blocks("{block}.total") / size).alias("long_mean"),
-    )
+def long_mean(short: Frames, min_values: int = 1) -> pa.Array:
+    """The mean over the long window, which is null with fewer than `min_values`."""
+    size = sum(_blocks(short, short.size))
+    return pa.array(sum(_blocks(short, short.total)) / size, mask=size < min_values)
 
 
-def with_moments(series: Series, spread: DataFrame, column: str, min_values: int = 1) -> DataFrame:
-    """Add the columns of `with_means`, and the sample deviations `short_std` and `long_std`.
+def moments(short: Frames, min_values: int = 1) -> dict[int, tuple[pa.Array, pa.Array]]:
+    """Mean and sample deviation over both windows, by their length. The long ones need `min_values`.
 
     Equal values have exactly that mean and a deviation of exactly 0.
     """
-    aggregates = {"size": F.count(column), "total": F.sum(column), "peak": F.max(column), "variance": F.var_pop(column)}
-    summary = F.expr("struct(size, variance, if(variance = 0, peak, try_divide(total, size)) AS mean)")
+    variance = short.scatter / short.size
+    mean = np.where(variance == 0, short.peak, short.total / short.size)
+    std = np.sqrt(variance * short.size / (short.size - 1))
+    sizes, means, variances = (_blocks(short, each) for each in (short.size, mean, variance))
     # Measuring from one block's mean keeps the differences small, and zero for a constant series.
-    anchor = F.coalesce(*(f"{block}.mean" for block in _BLOCKS))
-    sums = {
-        "long_size": _sum_over_blocks("{block}.size"),
-        "shift": _sum_over_blocks("{block}.size * ({block}.mean - anchor)"),
-        "scatter": _sum_over_blocks("{block}.size * ({block}.variance + pow({block}.mean - anchor, 2))"),
+    anchor = means[(sizes > 0).argmax(axis=0), short.slices.places]
+    distances = np.where(sizes > 0, means - anchor, 0)
+    size, shift, scatter = sum(sizes), sum(sizes * distances), sum(sizes * (variances + distances**2))
+    long_std = np.sqrt(np.maximum(scatter - shift * shift / size, 0) / (size - 1))
+    is_short = size < min_values
+    return {
+        SHORT_WINDOW: (pa.array(mean, mask=short.size < 1), pa.array(std, mask=short.size < 2)),
+        LONG_WINDOW: (pa.array(anchor + shift / size, mask=is_short), pa.array(long_std, mask=is_short | (size < 2))),
     }
-    long_variance = "try_divide(greatest(scatter - shift * shift / long_size, 0), long_size - 1)"
-    return (
-        _with_blocks(series, spread, aggregates, summary)
-        .withColumn("anchor", anchor)
-        .withColumns(sums)
-        .selectExpr(
-            *spread.columns,
-            "_block_0.mean AS short_mean",
-            "sqrt(try_divide(variance * size, size - 1)) AS short_std",
-            f"if(long_size >= {min_values}, anchor + shift / long_size, null) AS long_mean",
-            f"if(long_size >= {min_values}, sqrt({long_variance}), null) AS long_std",
-        )
-    )
-
-
-def with_median(series: Series, spread: DataFrame, column: str, min_values: int = 1) -> DataFrame:
-    """Add `long_median`, which is exact, and null with fewer than `min_values`."""
-    # Sorting a primitive array is far faster than `percentile`, which would build a hash map for every row.
-    blocks = _with_blocks(series, spread, {"recent": F.collect_list(column)}, F.sort_array("recent"))
-    ordered = F.expr(f"sort_array(concat({', '.join(f'coalesce({block}, array())' for block in _BLOCKS)}))")
-    median = "(get(ordered, shiftright(size(ordered) - 1, 1)) + get(ordered, shiftright(size(ordered), 1))) / 2"
-    return blocks.withColumn("ordered", ordered).selectExpr(
-        *spread.columns, f"if(size(ordered) >= {min_values}, {median}, null) AS long_median"
-    )

@@ -6,27 +6,35 @@ cuts such groups into consecutive slices and partitions by group and slice inste
 * Windows of bounded reach (lags, rolling means) see copies of the neighbouring slices' nearest rows as context.
 * Windows of unbounded reach (running totals, fills) add a carry made from one summary row per slice.
 
-Ordinary groups are not cut, and if no group needs it, all of this reduces to a plain window.
+Ordinary groups are not cut, and if no group needs it, all of this reduces to a plain window. For sets of features with
+many sliding frames, `compute` does the same on Arrow columns, in one sort and one pass.
 
     series = Series.plan(prices, POOL, POLL_ORDER, before=1)
     rows = series.spread(prices).withColumn("previous", F.lag("spot_price").over(series.window()))
     rows = series.scan(series.own(rows), position=running_total(F.lit(1)))
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from enum import Enum
 from functools import partial
 from typing import Self
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from spotgauge.functions.numeric import ColumnOrName, as_column
+from spotgauge.functions.numeric import ColumnOrName, as_column, or_zero
 from spotgauge.operators.cuts import IS_CUT, IS_OWN, SLICE, Cuts, samples_per_slice
 from spotgauge.operators.skew import Census, Sample, pin, task_count
+from spotgauge.operators.slices import Slices
+from spotgauge.shipping import ship_package
 from spotgauge.sources.scratch import materialize
 
+# Given some slices with their context, columns of doubles by name.
+Measures = Callable[[Slices], Mapping[str, pa.Array]]
+
 
 class Reach(Enum):
     """Which rows of its group a scan covers, always including the row itself."""
@@ -158,6 +166,47 @@ class Series:
         filled = self.scan(rows, **{name: next_known(name) for name in columns}, **scans)
         return filled.withColumns({name: F.expr(f"coalesce({name}, 0)") for name in columns})
 
+    def compute(self, spread: DataFrame, work: Measures, names: Sequence[str], filled: Sequence[str] = ()) -> DataFrame:
+        """The `own` rows with the columns `names` from `work`, their `place_from_end`, and their group's `length`.
+
+        The columns `filled` are treated as by `backfill`. Cut groups are worked on twice, at first only to find their
+        carries, so the wide rows are never sorted or stored.
+        """
+        rows = self._compute_in_slices(spread, work, names, filled)
+        if self.is_cut:
+            scans = {name: next_known(name) for name in filled}
+            scans["place_from_end"] = running_total("place_from_end", Reach.LATER)
+            scans["length"] = Scan(F.col("length"), Reach.ALL, F.sum, lambda inside, carry: F.coalesce(carry, inside))
+            firsts = self._compute_in_slices(spread.where(IS_CUT), work, names, filled).where("place_from_end = length")
+            carries = [
+                scan.aggregate(scan.value).over(self._other_slices(scan.reach)).alias(f"_carry_{name}")
+                for name, scan in scans.items()
+            ]
+            combined = {name: scan.combine(scan.value, F.col(f"_carry_{name}")) for name, scan in scans.items()}
+            slices = pin(firsts.select(*self.partition, *carries))
+            rows = rows.join(slices, list(self.partition), "left").withColumns(combined).select(*rows.columns)
+        return rows.withColumns({name: or_zero(name) for name in filled})
+
+    def _compute_in_slices(
+        self, spread: DataFrame, work: Measures, names: Sequence[str], filled: Sequence[str]
+    ) -> DataFrame:
+        kinds = dict.fromkeys(names, "double") | dict.fromkeys(("place_from_end", "length"), "long")
+        schema = spread.drop(IS_OWN).withColumns({name: F.lit(None).cast(kind) for name, kind in kinds.items()}).schema
+        keys, columns = self.partition, schema.names
+
+        def in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for slices in Slices.gather(batches, keys):
+                # As in SQL, an overflow is no error.
+                with np.errstate(all="ignore"):
+                    measured = {name: slices[name] for name in slices.rows.column_names} | dict(work(slices))
+                own = Slices(pa.table(measured).filter(slices[IS_OWN]), keys)
+                found = {name: own.next_known(own[name]) for name in filled}
+                found |= {"place_from_end": own.after + 1, "length": own.before + own.after + 1}
+                yield pa.record_batch({name: found[name] if name in found else own[name] for name in columns})
+
+        ship_package(spread.sparkSession)
+        return spread.sortWithinPartitions(*keys, *self.order).mapInArrow(in_task, schema)
+
     def _scan_windows(self, reaches: set[Reach]) -> dict[Reach, WindowSpec]:
         """The order in which each reach meets the rows. Whole-group scans share another's, to save a sort."""
         rising, falling = self.window(), Window.partitionBy(*self.partition).orderBy(*map(F.desc, self.order))

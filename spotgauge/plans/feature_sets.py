@@ -37,26 +37,27 @@ def next_ratio_targets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classifier_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 11 features of the risk classifiers, built separately for each split."""
-    return features.classifier_features(standard_polls(spark, data_dir)).select(*_POLL, *features.CLASSIFIER_FEATURES)
+    prices = standard_polls(spark, data_dir).drop("ondemand_price")
+    return features.classifier_features(prices).select(*_POLL, *features.CLASSIFIER_FEATURES)
 
 
 def scaled_classifier_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The classifiers' features, standardised by each pool's labelled training rows."""
     columns = ["obs_id", *POOL_SPLIT, *features.CLASSIFIER_FEATURES]
-    rows = features.classifier_features(standard_polls(spark, data_dir), with_label=True)
+    rows = features.classifier_features(standard_polls(spark, data_dir).drop("ondemand_price"), with_label=True)
     stored = materialize(rows.select(*columns, (is_train() & F.col("risk_label").isNotNull()).alias("is_fitted")))
     return scaling.standard_scale(stored, features.CLASSIFIER_FEATURES, F.col("is_fitted")).select(*columns)
 
 
 def discount_tightening(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each poll's discount lies below its pool's rolling median."""
-    rows = features.discount_tightening(standard_polls(spark, data_dir))
+    rows = features.discount_tightening(standard_polls(spark, data_dir).select(*_POLL, "discount"))
     return rows.select(*_POLL, "discount", "discount_baseline", "tighten_now")
 
 
 def rolling_ratio_zscore(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual each poll's price ratio is against its pool's last 168 polls."""
-    rows = features.rolling_zscore(standard_polls(spark, data_dir))
+    rows = features.rolling_zscore(standard_polls(spark, data_dir).select(*_POLL, "price_ratio"))
     return rows.select(*_POLL, "rolling_mean", "rolling_std", "z_score", "z_anomaly")
 
 
