@@ -26,7 +26,8 @@ def latest_pool_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_model_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 29 features of the next-step price model, built separately for each split."""
-    return features.price_features(standard_polls(spark, data_dir)).select(*_POLL, *features.PRICE_FEATURES)
+    prices = standard_polls(spark, data_dir).select(*_POLL, "spot_price", "price_ratio")
+    return features.price_features(prices).select(*_POLL, *features.PRICE_FEATURES)
 
 
 def next_ratio_targets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,3 +29,11 @@ def test_sliding_frames_take_one_sort_and_no_window(spark, awkward_dir, name):
         rows = QUERIES[name](spark, awkward_dir)
         assert re.findall(r"^\(\d+\) (Sort|Window)\b", plan_of(rows), re.MULTILINE) == ["Sort"]
         assert_same_rows(rows.toArrow(), sql_result(sql_of(name), awkward_dir))
+
+
+def test_price_features_of_a_cut_pool_are_neither_sorted_nor_stored(spark, awkward_dir):
+    with session_options(spark, {SLICE_ROWS.key: 500}):
+        rows = QUERIES["price_model_features"](spark, awkward_dir)
+    assert "_slice" in plan_of(rows) and all("spot_prices" in file for file in rows.inputFiles())
+    assert not re.search(r"(Sort|Exchange)\nInput .*\bspot_lag_1h#", plan_of(rows))
+    assert_same_rows(rows.toArrow(), sql_result(sql_of("price_model_features"), awkward_dir))
