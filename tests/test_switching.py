@@ -1,11 +1,22 @@
 """The offers, the switching plan and its costs on hand-made markets, and the plan's limits on the sample tables."""
 
+import random
+
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from spotgauge.keys import MARKET, POOL_SCHEMA
 from spotgauge.operators.cleaning import keep_valid
-from spotgauge.operators.switching import hourly_offers, plan_costs, switching_plan
+from spotgauge.operators.switching import (
+    SWITCHING_RULES,
+    Offer,
+    Placement,
+    hourly_offers,
+    market_moves,
+    plan_costs,
+    switching_plan,
+)
 from spotgauge.plans.capacity_events import pool_switching_plan, switching_plan_costs
 from spotgauge.plans.capacity_events_sql import HOURLY_ZONE_OFFERS
 from tests.builders import HOUR, POOL, START, frame, hourly, polls
@@ -136,3 +147,37 @@ def test_sample_costs_follow_from_the_offers_and_the_moves(spark, sample_moves,
         WHERE hours IS NOT NULL GROUP BY ALL"""
     expected = sql_result(statement, data_dir, moves=sample_moves)
     assert_same_rows(switching_plan_costs(spark, data_dir).select(*expected.column_names).toArrow(), expected)
+
+
+def moves_of(board):
+    return list(market_moves(pa.Table.from_pylist([offer._asdict() for offer in board])))
+
+
+@pytest.mark.parametrize("seed", range(20))
+def test_the_moves_are_those_of_reconsidering_in_every_hour(seed):
+    rng, placement, states, board, expected = random.Random(seed), Placement(), {}, [], []
+    for hour in range(2000):
+        for zone in "abc":
+            if zone not in states or rng.random() < 0.05:
+                states[zone] = rng.choice([0.27, 0.3, 0.4, 0.85, 1.2]), rng.choice(["calm", "calm", "event", "silent"])
+        own = [
+            Offer(hour, zone, price + rng.choice([0, 0.001]), 1.0, state == "event")
+            for zone, (price, state) in states.items()
+            if state != "silent"
+        ]
+        board += own
+        if own and (move := placement.reconsider(hour, own, SWITCHING_RULES)):
+            expected.append(move)
+    assert moves_of(rng.sample(board, len(board))) == expected
+
+
+def test_hours_without_a_reason_to_move_are_not_weighed_one_by_one(monkeypatch):
+    weighed, reconsider = [], Placement.reconsider
+
+    def watched(placement, hour, *rest):
+        weighed.append(hour)
+        return reconsider(placement, hour, *rest)
+
+    monkeypatch.setattr(Placement, "reconsider", watched)
+    moves = moves_of(Offer(hour, "a", 0.3 + hour / 1e5, 1.0, hour == 500) for hour in range(1000))
+    assert [move.hour for move in moves] == [0, 500, 501] and weighed == [0, 499, 500, 501]
